@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import ratio, snap_to_zero, total
+from tillhouse.model.extensions import with_returns_policy
 from tillhouse.operators.joins import lookup, with_totals
 from tillhouse.operators.ranking import rank_all
 from tillhouse.operators.rows import one_row_each
@@ -173,3 +174,19 @@ def seasonality(dated_product_lines: DataFrame, span: Span) -> DataFrame:
         "spread",
         "spread_rank",
     )
+
+
+def return_rates(product_lines: DataFrame) -> DataFrame:
+    """Per product and size: what was sold and what came back; a size that fits badly stands out."""
+    kind = F.col("line_kind")
+    return (
+        with_returns_policy(product_lines)
+        .groupBy("product_id", "order_item_size")
+        .agg(
+            total("quantity", where=kind == "sale").alias("sold_units"),
+            (-total("quantity", where=kind == "return")).alias("returned_units"),
+            total("sold_amount").alias("sold_amount"),
+            total("returned_amount").alias("returned_amount"),
+        )
+        .withColumn("return_rate", ratio("returned_units", "sold_units"))
+    )

@@ -49,44 +49,55 @@ def sales_by_order_status(spark: SparkSession, data: Data) -> DataFrame:
 
 def gross_to_net_by_month(spark: SparkSession, data: Data) -> DataFrame:
     """Each store's monthly line revenue, from gross through discounts and returns to net."""
-    return as_report(sales.gross_to_net(Warehouse.open(spark, data).dated_lines))
+    warehouse = Warehouse.open(spark, data)
+    lines = warehouse.lines("quantity", "line_subtotal", "line_total", "line_tax")
+    return as_report(sales.gross_to_net(warehouse.dated(lines)))
 
 
 def top_products(spark: SparkSession, data: Data, size: int = 20) -> DataFrame:
     """The products that bring the most revenue."""
-    return as_report(products.top_products(Warehouse.open(spark, data).product_lines, size))
+    lines = Warehouse.open(spark, data).product_lines("quantity", "line_total")
+    return as_report(products.top_products(lines, size))
 
 
 def product_abc_classes(spark: SparkSession, data: Data) -> DataFrame:
     """The assortment in classes A, B and C by cumulative share of revenue."""
-    return as_report(products.abc_classes(Warehouse.open(spark, data).product_lines))
+    return as_report(products.abc_classes(Warehouse.open(spark, data).product_lines("line_total")))
 
 
 def size_color_mix(spark: SparkSession, data: Data) -> DataFrame:
     """Which sizes, colours and combinations of the two sell most."""
-    return as_report(products.size_color_mix(Warehouse.open(spark, data).product_lines))
+    lines = Warehouse.open(spark, data).product_lines("quantity", "line_total")
+    return as_report(products.size_color_mix(lines))
 
 
 def top_sizes_per_product(spark: SparkSession, data: Data, size: int = 3) -> DataFrame:
     """The best-selling sizes of each item name."""
-    return products.top_sizes(Warehouse.open(spark, data).lines, size)
+    return products.top_sizes(Warehouse.open(spark, data).lines("quantity"), size)
 
 
 def store_product_mix(spark: SparkSession, data: Data) -> DataFrame:
     """How products are distributed across the stores."""
-    return as_report(products.store_mix(Warehouse.open(spark, data).dated_product_lines))
+    lines = Warehouse.open(spark, data).dated_product_lines("quantity", "line_total")
+    return as_report(products.store_mix(lines))
 
 
 def product_velocity(spark: SparkSession, data: Data) -> DataFrame:
     """Fast-moving against stagnating products: units per day, and days since the last sale."""
     warehouse = Warehouse.open(spark, data)
-    return products.velocity(warehouse.dated_product_lines, warehouse.order_span)
+    return products.velocity(warehouse.dated_product_lines("quantity"), warehouse.order_span)
 
 
 def product_seasonality(spark: SparkSession, data: Data) -> DataFrame:
     """Each product's seasonal index per month of the year, ranked by how seasonal it is."""
     warehouse = Warehouse.open(spark, data)
-    return products.seasonality(warehouse.dated_product_lines, warehouse.order_span)
+    return products.seasonality(warehouse.dated_product_lines("quantity"), warehouse.order_span)
+
+
+def product_return_rates(spark: SparkSession, data: Data) -> DataFrame:
+    """The share of its sold units that comes back, per product and size."""
+    lines = Warehouse.open(spark, data).product_lines("quantity", "line_total")
+    return as_report(products.return_rates(lines))
 
 
 def staff_ranking(spark: SparkSession, data: Data) -> DataFrame:
@@ -112,7 +123,8 @@ def assignment_delay_by_store(spark: SparkSession, data: Data) -> DataFrame:
 def product_growth_trends(spark: SparkSession, data: Data) -> DataFrame:
     """Growing and declining products, by the trend of their monthly revenue."""
     warehouse = Warehouse.open(spark, data)
-    return as_report(trends.product_growth(warehouse.dated_product_lines, warehouse.order_span))
+    lines = warehouse.dated_product_lines("line_total")
+    return as_report(trends.product_growth(lines, warehouse.order_span))
 
 
 def store_growth_trends(spark: SparkSession, data: Data) -> DataFrame:
@@ -130,7 +142,7 @@ def revenue_forecast(spark: SparkSession, data: Data, days: int = 30) -> DataFra
 def product_demand_forecast(spark: SparkSession, data: Data, days: int = 7) -> DataFrame:
     """Each product's units for the coming days, by a linear trend."""
     warehouse = Warehouse.open(spark, data)
-    return trends.demand_forecast(warehouse.dated_product_lines, warehouse.order_span, days)
+    return trends.demand_forecast(warehouse.dated_product_lines("quantity"), warehouse.order_span, days)
 
 
 def order_value_forecast(spark: SparkSession, data: Data, weeks: int = 4) -> DataFrame:
@@ -140,27 +152,27 @@ def order_value_forecast(spark: SparkSession, data: Data, weeks: int = 4) -> Dat
 
 def basket_pairs(spark: SparkSession, data: Data) -> DataFrame:
     """Pairs of products bought together at least twice, with support, confidence and lift."""
-    return Baskets(Warehouse.open(spark, data).product_lines).pairs()
+    return Baskets(Warehouse.open(spark, data).product_lines()).pairs()
 
 
 def frequent_itemsets(spark: SparkSession, data: Data) -> DataFrame:
     """All sets of two or more products that are often bought together."""
-    return Baskets(Warehouse.open(spark, data).product_lines).itemsets()
+    return Baskets(Warehouse.open(spark, data).product_lines()).itemsets()
 
 
 def basket_rules(spark: SparkSession, data: Data) -> DataFrame:
     """Cross-selling rules: given these products in a basket, which other tends to be there too."""
-    return Baskets(Warehouse.open(spark, data).product_lines).rules()
+    return Baskets(Warehouse.open(spark, data).product_lines()).rules()
 
 
 def product_affinity_groups(spark: SparkSession, data: Data) -> DataFrame:
     """Families of products that are linked by being bought together, for display and bundling."""
-    return Baskets(Warehouse.open(spark, data).product_lines).affinity_groups()
+    return Baskets(Warehouse.open(spark, data).product_lines()).affinity_groups()
 
 
 def approx_product_reach(spark: SparkSession, data: Data, output_dir: str | None = None) -> DataFrame:
     """Store a sketch of each product's orders per month, and estimate its reach from those."""
-    monthly = sketches.reach_sketches(Warehouse.open(spark, data).dated_product_lines)
+    monthly = sketches.reach_sketches(Warehouse.open(spark, data).dated_product_lines())
     stored = Lake.for_output(spark, output_dir).write(GOLD, "product_reach_sketches", monthly)
     return sketches.reach_by_period(stored)
 
@@ -172,4 +184,4 @@ def approx_order_value_quantiles(spark: SparkSession, data: Data) -> DataFrame:
 
 def approx_heavy_variants(spark: SparkSession, data: Data, min_share: float = 0.0015) -> DataFrame:
     """The most ordered variants: by default all on 0.2% of the lines, and none on under 0.1%."""
-    return sketches.heavy_variants(Warehouse.open(spark, data).product_lines, min_share)
+    return sketches.heavy_variants(Warehouse.open(spark, data).product_lines(), min_share)

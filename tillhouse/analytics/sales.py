@@ -11,6 +11,7 @@ from tillhouse.model.extensions import with_returns_policy
 from tillhouse.operators.joins import with_totals
 from tillhouse.operators.ranking import rank_all
 from tillhouse.operators.rows import last_of, one_row_each
+from tillhouse.operators.series import fill_days
 
 ORDER_FIGURES = ("order_count", "item_count", "revenue")
 MOVING_AVERAGE_DAYS = 7
@@ -63,20 +64,8 @@ def average_order_value(orders: DataFrame) -> DataFrame:
 
 
 def daily_calendar(orders: DataFrame) -> DataFrame:
-    """Orders and revenue of every date from the first order to the last, empty dates included.
-
-    The result has one row per day, so the calendar bounds it and one task can order it.
-    """
-    next_day = F.lead("order_date").over(Window.orderBy("order_date"))
-    days = order_totals(orders, "order_date").withColumn(
-        "until", F.coalesce(F.date_sub(next_day, 1), "order_date")
-    )
-    filled = days.withColumn("day", F.explode(F.sequence("order_date", "until")))
-    return filled.selectExpr(
-        "day AS order_date",
-        "IF(day = order_date, order_count, 0) AS order_count",
-        "IF(day = order_date, revenue, 0) AS revenue",
-    )
+    """Orders and revenue of every date from the first order to the last, empty dates included."""
+    return fill_days(order_totals(orders, "order_date").drop("item_count"), "order_date")
 
 
 def weekday_profile(orders: DataFrame) -> DataFrame:
@@ -96,6 +85,7 @@ def weekday_profile(orders: DataFrame) -> DataFrame:
 
 def evolution(orders: DataFrame) -> DataFrame:
     """Each date's revenue with its change on the day before, its weekly mean and the running total."""
+    # One row per day: the calendar bounds this window, however many orders there are.
     by_date = Window.orderBy("order_date")
     last_week = by_date.rowsBetween(1 - MOVING_AVERAGE_DAYS, Window.currentRow)
     previous = F.lag("revenue").over(by_date)

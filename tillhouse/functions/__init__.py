@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 ColumnOrName = Column | str
 
 
+def quoted(name: str) -> str:
+    """A column name as Spark must be given it if it may hold dots, spaces or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def as_column(value: ColumnOrName) -> Column:
-    """A column as it is, or the column of exactly that name, dots and backticks included."""
-    if isinstance(value, Column):
-        return value
-    return F.col("`" + value.replace("`", "``") + "`")
+    """A column as it is, or the column of exactly that name."""
+    return value if isinstance(value, Column) else F.col(quoted(value))

@@ -25,9 +25,8 @@ _NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 _ZERO_WITH_EXPONENT = r"\A[+-]?(?:[0.]++[eE].*|[0-9.]++[eE]-0*+[0-9]{5,})\z"
 
 
-def _to_decimal(text: Column, decimal_type: str) -> Column:
-    number = F.regexp_replace(F.regexp_extract(text, _NUMBER, 0), _ZERO_WITH_EXPONENT, "0")
-    return number.try_cast(decimal_type)
+def _to_decimal(number: Column, decimal_type: str) -> Column:
+    return F.regexp_replace(number, _ZERO_WITH_EXPONENT, "0").try_cast(decimal_type)
 
 
 def _significant_digits(text: Column) -> Column:
@@ -36,11 +35,11 @@ def _significant_digits(text: Column) -> Column:
 
 def to_integer(text: ColumnOrName) -> Column:
     """Read a whole number that fits 64 bits: `3.0` is 3 and `1e1` is 10, while `2.5` is null."""
-    text = as_column(text)
-    rounded = _to_decimal(clean_text(text), "decimal(19,0)")
+    text, number = as_column(text), clean_text(text)
+    rounded = _to_decimal(number, "decimal(19,0)")
     is_whole = _significant_digits(text) == _significant_digits(rounded.cast("string"))
-    plain = F.when(text.rlike(r"\A[0-9]{1,18}\z"), text.cast("long"))
-    return plain.when(is_whole, rounded.try_cast("long"))
+    plain = F.when(text.rlike(r"\A[0-9]{1,18}\z"), text.try_cast("long"))
+    return plain.when(number.rlike(_NUMBER) & is_whole, rounded.try_cast("long"))
 
 
 def to_money(text: ColumnOrName, decimal_mark: str = ",") -> Column:
@@ -53,9 +52,9 @@ def to_money(text: ColumnOrName, decimal_mark: str = ",") -> Column:
         raise ValueError(f"decimal_mark must be ',' or '.', not {decimal_mark!r}")
     text = as_column(text)
     is_plain = text.rlike(rf"\A[0-9]{{1,14}}(?:{re.escape(decimal_mark)}[0-9]{{1,4}})?\z")
-    plain = F.replace(text, F.lit(decimal_mark), F.lit(".")).cast(MONEY)
+    plain = F.replace(text, F.lit(decimal_mark), F.lit(".")).try_cast(MONEY)
     ungrouped = F.translate(clean_text(text), decimal_mark + GROUPING_MARKS[decimal_mark], ".")
-    return F.when(is_plain, plain).otherwise(_to_decimal(ungrouped, MONEY))
+    return F.when(is_plain, plain).when(ungrouped.rlike(_NUMBER), _to_decimal(ungrouped, MONEY))
 
 
 def total(value: ColumnOrName, where: Column | None = None) -> Column:

@@ -2,17 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterable
+from dataclasses import dataclass
 from datetime import date
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.model.warehouse import Warehouse
 from tillhouse.operators.rows import union_all
-from tillhouse.storage.merging import MergeStore
+from tillhouse.sources.datasets import Dataset
+from tillhouse.storage.merging import Batch, MergeStore
 
-# Takes a `Batch` and the new Bronze rows of each dataset that it reads.
-Merge = Callable[..., None]
+
+@dataclass(frozen=True)
+class MergeJob:
+    """A table that is kept current, by nightly merges or by a stream.
+
+    `merge` gets the model over the newly arrived rows of `datasets`; `result` reads the table.
+    """
+
+    datasets: tuple[Dataset, ...]
+    merge: Callable[[Batch, Warehouse], object]
+    result: Callable[[MergeStore], DataFrame]
 
 
 def merged_dates(store: MergeStore) -> set[date]:
@@ -21,39 +34,37 @@ def merged_dates(store: MergeStore) -> set[date]:
 
 
 def merge_exports(
-    store: MergeStore, merge: Merge, bronze: Sequence[DataFrame], run_dates: Collection[date]
+    store: MergeStore, job: MergeJob, history: Warehouse, run_dates: Collection[date]
 ) -> list[date]:
-    """Merge the Bronze rows of those `run_dates` that are new to the store, and return these."""
+    """Merge the exports of those `run_dates` that are new to the store, and return these dates."""
     done = merged_dates(store)
     fresh = sorted(set(run_dates) - done)
     if fresh:
-        literals = ", ".join(f"DATE '{day}'" for day in fresh)
+        is_fresh = "run_date IN ({})".format(", ".join(f"DATE '{day}'" for day in fresh))
+        arrivals = Warehouse(lambda dataset: history.bronze(dataset).where(is_fresh), history.formats)
         with store.batch(sorted(map(str, done.union(fresh)))) as batch:
-            merge(batch, *(rows.where(f"run_date IN ({literals})") for rows in bronze))
+            job.merge(batch, arrivals)
     return fresh
 
 
-def date_batches(bronze: Sequence[DataFrame], batches: int) -> list[list[date]]:
+def date_batches(bronze: Iterable[DataFrame], batches: int) -> list[list[date]]:
     """The tables' run dates, oldest first, in that many batches, or fewer for lack of dates."""
     dates = union_all(rows.select("run_date") for rows in bronze)
     days = sorted(dates.agg(F.collect_set("run_date")).first()[0])
     cuts = sorted({len(days) * number // batches for number in range(batches + 1)})
-    return [days[start:end] for start, end in zip(cuts, cuts[1:])]
+    return [days[start:end] for start, end in pairwise(cuts)]
 
 
-def load_history(
-    store: MergeStore, merge: Merge, bronze: Sequence[DataFrame], batches: int = 3
-) -> MergeStore:
+def load_history(store: MergeStore, job: MergeJob, history: Warehouse, batches: int = 3) -> None:
     """Load a whole history batch by batch, as nightly runs would have.
 
     The load is stopped halfway and taken up from the folder alone, starting with the batch that it
     had just merged: after a real stop nobody knows whether the last batch went through.
     """
-    schedule = date_batches(bronze, batches)
+    schedule = date_batches(map(history.bronze, job.datasets), batches)
     halfway = len(schedule) // 2
     for run_dates in schedule[: halfway + 1]:
-        merge_exports(store, merge, bronze, run_dates)
-    store = MergeStore(store.spark, store.folder)
+        merge_exports(store, job, history, run_dates)
+    reopened = MergeStore(store.spark, store.folder)
     for run_dates in schedule[halfway:]:
-        merge_exports(store, merge, bronze, run_dates)
-    return store
+        merge_exports(reopened, job, history, run_dates)

@@ -6,15 +6,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import MONEY
+from tillhouse.incremental.exports import MergeJob
 from tillhouse.model import gold, silver
+from tillhouse.model.warehouse import Warehouse
 from tillhouse.operators.rows import last_of, union_all
+from tillhouse.sources.datasets import ITEM_META, ORDER_ITEMS
 from tillhouse.storage.merging import Batch, MergedTable, MergeStore, by_id_range
 
-ATTRIBUTES = list(silver.LINE_ATTRIBUTES.values())
 # Every value is kept with the row that it came from, so that an older one cannot overwrite it.
 ATTRIBUTES_SCHEMA = ", ".join(
     f"{name} {MONEY if name in silver.MONEY_ATTRIBUTES else 'bigint'}, {name}_row_no bigint"
-    for name in ATTRIBUTES
+    for name in silver.ATTRIBUTES
 )
 # A null `line_row_no` marks metadata that is still waiting for its line.
 LINE_STATES = MergedTable(
@@ -28,7 +30,7 @@ LINE_STATES = MergedTable(
 def latest_attributes() -> list[Column]:
     """Aggregates that keep, attribute by attribute, the value with the highest row number."""
     latest = []
-    for name in ATTRIBUTES:
+    for name in silver.ATTRIBUTES:
         latest += [*last_of([name], f"{name}_row_no"), F.max(f"{name}_row_no").alias(f"{name}_row_no")]
     return latest
 
@@ -41,12 +43,12 @@ def _latest_state(states: DataFrame) -> DataFrame:
     )
 
 
-def merge_lines(batch: Batch, items: DataFrame, meta: DataFrame) -> None:
+def merge_lines(batch: Batch, arrivals: Warehouse) -> None:
     """Take the last version of each line, and change only the attributes that the batch carries."""
-    lines = silver.order_items(items).selectExpr(
+    lines = arrivals.silver_order_items.selectExpr(
         "order_item_id", "order_id", *gold.ITEM_LABELS, "row_no AS line_row_no"
     )
-    updates = union_all([lines.where("order_item_id IS NOT NULL"), silver.latest_line_attributes(meta)])
+    updates = union_all([lines.where("order_item_id IS NOT NULL"), arrivals.latest_line_attributes])
     batch.merge(LINE_STATES, updates, _latest_state)
 
 
@@ -54,3 +56,6 @@ def current_lines(store: MergeStore) -> DataFrame:
     """The line fact as it stands: one row per line that has arrived."""
     arrived = store.read(LINE_STATES).where("line_row_no IS NOT NULL")
     return gold.with_line_metrics(arrived).select(*gold.LINE_COLUMNS)
+
+
+LINES_JOB = MergeJob((ORDER_ITEMS, ITEM_META), merge_lines, current_lines)

@@ -8,9 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.sales import ORDER_FIGURES, order_totals
-from tillhouse.model import gold, silver
+from tillhouse.incremental.exports import MergeJob
+from tillhouse.model import gold
+from tillhouse.model.warehouse import Warehouse
 from tillhouse.operators.rows import last_of
 from tillhouse.quality.keys import require_unique
+from tillhouse.sources.datasets import ASSIGNMENTS
 from tillhouse.storage.merging import Batch, MergedTable, by_id_range
 
 FIGURES_SCHEMA = "order_count bigint, item_count bigint, revenue decimal(38,4)"
@@ -36,13 +39,13 @@ def _latest_offer(offers: DataFrame) -> DataFrame:
     )
 
 
-def merge_orders(batch: Batch, assignments: DataFrame) -> tuple[DataFrame, DataFrame]:
+def merge_orders(batch: Batch, arrivals: Warehouse) -> tuple[DataFrame, DataFrame]:
     """Insert new orders, and replace known ones whole by what their latest export says.
 
     Each export offers the orders that `dim_order` would take from it alone. Returns the touched
     part of the table before and after.
     """
-    per_export = gold.first_order_rows(silver.staff_assignment(assignments), per=["run_date"])
+    per_export = gold.first_order_rows(arrivals.silver_staff_assignment, per=["run_date"])
     offers = gold.timed(per_export).selectExpr(
         *gold.ORDER_COLUMNS, "run_date AS first_run_date", "run_date AS last_run_date", "1L AS export_count"
     )
@@ -68,6 +71,10 @@ def shift_totals(
     batch.merge(summary, moved, lambda rows: add_up(rows).where("order_count > 0"))
 
 
-def merge_daily_sales(batch: Batch, assignments: DataFrame) -> None:
+def merge_daily_sales(batch: Batch, arrivals: Warehouse) -> None:
     """Merge the orders, and refresh the sales per store of the days that they enter or leave."""
-    shift_totals(batch, DAILY_SALES, ["order_date", "store_name"], *merge_orders(batch, assignments))
+    shift_totals(batch, DAILY_SALES, ["order_date", "store_name"], *merge_orders(batch, arrivals))
+
+
+ORDERS_JOB = MergeJob((ASSIGNMENTS,), merge_orders, lambda store: store.read(CURRENT_ORDERS))
+DAILY_SALES_JOB = MergeJob((ASSIGNMENTS,), merge_daily_sales, lambda store: store.read(DAILY_SALES))

@@ -9,52 +9,46 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.incremental import lines, orders, snapshots, staff
-from tillhouse.incremental.exports import Merge, load_history
+from tillhouse.incremental.exports import MergeJob, load_history
 from tillhouse.model.warehouse import Data, Warehouse
 from tillhouse.operators.rows import as_report
 from tillhouse.sources.archive import ExportArchive
-from tillhouse.sources.datasets import ASSIGNMENTS, ITEM_META, ORDER_ITEMS, Dataset
 from tillhouse.storage.merging import MergeStore
 from tillhouse.storage.scratch import output_folder
 
 
-def _load(
-    spark: SparkSession, data: Data, output_dir: str | None, batches: int, merge: Merge, *datasets: Dataset
-) -> MergeStore:
-    bronze = [Warehouse.open(spark, data).bronze(dataset) for dataset in datasets]
-    return load_history(MergeStore(spark, output_folder(spark, output_dir)), merge, bronze, batches)
+def _load(spark: SparkSession, data: Data, output_dir: str | None, batches: int, job: MergeJob) -> DataFrame:
+    store = MergeStore(spark, output_folder(spark, output_dir))
+    load_history(store, job, Warehouse.open(spark, data), batches)
+    return as_report(job.result(store))
 
 
 def dim_order_upsert(
     spark: SparkSession, data: Data, output_dir: str | None = None, batches: int = 3
 ) -> DataFrame:
     """The current order dimension, in which a later export corrects an earlier one."""
-    store = _load(spark, data, output_dir, batches, orders.merge_orders, ASSIGNMENTS)
-    return as_report(store.read(orders.CURRENT_ORDERS))
+    return _load(spark, data, output_dir, batches, orders.ORDERS_JOB)
 
 
 def daily_sales_refresh(
     spark: SparkSession, data: Data, output_dir: str | None = None, batches: int = 3
 ) -> DataFrame:
     """Daily sales per store, kept up to date as late and corrected orders arrive."""
-    store = _load(spark, data, output_dir, batches, orders.merge_daily_sales, ASSIGNMENTS)
-    return as_report(store.read(orders.DAILY_SALES))
+    return _load(spark, data, output_dir, batches, orders.DAILY_SALES_JOB)
 
 
 def fact_order_items_upsert(
     spark: SparkSession, data: Data, output_dir: str | None = None, batches: int = 3
 ) -> DataFrame:
     """The current line fact, whichever of a line and its metadata came first."""
-    store = _load(spark, data, output_dir, batches, lines.merge_lines, ORDER_ITEMS, ITEM_META)
-    return as_report(lines.current_lines(store))
+    return _load(spark, data, output_dir, batches, lines.LINES_JOB)
 
 
 def dim_staff_merge(
     spark: SparkSession, data: Data, output_dir: str | None = None, batches: int = 3
 ) -> DataFrame:
     """The staff dimension, its activity dates widened by each batch alone."""
-    store = _load(spark, data, output_dir, batches, staff.merge_staff, ASSIGNMENTS)
-    return store.read(staff.CURRENT_STAFF).drop("first_row_no")
+    return _load(spark, data, output_dir, batches, staff.STAFF_JOB)
 
 
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.model import gold, silver
+from tillhouse.incremental.exports import MergeJob
+from tillhouse.model import gold
+from tillhouse.model.warehouse import Warehouse
 from tillhouse.operators.rows import first_of
+from tillhouse.sources.datasets import ASSIGNMENTS
 from tillhouse.storage.merging import Batch, MergedTable, by_id_range
 
 CURRENT_STAFF = MergedTable(
@@ -28,6 +31,11 @@ def _widened(activity: DataFrame) -> DataFrame:
     )
 
 
-def merge_staff(batch: Batch, assignments: DataFrame) -> None:
+def merge_staff(batch: Batch, arrivals: Warehouse) -> None:
     """Add new people, and widen the dates of known ones; name and store stay those first seen."""
-    batch.merge(CURRENT_STAFF, gold.staff_activity(silver.staff_assignment(assignments)), _widened)
+    batch.merge(CURRENT_STAFF, gold.staff_activity(arrivals.silver_staff_assignment), _widened)
+
+
+STAFF_JOB = MergeJob(
+    (ASSIGNMENTS,), merge_staff, lambda store: store.read(CURRENT_STAFF).drop("first_row_no")
+)

@@ -58,7 +58,7 @@ def product_demand_model(
 ) -> DataFrame:
     """Each product's predicted and actual units over the last `days` dates."""
     warehouse, lake = Warehouse.open(spark, data), Lake.for_output(spark, output_dir)
-    sold = warehouse.dated_product_lines.where("quantity > 0")
+    sold = warehouse.dated_product_lines("quantity").where("quantity > 0")
     sales = materialize(sold.select("product_id", "order_date", "quantity"))
     holdout = Holdout(warehouse.order_span, days)
     fitted = product_demand.fit(holdout.training_rows(sales), holdout.training, days)
@@ -71,7 +71,7 @@ def product_season_clusters(
     spark: SparkSession, data: Data, output_dir: str | None = None, clusters: int = 4
 ) -> DataFrame:
     """Products grouped by the months in which they sell, for planning seasonal ranges."""
-    profiles = season_clusters.season_profiles(Warehouse.open(spark, data).dated_product_lines)
+    profiles = season_clusters.season_profiles(Warehouse.open(spark, data).dated_product_lines("quantity"))
     clustered = season_clusters.assign_clusters(profiles, clusters)
     means = Lake.for_output(spark, output_dir).write(
         MODELS, "product_season_clusters", season_clusters.cluster_means(clustered)
@@ -86,7 +86,7 @@ def basket_recommendations(
     """`size` products to suggest beside each product, learnt without the last `days` dates."""
     warehouse, lake = Warehouse.open(spark, data), Lake.for_output(spark, output_dir)
     lines = materialize(
-        warehouse.dated_product_lines.select("order_id", "order_item_id", "product_id", "order_date")
+        warehouse.dated_product_lines().select("order_id", "order_item_id", "product_id", "order_date")
     )
     holdout = Holdout(warehouse.order_span, days)
     baskets = Baskets(holdout.training_rows(lines))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.errors import DataQualityError
+from tillhouse.functions.numbers import ratio
 from tillhouse.functions.text import title_case
 from tillhouse.model import gold
 from tillhouse.operators.joins import lookup
@@ -73,7 +74,7 @@ def dim_order_with_filled_times(assignments: DataFrame, posts: DataFrame) -> Dat
 def with_returns_policy(lines: DataFrame) -> DataFrame:
     """Class lines as sale, return or adjustment by the sign of their quantity, not of the amount.
 
-    Only sales keep a `unit_price`. `sold_amount - returned_amount + adjusted_amount` is the total.
+    Only sales get a `unit_price`. `sold_amount - returned_amount + adjusted_amount` is the total.
     """
     kind = F.when(F.col("quantity") > 0, "sale").when(F.col("quantity") < 0, "return")
 
@@ -82,7 +83,7 @@ def with_returns_policy(lines: DataFrame) -> DataFrame:
 
     return lines.withColumn("line_kind", kind.otherwise("adjustment")).withColumns(
         {
-            "unit_price": F.when(F.col("line_kind") == "sale", F.col("unit_price")),
+            "unit_price": F.when(F.col("line_kind") == "sale", ratio("line_total", "quantity")),
             "sold_amount": amount_of("sale", F.col("line_total")),
             "returned_amount": amount_of("return", -F.col("line_total")),
             "adjusted_amount": amount_of("adjustment", F.col("line_total")),

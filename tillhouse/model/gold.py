@@ -145,11 +145,11 @@ def fact_order_items(items: DataFrame, meta: DataFrame) -> DataFrame:
 
 
 def distinct_lines(items: DataFrame, meta: DataFrame) -> DataFrame:
-    """The line fact with only the first row of each line, so that a resent line counts once."""
+    """The first row of each line with its metadata, so that a line sent again counts once."""
     rows = items.select("order_item_id", "order_id", *ITEM_LABELS, "row_no")
     first = first_per_key(rows.where("order_item_id IS NOT NULL"), ["order_item_id"])
     # Both sides are unique on the key and already partitioned by it: no skew, no further shuffle.
-    return with_line_metrics(first.join(meta, "order_item_id", "left")).select(*LINE_COLUMNS)
+    return first.join(meta, "order_item_id", "left")
 
 
 def fact_orders_time(posts: DataFrame) -> DataFrame:

@@ -88,7 +88,7 @@ def fact_staff_orders(spark: SparkSession, data: Data, output_dir: str | None =
 
 def dim_product(spark: SparkSession, data: Data, output_dir: str | None = None) -> DataFrame:
     """Build the product dimension, keyed by product and variation."""
-    products = extensions.dim_product(Warehouse.open(spark, data).product_lines)
+    products = extensions.dim_product(Warehouse.open(spark, data).product_lines("variation_id"))
     return Lake.for_output(spark, output_dir).write(GOLD, "dim_product", products)
 
 
@@ -141,7 +141,7 @@ def assigned_aliases(spark: SparkSession, data: Data) -> DataFrame:
 
 def returns_policy(spark: SparkSession, data: Data) -> DataFrame:
     """Class each line as a sale, a return or an adjustment, and split its amount accordingly."""
-    lines = extensions.with_returns_policy(Warehouse.open(spark, data).lines)
+    lines = extensions.with_returns_policy(Warehouse.open(spark, data).priced_lines())
     line = ["order_item_id", "order_id", "product_id", "quantity", "line_kind", "unit_price"]
     return as_report(lines.select(*line, "sold_amount", "returned_amount", "adjusted_amount"))
 
@@ -150,7 +150,7 @@ def bi_sales_extract(spark: SparkSession, data: Data, output_dir: str | None = N
     """Flatten the star schema to one wide row per line, for reporting tools."""
     warehouse = Warehouse.open(spark, data)
     extract = extensions.sales_extract(
-        warehouse.lines,
+        warehouse.priced_lines(),
         warehouse.dim_order,
         warehouse.dim_time,
         warehouse.silver_staff_assignment,

@@ -6,7 +6,7 @@ a column that nobody expected passes through, so a change in the exports loses n
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -29,6 +29,7 @@ LINE_ATTRIBUTES = {
     "_qty": "quantity",
     "_variation_id": "variation_id",
 }
+ATTRIBUTES = tuple(LINE_ATTRIBUTES.values())
 MONEY_KEYS = [key for key in LINE_ATTRIBUTES if key.startswith("_line_")]
 MONEY_ATTRIBUTES = [LINE_ATTRIBUTES[key] for key in MONEY_KEYS]
 # An upstream join leaves these copies of `order_id` in the assignment export.
@@ -82,14 +83,16 @@ def clean_meta_key(key: Column) -> Column:
     return F.when(key.isin(*LINE_ATTRIBUTES), key).otherwise(clean_text(key))
 
 
-def latest_line_attributes(bronze: DataFrame, formats: ValueFormats = ValueFormats()) -> DataFrame:
+def latest_line_attributes(
+    bronze: DataFrame, formats: ValueFormats = ValueFormats(), attributes: Sequence[str] = ATTRIBUTES
+) -> DataFrame:
     """Per line: each attribute's last non-null value, its `<attribute>_row_no`, and `update_count`.
 
     A last value that is junk gives null rather than the value before it. Values are parsed before
     they are aggregated: fixed-width buffers keep Spark on hash aggregation, which reduces a hot
     line to one row per task without sorting the table.
     """
-    keys, value = list(LINE_ATTRIBUTES), F.col("meta_value")
+    keys = [key for key, name in LINE_ATTRIBUTES.items() if name in attributes]
     key_no = F.array_position(F.lit(keys), clean_meta_key(text_column(bronze, "meta_key")))
     updates = bronze.select(
         id_column(bronze, "order_item_id").alias("order_item_id"),
@@ -97,24 +100,26 @@ def latest_line_attributes(bronze: DataFrame, formats: ValueFormats = ValueForma
         key_no.alias("key_no"),
         text_column(bronze, "meta_value").alias("meta_value"),
     ).where("key_no > 0 AND order_item_id IS NOT NULL AND meta_value IS NOT NULL")
-    is_money = F.col("key_no").isin([keys.index(key) + 1 for key in MONEY_KEYS])
+    is_money = F.col("key_no").isin([keys.index(key) + 1 for key in keys if key in MONEY_KEYS])
     parsed = updates.withColumns(
         {
-            "money": F.when(is_money, to_money(value, formats.decimal_mark)),
-            "integer": F.when(~is_money, to_integer(value)),
+            "money": F.when(is_money, to_money("meta_value", formats.decimal_mark)),
+            "integer": F.when(~is_money, to_integer("meta_value")),
         }
     )
     latest = []
-    for number, (key, name) in enumerate(LINE_ATTRIBUTES.items(), start=1):
-        row_no = F.expr(f"IF(key_no = {number}, row_no, NULL)")
+    for number, key in enumerate(keys, start=1):
+        name, row_no = LINE_ATTRIBUTES[key], F.expr(f"IF(key_no = {number}, row_no, NULL)")
         latest.append(F.max_by("money" if key in MONEY_KEYS else "integer", row_no).alias(name))
         latest.append(F.max(row_no).alias(f"{name}_row_no"))
     return parsed.groupBy("order_item_id").agg(*latest, F.count("*").alias("update_count"))
 
 
-def order_itemmeta(bronze: DataFrame, formats: ValueFormats = ValueFormats()) -> DataFrame:
-    """Key-value metadata pivoted to one typed row per line, always with all seven attributes."""
-    return latest_line_attributes(bronze, formats).select("order_item_id", *LINE_ATTRIBUTES.values())
+def order_itemmeta(
+    bronze: DataFrame, formats: ValueFormats = ValueFormats(), attributes: Sequence[str] = ATTRIBUTES
+) -> DataFrame:
+    """Key-value metadata pivoted to one typed row per line; a key that never occurs gives nulls."""
+    return latest_line_attributes(bronze, formats, attributes).select("order_item_id", *attributes)
 
 
 def order_id_mismatches(bronze: DataFrame) -> dict[str, Column]:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import cached_property
+from functools import cache, cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -52,11 +52,18 @@ class Warehouse:
         self.stored: set[str] = set()
 
     @classmethod
-    def open(cls, spark: SparkSession, data: Data, *, unknown_columns: bool = False) -> Warehouse:
+    def open(
+        cls,
+        spark: SparkSession,
+        data: Data,
+        formats: ValueFormats = ValueFormats(),
+        *,
+        unknown_columns: bool = False,
+    ) -> Warehouse:
         """The model over a folder of Bronze history; a warehouse is returned as it is."""
         if isinstance(data, Warehouse):
             return data
-        return cls(lambda dataset: read_history(spark, data, dataset, unknown_columns=unknown_columns))
+        return cls(cache(partial(read_history, spark, data, unknown_columns=unknown_columns)), formats)
 
     @classmethod
     def over_bronze(cls, lake: Lake, formats: ValueFormats = ValueFormats()) -> Warehouse:
@@ -118,34 +125,47 @@ class Warehouse:
     def fact_staff_orders(self) -> DataFrame:
         return gold.fact_staff_orders(self.silver_staff_assignment)
 
+    @cached_property
+    def latest_line_attributes(self) -> DataFrame:
+        """The Silver metadata, with the row that each value came from."""
+        return silver.latest_line_attributes(self.bronze(ITEM_META), self.formats)
+
     @cached_property
     def order_span(self) -> Span:
         """From the date of the earliest order to that of the latest."""
         return Span.of(self.dim_order)
 
-    @cached_property
-    def lines(self) -> DataFrame:
-        """Each order line once."""
-        return gold.distinct_lines(self.silver_order_items, self.silver_order_itemmeta)
+    def lines(self, *attributes: str) -> DataFrame:
+        """Each order line once, with its labels and the named attributes from the metadata.
 
-    @cached_property
-    def product_lines(self) -> DataFrame:
-        """The lines that have a product, unlike shipping, fees and coupons."""
-        return self.lines.where("product_id IS NOT NULL")
+        Metadata is by far the largest dataset. Unless Silver is stored, the rows of all other keys
+        are dropped before anything is parsed, which column pruning alone would not achieve.
+        """
+        if "silver_order_itemmeta" in self.stored:
+            meta = self.silver_order_itemmeta.select("order_item_id", *attributes)
+        else:
+            meta = silver.order_itemmeta(self.bronze(ITEM_META), self.formats, attributes)
+        return gold.distinct_lines(self.silver_order_items, meta)
 
-    @cached_property
-    def dated_lines(self) -> DataFrame:
-        """The lines of known orders, with the order's `order_date` and `store_name`.
+    def priced_lines(self) -> DataFrame:
+        """The lines with their product, quantity, total, tax, unit price and taxed total."""
+        return gold.with_line_metrics(self.lines("product_id", "quantity", "line_total", "line_tax"))
+
+    def product_lines(self, *attributes: str) -> DataFrame:
+        """The lines that have a `product_id`, unlike shipping, fees and coupons."""
+        return self.lines("product_id", *attributes).where("product_id IS NOT NULL")
+
+    def dated(self, lines: DataFrame) -> DataFrame:
+        """Those of `lines` whose order is known, with its `order_date` and `store_name`.
 
         The order's own amounts are left behind: summed over its lines they would multiply.
         """
         orders = self.dim_order.select("order_id", "order_date", "store_name")
-        return lookup(self.lines, orders, "order_id", how="inner")
+        return lookup(lines, orders, "order_id", how="inner")
 
-    @cached_property
-    def dated_product_lines(self) -> DataFrame:
-        """The lines of known orders that have a product."""
-        return self.dated_lines.where("product_id IS NOT NULL")
+    def dated_product_lines(self, *attributes: str) -> DataFrame:
+        """The product lines of known orders."""
+        return self.dated(self.product_lines(*attributes))
 
 
 # What a query reads: a folder of Bronze history, or a warehouse that is already open.

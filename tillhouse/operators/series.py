@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import ratio, total
@@ -51,6 +51,18 @@ class Span:
         return self.place(F.lit(self.last), grain) + 1
 
 
+def fill_days(days: DataFrame, day: str, keys: Sequence[str] = ()) -> DataFrame:
+    """Give each key a row of zeros for every date that it lacks between its first and its last.
+
+    `days` has one row per key and date, so the calendar bounds what a task has to order.
+    """
+    next_day = F.lead(day).over(Window.partitionBy(*keys).orderBy(day))
+    stretches = days.withColumn("_until", F.coalesce(F.date_sub(next_day, 1), day))
+    figures = [f"IF(_day = {day}, {name}, 0) AS {name}" for name in days.columns if name not in (*keys, day)]
+    filled = stretches.withColumn("_day", F.explode(F.sequence(day, "_until")))
+    return filled.selectExpr(*keys, f"_day AS {day}", *figures)
+
+
 def fit_lines(
     rows: DataFrame, keys: Sequence[str], value: str, span: Span, grain: str, day: str = "order_date"
 ) -> DataFrame:

@@ -25,13 +25,14 @@ from tillhouse.session import in_parallel
 from tillhouse.sources.archive import ExportArchive
 from tillhouse.sources.datasets import DATASETS
 from tillhouse.sources.exports import Exports
-from tillhouse.sources.folders import SourceFolder
+from tillhouse.sources.folders import CsvFiles
 from tillhouse.storage.files import join_path
 from tillhouse.storage.lake import AUDIT, BRONZE, Lake, parse_run_date
 
 log = logging.getLogger(__name__)
 
 INTEGRITY_SUMMARY = "integrity_summary"
+DATES_AT_ONCE = 6
 
 
 class RunStatus(StrEnum):
@@ -55,13 +56,13 @@ class RunOptions:
     dialect: Dialect = Dialect()
     formats: ValueFormats = ValueFormats()
     archive: ExportArchive | None = None
-    on_write: Callable[[str], None] | None = None
+    on_write: Callable[[str, str], None] | None = None
 
     def exports(self, day: Lake) -> Exports:
         """The files of the lake's run date: its source folder, unless an archive is given."""
         if self.archive:
             return self.archive.on(day.run_date)
-        return SourceFolder(day.spark, day.base_dir, day.run_date, self.dialect)
+        return CsvFiles.delivered_on(day.spark, day.base_dir, day.run_date, self.dialect)
 
 
 def _status_file(day: Lake) -> str:
@@ -182,7 +183,7 @@ def run_backfill(
     options: RunOptions = RunOptions(),
     *,
     resume: bool = False,
-    dates_at_once: int = 6,
+    dates_at_once: int = DATES_AT_ONCE,
 ) -> dict[date, RunStatus]:
     """Run several dates. All are validated before any starts, and one that fails stops no other."""
     days = sorted(set(map(parse_run_date, run_dates)))

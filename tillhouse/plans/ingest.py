@@ -4,36 +4,57 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
+from itertools import product
 
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions import as_column
+from tillhouse.functions import quoted
 from tillhouse.operators.rows import small_table, union_all
 from tillhouse.session import in_parallel
 from tillhouse.sources.datasets import DATASETS, LOADER_COLUMNS, dataset_of
 from tillhouse.sources.exports import CSV_SUFFIX, INGESTED, Exports, route_files
-from tillhouse.sources.records import bronze_table, parse_records, rejected
+from tillhouse.sources.records import bronze_table, parse_files, rejected
 from tillhouse.storage.lake import BRONZE, QUARANTINE, Lake
 from tillhouse.storage.scratch import Scratch
 
 log = logging.getLogger(__name__)
 
+_SUMMARY_SCHEMA = (
+    "run_date date, dataset string, row_count bigint, filled array<bigint>,"
+    " first_row array<string>, last_row array<string>"
+)
+
 
 def _store(lake: Lake, exports: Exports, files: Mapping[str, Row]) -> None:
     """Replace each named Bronze table, and its quarantine, by the records of its file."""
+    if not files:
+        return
+    headers = small_table(
+        lake.spark,
+        [(file.file_id, file.file_name, file.column_names) for file in files.values()],
+        "file_id bigint, file_name string, column_names array<string>",
+    )
     with Scratch(lake.spark) as scratch:
         records = exports.records([file.file_id for file in files.values()], scratch)
-        writes = []
-        for table, file in files.items():
-            own = records.where(F.col("file_id") == file.file_id)
-            parsed = parse_records(own, len(file.column_names), exports.dialect)
-            damaged = rejected(parsed).select(
-                F.lit(file.file_name).alias("file_name"), "row_no", "reason", "record_bytes"
+        parsed = scratch.materialize(
+            parse_files(records, headers, exports.dialect).selectExpr(
+                "file_name",
+                "row_no",
+                "reason",
+                "IF(reason IS NULL, NULL, record_bytes) AS record_bytes",
+                "IF(reason IS NULL, field_values, NULL) AS field_values",
             )
-            writes.append((BRONZE, table, bronze_table(parsed, file.column_names, table)))
-            writes.append((QUARANTINE, table, damaged))
-        in_parallel(lake.spark, lambda write: lake.write(*write), writes)
+        )
+
+        def write(layer: str, table: str) -> None:
+            own = parsed.where(F.col("file_name") == files[table].file_name)
+            if layer == BRONZE:
+                lake.write(layer, table, bronze_table(own, files[table].column_names, table))
+            else:
+                lake.write(layer, table, rejected(own).drop("field_values"))
+
+        in_parallel(lake.spark, lambda target: write(*target), product([BRONZE, QUARANTINE], files))
 
 
 def ingest_all(lake: Lake, exports: Exports) -> list[Row]:
@@ -91,32 +112,34 @@ def ingest_named(lake: Lake, exports: Exports, names: Sequence[str]) -> DataFram
 
 def describe_bronze(lake: Lake, files: Sequence[Row]) -> DataFrame:
     """Per header column of files that `ingest_all` stored: its nulls, its first and last value."""
-    tables = [small_table(lake.spark, [], "run_date date, dataset string, row_no bigint, fields array<string>")]
+    summaries = [small_table(lake.spark, [], _SUMMARY_SCHEMA)]
     for file in files:
         stored = lake.on(file.run_date).read(BRONZE, file.dataset)
-        fields = F.array(*map(as_column, stored.drop(*LOADER_COLUMNS).columns)).alias("fields")
-        tables.append(stored.select(*LOADER_COLUMNS, F.lit(file.dataset).alias("dataset"), fields))
-    rows, table = union_all(tables), ["run_date", "dataset"]
-    ends = rows.groupBy(*table).agg(
-        F.count("*").alias("row_count"),
-        F.min_by("fields", "row_no").alias("first_row"),
-        F.max_by("fields", "row_no").alias("last_row"),
-    )
-    cells = rows.select(*table, F.posexplode("fields").alias("place", "value"))
-    nulls = cells.where("value IS NULL").groupBy(*table, "place").agg(F.count("*").alias("null_count"))
-    header = small_table(
+        columns = [quoted(name) for name in stored.columns if name not in LOADER_COLUMNS]
+        summary = stored.selectExpr(
+            "count(*) AS row_count",
+            f"array({', '.join(f'count({column})' for column in columns)}) AS filled",
+            f"min_by(array({', '.join(columns)}), row_no) AS first_row",
+            f"max_by(array({', '.join(columns)}), row_no) AS last_row",
+        )
+        summaries.append(summary.withColumns({"run_date": F.lit(file.run_date), "dataset": F.lit(file.dataset)}))
+    headers = small_table(
         lake.spark,
         [(file.run_date, file.dataset, file.file_name, file.column_names) for file in files],
         "run_date date, dataset string, file_name string, names array<string>",
-    ).select("*", F.posexplode("names").alias("place", "column_name"))
-    described = header.join(ends, table, "left").join(nulls, [*table, "place"], "left")
-    return described.fillna(0, ["row_count", "null_count"]).select(
-        *table,
-        (F.col("place") + 1).alias("column_no"),
-        "column_name",
-        "file_name",
-        "row_count",
-        "null_count",
-        F.get("first_row", "place").alias("first_value"),
-        F.get("last_row", "place").alias("last_value"),
+    )
+    return (
+        headers.join(union_all(summaries), ["run_date", "dataset"])
+        .select("*", F.posexplode("names").alias("place", "column_name"))
+        .selectExpr(
+            "run_date",
+            "dataset",
+            "place + 1 AS column_no",
+            "column_name",
+            "file_name",
+            "row_count",
+            "row_count - filled[place] AS null_count",
+            "first_row[place] AS first_value",
+            "last_row[place] AS last_value",
+        )
     )

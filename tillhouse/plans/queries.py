@@ -1,13 +1,22 @@
-"""Whole jobs over the Bronze history in `data`, each returning a report on what it stored."""
+"""Whole jobs over the Bronze history or the export archive, each reporting on what it stored."""
 
 from __future__ import annotations
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.model.warehouse import Data, Warehouse
 from tillhouse.operators.rows import as_report
+from tillhouse.plans import reports
+from tillhouse.plans.daily import RunOptions, run_backfill
 from tillhouse.plans.rebuild import describe_model, rebuild
-from tillhouse.storage.lake import Lake
+from tillhouse.sources.archive import ExportArchive
+from tillhouse.storage.lake import SILVER, Lake
+
+
+class _DrillStop(Exception):
+    """Stands in for the loss of the application during a recovery drill."""
 
 
 def rebuild_from_bronze(spark: SparkSession, data: Data, output_dir: str | None = None) -> DataFrame:
@@ -15,3 +24,31 @@ def rebuild_from_bronze(spark: SparkSession, data: Data, output_dir: str | None
     lake = Lake.for_output(spark, output_dir)
     rebuild(Warehouse.open(spark, data, unknown_columns=True), lake)
     return as_report(describe_model(lake))
+
+
+def run_checklist(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run every archived date, and go through the closing checklist of each."""
+    archive, lake = ExportArchive.read(spark, data_dir), Lake.for_output(spark, output_dir)
+    run_dates = archive.run_dates()
+    run_backfill(spark, lake.base_dir, run_dates, RunOptions(archive=archive))
+    return reports.checklist(lake, run_dates)
+
+
+def resume_stopped_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """A recovery drill, whose published orders must equal those of an undisturbed backfill.
+
+    A backfill of the archive is stopped while one date is halfway through Silver. It is resumed,
+    and the earliest date is then run once more.
+    """
+    archive, lake = ExportArchive.read(spark, data_dir), Lake.for_output(spark, output_dir)
+    run_dates, stops = archive.run_dates(), iter([_DrillStop()])
+
+    def stop_once(layer: str, path: str) -> None:
+        if layer == SILVER and (stop := next(stops, None)):
+            raise stop
+
+    with suppress(_DrillStop):
+        run_backfill(spark, lake.base_dir, run_dates, RunOptions(archive=archive, on_write=stop_once))
+    run_backfill(spark, lake.base_dir, run_dates, RunOptions(archive=archive), resume=True)
+    run_backfill(spark, lake.base_dir, run_dates[:1], RunOptions(archive=archive))
+    return as_report(reports.published_orders(lake))

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import total
 from tillhouse.functions.times import to_time
 from tillhouse.model import gold
 from tillhouse.operators.rows import union_all
+from tillhouse.operators.series import fill_days
 from tillhouse.session import shuffle_width
 from tillhouse.sources.datasets import DATASETS
 from tillhouse.sources.exports import ingested_files
@@ -22,6 +24,8 @@ log = logging.getLogger(__name__)
 OLDEST_PLAUSIBLE_DAYS = 365
 # An order is normally exported the night after it was placed.
 NORMAL_LAG_DAYS = 1
+# An export is suspect if it differs by this factor from its weekday's mean over these many weeks.
+VOLUME_FACTOR, USUAL_WEEKS, MIN_USUAL_ROWS = 2, 4, 30
 
 
 def check_deliveries(
@@ -107,3 +111,29 @@ def publish_passing_exports(assignments: DataFrame, lake: Lake) -> DataFrame:
     in_order = spread.sortWithinPartitions("run_date", "order_id")
     lake.write(GOLD, "dim_order_by_export", in_order, partition_by=["run_date"])
     return report
+
+
+def export_volumes(bronze: Mapping[str, DataFrame]) -> DataFrame:
+    """Per dataset and night: its rows beside those usual for the weekday, and a `verdict`.
+
+    The verdict is missing, low, high or normal. Small exports vary by chance, so one is low or
+    high only if the usual export has `MIN_USUAL_ROWS`. The windows see one row per night.
+    """
+    nights = union_all(
+        rows.select(F.lit(name).alias("dataset"), "run_date") for name, rows in bronze.items()
+    )
+    counted = nights.groupBy("dataset", "run_date").agg(F.count("*").alias("row_count"))
+    same_weekday = Window.partitionBy("dataset", F.weekday("run_date")).orderBy("run_date")
+    delivered = F.nullif("row_count", F.lit(0))
+    rows, usual = F.col("row_count"), F.col("usual_rows")
+    verdict = (
+        F.when(rows == 0, "missing")
+        .when((usual >= MIN_USUAL_ROWS) & (rows * VOLUME_FACTOR < usual), "low")
+        .when((usual >= MIN_USUAL_ROWS) & (rows > usual * VOLUME_FACTOR), "high")
+        .otherwise("normal")
+    )
+    return (
+        fill_days(counted, "run_date", ["dataset"])
+        .withColumn("usual_rows", F.avg(delivered).over(same_weekday.rowsBetween(-USUAL_WEEKS, -1)))
+        .withColumn("verdict", verdict)
+    )

@@ -15,7 +15,7 @@ from tillhouse.model import gold
 from tillhouse.model.publish import store_tables
 from tillhouse.model.warehouse import GOLD_TABLES, Data, Warehouse
 from tillhouse.operators.rows import as_report, union_all
-from tillhouse.quality import deliveries, integrity, keys, profiles, ranges, reconciliation, rules
+from tillhouse.quality import deliveries, integrity, keys, profiles, ranges, reconciliation, rules, suspects
 from tillhouse.sources.archive import ExportArchive
 from tillhouse.sources.datasets import ASSIGNMENTS, DATASETS, ITEM_META
 from tillhouse.storage.lake import AUDIT, Lake
@@ -143,7 +143,7 @@ def export_sync_report(spark: SparkSession, data: Data) -> DataFrame:
 def order_line_reconciliation(spark: SparkSession, data: Data) -> DataFrame:
     """Each order's stated item count and total against what its lines add up to."""
     warehouse = Warehouse.open(spark, data)
-    return as_report(reconciliation.orders_against_lines(warehouse.dim_order, warehouse.lines))
+    return as_report(reconciliation.orders_against_lines(warehouse.dim_order, warehouse.priced_lines()))
 
 
 def dim_order_publish_gate(
@@ -182,3 +182,20 @@ def approx_bronze_profile(spark: SparkSession, data: Data) -> DataFrame:
     return union_all(
         profiles.column_profile(warehouse.bronze(dataset), name) for name, dataset in DATASETS.items()
     )
+
+
+def export_volume_report(spark: SparkSession, data: Data) -> DataFrame:
+    """The nights on which an export was missing, or far smaller or larger than usual."""
+    warehouse = Warehouse.open(spark, data)
+    return deliveries.export_volumes({name: warehouse.bronze(kind) for name, kind in DATASETS.items()})
+
+
+def unit_price_outliers(spark: SparkSession, data: Data, factor: int = 5) -> DataFrame:
+    """The sales priced far above their product's median, as amounts with a decimal point are."""
+    lines = Warehouse.open(spark, data).product_lines("quantity", "line_total")
+    return as_report(suspects.overpriced_sales(lines, factor))
+
+
+def store_name_variants(spark: SparkSession, data: Data) -> DataFrame:
+    """The spellings that split one store's orders in reports, each with the store's usual name."""
+    return as_report(suspects.store_spellings(Warehouse.open(spark, data).dim_order))

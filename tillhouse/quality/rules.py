@@ -15,7 +15,6 @@ from tillhouse.model import gold, silver
 from tillhouse.model.warehouse import Warehouse
 from tillhouse.operators.rows import union_all
 from tillhouse.quality.keys import UNIQUE_KEYS
-from tillhouse.sources.datasets import ITEM_META
 
 
 @dataclass(frozen=True, eq=False)
@@ -74,7 +73,6 @@ def require_passed(report: DataFrame) -> None:
 def silver_rules(warehouse: Warehouse) -> DataFrame:
     """Check the four Silver tables."""
     # Silver shows junk and an absent key alike as null; the row numbers tell them apart.
-    attributes = silver.latest_line_attributes(warehouse.bronze(ITEM_META), warehouse.formats)
     junk_amount = " OR ".join(
         f"({name} IS NULL AND {name}_row_no IS NOT NULL)" for name in silver.MONEY_ATTRIBUTES
     )
@@ -82,7 +80,7 @@ def silver_rules(warehouse: Warehouse) -> DataFrame:
         warehouse.silver_order_items, unique=Unique("item_unique", UNIQUE_KEYS["silver_order_items"])
     )
     meta = check_rules(
-        attributes,
+        warehouse.latest_line_attributes,
         Rule("meta_amounts", junk_amount),
         Rule("meta_quantity", "quantity < 1"),
         # Shipping and fee lines rightly have no product.

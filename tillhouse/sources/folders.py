@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import csv
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from tillhouse.functions import as_column
 from tillhouse.functions.csv import BYTE_ORDER_MARK, Dialect
+from tillhouse.functions.times import to_time
 from tillhouse.operators.rows import small_table, union_all
 from tillhouse.sources.exports import FILES_SCHEMA, RECORDS_SCHEMA
 from tillhouse.sources.framing import frame_records
+from tillhouse.sources.records import bronze_table, parse_records
 from tillhouse.storage.files import Entry, Files, join_path, literal_path
 from tillhouse.storage.scratch import Scratch
 
@@ -25,29 +27,38 @@ def source_folder(base_dir: str, run_date: date) -> str:
     return join_path(base_dir, "source", *run_date.isoformat().split("-"))
 
 
-class SourceFolder:
-    """One run date's files.
+def _visible(files: Files, folder: str) -> list[Entry]:
+    return [entry for entry in files.entries(folder) if not entry.name.startswith(HIDDEN_PREFIXES)]
+
+
+class CsvFiles:
+    """Some CSV files of one run date, as a source of exports.
 
     A large export may come as a folder under the file's name, holding pieces that were cut at line
     ends and sort by name in the file's order.
     """
 
     def __init__(
-        self, spark: SparkSession, base_dir: str, run_date: date, dialect: Dialect = Dialect()
+        self, spark: SparkSession, exports: Sequence[Entry], run_date: date | None, dialect: Dialect
     ) -> None:
         self.spark, self.run_date, self.dialect = spark, run_date, dialect
         self._files = Files(spark)
-        self._exports = self._visible(source_folder(base_dir, run_date))
-        self._pieces = [self._pieces_of(export) for export in self._exports]
+        self._names = [export.name for export in exports]
+        self._pieces = [self._pieces_of(export) for export in exports]
 
-    def _visible(self, folder: str) -> list[Entry]:
-        return [e for e in self._files.entries(folder) if not e.name.startswith(HIDDEN_PREFIXES)]
+    @classmethod
+    def delivered_on(
+        cls, spark: SparkSession, base_dir: str, run_date: date, dialect: Dialect = Dialect()
+    ) -> CsvFiles:
+        """All that lies in a date's source folder."""
+        return cls(spark, _visible(Files(spark), source_folder(base_dir, run_date)), run_date, dialect)
 
     def _pieces_of(self, export: Entry) -> list[str]:
-        pieces = self._visible(export.path) if export.is_folder else [export]
+        pieces = _visible(self._files, export.path) if export.is_folder else [export]
         return [piece.path for piece in pieces if piece.size and not piece.is_folder]
 
-    def _column_names(self, file_id: int) -> list[str] | None:
+    def column_names(self, file_id: int) -> list[str] | None:
+        """The names in a file's header, or None if the file is empty."""
         if not self._pieces[file_id]:
             return None
         raw = self._files.first_line(self._pieces[file_id][0])
@@ -59,19 +70,19 @@ class SourceFolder:
 
     def files(self) -> DataFrame:
         rows = [
-            (file_id, self.run_date, export.name, self._column_names(file_id))
-            for file_id, export in enumerate(self._exports)
+            (file_id, self.run_date, name, self.column_names(file_id))
+            for file_id, name in enumerate(self._names)
         ]
         return small_table(self.spark, rows, FILES_SCHEMA)
 
     def _lines(self, file_id: int) -> DataFrame:
         paths = [literal_path(path) for path in self._pieces[file_id]]
-        return self.spark.read.text(paths, lineSep="\n").select(
-            F.lit(file_id).cast("long").alias("file_id"),
-            F.col("_metadata.file_name").alias("part"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("arrival"),
-            F.col("value").alias("line"),
+        return self.spark.read.text(paths, lineSep="\n").selectExpr(
+            f"{file_id}L AS file_id",
+            "_metadata.file_name AS part",
+            "_metadata.file_block_start AS block",
+            "monotonically_increasing_id() AS arrival",
+            "value AS line",
         )
 
     def records(self, file_ids: Collection[int], scratch: Scratch) -> DataFrame:
@@ -81,3 +92,21 @@ class SourceFolder:
             return small_table(self.spark, [], RECORDS_SCHEMA)
         lines = union_all(self._lines(file_id) for file_id in filled)
         return frame_records(lines, self.dialect, scratch).where("row_no > 1")
+
+
+def read_csv(
+    spark: SparkSession,
+    path: str,
+    dialect: Dialect = Dialect(),
+    date_columns: Collection[str] = (),
+    time_pattern: str | None = None,
+) -> DataFrame:
+    """Any one CSV file as ingestion would read it: `row_no` and its columns, less damaged records.
+
+    Values stay text, except that `date_columns` are read as times.
+    """
+    source = CsvFiles(spark, [Files(spark).entry(str(path))], None, dialect)
+    names = source.column_names(0) or []
+    parsed = parse_records(source.records([0], Scratch(spark)), len(names), dialect)
+    times = {name: to_time(as_column(name), time_pattern) for name in date_columns}
+    return bronze_table(parsed, names).withColumns(times)

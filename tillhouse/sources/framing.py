@@ -110,7 +110,8 @@ def frame_records(lines: DataFrame, dialect: Dialect, scratch: Scratch) -> DataF
     to its line feed.
     """
     scanned = scratch.materialize(_scan_splits(lines, dialect))
-    entries = scratch.materialize(_split_entries(scanned))
+    # One row per split, so no more than the scan had tasks.
+    entries = lines.sparkSession.createDataFrame(_split_entries(scanned).toArrow())
     placed = scanned.join(entries, SPLIT).selectExpr(
         "file_id",
         "line",
@@ -131,5 +132,5 @@ def frame_records(lines: DataFrame, dialect: Dialect, scratch: Scratch) -> DataF
         .agg(F.array_join(in_file_order, "\n").alias("line"))
     )
     whole = placed.where("NOT (continues OR ends_inside)").select("row_no", "file_id", "line")
-    records = whole.union(scratch.materialize(joined))
-    return records.select("row_no", "file_id", _without_line_end(F.col("line")).alias("record_bytes"))
+    record_bytes = _without_line_end(F.col("line")).alias("record_bytes")
+    return whole.union(joined).select("row_no", "file_id", record_bytes)

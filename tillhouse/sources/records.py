@@ -7,6 +7,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions import quoted
 from tillhouse.functions.csv import Dialect, decode_record, field_value, is_well_quoted, split_fields
 from tillhouse.functions.times import to_time
 from tillhouse.sources.datasets import DATASETS, LOADER_COLUMNS
@@ -74,7 +75,7 @@ def read_columns(
     )
 
 
-def stored_names(column_names: Sequence[str], table: str) -> list[str]:
+def stored_names(column_names: Sequence[str], table: str | None = None) -> list[str]:
     """The names under which a header's columns are stored: their own, wherever that can be.
 
     Header names match exactly, while Spark ignores case. A name that is empty, repeated, one of
@@ -92,8 +93,8 @@ def stored_names(column_names: Sequence[str], table: str) -> list[str]:
     return names
 
 
-def bronze_table(parsed: DataFrame, column_names: Sequence[str], table: str) -> DataFrame:
+def bronze_table(parsed: DataFrame, column_names: Sequence[str], table: str | None = None) -> DataFrame:
     """One file's accepted records: `row_no`, then one text column per column of its header."""
     names = stored_names(column_names, table)
-    fields = [F.get("field_values", place).alias(name) for place, name in enumerate(names)]
-    return accepted(parsed).select("row_no", *fields)
+    fields = [f"field_values[{place}] AS {quoted(name)}" for place, name in enumerate(names)]
+    return accepted(parsed).selectExpr("row_no", *fields)

@@ -47,6 +47,14 @@ class Files:
         system, location = self.locate(path)
         return system.exists(location)
 
+    def entry(self, path: str) -> Entry:
+        """The listing entry of one file or folder."""
+        system, location = self.locate(path)
+        if not system.exists(location):
+            raise FileNotFoundError(path)
+        status = system.getFileStatus(location)
+        return Entry(location.getName(), path, status.isDirectory(), status.getLen())
+
     def entries(self, folder: str) -> list[Entry]:
         """What a folder holds, sorted by name; nothing if it does not exist."""
         system, location = self.locate(folder)

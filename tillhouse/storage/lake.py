@@ -41,13 +41,13 @@ class Lake:
     """Tables at `<base_dir>/<layer>/<table>`, or one day's snapshot of them.
 
     With a `run_date`, each table is the partition `run_date=YYYY-MM-DD` of that folder and is
-    replaced alone. `on_write` is told the path of every finished table, for progress reports.
+    replaced alone. `on_write` is told the layer and path of each finished table, as progress.
     """
 
     spark: SparkSession
     base_dir: str
     run_date: date | None = None
-    on_write: Callable[[str], None] | None = None
+    on_write: Callable[[str, str], None] | None = None
 
     @classmethod
     def for_output(cls, spark: SparkSession, output_dir: str | None) -> Lake:
@@ -97,7 +97,7 @@ class Lake:
         writer.partitionBy(*partition_by).parquet(path)
         self.files.write_json(join_path(path, COMPLETE_MARKER), data.schema.jsonValue())
         if self.on_write:
-            self.on_write(path)
+            self.on_write(layer, path)
         return self.read(layer, table)
 
     def withdraw(self, layer: str, table: str) -> None:

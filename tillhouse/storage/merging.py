@@ -55,9 +55,13 @@ class MergeStore:
     def path(self, *names: str) -> str:
         return join_path(self.folder, *names)
 
+    def has(self, table: MergedTable) -> bool:
+        """Whether any batch has written the table yet."""
+        return self.files.exists(self.path(table.name))
+
     def read(self, table: MergedTable, parts: list[int] | None = None) -> DataFrame:
         """The table as it stands, or only some of its partitions."""
-        if not self.files.exists(self.path(table.name)):
+        if not self.has(table):
             return small_table(self.spark, [], table.schema)
         rows = _read(self.spark, self.path(table.name), table.schema)
         return (rows if parts is None else rows.where(F.col(PART).isin(parts))).drop(PART)
@@ -124,7 +128,7 @@ class Batch:
 
         Returns the touched partitions before and after.
         """
-        updates, parts = self.hold(table, updates)
+        updates, parts = self.hold(table, updates) if self.store.has(table) else (updates, [])
         before = self.store.read(table, parts)
         after = self.replace(table, parts, combine(before.unionByName(updates.select(*before.columns))))
         return before, after

@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tillhouse.incremental.exports import Merge, date_batches
+from tillhouse.incremental.exports import MergeJob, date_batches
+from tillhouse.model.silver import ValueFormats
+from tillhouse.model.warehouse import Warehouse
 from tillhouse.operators.rows import union_all
 from tillhouse.session import in_parallel
+from tillhouse.sources.datasets import Dataset
 from tillhouse.storage.files import Files, join_path, literal_path
 from tillhouse.storage.merging import MergeStore
 
@@ -23,21 +26,33 @@ def read_feed(spark: SparkSession, folder: str, schema: StructType | str) -> Dat
     return reader.parquet(literal_path(folder))
 
 
-def keep_current(store: MergeStore, merge: Merge, *feeds: DataFrame) -> StreamingQuery:
-    """Start a stream that hands each micro-batch of every feed to `merge`, exactly once.
+def keep_current(
+    store: MergeStore,
+    job: MergeJob,
+    feeds: Sequence[DataFrame],
+    formats: ValueFormats = ValueFormats(),
+    interval: str = "0 seconds",
+) -> StreamingQuery:
+    """Start a stream that merges the feeds, one per dataset of the job, every `interval`.
 
     The store records the number of the last micro-batch, so one that Spark repeats is skipped.
     """
-    tagged = [feed.select(F.struct("*").alias(f"feed_{number}")) for number, feed in enumerate(feeds)]
+    tagged = [
+        feed.select(F.struct("*").alias(dataset.name))
+        for dataset, feed in zip(job.datasets, feeds, strict=True)
+    ]
+
+    def merge(rows: DataFrame, batch_id: int) -> None:
+        def bronze(dataset: Dataset) -> DataFrame:
+            return rows.where(f"{dataset.name} IS NOT NULL").select(f"{dataset.name}.*")
 
-    def apply(rows: DataFrame, batch_id: int) -> None:
         last = store.progress()
         if last is None or batch_id > last:
             with store.batch(batch_id) as batch:
-                merge(batch, *(rows.where(f"{tag} IS NOT NULL").select(f"{tag}.*") for tag in rows.columns))
+                job.merge(batch, Warehouse(bronze, formats))
 
     writer = union_all(tagged).writeStream.option("checkpointLocation", store.path("checkpoint"))
-    return writer.foreachBatch(apply).start()
+    return writer.trigger(processingTime=interval).foreachBatch(merge).start()
 
 
 def _last_of_batches(tables: Sequence[DataFrame], by: str, batches: int) -> list[date] | list[int]:

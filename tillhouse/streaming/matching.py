@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import seconds_between, time_slot
-from tillhouse.model import silver
+from tillhouse.incremental.exports import MergeJob
+from tillhouse.model.warehouse import Warehouse
 from tillhouse.operators.rows import union_all
+from tillhouse.sources.datasets import ASSIGNMENTS, POSTS
 from tillhouse.storage.merging import Batch, MergedTable, by_id_range
 
 DEADLINE_SECONDS = 3600
@@ -44,13 +46,16 @@ def match_events(events: DataFrame) -> DataFrame:
     )
 
 
-def merge_matches(batch: Batch, posts: DataFrame, assignments: DataFrame) -> None:
+def merge_matches(batch: Batch, arrivals: Warehouse) -> None:
     """Record new events, and match again where they fall. Either side may come first."""
-    placed = silver.posts(posts).selectExpr("order_id", "order_timestamp AS time")
-    taken = silver.staff_assignment(assignments).selectExpr(
+    placed = arrivals.silver_posts.selectExpr("order_id", "order_timestamp AS time")
+    taken = arrivals.silver_staff_assignment.selectExpr(
         "order_id", "assignment_timestamp AS time", "staff_id"
     )
     arrived, parts = batch.hold(ORDER_EVENTS, union_all([placed.dropna(), taken.dropna()]))
     known = batch.store.read(ORDER_EVENTS, parts)
     events = batch.replace(ORDER_EVENTS, parts, known.unionByName(arrived).distinct())
     batch.replace(MATCHES, parts, match_events(events))
+
+
+MATCHES_JOB = MergeJob((POSTS, ASSIGNMENTS), merge_matches, lambda store: store.read(MATCHES))

@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.incremental.exports import MergeJob
 from tillhouse.incremental.lines import ATTRIBUTES_SCHEMA, latest_attributes
-from tillhouse.model.silver import latest_line_attributes
-from tillhouse.storage.merging import Batch, MergedTable, by_id_range
+from tillhouse.model.silver import ATTRIBUTES
+from tillhouse.model.warehouse import Warehouse
+from tillhouse.sources.datasets import ITEM_META
+from tillhouse.storage.merging import Batch, MergedTable, MergeStore, by_id_range
 
 LINE_METADATA = MergedTable(
     "line_metadata",
@@ -22,6 +25,14 @@ def _latest(states: DataFrame) -> DataFrame:
     )
 
 
-def merge_metadata(batch: Batch, meta: DataFrame) -> None:
+def merge_metadata(batch: Batch, arrivals: Warehouse) -> None:
     """Apply key-value changes, in any order: a lower `row_no` never overwrites a higher one."""
-    batch.merge(LINE_METADATA, latest_line_attributes(meta), _latest)
+    batch.merge(LINE_METADATA, arrivals.latest_line_attributes, _latest)
+
+
+def current_metadata(store: MergeStore) -> DataFrame:
+    """Each line's attributes as they stand, and how many changes it has seen."""
+    return store.read(LINE_METADATA).select("order_item_id", *ATTRIBUTES, "update_count")
+
+
+METADATA_JOB = MergeJob((ITEM_META,), merge_metadata, current_metadata)

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.model import silver
+from tillhouse.incremental.exports import MergeJob
+from tillhouse.model.warehouse import Warehouse
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.rows import union_all
+from tillhouse.sources.datasets import ASSIGNMENTS, ORDER_ITEMS
 from tillhouse.storage.merging import Batch, MergedTable, by_id_range
 
 LINE = ["row_no", "order_item_id", "order_id", "run_date"]
@@ -19,13 +20,13 @@ CASES = MergedTable(
 )
 
 
-def merge_cases(batch: Batch, items: DataFrame, assignments: DataFrame) -> None:
+def merge_cases(batch: Batch, arrivals: Warehouse) -> None:
     """Open a case for each line whose order is not known by the line's date; close it when it is.
 
     If the assignment feed merely lagged, and the order had been exported in time, the case goes.
     """
-    orders = silver.staff_assignment(assignments).selectExpr("order_id", "run_date AS resolved_on")
-    arrived, parts = batch.hold(CASES, union_all([silver.order_items(items).select(*LINE), orders.dropna()]))
+    orders = arrivals.silver_staff_assignment.selectExpr("order_id", "run_date AS resolved_on")
+    arrived, parts = batch.hold(CASES, union_all([arrivals.silver_order_items.select(*LINE), orders.dropna()]))
     mentions = batch.store.read(KNOWN_ORDERS, parts).union(arrived.select("order_id", "resolved_on").dropna())
     earliest = mentions.groupBy("order_id").agg(F.min("resolved_on").alias("resolved_on"))
     known = batch.replace(KNOWN_ORDERS, parts, earliest)
@@ -33,3 +34,6 @@ def merge_cases(batch: Batch, items: DataFrame, assignments: DataFrame) -> None:
     lines = lookup(batch.store.read(CASES, parts).select(*LINE).union(new_lines), known, "order_id")
     cases = lines.where("resolved_on IS NULL OR resolved_on > run_date")
     batch.replace(CASES, parts, cases.withColumn("wait_days", F.datediff("resolved_on", "run_date")))
+
+
+CASES_JOB = MergeJob((ORDER_ITEMS, ASSIGNMENTS), merge_cases, lambda store: store.read(CASES))

@@ -1,21 +1,17 @@
 """Each live table built by replaying the history in `data` through its stream, in `batches`.
 
 The feeds, the checkpoint and the tables lie in `output_dir`, which must be new. For a feed that
-goes on, pass `read_feed` of the landing folder to `keep_current` or `start_ingest` instead.
+goes on, pass `read_feed` of its landing folder to `keep_current` or `start_ingest` instead.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.incremental.exports import Merge
-from tillhouse.incremental.lines import ATTRIBUTES
+from tillhouse.incremental.exports import MergeJob
 from tillhouse.model.warehouse import Data, Warehouse
 from tillhouse.operators.rows import as_report
 from tillhouse.sources.archive import ExportArchive
-from tillhouse.sources.datasets import ASSIGNMENTS, ITEM_META, ORDER_ITEMS, POSTS, Dataset
 from tillhouse.sources.exports import ingested_files
 from tillhouse.storage.merging import MergeStore
 from tillhouse.storage.scratch import materialize, output_folder
@@ -23,24 +19,19 @@ from tillhouse.streaming import ingest, matching, metadata, orphans, sales, sess
 from tillhouse.streaming.feeds import keep_current, replay
 
 
-def _replay_into_store(
-    spark: SparkSession,
-    data: Data,
-    output_dir: str | None,
-    batches: int,
-    merge: Merge,
-    datasets: Sequence[Dataset],
-) -> MergeStore:
+def _replay_job(
+    spark: SparkSession, data: Data, output_dir: str | None, batches: int, job: MergeJob
+) -> DataFrame:
     """One feed is replayed in arrival order; two have only their run dates in common."""
-    store = MergeStore(spark, output_folder(spark, output_dir))
+    history, store = Warehouse.open(spark, data), MergeStore(spark, output_folder(spark, output_dir))
     replay(
-        [Warehouse.open(spark, data).bronze(dataset) for dataset in datasets],
+        [history.bronze(dataset) for dataset in job.datasets],
         store.folder,
-        lambda *feeds: [keep_current(store, merge, *feeds)],
-        by="row_no" if len(datasets) == 1 else "run_date",
+        lambda *feeds: [keep_current(store, job, feeds, history.formats)],
+        by="row_no" if len(job.datasets) == 1 else "run_date",
         batches=batches,
     )
-    return store
+    return as_report(job.result(store))
 
 
 def stream_source_ingest(
@@ -63,39 +54,32 @@ def stream_hourly_store_sales(
     spark: SparkSession, data: Data, output_dir: str | None = None, batches: int = 3
 ) -> DataFrame:
     """Hourly sales per store from the assignment feed, each order counted once."""
-    store = _replay_into_store(spark, data, output_dir, batches, sales.merge_hourly_sales, [ASSIGNMENTS])
-    return as_report(store.read(sales.HOURLY_SALES))
+    return _replay_job(spark, data, output_dir, batches, sales.HOURLY_SALES_JOB)
 
 
 def stream_line_metadata(
     spark: SparkSession, data: Data, output_dir: str | None = None, batches: int = 3
 ) -> DataFrame:
     """The current attributes of every order line, from the feed of key-value changes."""
-    store = _replay_into_store(spark, data, output_dir, batches, metadata.merge_metadata, [ITEM_META])
-    return as_report(store.read(metadata.LINE_METADATA).select("order_item_id", *ATTRIBUTES, "update_count"))
+    return _replay_job(spark, data, output_dir, batches, metadata.METADATA_JOB)
 
 
 def stream_order_assignment_match(
     spark: SparkSession, data: Data, output_dir: str | None = None, batches: int = 3
 ) -> DataFrame:
     """Orders matched with their assignments; those that nobody took within an hour have nulls."""
-    feeds = [POSTS, ASSIGNMENTS]
-    store = _replay_into_store(spark, data, output_dir, batches, matching.merge_matches, feeds)
-    return store.read(matching.MATCHES)
+    return _replay_job(spark, data, output_dir, batches, matching.MATCHES_JOB)
 
 
 def stream_staff_sessions(
     spark: SparkSession, data: Data, output_dir: str | None = None, batches: int = 3
 ) -> DataFrame:
     """Each person's working sessions and their workload, from the assignment feed."""
-    store = _replay_into_store(spark, data, output_dir, batches, sessions.merge_sessions, [ASSIGNMENTS])
-    return store.read(sessions.SESSIONS)
+    return _replay_job(spark, data, output_dir, batches, sessions.SESSIONS_JOB)
 
 
 def stream_orphan_lines(
     spark: SparkSession, data: Data, output_dir: str | None = None, batches: int = 3
 ) -> DataFrame:
-    """The lines that arrived before their order, with how long each waited or still open."""
-    feeds = [ORDER_ITEMS, ASSIGNMENTS]
-    store = _replay_into_store(spark, data, output_dir, batches, orphans.merge_cases, feeds)
-    return store.read(orphans.CASES)
+    """The lines that arrived before their order, and how long each waited if it is no longer open."""
+    return _replay_job(spark, data, output_dir, batches, orphans.CASES_JOB)

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-
+from tillhouse.incremental.exports import MergeJob
 from tillhouse.incremental.orders import FIGURES_SCHEMA, shift_totals
-from tillhouse.model import gold, silver
+from tillhouse.model import gold
+from tillhouse.model.warehouse import Warehouse
 from tillhouse.operators.rows import first_per_key
+from tillhouse.sources.datasets import ASSIGNMENTS
 from tillhouse.storage.merging import Batch, MergedTable, by_id_range
 
 # Untimed first rows are kept too, or a later row of the order would be taken for its first.
@@ -18,8 +19,11 @@ HOURLY_SALES = MergedTable(
 )
 
 
-def merge_hourly_sales(batch: Batch, assignments: DataFrame) -> None:
+def merge_hourly_sales(batch: Batch, arrivals: Warehouse) -> None:
     """Count each order once, by its first row, in the hour that it was placed however late it is."""
-    rows = gold.first_order_rows(silver.staff_assignment(assignments))
+    rows = gold.first_order_rows(arrivals.silver_staff_assignment)
     before, after = batch.merge(FIRST_ORDER_ROWS, rows, lambda both: first_per_key(both, ["order_id"]))
     shift_totals(batch, HOURLY_SALES, ["time_id", "store_name"], gold.timed(before), gold.timed(after))
+
+
+HOURLY_SALES_JOB = MergeJob((ASSIGNMENTS,), merge_hourly_sales, lambda store: store.read(HOURLY_SALES))

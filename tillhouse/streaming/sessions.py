@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import seconds_between, time_slot
-from tillhouse.model import silver
+from tillhouse.incremental.exports import MergeJob
+from tillhouse.model.warehouse import Warehouse
+from tillhouse.sources.datasets import ASSIGNMENTS
 from tillhouse.storage.merging import Batch, MergedTable, by_id_range
 
 # A pause of this length or more ends a session.
@@ -60,11 +62,14 @@ def join_stretches(spans: DataFrame) -> DataFrame:
     )
 
 
-def merge_sessions(batch: Batch, assignments: DataFrame) -> None:
+def merge_sessions(batch: Batch, arrivals: Warehouse) -> None:
     """Add the assignments not seen before; a late one may extend a session or join two."""
-    events = silver.staff_assignment(assignments).select(*EVENT).dropna().distinct()
+    events = arrivals.silver_staff_assignment.select(*EVENT).dropna().distinct()
     arrived, parts = batch.hold(SEEN_ASSIGNMENTS, events)
     seen = batch.store.read(SEEN_ASSIGNMENTS, parts)
     fresh = arrived.join(seen, EVENT, "left_anti")
     batch.replace(SEEN_ASSIGNMENTS, parts, seen.unionByName(fresh))
     batch.merge(SESSIONS, stretches(fresh), join_stretches)
+
+
+SESSIONS_JOB = MergeJob((ASSIGNMENTS,), merge_sessions, lambda store: store.read(SESSIONS))
