@@ -2,7 +2,7 @@
 
 Export times carry no zone, so they are `timestamp_ntz` throughout. `date_format`, `date_trunc`
 and `unix_timestamp` would pass such a value through the session's zone and move it on nights when
-clocks change; the functions here use arithmetic and dates instead.
+clocks change; the functions here use arithmetic instead.
 """
 
 from __future__ import annotations
@@ -17,6 +17,8 @@ from tillhouse.functions.text import clean_text
 FIRST_YEAR, LAST_YEAR = 1678, 2261
 # First and last hour of the parts of the day; all other hours are night.
 MORNING_HOURS, AFTERNOON_HOURS = (6, 12), (13, 19)
+MONTH_NAMES = "January February March April May June July August September October November December"
+WEEKDAY_NAMES = "Monday Tuesday Wednesday Thursday Friday Saturday Sunday"
 SATURDAY = 5
 
 _YEAR = r"(?:167[89]|16[89]\d|1[7-9]\d\d|2[01]\d\d|22[0-5]\d|226[01])"
@@ -62,12 +64,12 @@ def hour_bucket(time: ColumnOrName) -> Column:
 
 def month_name(day: ColumnOrName) -> Column:
     """The full English name of the month."""
-    return F.date_format(as_column(day).cast("date"), "MMMM")
+    return F.get(F.split(F.lit(MONTH_NAMES), " "), F.month(day) - 1)
 
 
 def weekday_name(day: ColumnOrName) -> Column:
     """The full English name of the day of the week."""
-    return F.date_format(as_column(day).cast("date"), "EEEE")
+    return F.get(F.split(F.lit(WEEKDAY_NAMES), " "), F.weekday(day))
 
 
 def is_weekend(day: ColumnOrName) -> Column:
