@@ -25,6 +25,11 @@ def meta(order_item_id, key, value, **more):
     return {"order_item_id": order_item_id, "meta_key": key, "meta_value": value, **more}
 
 
+def sale(line, total="10", quantity="1", product="7"):
+    values = {"_product_id": product, "_qty": quantity, "_line_total": total}
+    return [meta(line, key, value) for key, value in values.items()]
+
+
 def assignment(order_id, **more):
     ids = dict.fromkeys(["order_id", "order_id_x", "order_id_y"], order_id)
     values = {"store_name": "Web", "staff_id": 1, "num_items": "1", "total_value": "10"}

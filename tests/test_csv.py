@@ -109,6 +109,11 @@ def test_a_cut_off_record_does_not_swallow_those_after_it(spark, configure, tmp_
     assert records_in(spark, tmp_path / "a.csv") == list(zip([2, 3, 4, 5, 7, 8, 9, 10], records))
 
 
+def test_a_file_with_bare_carriage_returns_is_not_mistaken_for_its_header(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(b"id,text\r1,a\r2,b")
+    assert records_in(spark, tmp_path / "a.csv") == [(1, b"id,text\r1,a\r2,b")]
+
+
 def test_an_export_may_come_in_pieces(spark, tmp_path):
     pieces = {"part-0": b'id,text\n1,"across\n', "part-1": b"", "part-2": b'pieces"\n2,b\n', "_SUCCESS": b"x"}
     for name, content in pieces.items():

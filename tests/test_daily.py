@@ -10,6 +10,7 @@ import pytest
 
 from tests.shop import day, rows_of
 from tillhouse.cli import main
+from tillhouse.incremental.lines import current_lines
 from tillhouse.incremental.orders import DAILY_SALES
 from tillhouse.plans import daily, reports
 from tillhouse.plans.daily import RunOptions, RunStatus
@@ -101,6 +102,26 @@ def test_reports_and_merges_run_on_a_published_date(spark, backfilled, tmp_path)
     assert rows_of(sales, "store_name", "order_count") == [("Mall", 1), ("Web", 1)]
 
 
+def test_across_dates_a_later_export_wins_wherever_its_rows_stand_in_the_file(spark, tmp_path):
+    base_dir, store, rebuilt = (str(tmp_path / name) for name in ("lake", "lines", "rebuilt"))
+    corrected = {"order_itemmeta.csv": "order_item_id,meta_key,meta_value\n11,_line_total,8\n"}
+    for run_date, changes in ((day(2), {}), (day(3), corrected)):
+        deliver(base_dir, run_date, changes)
+        place = ["--base-dir", base_dir, "--run-date", str(run_date)]
+        assert main(["ingest", *place]) == main(["merge", "current_lines", *place, "--store", store]) == 0
+    assert main(["rebuild", "--base-dir", base_dir, "--output-dir", rebuilt]) == 0
+    for fact in (current_lines(MergeStore(spark, store)), Lake(spark, rebuilt).read(GOLD, "fact_order_items")):
+        figures = fact.select("order_item_id", "product_id", "line_total").distinct()
+        assert rows_of(figures) == [(11, 7, 8), (12, None, None)]
+
+
+@pytest.mark.parametrize(("changes", "exit_code"), [(NO_ORDERS, 0), (UNTIMED, 1), (NO_ORDERS | NO_METADATA, 1)])
+def test_a_source_folder_is_checked_without_loading_it(spark, tmp_path, changes, exit_code):
+    deliver(tmp_path, day(2), changes)
+    assert main(["precheck", "--base-dir", str(tmp_path), "--run-date", "2026-03-02"]) == exit_code
+    assert [path.name for path in tmp_path.iterdir()] == ["source"]
+
+
 def test_a_rerun_replaces_its_date_wholly_and_no_other(spark, tmp_path):
     for run_date in (day(2), day(3)):
         deliver(tmp_path, run_date)

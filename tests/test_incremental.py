@@ -13,7 +13,7 @@ from tillhouse.incremental.exports import merge_exports, merged_dates
 from tillhouse.incremental.lines import LINES_JOB
 from tillhouse.incremental.orders import CURRENT_ORDERS, DAILY_SALES_JOB, ORDERS_JOB
 from tillhouse.specs import specification
-from tillhouse.storage.merging import MergeStore
+from tillhouse.storage.merging import Batch, MergeStore
 
 FAR_ID = 50_000_000
 CORRECTED = [
@@ -39,10 +39,23 @@ def test_the_batching_does_not_matter(spark, messy_dir, name, batches):
 def test_a_correction_withdraws_what_the_order_had_added(spark, store):
     history = shop(spark, assignments=CORRECTED)
     merge_exports(store, DAILY_SALES_JOB, history, [day(1)])
-    far_files = set(Path(store.folder).glob("current_orders/part=47/*.parquet"))
+    far_files = set(Path(store.folder).glob("current_orders/part=2/*/*.parquet"))
     assert merge_exports(store, DAILY_SALES_JOB, history, [day(1), day(2)]) == [day(2)]
     assert rows_of(DAILY_SALES_JOB.result(store)) == CORRECTED_SALES
-    assert far_files and all(path.exists() for path in far_files)
+    assert far_files and far_files == set(Path(store.folder).glob("current_orders/part=2/*/*.parquet"))
+
+
+def test_a_month_that_was_emptied_does_not_bring_back_its_old_rows(spark, store):
+    moves = [(1, "01", "10"), (1, "01", "20"), (1, "02", "30"), (2, "01", "5"), (2, "01", "6")]
+    rows = [
+        assignment(order, fecha=f"2026-{month}-10", total_value=value, run_date=day(number))
+        for number, (order, month, value) in enumerate(moves, start=1)
+    ]
+    history, revenues = shop(spark, assignments=rows), []
+    for row in rows:
+        merge_exports(store, DAILY_SALES_JOB, history, [row["run_date"]])
+        revenues.append([(sales[0].month, sales[-1]) for sales in rows_of(DAILY_SALES_JOB.result(store))])
+    assert revenues == [[(1, 10)], [(1, 20)], [(2, 30)], [(1, 5), (2, 30)], [(1, 6), (2, 30)]]
 
 
 def test_an_export_without_a_valid_time_offers_nothing(spark, store):
@@ -53,28 +66,33 @@ def test_an_export_without_a_valid_time_offers_nothing(spark, store):
     assert merged_dates(store) == {day(1), day(2), day(3)}
 
 
-@pytest.mark.parametrize("moment", ["staged.json", "daily_sales", "applied.json"])
+@pytest.mark.parametrize("moment", ["current_orders", "daily_sales", "within the note", "after the note"])
 def test_a_stop_at_any_moment_loses_and_doubles_nothing(spark, store, monkeypatch, moment):
     history = shop(spark, assignments=CORRECTED)
     merge_exports(store, DAILY_SALES_JOB, history, [day(1)])
-    write_json, copy_staged = store.files.write_json, store._copy_staged
+    earlier_sales = rows_of(DAILY_SALES_JOB.result(store))
+    write_json, replace = store.files.write_json, Batch.replace
 
-    def tear_the_note(path, content):
-        if path.endswith(moment):
+    def stop_at_the_note(path, content):
+        if moment == "within the note":
             system, location = store.files.locate(path)
             system.create(location, True).close()
-            raise InterruptedError
-        write_json(path, content)
+        else:
+            write_json(path, content)
+        raise InterruptedError
 
-    def copy_one_table_only(name, **change):
-        if name == moment:
+    def stop_after_a_table(batch, table, *change):
+        stored = replace(batch, table, *change)
+        if table.name == moment:
             raise InterruptedError
-        copy_staged(name, **change)
+        return stored
 
-    monkeypatch.setattr(store.files, "write_json", tear_the_note)
-    monkeypatch.setattr(store, "_copy_staged", copy_one_table_only)
-    with pytest.raises(InterruptedError):
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(store.files, "write_json", stop_at_the_note)
+        patch.setattr(Batch, "replace", stop_after_a_table)
         merge_exports(store, DAILY_SALES_JOB, history, [day(2)])
+    shown = rows_of(DAILY_SALES_JOB.result(store))
+    assert shown == (CORRECTED_SALES if moment == "after the note" else earlier_sales)
 
     restarted = MergeStore(spark, store.folder)
     merge_exports(restarted, DAILY_SALES_JOB, history, [day(2)])

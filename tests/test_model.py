@@ -15,6 +15,7 @@ from tillhouse.errors import DataQualityError
 from tillhouse.model import extensions, gold, queries, silver
 from tillhouse.model.publish import require_sound_orders
 from tillhouse.operators.rows import small_table
+from tillhouse.operators.versions import require_disjoint_versions
 from tillhouse.sources.datasets import ASSIGNMENTS, ORDER_ITEMS
 from tillhouse.specs import specification
 from tillhouse.storage.lake import AUDIT, QUARANTINE, Lake
@@ -173,4 +174,18 @@ def test_idle_months_do_not_end_a_store_version(spark):
         (1, 3, "A", date(2026, 7, 1), None, True, 1),
     ]
     with pytest.raises(DataQualityError, match="overlap"):
-        extensions.require_disjoint_versions(versions.withColumn("valid_to", F.date_add("valid_to", 1)))
+        require_disjoint_versions(versions.withColumn("valid_to", F.date_add("valid_to", 1)), "staff_id")
+
+
+def test_a_renaming_starts_a_name_version_and_capitals_do_not(spark):
+    names = {1: "Cap - Red", 2: "CAP - RED", 3: "Sun Cap - Red"}
+    warehouse = shop(
+        spark,
+        [item(month, month, name) for month, name in names.items()],
+        [meta(month, "_product_id", "7") for month in names],
+        [assignment(month, fecha=f"2026-0{month}-15") for month in names],
+    )
+    assert rows_of(queries.product_name_history(spark, warehouse)) == [
+        (7, 1, "Cap", date(2026, 1, 1), date(2026, 3, 1), False, 2),
+        (7, 2, "Sun Cap", date(2026, 3, 1), None, True, 1),
+    ]

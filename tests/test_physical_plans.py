@@ -5,11 +5,14 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tillhouse.analytics import queries as analytics
 from tillhouse.model.warehouse import GOLD_TABLES, SILVER_TABLES, Warehouse
 from tillhouse.quality.integrity import integrity_summary
-from tillhouse.quality.queries import export_sync_report
+from tillhouse.quality.queries import duplicate_key_report, export_sync_report, missing_dimension_keys
+from tillhouse.sources.datasets import DATASETS
+from tillhouse.storage.lake import BRONZE, Lake
 
 
 @pytest.fixture
@@ -59,6 +62,23 @@ def test_a_report_scans_only_the_columns_that_it_needs(spark, warehouse, plan_of
 
 
 def test_audits_count_keys_without_joining_rows(spark, warehouse, plan_of):
-    warehouse["fact_order_items"] = warehouse.silver_order_items
     assert "Join" not in plan_of(integrity_summary(warehouse))
     assert plan_of(export_sync_report(spark, warehouse)).count("Exchange") == 1
+
+
+@pytest.mark.parametrize("audit", [duplicate_key_report, missing_dimension_keys])
+def test_audits_of_keys_never_scan_the_metadata(spark, warehouse, plan_of, audit):
+    assert "meta_key" not in plan_of(audit(spark, warehouse))
+
+
+def test_generated_methods_stay_small_enough_for_the_jvm_to_compile(spark, configure, capsys, tmp_path):
+    """A fresh export is the worst case, because even its ids have to be parsed."""
+    configure({"spark.sql.adaptive.enabled": "false"})
+    lake = Lake(spark, tmp_path)
+    for name, dataset in DATASETS.items():
+        texts = (F.lit("1").alias(column) for column in dataset.columns)
+        lake.save(BRONZE, name, spark.range(1).select(F.col("id").alias("row_no"), *texts))
+    for name in [*SILVER_TABLES, *GOLD_TABLES]:
+        Warehouse.over_bronze(lake)[name].explain("codegen")
+        sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+        assert max(map(int, sizes)) < 8000, name

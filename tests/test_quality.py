@@ -6,7 +6,7 @@ from datetime import timedelta
 
 import pytest
 
-from tests.shop import assignment, bronze, day, item, meta, post, rows_of, shop
+from tests.shop import assignment, bronze, day, item, meta, post, rows_of, sale, shop
 from tillhouse.errors import DataQualityError
 from tillhouse.model import gold
 from tillhouse.operators.rows import small_table
@@ -25,10 +25,6 @@ GATES = [
 ]
 
 
-def sale(line, total="10", quantity="1", product="7"):
-    return [meta(line, "_product_id", product), meta(line, "_qty", quantity), meta(line, "_line_total", total)]
-
-
 @pytest.fixture
 def clean(spark):
     return shop(spark, [item(1, 1)], sale(1), [assignment(1, staff_name="Ana")], [post(1)])
@@ -136,3 +132,17 @@ def test_an_export_is_judged_against_earlier_ones_of_its_weekday(spark):
     mondays = queries.export_volume_report(spark, shop(spark, items)).where("weekday(run_date) = 0")
     verdicts = [row[1:] for row in rows_of(mondays, "run_date", "usual_rows", "verdict")]
     assert verdicts == [(None, "normal"), (40, "normal"), (40, "missing"), (40, "low"), (30, "high")]
+
+
+def test_only_a_later_export_that_changes_a_total_restates_it(spark):
+    totals = [(1, 1, "99"), (1, 1, "10"), (1, 2, "10"), (1, 5, "12"), (2, 3, "7"), (2, 5, "junk")]
+    metas = [meta(line, "_line_total", total, run_date=day(number)) for line, number, total in totals]
+    report = queries.line_restatement_report(spark, shop(spark, metas=metas))
+    assert rows_of(report) == [(day(5), 2, 2, 7, day(2))]
+
+
+def test_a_size_that_was_taken_for_a_colour_contradicts_the_metadata(spark):
+    items = [item(1, 1, "Cap - Red - M"), item(2, 1, "Cap - M"), item(3, 1, "Cap - M")]
+    metas = [meta(1, "pa_color", "red"), *(meta(line, "pa_talla", "m") for line in (1, 2, 3))]
+    conflicts = queries.variant_label_conflicts(spark, shop(spark, items, metas))
+    assert rows_of(conflicts) == [("order_item_size", None, "m", 2, 2)]

@@ -23,6 +23,14 @@ def test_dates_are_read_back_with_the_union_of_their_columns(spark, tmp_path):
     assert rows_of(merged, "run_date", "id", "early", "late") == [(day(1), 1, "x", None), (day(2), 2, None, "y")]
 
 
+def test_an_undated_table_cannot_replace_daily_snapshots(spark, tmp_path):
+    lake = Lake(spark, tmp_path)
+    snapshot = lake.on(day(1)).write(SILVER, "t", spark.range(3))
+    with pytest.raises(FileExistsError, match="daily snapshots"):
+        lake.write(SILVER, "t", spark.range(5))
+    assert snapshot.count() == 3
+
+
 def test_a_table_whose_write_failed_does_not_count_as_written(spark, tmp_path):
     lake = Lake(spark, tmp_path)
     lake.write(SILVER, "t", spark.range(3))

@@ -25,12 +25,11 @@ class Live:
             (folder / dataset.name).mkdir()
 
     def run(self):
-        feeds = [read_feed(self.spark, str(self.folder / d.name), d.history_schema) for d in self.job.datasets]
-        stream = keep_current(self.store, self.job, feeds)
-        try:
-            stream.processAllAvailable()
-        finally:
-            stream.stop()
+        feeds = [
+            read_feed(self.spark, str(self.folder / dataset.name), dataset.history_schema)
+            for dataset in self.job.datasets
+        ]
+        keep_current(self.store, self.job, feeds).awaitTermination()
         return self.job.result(self.store)
 
     def after(self, dataset, *rows):
@@ -52,14 +51,14 @@ def test_an_order_counts_once_by_its_first_row_however_late(spark, tmp_path):
 
 def test_a_micro_batch_that_spark_repeats_is_applied_once(spark, tmp_path, monkeypatch):
     live = Live(spark, tmp_path, metadata.METADATA_JOB)
-    apply = live.store._apply
+    write_note = live.store.files.write_json
 
-    def stop_before_spark_commits(record):
-        apply(record)
+    def stop_before_spark_commits(path, note):
+        write_note(path, note)
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(live.store, "_apply", stop_before_spark_commits)
+        patch.setattr(live.store.files, "write_json", stop_before_spark_commits)
         live.after(ITEM_META, meta(1, "_qty", "2", row_no=5))
     current = live.after(ITEM_META, meta(1, "_qty", "9", row_no=4))
     assert rows_of(current, "quantity", "update_count") == [(2, 2)]

@@ -11,7 +11,7 @@ from tillhouse.functions.numbers import ratio, snap_to_zero, total
 from tillhouse.model.extensions import with_returns_policy
 from tillhouse.operators.joins import lookup, with_totals
 from tillhouse.operators.ranking import rank_all
-from tillhouse.operators.rows import one_row_each
+from tillhouse.operators.rows import one_row_each, small_table
 from tillhouse.operators.series import Span
 from tillhouse.storage.scratch import materialize
 
@@ -20,17 +20,27 @@ CLASS_A_PERCENT, CLASS_B_PERCENT = 80, 95
 RECENT_DAYS = 30
 
 
-def top_products(product_lines: DataFrame, size: int) -> DataFrame:
-    """The `size` products with the most revenue, each named as on its earliest line."""
+def top_products(product_lines: DataFrame, items: DataFrame, size: int) -> DataFrame:
+    """The `size` products with the most revenue, each named as on its earliest line.
+
+    Only the winners' names are fetched from the Silver `items`, so no text is parsed or shuffled.
+    """
     products = product_lines.groupBy("product_id").agg(
-        F.min_by("order_item_name", "order_item_id").alias("product_name"),
         total("line_total").alias("revenue"),
         total("quantity").alias("units"),
         F.count_distinct("order_id").alias("order_count"),
+        F.min_by("row_no", "order_item_id").alias("row_no"),
+    )
+    winners = products.orderBy(F.desc("revenue"), "product_id").take(size)
+    ranked = small_table(
+        items.sparkSession,
+        [(rank, *product) for rank, product in enumerate(winners, start=1)],
+        f"revenue_rank int, {products.schema.toDDL()}",
+    )
+    names = items.where(F.col("row_no").isin([product.row_no for product in winners]))
+    return ranked.join(names.selectExpr("row_no", "order_item_name AS product_name"), "row_no").select(
+        "product_id", "revenue_rank", "product_name", "revenue", "units", "order_count"
     )
-    order = [F.desc("revenue"), F.asc("product_id")]
-    rank = F.row_number().over(Window.orderBy(*order)).alias("revenue_rank")
-    return products.orderBy(*order).limit(size).select("product_id", rank, *products.columns[1:])
 
 
 def abc_classes(product_lines: DataFrame) -> DataFrame:

@@ -31,6 +31,11 @@ def sales_evolution(spark: SparkSession, data: Data) -> DataFrame:
     return as_report(sales.evolution(Warehouse.open(spark, data).dim_order))
 
 
+def sales_year_over_year(spark: SparkSession, data: Data) -> DataFrame:
+    """Each store's monthly growth on the year before, which the seasons do not distort."""
+    return as_report(sales.year_over_year(Warehouse.open(spark, data).dim_order))
+
+
 def store_ranking(spark: SparkSession, data: Data) -> DataFrame:
     """Stores ranked by revenue, with their share of the total."""
     return as_report(sales.store_ranking(Warehouse.open(spark, data).dim_order))
@@ -56,8 +61,9 @@ def gross_to_net_by_month(spark: SparkSession, data: Data) -> DataFrame:
 
 def top_products(spark: SparkSession, data: Data, size: int = 20) -> DataFrame:
     """The products that bring the most revenue."""
-    lines = Warehouse.open(spark, data).product_lines("quantity", "line_total")
-    return as_report(products.top_products(lines, size))
+    warehouse = Warehouse.open(spark, data)
+    lines = warehouse.product_lines("quantity", "line_total")
+    return as_report(products.top_products(lines, warehouse.silver_order_items, size))
 
 
 def product_abc_classes(spark: SparkSession, data: Data) -> DataFrame:
@@ -120,6 +126,11 @@ def assignment_delay_by_store(spark: SparkSession, data: Data) -> DataFrame:
     return staff.waiting_times(warehouse.dim_order, warehouse.silver_staff_assignment)
 
 
+def order_handovers(spark: SparkSession, data: Data) -> DataFrame:
+    """Who passes orders on to whom; `staff_ranking` counts such an order for both."""
+    return staff.handovers(Warehouse.open(spark, data).silver_staff_assignment)
+
+
 def product_growth_trends(spark: SparkSession, data: Data) -> DataFrame:
     """Growing and declining products, by the trend of their monthly revenue."""
     warehouse = Warehouse.open(spark, data)
@@ -129,14 +140,12 @@ def product_growth_trends(spark: SparkSession, data: Data) -> DataFrame:
 
 def store_growth_trends(spark: SparkSession, data: Data) -> DataFrame:
     """Growing and declining stores, by the trend of their weekly revenue."""
-    warehouse = Warehouse.open(spark, data)
-    return trends.store_growth(warehouse.dim_order, warehouse.order_span)
+    return trends.store_growth(Warehouse.open(spark, data).dim_order)
 
 
 def revenue_forecast(spark: SparkSession, data: Data, days: int = 30) -> DataFrame:
     """Daily revenue for the coming days, by a linear trend."""
-    warehouse = Warehouse.open(spark, data)
-    return trends.revenue_forecast(warehouse.dim_order, warehouse.order_span, days)
+    return trends.revenue_forecast(Warehouse.open(spark, data).dim_order, days)
 
 
 def product_demand_forecast(spark: SparkSession, data: Data, days: int = 7) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import ratio, total
-from tillhouse.functions.times import hour_bucket, weekday_name
+from tillhouse.functions.times import hour_bucket, period_number, weekday_name
 from tillhouse.model.extensions import with_returns_policy
 from tillhouse.operators.joins import with_totals
 from tillhouse.operators.ranking import rank_all
@@ -99,6 +99,19 @@ def evolution(orders: DataFrame) -> DataFrame:
     )
 
 
+def year_over_year(orders: DataFrame) -> DataFrame:
+    """Each store's months beside the same month a year before, if the store had orders then."""
+    months = order_totals(orders, "store_name", month_start()).drop("item_count")
+    by_month = Window.partitionBy("store_name").orderBy(period_number("month_start", "month"))
+    previous = F.sum("revenue").over(by_month.rangeBetween(-12, -12))
+    return months.withColumns(
+        {
+            "previous_revenue": previous,
+            "revenue_growth": F.when(previous > 0, ratio(F.col("revenue") - previous, previous)),
+        }
+    )
+
+
 def store_ranking(orders: DataFrame) -> DataFrame:
     """Stores by falling revenue, with their share. Orders without a store form one of their own."""
     stores = order_totals(orders, "store_name")

@@ -72,3 +72,23 @@ def waiting_times(orders: DataFrame, assignments: DataFrame) -> DataFrame:
     return describe_integers(delays, ["store_name", "month_start"], "delay", quantiles).withColumnsRenamed(
         {"row_count": "order_count", "value_count": "assigned_orders", "mean": "mean_seconds"}
     )
+
+
+def handovers(assignments: DataFrame) -> DataFrame:
+    """Per two people: the orders that began with one and ended with the other, and how soon.
+
+    `median_seconds` runs from an order's first assignment to its last, where both times are valid.
+    """
+    time = "assignment_timestamp"
+    orders = (
+        assignments.dropna(subset=["order_id", "staff_id"])
+        .groupBy("order_id")
+        .agg(
+            F.min_by("staff_id", "row_no").alias("from_staff_id"),
+            F.max_by("staff_id", "row_no").alias("to_staff_id"),
+            seconds_between(F.min_by(time, "row_no"), F.max_by(time, "row_no")).alias("seconds"),
+        )
+    )
+    pair, handed_over = ["from_staff_id", "to_staff_id"], orders.where("from_staff_id != to_staff_id")
+    described = describe_integers(handed_over, pair, "seconds", {"median_seconds": Fraction(1, 2)})
+    return described.selectExpr(*pair, "row_count AS order_count", "median_seconds")

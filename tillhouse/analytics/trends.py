@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.analytics.sales import order_totals
 from tillhouse.functions.numbers import ratio, snap_to_zero
 from tillhouse.functions.times import period_number
 from tillhouse.operators.series import Span, fit_lines, line_ahead
+from tillhouse.storage.scratch import materialize
 
 
 def _direction(slope: Column) -> Column:
@@ -30,10 +32,11 @@ def product_growth(dated_product_lines: DataFrame, span: Span) -> DataFrame:
     )
 
 
-def store_growth(orders: DataFrame, span: Span) -> DataFrame:
+def store_growth(orders: DataFrame) -> DataFrame:
     """The trend of each store's weekly revenue, also as a share of its mean week."""
+    sales = materialize(order_totals(orders, "store_name", "order_date").drop("item_count"))
     slope, mean = snap_to_zero(F.col("slope")), F.col("mean")
-    return fit_lines(orders, ["store_name"], "total_value", span, "week").select(
+    return fit_lines(sales, ["store_name"], "revenue", Span.of(sales), "week").select(
         "store_name",
         snap_to_zero(mean).alias("mean_weekly_revenue"),
         slope.alias("slope"),
@@ -42,10 +45,11 @@ def store_growth(orders: DataFrame, span: Span) -> DataFrame:
     )
 
 
-def revenue_forecast(orders: DataFrame, span: Span, days: int) -> DataFrame:
+def revenue_forecast(orders: DataFrame, days: int) -> DataFrame:
     """The line through the daily revenue, carried on for `days` days; it may turn negative."""
-    ahead = F.col("days_ahead")
-    line = fit_lines(orders, [], "total_value", span, "day").where("active_periods > 0")
+    sales = materialize(order_totals(orders, "order_date").drop("item_count"))
+    span, ahead = Span.of(sales), F.col("days_ahead")
+    line = fit_lines(sales, [], "revenue", span, "day").where("active_periods > 0")
     # The values of a line at 1 to k add up to k times its value halfway.
     cumulative = line_ahead(span, "day", (ahead + 1) / 2) * ahead
     return line.withColumn("days_ahead", _steps(days)).select(

@@ -19,9 +19,14 @@ from tillhouse.model.warehouse import Warehouse
 from tillhouse.plans import daily, reports
 from tillhouse.plans.daily import RunOptions, RunStatus
 from tillhouse.plans.ingest import describe_bronze
+from tillhouse.plans.queries import rebuild_from_bronze
+from tillhouse.quality.deliveries import check_deliveries
 from tillhouse.session import build_session
+from tillhouse.sources.archive import ExportArchive
+from tillhouse.sources.exports import file_manifest
 from tillhouse.storage.lake import Lake, parse_run_date
 from tillhouse.storage.merging import MergeStore
+from tillhouse.storage.scratch import Scratch
 from tillhouse.streaming.feeds import keep_current, read_feed
 
 log = logging.getLogger(__name__)
@@ -44,6 +49,17 @@ def _show(report: DataFrame, args: Namespace) -> None:
     report.show(args.rows, truncate=60)
 
 
+def precheck(args: Namespace) -> bool:
+    """List and check one date's source folder without loading it."""
+    options, day = _options(args), _day(args)
+    with Scratch(day.spark) as scratch:
+        delivery = ExportArchive.of(options.exports(day), scratch)
+        _show(file_manifest(delivery.files(), delivery.all_records).orderBy("file_name"), args)
+        checks = scratch.materialize(check_deliveries(delivery, args.time_pattern))
+        _show(checks.orderBy("dataset"), args)
+        return {check.passed for check in checks.collect()} == {True}
+
+
 def run(args: Namespace) -> bool:
     """Take one date from its CSV exports to the audited star schema."""
     options, day = _options(args), _day(args)
@@ -82,17 +98,25 @@ def checklist(args: Namespace) -> bool:
     return checks.where("NOT passed").isEmpty()
 
 
+def rebuild(args: Namespace) -> bool:
+    """Build one star schema from the Bronze of all dates, without the source files."""
+    lake = Lake(build_session(), args.base_dir)
+    history = Warehouse.across_dates(lake, _formats(args))
+    _show(rebuild_from_bronze(lake.spark, history, args.output_dir), args)
+    return True
+
+
 def merge(args: Namespace) -> bool:
     """Merge one date's Bronze into a table that is kept current across dates."""
     day = _day(args)
-    store, bronze = MergeStore(day.spark, args.store), Warehouse.over_bronze(day, _formats(args))
-    if not merge_exports(store, MERGE_JOBS[args.table], bronze, [day.run_date]):
+    bronze = Warehouse.across_dates(day, _formats(args), [day.run_date])
+    if not merge_exports(MergeStore(day.spark, args.store), MERGE_JOBS[args.table], bronze, [day.run_date]):
         log.info("%s was merged before", day.run_date)
     return True
 
 
 def stream(args: Namespace) -> bool:
-    """Keep a live table current from folders in which Bronze rows land, until stopped."""
+    """Keep a live table current from folders in which Bronze rows land."""
     job = STREAM_JOBS[args.table]
     if len(args.feeds) != len(job.datasets):
         wanted = " and ".join(dataset.name for dataset in job.datasets)
@@ -104,7 +128,7 @@ def stream(args: Namespace) -> bool:
 
 
 def query(args: Namespace) -> bool:
-    """Run a query on a folder of input tables, or else on the published tables of one date."""
+    """Run a query on the published tables of one date, on all dates, or on a folder of input tables."""
     function = QUERIES[args.name]
     parameters = inspect.signature(function).parameters
     chosen = {name: value for name in ("output_dir", "strict") if (value := getattr(args, name))}
@@ -117,6 +141,8 @@ def query(args: Namespace) -> bool:
         data = args.data_dir
     elif args.data_dir:
         data = Warehouse.open(spark, args.data_dir, _formats(args), unknown_columns=True)
+    elif args.all_dates:
+        data = Warehouse.across_dates(Lake(spark, args.base_dir), _formats(args))
     else:
         data = Warehouse.published(_day(args))
     result = function(spark, data, **chosen)
@@ -157,6 +183,7 @@ def build_parser() -> ArgumentParser:
         added.set_defaults(action=action)
         return added
 
+    command(precheck, lake, day, dialect, formats, shown)
     command(run, lake, day, dialect, formats, shown, resume)
     added = command(backfill, lake, dialect, formats, shown, resume)
     added.add_argument("first", help="YYYY-MM-DD")
@@ -165,6 +192,8 @@ def build_parser() -> ArgumentParser:
     added = command(ingest, lake, day, dialect, formats, shown)
     added.add_argument("names", nargs="*", help="file names without .csv")
     command(checklist, lake, day, shown)
+    added = command(rebuild, lake, formats, shown)
+    added.add_argument("--output-dir", required=True, help="a folder other than the base folder")
     added = command(merge, lake, day, formats)
     added.add_argument("table", choices=MERGE_JOBS)
     added.add_argument("--store", required=True, help="the table's own folder")
@@ -172,10 +201,12 @@ def build_parser() -> ArgumentParser:
     added.add_argument("table", choices=STREAM_JOBS)
     added.add_argument("feeds", nargs="+", help="one landing folder per dataset that the table reads")
     added.add_argument("--store", required=True, help="the table's own folder")
-    added.add_argument("--interval", default="1 minute")
+    added.add_argument("--interval", help="such as '1 minute'; default: stop when caught up")
     added = command(query, lake, day, formats, shown)
     added.add_argument("name", choices=QUERIES, metavar="NAME")
-    added.add_argument("--data-dir", help="the folder of the Bronze history and the export archive")
+    source = added.add_mutually_exclusive_group()
+    source.add_argument("--all-dates", action="store_true", help="read the Bronze of all dates as one")
+    source.add_argument("--data-dir", help="the folder of a Bronze history and an export archive")
     added.add_argument("--output-dir", help="where a query that stores tables puts them")
     added.add_argument("--strict", action="store_true", help="fail when a check does not pass")
     added.add_argument("--save", help="write the result to this new Parquet folder instead of printing it")
@@ -191,7 +222,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("tillhouse").setLevel(logging.INFO)
     try:
         return 0 if args.action(args) else 1
-    except (DataQualityError, FileNotFoundError) as error:
+    except (DataQualityError, FileExistsError, FileNotFoundError) as error:
         log.error("%s", error)
         return 1
     except ValueError as error:

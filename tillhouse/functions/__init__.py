@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import lru_cache, wraps
+from typing import TypeVar
+
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
+Builder = TypeVar("Builder", bound=Callable)
 
 
 def quoted(name: str) -> str:
@@ -16,3 +22,23 @@ def quoted(name: str) -> str:
 def as_column(value: ColumnOrName) -> Column:
     """A column as it is, or the column of exactly that name."""
     return value if isinstance(value, Column) else F.col(quoted(value))
+
+
+def built_once(build: Builder) -> Builder:
+    """Keep the expression that a function builds over a named column, per Spark application.
+
+    Building a parser takes hundreds of calls into the JVM, and every run date and micro-batch
+    needs the same ones.
+    """
+
+    @lru_cache(maxsize=256)
+    def kept(_application, name, *args, **kwargs):
+        return build(name, *args, **kwargs)
+
+    @wraps(build)
+    def expression(value, *args, **kwargs):
+        if isinstance(value, Column):
+            return build(value, *args, **kwargs)
+        return kept(SparkContext._active_spark_context, value, *args, **kwargs)
+
+    return expression

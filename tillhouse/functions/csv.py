@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillhouse.functions import ColumnOrName, as_column
+from tillhouse.functions import ColumnOrName, as_column, built_once
 
 # Field values that mean "missing", quoted or not.
 NULL_TOKENS = (
@@ -88,26 +88,32 @@ def decode_record(raw: ColumnOrName, dialect: Dialect) -> Column:
     return F.translate(text, "".join(exchanged), "".join(exchanged.values())) if exchanged else text
 
 
-def is_well_quoted(record: Column, dialect: Dialect) -> Column:
-    """Whether each quoted field is closed right at its end and all line breaks are quoted."""
-    field = dialect.field_pattern
-    is_plain = ~(record.contains('"') | record.contains("\n") | record.contains("\r"))
-    return is_plain | record.rlike(rf"\A{field}(?:{dialect.separator_pattern}{field})*+\z")
-
-
-def split_fields(record: Column, dialect: Dialect) -> Column:
-    """The fields of a well-quoted record, still with their quotes."""
+@built_once
+def split_fields(record: ColumnOrName, dialect: Dialect) -> Column:
+    """The fields of a record, still with their quotes, up to the first fault in its quoting."""
+    record, separator = as_column(record), dialect.separator_pattern
     matched = F.regexp_extract_all(
-        F.concat(F.lit(dialect.separator), record),
-        F.lit(f"{dialect.separator_pattern}({dialect.field_pattern})"),
-        1,
+        F.concat(F.lit(dialect.separator), record), F.lit(rf"\G{separator}({dialect.field_pattern})"), 1
     )
-    plain = F.split(record, dialect.separator_pattern)
-    return F.when(record.contains('"'), matched).otherwise(plain)
+    needs_matching = record.contains('"') | record.contains("\n") | record.contains("\r")
+    return F.when(needs_matching, matched).otherwise(F.split(record, separator))
+
+
+def is_well_quoted(record: ColumnOrName, fields: ColumnOrName, dialect: Dialect) -> Column:
+    """Whether `split_fields` reached the record's end.
 
+    It did if each quoted field is closed right at its end and all line breaks are quoted.
+    """
+    return F.octet_length(F.concat_ws(dialect.separator, fields)) == F.octet_length(record)
 
-def field_value(field: Column) -> Column:
-    """A field without its quoting and otherwise unchanged; null if it is a null token."""
+
+def _field_value(field: Column) -> Column:
     is_missing = field.isin(*NULL_TOKENS, *(f'"{token}"' for token in NULL_TOKENS))
     unquoted = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(is_missing, None).when(field.startswith('"'), unquoted).otherwise(field)
+
+
+@built_once
+def field_values(fields: ColumnOrName) -> Column:
+    """Each field without its quoting and otherwise unchanged; null if it is a null token."""
+    return F.transform(fields, _field_value)

@@ -1,18 +1,17 @@
 """Parsing of integers and money, and the arithmetic that reports share.
 
 Text that does not fit gives null, whether or not the session runs in ANSI mode. Nearly all values
-are plain digits, so both parsers try one cheap pattern before the general route.
+are plain digits, so both parsers try one cheap pattern before the general route. That route is kept
+short, because the JVM never compiles a generated method that grows beyond 8,000 bytes.
 """
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillhouse.functions import ColumnOrName, as_column
-from tillhouse.functions.text import clean_text
+from tillhouse.functions import ColumnOrName, as_column, built_once
+from tillhouse.functions.text import strip
 
 # Money is exact, so that a sum does not depend on how the rows were partitioned.
 MONEY = "decimal(18,4)"
@@ -20,28 +19,30 @@ MONEY = "decimal(18,4)"
 GROUPING_MARKS = {",": ".", ".": ","}
 NEGLIGIBLE = 1e-9
 
-_NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
-# Spark's decimal cast refuses `0e999` and spends minutes on `1e-99999999`; both are zero.
-_ZERO_WITH_EXPONENT = r"\A[+-]?(?:[0.]++[eE].*|[0-9.]++[eE]-0*+[0-9]{5,})\z"
-
-
-def _to_decimal(number: Column, decimal_type: str) -> Column:
-    return F.regexp_replace(number, _ZERO_WITH_EXPONENT, "0").try_cast(decimal_type)
-
-
-def _significant_digits(text: Column) -> Column:
-    return F.btrim(F.regexp_replace(text, r"(?s)[eE].*|[^0-9]", ""), F.lit("0"))
+_NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+# Spark's decimal cast refuses `0e999` and spends minutes on `1e-99999999`, so it sees neither.
+_ZERO = r"[+-]?[0.]++(?:[eE]|\z)"
+_VANISHING = r".*[eE]-0*+[0-9]{5}"
+_CASTABLE = rf"\A(?!{_ZERO}|{_VANISHING}){_NUMBER}"
 
 
+@built_once
 def to_integer(text: ColumnOrName) -> Column:
     """Read a whole number that fits 64 bits: `3.0` is 3 and `1e1` is 10, while `2.5` is null."""
-    text, number = as_column(text), clean_text(text)
-    rounded = _to_decimal(number, "decimal(19,0)")
-    is_whole = _significant_digits(text) == _significant_digits(rounded.cast("string"))
-    plain = F.when(text.rlike(r"\A[0-9]{1,18}\z"), text.try_cast("long"))
-    return plain.when(number.rlike(_NUMBER) & is_whole, rounded.try_cast("long"))
-
-
+    text = as_column(text)
+    number = strip(text)
+    rounded = number.try_cast("decimal(19,0)")
+    # A number is whole if rounding it changes none of its significant digits.
+    written_digits = F.btrim(F.regexp_replace(text, r"(?s)[eE].*|[^0-9]", ""), F.lit("0"))
+    is_whole = written_digits == F.btrim(rounded.cast("string"), F.lit("-0"))
+    return (
+        F.when(text.rlike(r"\A-?[0-9]+\z"), text.try_cast("long"))
+        .when(number.rlike(_CASTABLE) & is_whole, rounded.try_cast("long"))
+        .when(number.rlike(rf"\A(?={_ZERO}){_NUMBER}"), 0)
+    )
+
+
+@built_once
 def to_money(text: ColumnOrName, decimal_mark: str = ",") -> Column:
     """Read an amount, rounded to four decimals; `1.234,5` is 1234.5.
 
@@ -50,11 +51,17 @@ def to_money(text: ColumnOrName, decimal_mark: str = ",") -> Column:
     """
     if decimal_mark not in GROUPING_MARKS:
         raise ValueError(f"decimal_mark must be ',' or '.', not {decimal_mark!r}")
-    text = as_column(text)
-    is_plain = text.rlike(rf"\A[0-9]{{1,14}}(?:{re.escape(decimal_mark)}[0-9]{{1,4}})?\z")
-    plain = F.replace(text, F.lit(decimal_mark), F.lit(".")).try_cast(MONEY)
-    ungrouped = F.translate(clean_text(text), decimal_mark + GROUPING_MARKS[decimal_mark], ".")
-    return F.when(is_plain, plain).when(ungrouped.rlike(_NUMBER), _to_decimal(ungrouped, MONEY))
+
+    def with_point(written: Column) -> Column:
+        ungrouped = F.replace(written, F.lit(GROUPING_MARKS[decimal_mark]))
+        return F.replace(ungrouped, F.lit(decimal_mark), F.lit("."))
+
+    plain, number = with_point(as_column(text)), with_point(strip(as_column(text)))
+    return (
+        F.when(plain.rlike(r"\A(?>-?[0-9]+\.?[0-9]*)\z"), plain.try_cast(MONEY))
+        .when(number.rlike(_CASTABLE), number.try_cast(MONEY))
+        .when(number.rlike(rf"\A{_NUMBER}"), 0)
+    )
 
 
 def total(value: ColumnOrName, where: Column | None = None) -> Column:

@@ -5,37 +5,73 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillhouse.functions import ColumnOrName
+from tillhouse.functions import ColumnOrName, as_column, built_once
 
 # Unicode white space, no-break spaces included, and the separators U+001C to U+001F.
 WHITE_SPACE = r"[\t-\r\x1c-\x20\x85\p{Z}]"
+WHITE_SPACE_CHARACTERS = "".join(filter(str.isspace, map(chr, range(0x10000))))
 CASED_LETTERS = r"\p{Lu}\p{Ll}\p{Lt}"
 # What the shop puts between the name, the colour and the size of an item.
 NAME_SEPARATOR = " - "
 
+_NO_SPECIAL_SPACE = r"\A(?:[ -~]+|[^\x00-\xa0\p{Z}])*+\z"
 
+
+def strip(text: Column) -> Column:
+    """Remove white space of any kind from both ends."""
+    return F.btrim(text, F.lit(WHITE_SPACE_CHARACTERS))
+
+
+def _is_tidy(text: Column) -> Column:
+    """Whether all white space is single ordinary spaces. Asking costs a third of collapsing."""
+    return text.rlike(_NO_SPECIAL_SPACE) & ~text.contains("  ")
+
+
+def _clean(text: Column, is_tidy: Column) -> Column:
+    return F.trim(F.when(is_tidy, text).otherwise(F.regexp_replace(text, WHITE_SPACE + "+", " ")))
+
+
+@built_once
 def clean_text(text: ColumnOrName) -> Column:
     """Collapse each run of white space to one space and trim the ends; null stays null."""
-    return F.trim(F.regexp_replace(text, WHITE_SPACE + "+", " "))
+    text = as_column(text)
+    return _clean(text, _is_tidy(text))
 
 
+@built_once
 def title_case(text: ColumnOrName) -> Column:
     """Capitalise each run of letters, so `ana-maría o'neil` becomes `Ana-María O'Neil`.
 
     `initcap` alone starts a word only after a space, so it is applied run by run.
     """
+    text = as_column(text)
     runs = F.regexp_extract_all(text, F.lit(f"[{CASED_LETTERS}]+|[^{CASED_LETTERS}]+"), 0)
     titled = F.transform(
         runs, lambda run: F.when(run.rlike(f"^[{CASED_LETTERS}]"), F.initcap(run)).otherwise(run)
     )
-    return F.array_join(titled, "")
+    is_titled = text.rlike(r"\A[A-Z][a-z]*(?:[ -@]+[A-Z][a-z]*)*+\z")
+    return F.when(is_titled, text).otherwise(F.array_join(titled, ""))
+
 
+def _cut_last(text: Column) -> tuple[Column, Column]:
+    """What stands before and after the last separator; without one, all of it stands after."""
+    after = F.substring_index(text, NAME_SEPARATOR, -1)
+    return F.substring(text, 1, F.length(text) - F.length(after) - len(NAME_SEPARATOR)), after
 
+
+@built_once
 def split_item_name(text: ColumnOrName) -> tuple[Column, Column, Column]:
     """Split `Name - Colour - Size` into its three cleaned pieces; missing ones are null.
 
     The two cuts are searched from the right, because a name may itself hold the separator.
     """
-    backwards = F.reverse(F.split(F.reverse(text), NAME_SEPARATOR, 3))
-    name, color, size = (clean_text(F.reverse(F.get(backwards, place))) for place in range(3))
-    return name, color, size
+    text = as_column(text)
+    rest, last = _cut_last(text)
+    first, middle = _cut_last(rest)
+    has_color, has_size = text.contains(NAME_SEPARATOR), rest.contains(NAME_SEPARATOR)
+    is_tidy = _is_tidy(text)
+    return (
+        _clean(F.when(has_size, first).when(has_color, rest).otherwise(text), is_tidy),
+        _clean(F.when(has_size, middle).when(has_color, last), is_tidy),
+        F.when(has_size, _clean(last, is_tidy)),
+    )

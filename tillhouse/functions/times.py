@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillhouse.functions import ColumnOrName, as_column
-from tillhouse.functions.text import clean_text
+from tillhouse.functions import ColumnOrName, as_column, built_once
+from tillhouse.functions.text import WHITE_SPACE, clean_text
 
 # Valid years. They also bound every table with one row per day, at about 213,000 rows.
 FIRST_YEAR, LAST_YEAR = 1678, 2261
@@ -21,21 +21,26 @@ MONTH_NAMES = "January February March April May June July August September Octob
 WEEKDAY_NAMES = "Monday Tuesday Wednesday Thursday Friday Saturday Sunday"
 SATURDAY = 5
 
-_YEAR = r"(?:167[89]|16[89]\d|1[7-9]\d\d|2[01]\d\d|22[0-5]\d|226[01])"
-_ISO_TIME = rf"\A{_YEAR}-\d\d-\d\d(?:[ T]\d\d:\d\d:\d\d)?\z"
+_DATE = r"(?:2[01]\d\d|1[7-9]\d\d|167[89]|16[89]\d|22[0-5]\d|226[01])-\d\d-\d\d"
+_CLOCK = r"\d\d:\d\d:\d\d"
+_PADDED_TIME = rf"\A{WHITE_SPACE}*+({_DATE})(?:(?:T|{WHITE_SPACE}++)({_CLOCK}))?{WHITE_SPACE}*+\z"
 
 
 def _epoch() -> Column:
     return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
 
 
+@built_once
 def to_time(text: ColumnOrName, pattern: str | None = None) -> Column:
     """Read `YYYY-MM-DD`, alone or followed by `HH:MM:SS`; junk and impossible dates give null.
 
     Other spellings are never guessed: name them with a Spark `pattern` such as `dd/MM/yyyy HH:mm`.
     """
+    text = as_column(text)
     if pattern is None:
-        return F.regexp_extract(clean_text(text), _ISO_TIME, 0).try_cast("timestamp_ntz")
+        plain = F.when(text.rlike(rf"\A{_DATE} {_CLOCK}\z"), text)
+        written = plain.when(text.rlike(_PADDED_TIME), F.regexp_replace(text, _PADDED_TIME, "$1 $2"))
+        return written.try_cast("timestamp_ntz")
     in_utc = F.try_to_timestamp(F.concat(clean_text(text), F.lit(" Z")), F.lit(pattern + " X"))
     time = _epoch() + F.make_dt_interval(secs=F.unix_seconds(in_utc).try_cast("decimal(18,6)"))
     return F.when(F.year(time).between(FIRST_YEAR, LAST_YEAR), time)

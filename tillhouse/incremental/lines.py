@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tillhouse.functions.numbers import MONEY
 from tillhouse.incremental.exports import MergeJob
@@ -22,25 +21,20 @@ ATTRIBUTES_SCHEMA = ", ".join(
 LINE_STATES = MergedTable(
     "line_states",
     "order_item_id bigint, order_id bigint, order_item_name string, order_item_color string,"
-    f" order_item_size string, line_row_no bigint, {ATTRIBUTES_SCHEMA}",
+    f" order_item_size string, line_row_no bigint, {ATTRIBUTES_SCHEMA}, update_count bigint",
     by_id_range("order_item_id"),
 )
 
 
-def latest_attributes() -> list[Column]:
-    """Aggregates that keep, attribute by attribute, the value with the highest row number."""
-    latest = []
-    for name in silver.ATTRIBUTES:
-        latest += [*last_of([name], f"{name}_row_no"), F.max(f"{name}_row_no").alias(f"{name}_row_no")]
-    return latest
-
-
 def _latest_state(states: DataFrame) -> DataFrame:
-    return states.groupBy("order_item_id").agg(
-        *last_of(["order_id", *gold.ITEM_LABELS], "line_row_no"),
-        F.max("line_row_no").alias("line_row_no"),
-        *latest_attributes(),
+    """Text is reduced apart from the far more numerous attributes, which then need no sort."""
+    lines = (
+        states.where("line_row_no IS NOT NULL")
+        .groupBy("order_item_id")
+        .agg(*last_of(["order_id", *gold.ITEM_LABELS, "line_row_no"], "line_row_no"))
     )
+    attributes = silver.latest_attributes(states.where("update_count IS NOT NULL"))
+    return lines.join(attributes, "order_item_id", "full")
 
 
 def merge_lines(batch: Batch, arrivals: Warehouse) -> None:
@@ -48,7 +42,7 @@ def merge_lines(batch: Batch, arrivals: Warehouse) -> None:
     lines = arrivals.silver_order_items.selectExpr(
         "order_item_id", "order_id", *gold.ITEM_LABELS, "row_no AS line_row_no"
     )
-    updates = union_all([lines.where("order_item_id IS NOT NULL"), arrivals.latest_line_attributes])
+    updates = union_all([lines.where("order_item_id IS NOT NULL"), arrivals.attribute_updates])
     batch.merge(LINE_STATES, updates, _latest_state)
 
 

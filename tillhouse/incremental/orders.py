@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.analytics.sales import ORDER_FIGURES, order_totals
+from tillhouse.analytics.sales import ORDER_FIGURES
+from tillhouse.functions.numbers import total
 from tillhouse.incremental.exports import MergeJob
 from tillhouse.model import gold
 from tillhouse.model.warehouse import Warehouse
@@ -45,13 +46,17 @@ def merge_orders(batch: Batch, arrivals: Warehouse) -> tuple[DataFrame, DataFram
     Each export offers the orders that `dim_order` would take from it alone. Returns the touched
     part of the table before and after.
     """
-    per_export = gold.first_order_rows(arrivals.silver_staff_assignment, per=["run_date"])
-    offers = gold.timed(per_export).selectExpr(
+    assignments = arrivals.silver_staff_assignment
+    offers = gold.timed(gold.first_order_rows(assignments, per=["run_date"])).selectExpr(
         *gold.ORDER_COLUMNS, "run_date AS first_run_date", "run_date AS last_run_date", "1L AS export_count"
     )
-    before, after = batch.merge(CURRENT_ORDERS, offers, _latest_offer)
+    return batch.merge(CURRENT_ORDERS, offers, _latest_offer, keys=assignments)
+
+
+def merge_order_dimension(batch: Batch, arrivals: Warehouse) -> None:
+    """Merge the orders, and refuse the batch if `order_id` would not stay unique."""
+    _, after = merge_orders(batch, arrivals)
     require_unique(after, ["order_id"], CURRENT_ORDERS.name)
-    return before, after
 
 
 def shift_totals(
@@ -62,13 +67,16 @@ def shift_totals(
     Groups whose figures stay the same are not touched, and those that lose their last order go.
     """
 
+    def signed(orders: DataFrame, sign: str) -> DataFrame:
+        figures = [f"{sign}1L", f"{sign}num_items", f"{sign}total_value"]
+        return orders.selectExpr(*keys, *figures).toDF(*keys, *ORDER_FIGURES)
+
     def add_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*keys).agg(*(F.sum(figure).alias(figure) for figure in ORDER_FIGURES))
+        return rows.groupBy(*keys).agg(*(total(figure).alias(figure) for figure in ORDER_FIGURES))
 
-    withdrawn = order_totals(before, *keys).withColumns({f: -F.col(f) for f in ORDER_FIGURES})
-    changes = add_up(order_totals(after, *keys).unionByName(withdrawn))
+    changes = add_up(signed(after, "+").union(signed(before, "-")))
     moved = changes.where(" OR ".join(f"{figure} != 0" for figure in ORDER_FIGURES))
-    batch.merge(summary, moved, lambda rows: add_up(rows).where("order_count > 0"))
+    batch.merge(summary, batch.scratch.materialize(moved), lambda rows: add_up(rows).where("order_count > 0"))
 
 
 def merge_daily_sales(batch: Batch, arrivals: Warehouse) -> None:
@@ -76,5 +84,5 @@ def merge_daily_sales(batch: Batch, arrivals: Warehouse) -> None:
     shift_totals(batch, DAILY_SALES, ["order_date", "store_name"], *merge_orders(batch, arrivals))
 
 
-ORDERS_JOB = MergeJob((ASSIGNMENTS,), merge_orders, lambda store: store.read(CURRENT_ORDERS))
+ORDERS_JOB = MergeJob((ASSIGNMENTS,), merge_order_dimension, lambda store: store.read(CURRENT_ORDERS))
 DAILY_SALES_JOB = MergeJob((ASSIGNMENTS,), merge_daily_sales, lambda store: store.read(DAILY_SALES))

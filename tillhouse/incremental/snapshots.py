@@ -2,41 +2,42 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterable
+from datetime import date
+from itertools import pairwise
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.model import gold, silver
-from tillhouse.operators.rows import one_row_each
+from tillhouse.operators.rows import small_table
 from tillhouse.sources.archive import ExportArchive
 from tillhouse.sources.datasets import ASSIGNMENTS
-from tillhouse.sources.exports import ingested_files
-from tillhouse.sources.records import read_columns
 
 COMPARED = ["order_timestamp", *gold.ORDER_VALUES]
 
 
-def compare_snapshots(orders: DataFrame, run_dates: DataFrame) -> DataFrame:
+def compare_snapshots(orders: DataFrame, run_dates: Iterable[date]) -> DataFrame:
     """The orders added, removed or changed from each of `run_dates` to the next.
 
     `orders` holds all the snapshots, by `run_date`; a date without rows there is an empty snapshot.
     Every order is offered to its own date as the new version and to the next date as the old one,
     so that a single aggregation compares any number of dates.
     """
-    by_date = Window.orderBy("run_date")
-    neighbours = run_dates.select(
-        "run_date", F.lag("run_date").over(by_date).alias("earlier"), F.lead("run_date").over(by_date).alias("later")
-    )
-    roles = one_row_each(
-        [
-            {"run_date": F.col("run_date"), "previous_run_date": F.col("earlier"), "is_new": True},
-            {"run_date": F.col("later"), "previous_run_date": F.col("run_date"), "is_new": False},
-        ]
+    steps = pairwise(sorted(run_dates))
+    comparisons = small_table(
+        orders.sparkSession,
+        [(snapshot, earlier, later) for earlier, later in steps for snapshot in (earlier, later)],
+        "snapshot date, previous_run_date date, run_date date",
     )
-    offered = orders.join(neighbours, "run_date").select(roles, "order_id", F.struct(*COMPARED).alias("version"))
     versions = (
-        offered.dropna(subset=["run_date", "previous_run_date"])
+        orders.select(F.col("run_date").alias("snapshot"), "order_id", F.struct(*COMPARED).alias("version"))
+        .join(comparisons, "snapshot")
         .groupBy("run_date", "order_id", "previous_run_date")
-        .agg(F.expr("max(IF(is_new, NULL, version)) AS old"), F.expr("max(IF(is_new, version, NULL)) AS new"))
+        .agg(
+            F.expr("max(version) FILTER (WHERE snapshot < run_date) AS old"),
+            F.expr("max(version) FILTER (WHERE snapshot = run_date) AS new"),
+        )
     )
     old, new = F.col("old"), F.col("new")
     change_kind = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
@@ -54,9 +55,7 @@ def compare_snapshots(orders: DataFrame, run_dates: DataFrame) -> DataFrame:
 
 def archived_order_changes(archive: ExportArchive) -> DataFrame:
     """Compare the orders of all archived assignment exports, each export taken on its own."""
-    files = ingested_files(archive.files()).where(F.col("dataset") == ASSIGNMENTS.name)
-    bronze = read_columns(
-        archive.all_records, files, ["order_id", "fecha", *gold.ORDER_VALUES], dialect=archive.dialect
-    )
+    files = archive.ingested_files(ASSIGNMENTS)
+    bronze = archive.read_columns(files, ["order_id", "fecha", *gold.ORDER_VALUES])
     orders = gold.timed(gold.first_order_rows(silver.staff_assignment(bronze), per=["run_date"]))
-    return compare_snapshots(orders, files.select("run_date"))
+    return compare_snapshots(orders, [file.run_date for file in files.collect()])

@@ -3,39 +3,30 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillhouse.incremental.exports import MergeJob
 from tillhouse.model import gold
 from tillhouse.model.warehouse import Warehouse
-from tillhouse.operators.rows import first_of
 from tillhouse.sources.datasets import ASSIGNMENTS
-from tillhouse.storage.merging import Batch, MergedTable, by_id_range
+from tillhouse.storage.merging import Batch, MergedTable, MergeStore, by_id_range
 
 CURRENT_STAFF = MergedTable(
     "current_staff",
-    "staff_id bigint, staff_name string, store_name string, staff_name_clean string,"
-    " first_seen_date timestamp_ntz, last_seen_date timestamp_ntz, assignment_rows bigint,"
-    " first_row_no bigint",
+    "staff_id bigint, staff_name string, store_name string, first_seen_date timestamp_ntz,"
+    " last_seen_date timestamp_ntz, assignment_rows bigint, first_row_no bigint",
     by_id_range("staff_id"),
 )
 
 
-def _widened(activity: DataFrame) -> DataFrame:
-    return activity.groupBy("staff_id").agg(
-        *first_of(["staff_name", "store_name", "staff_name_clean"], "first_row_no"),
-        F.min("first_seen_date").alias("first_seen_date"),
-        F.max("last_seen_date").alias("last_seen_date"),
-        F.sum("assignment_rows").alias("assignment_rows"),
-        F.min("first_row_no").alias("first_row_no"),
-    )
-
-
 def merge_staff(batch: Batch, arrivals: Warehouse) -> None:
     """Add new people, and widen the dates of known ones; name and store stay those first seen."""
-    batch.merge(CURRENT_STAFF, gold.staff_activity(arrivals.silver_staff_assignment), _widened)
+    assignments = arrivals.silver_staff_assignment
+    batch.merge(CURRENT_STAFF, gold.staff_sightings(assignments), gold.combine_sightings, keys=assignments)
 
 
-STAFF_JOB = MergeJob(
-    (ASSIGNMENTS,), merge_staff, lambda store: store.read(CURRENT_STAFF).drop("first_row_no")
-)
+def current_staff(store: MergeStore) -> DataFrame:
+    """The staff dimension as it stands, with each person's number of rows."""
+    return gold.with_tidy_name(store.read(CURRENT_STAFF)).select(*gold.STAFF_COLUMNS, "assignment_rows")
+
+
+STAFF_JOB = MergeJob((ASSIGNMENTS,), merge_staff, current_staff)

@@ -31,7 +31,8 @@ def store_sales_model(
     spark: SparkSession, data: Data, output_dir: str | None = None, days: int = 28
 ) -> DataFrame:
     """Each store's predicted and actual orders and revenue on each of the last `days` dates."""
-    orders, lake = materialize(Warehouse.open(spark, data).dim_order), Lake.for_output(spark, output_dir)
+    warehouse, lake = Warehouse.open(spark, data), Lake.for_output(spark, output_dir)
+    orders = materialize(warehouse.dim_order.select("store_name", "order_date", "total_value"))
     holdout = Holdout(Span.of(orders), days)
     fitted = store_sales.fit(holdout.training_rows(orders), holdout.training, days)
     compared = store_sales.evaluate(lake.write(MODELS, "store_sales_model", fitted), orders, holdout)
@@ -44,11 +45,11 @@ def time_slot_demand_model(
     spark: SparkSession, data: Data, output_dir: str | None = None, days: int = 28
 ) -> DataFrame:
     """The chain's predicted and actual orders in every hour of the last `days` dates."""
-    times = Warehouse.open(spark, data).dim_order.select("order_timestamp", "order_date", "time_id")
-    orders, lake = materialize(times), Lake.for_output(spark, output_dir)
-    holdout = Holdout(Span.of(orders), days)
-    fitted = time_slots.fit(holdout.training_rows(orders), holdout.training, days)
-    compared = time_slots.evaluate(lake.write(MODELS, "time_slot_demand_model", fitted), orders, holdout)
+    warehouse, lake = Warehouse.open(spark, data), Lake.for_output(spark, output_dir)
+    hours = materialize(time_slots.hourly_counts(warehouse.dim_order))
+    holdout = Holdout(Span.of(hours), days)
+    fitted = time_slots.fit(holdout.training_rows(hours), holdout.training, days)
+    compared = time_slots.evaluate(lake.write(MODELS, "time_slot_demand_model", fitted), hours, holdout)
     _report(lake, "time_slot_demand_model", error_report(compared, "orders"))
     return compared.select("time_id", "actual_orders", "predicted_orders")
 

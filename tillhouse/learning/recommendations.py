@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.baskets import Baskets
-from tillhouse.functions.numbers import ratio
+from tillhouse.functions.numbers import ratio, total
 from tillhouse.operators.cooccurrence import frequent_pairs
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.rows import one_row_each
@@ -71,11 +71,11 @@ def opening_pairs(product_lines: DataFrame) -> DataFrame:
 def hit_report(cases: DataFrame, model: DataFrame, baseline: DataFrame) -> DataFrame:
     """How often each list holds the second product, among the cases whose first one has a list."""
     pair = ["product_id", "suggested_id"]
-    tried = cases.join(model, "product_id", "left_semi")
+    tried = cases.groupBy(*pair).count().join(model, "product_id", "left_semi")
     for name, lists in (("model", model), ("baseline", baseline)):
         tried = tried.join(lists.select(*pair, F.lit(True).alias(name)), pair, "left")
     return tried.agg(
-        F.count("*").alias("cases"),
-        ratio(F.count("model"), F.count("*")).alias("model_hit_rate"),
-        ratio(F.count("baseline"), F.count("*")).alias("baseline_hit_rate"),
+        total("count").alias("cases"),
+        ratio(total("count", where=F.col("model")), total("count")).alias("model_hit_rate"),
+        ratio(total("count", where=F.col("baseline")), total("count")).alias("baseline_hit_rate"),
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.numbers import total
 from tillhouse.functions.times import hour_key_of
 from tillhouse.learning.holdout import Holdout, recent_rate, season_lift, weekday_shares
 from tillhouse.operators.series import Span
@@ -14,22 +15,27 @@ HALF_LIFE_DAYS = 60
 HOUR_PRIOR_ORDERS = 2000.0
 
 
-def fit(orders: DataFrame, training: Span, days: int) -> DataFrame:
+def hourly_counts(orders: DataFrame) -> DataFrame:
+    """All that the model needs of the orders: their `count` per `order_date` and `hour`."""
+    return orders.groupBy("time_id", "order_date", F.hour("order_timestamp").alias("hour")).count()
+
+
+def fit(hours: DataFrame, training: Span, days: int) -> DataFrame:
     """The model for the next `days`: the `orders` per `weekday` and `hour`; empty without orders."""
-    one = F.lit(1)
-    lift = season_lift(orders, one, training, days, HALF_LIFE_DAYS)
-    day_shares = F.lit(weekday_shares(orders, one, training))
-    week = orders.agg(
-        (recent_rate(one, training, HALF_LIFE_DAYS) * lift * 7).alias("weekly_orders"),
-        F.count("*").alias("in_all"),
+    count = F.col("count")
+    lift = season_lift(hours, count, training, days, HALF_LIFE_DAYS)
+    day_shares = F.lit(weekday_shares(hours, count, training))
+    week = hours.agg(
+        (recent_rate(count, training, HALF_LIFE_DAYS) * lift * 7).alias("weekly_orders"),
+        total(count).alias("in_all"),
     )
     slots = (
         week.where("in_all > 0")
         .withColumn("weekday", F.explode(F.sequence(F.lit(0), F.lit(6))))
         .withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
     )
-    seen = orders.groupBy(F.weekday("order_date").alias("weekday"), F.hour("order_timestamp").alias("hour"))
-    counted = slots.join(seen.count(), ["weekday", "hour"], "left").fillna(0, ["count"])
+    seen = hours.groupBy(F.weekday("order_date").alias("weekday"), "hour").agg(F.sum(count).alias("count"))
+    counted = slots.join(seen, ["weekday", "hour"], "left").fillna(0, ["count"])
     usual_share = F.expr("sum(count) OVER (PARTITION BY hour) / in_all")
     hour_share = (F.col("count") + usual_share * HOUR_PRIOR_ORDERS) / (
         F.expr("sum(count) OVER (PARTITION BY weekday)") + HOUR_PRIOR_ORDERS
@@ -41,12 +47,12 @@ def fit(orders: DataFrame, training: Span, days: int) -> DataFrame:
 def predict(model: DataFrame, dates: Span) -> DataFrame:
     """The expected orders of every hour of the dates."""
     hours = model.withColumn("day", dates.each_date()).where("weekday(day) = weekday")
-    return hours.select(hour_key_of("day", "hour").alias("time_id"), F.col("orders").alias("predicted_orders"))
+    return hours.select(hour_key_of("day", "hour"), "orders").toDF("time_id", "predicted_orders")
 
 
-def evaluate(model: DataFrame, orders: DataFrame, holdout: Holdout) -> DataFrame:
+def evaluate(model: DataFrame, hours: DataFrame, holdout: Holdout) -> DataFrame:
     """The held-out predictions beside what happened, and beside the mean training hour."""
-    actual = holdout.held_out_rows(orders).groupBy("time_id").agg(F.count("*").alias("actual_orders"))
-    mean_hour = holdout.training_rows(orders).count() / (24 * max(holdout.training.days, 1))
+    actual = holdout.held_out_rows(hours).selectExpr("time_id", "count AS actual_orders")
+    training_orders = holdout.training_rows(hours).agg(total("count")).scalar()
     compared = predict(model, holdout.held_out).join(actual, "time_id", "left").fillna(0)
-    return compared.withColumn("baseline_orders", F.lit(mean_hour))
+    return compared.withColumn("baseline_orders", training_orders / (24 * max(holdout.training.days, 1)))

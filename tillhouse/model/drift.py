@@ -10,7 +10,6 @@ from tillhouse.operators.rows import small_table
 from tillhouse.session import in_parallel
 from tillhouse.sources.archive import ExportArchive
 from tillhouse.sources.datasets import ASSIGNMENTS
-from tillhouse.sources.exports import ingested_files
 from tillhouse.sources.records import bronze_table, parse_records
 from tillhouse.storage.lake import SILVER, Lake
 
@@ -33,9 +32,9 @@ def clean_assignment_exports(archive: ExportArchive, lake: Lake) -> DataFrame:
         records = archive.records([file.file_id])
         parsed = parse_records(records, len(file.column_names), archive.dialect)
         bronze = bronze_table(parsed, file.column_names, ASSIGNMENTS.name)
-        lake.on(file.run_date).write(SILVER, TABLE, _clean(bronze))
+        lake.on(file.run_date).save(SILVER, TABLE, _clean(bronze))
 
-    files = ingested_files(archive.files()).where(F.col("dataset") == ASSIGNMENTS.name).collect()
+    files = archive.ingested_files(ASSIGNMENTS).collect()
     if not files:
         return _clean(small_table(lake.spark, [], "row_no bigint, run_date date"))
     in_parallel(lake.spark, store, files)

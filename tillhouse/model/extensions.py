@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.errors import DataQualityError
 from tillhouse.functions.numbers import ratio
 from tillhouse.functions.text import title_case
 from tillhouse.model import gold
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.rows import first_of, last_of
+from tillhouse.operators.versions import dated_versions, monthly_votes
 
 LINEAGE_COLUMNS = ["file_date", "ingestion_timestamp", "processing_timestamp"]
 
@@ -96,15 +96,13 @@ def dim_product(product_lines: DataFrame) -> DataFrame:
 
     A `name_count` above 1 shows a product that was renamed or is spelt in several ways.
     """
-    names = product_lines.groupBy("product_id", "variation_id", "order_item_name").agg(
-        *first_of(["order_item_color", "order_item_size"], "order_item_id"),
-        F.min("order_item_id").alias("first_line"),
-        F.count("*").alias("lines"),
+    labels = product_lines.groupBy("product_id", "variation_id", *gold.ITEM_LABELS).agg(
+        F.min("order_item_id").alias("first_line"), F.count("*").alias("lines")
     )
-    return names.groupBy("product_id", "variation_id").agg(
+    return labels.groupBy("product_id", "variation_id").agg(
         *first_of(gold.ITEM_LABELS, "first_line"),
         F.sum("lines").alias("line_count"),
-        F.count("order_item_name").alias("name_count"),
+        F.count_distinct("order_item_name").alias("name_count"),
     )
 
 
@@ -141,46 +139,21 @@ def sales_extract(
 
 
 def staff_store_versions(assignments: DataFrame) -> DataFrame:
-    """Each person's home store as dated versions; `valid_to` is exclusive and null while current.
+    """Each person's home store as dated versions: in each month, the store with most of their rows."""
+    placed = assignments.where("staff_id IS NOT NULL AND store_name != ''")
+    votes = monthly_votes(placed, "staff_id", "store_name", F.col("assignment_timestamp").cast("date"))
+    return dated_versions(votes, "staff_id", "store_name")
 
-    The home store of a month is the one with most of the person's rows. Idle months do not end a
-    version. The windows see one row per person and month, however busy the person is.
-    """
-    monthly = (
-        assignments.where("staff_id IS NOT NULL AND store_name != ''")
-        .groupBy("staff_id", F.trunc(F.col("assignment_timestamp").cast("date"), "month").alias("month"), "store_name")
-        .count()
-        .where("month IS NOT NULL")
-        .groupBy("staff_id", "month")
-        .agg(F.min_by("store_name", F.struct(-F.col("count"), "store_name")).alias("store_name"))
-    )
-    by_month = Window.partitionBy("staff_id").orderBy("month")
-    moves = monthly.withColumns(
-        {
-            "moved": ~F.lag("store_name").over(by_month).eqNullSafe(F.col("store_name")),
-            "month_no": F.row_number().over(by_month),
-            "months": F.count("*").over(Window.partitionBy("staff_id")),
-        }
-    ).where("moved")
-    valid_to = F.lead("month").over(by_month)
-    next_month_no = F.coalesce(F.lead("month_no").over(by_month), F.col("months") + 1)
-    return moves.select(
-        "staff_id",
-        F.row_number().over(by_month).alias("version_no"),
-        "store_name",
-        F.col("month").alias("valid_from"),
-        valid_to.alias("valid_to"),
-        valid_to.isNull().alias("is_current"),
-        (next_month_no - F.col("month_no")).alias("active_months"),
-    )
 
+def product_name_versions(dated_product_lines: DataFrame) -> DataFrame:
+    """Each product's name as dated versions: in each month, the name on most of its lines.
 
-def require_disjoint_versions(versions: DataFrame) -> None:
-    """Fail if one of a person's versions is still valid when their next one begins."""
-    next_start = F.lead("valid_from").over(Window.partitionBy("staff_id").orderBy("valid_from"))
-    overlaps = versions.withColumn("next_start", next_start).where(
-        "next_start IS NOT NULL AND (valid_to IS NULL OR valid_to > next_start)"
+    Names are put in title case, so that a line typed in capitals does not pass for a renaming.
+    """
+    named = dated_product_lines.where("order_item_name != ''")
+    votes = (
+        monthly_votes(named, "product_id", "order_item_name", "order_date")
+        .groupBy("product_id", "month", title_case("order_item_name").alias("product_name"))
+        .agg(F.sum("votes").alias("votes"))
     )
-    example = overlaps.first()
-    if example:
-        raise DataQualityError(f"the store versions of staff_id {example.staff_id} overlap")
+    return dated_versions(votes, "product_id", "product_name")

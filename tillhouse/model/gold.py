@@ -105,25 +105,42 @@ def dim_time(posts: DataFrame, assignments: DataFrame | None = None) -> DataFram
     )
 
 
-def staff_activity(assignments: DataFrame) -> DataFrame:
-    """Per person: the name and store on their first row, and the extent of all their rows."""
+def staff_sightings(assignments: DataFrame) -> DataFrame:
+    """The extent of each person's rows per name and store, for `combine_sightings`.
+
+    With the text in the grouping key, Spark reduces the table by hashing instead of sorting it.
+    """
     return (
         assignments.where("staff_id IS NOT NULL")
-        .groupBy("staff_id")
+        .groupBy("staff_id", "staff_name", "store_name")
         .agg(
-            *first_of(["staff_name", "store_name"], "row_no"),
             F.min("assignment_timestamp").alias("first_seen_date"),
             F.max("assignment_timestamp").alias("last_seen_date"),
-            F.min("row_no").alias("first_row_no"),
             F.count("*").alias("assignment_rows"),
+            F.min("row_no").alias("first_row_no"),
         )
-        .withColumn("staff_name_clean", title_case("staff_name"))
     )
 
 
+def combine_sightings(sightings: DataFrame) -> DataFrame:
+    """One sighting per person: the name and store on their first row, and the extent of all rows."""
+    return sightings.groupBy("staff_id").agg(
+        *first_of(["staff_name", "store_name"], "first_row_no"),
+        F.min("first_seen_date").alias("first_seen_date"),
+        F.max("last_seen_date").alias("last_seen_date"),
+        F.sum("assignment_rows").alias("assignment_rows"),
+        F.min("first_row_no").alias("first_row_no"),
+    )
+
+
+def with_tidy_name(staff: DataFrame) -> DataFrame:
+    """Add `staff_name_clean`, the name in title case."""
+    return staff.withColumn("staff_name_clean", title_case("staff_name"))
+
+
 def dim_staff(assignments: DataFrame) -> DataFrame:
     """One row per person, with a tidy name and the times of their first and last assignment."""
-    return staff_activity(assignments).select(*STAFF_COLUMNS)
+    return with_tidy_name(combine_sightings(staff_sightings(assignments))).select(*STAFF_COLUMNS)
 
 
 def with_line_metrics(lines: DataFrame) -> DataFrame:
@@ -144,12 +161,16 @@ def fact_order_items(items: DataFrame, meta: DataFrame) -> DataFrame:
     return with_line_metrics(lookup(own, meta, "order_item_id")).select(*LINE_COLUMNS, *others)
 
 
-def distinct_lines(items: DataFrame, meta: DataFrame) -> DataFrame:
-    """The first row of each line with its metadata, so that a line sent again counts once."""
+def first_line_rows(items: DataFrame) -> DataFrame:
+    """The first Silver row of each line, so that a line sent again counts once."""
     rows = items.select("order_item_id", "order_id", *ITEM_LABELS, "row_no")
-    first = first_per_key(rows.where("order_item_id IS NOT NULL"), ["order_item_id"])
+    return first_per_key(rows.where("order_item_id IS NOT NULL"), ["order_item_id"])
+
+
+def distinct_lines(items: DataFrame, meta: DataFrame) -> DataFrame:
+    """Each line once, with its metadata if any has come."""
     # Both sides are unique on the key and already partitioned by it: no skew, no further shuffle.
-    return first.join(meta, "order_item_id", "left")
+    return first_line_rows(items).join(meta, "order_item_id", "left")
 
 
 def fact_orders_time(posts: DataFrame) -> DataFrame:

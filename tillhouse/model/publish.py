@@ -30,16 +30,22 @@ def require_sound_orders(orders: DataFrame) -> None:
         raise DataQualityError(f"dim_order: {untimed} orders have no time_id")
 
 
-def admit_orders(warehouse: Warehouse, lake: Lake, *, strict: bool) -> None:
-    """The hard check that comes before any Gold write.
+def admit_orders(candidates: DataFrame, lake: Lake, *, strict: bool) -> DataFrame:
+    """The hard check that comes before any Gold write; returns those `first_order_rows` that pass.
 
     Orders without a valid time are quarantined. In `strict` mode they fail the check instead, and
     nothing is written.
     """
-    candidates = gold.first_order_rows(warehouse.silver_staff_assignment)
-    require_sound_orders(candidates if strict else warehouse.dim_order)
+    orders = gold.timed(candidates).select(*gold.ORDER_COLUMNS)
+    require_sound_orders(candidates if strict else orders)
     if not strict:
-        lake.write(QUARANTINE, UNTIMED_ORDERS, gold.untimed(candidates))
+        lake.save(QUARANTINE, UNTIMED_ORDERS, gold.untimed(candidates))
+    return orders
+
+
+def store_orders(orders: DataFrame, lake: Lake) -> DataFrame:
+    """Write `dim_order` in the order of its key, so that a search for an order skips most files."""
+    return lake.write(GOLD, "dim_order", orders.orderBy("order_id"))
 
 
 def _store_assignments(warehouse: Warehouse, lake: Lake) -> DataFrame:
@@ -59,7 +65,7 @@ def store_table(warehouse: Warehouse, lake: Lake, name: str) -> DataFrame:
     if name == "silver_staff_assignment":
         warehouse[name] = _store_assignments(warehouse, lake)
     elif name == "dim_order":
-        warehouse[name] = lake.write(GOLD, name, warehouse.dim_order.orderBy("order_id"))
+        warehouse[name] = store_orders(warehouse.dim_order, lake)
     else:
         warehouse[name] = lake.write(LAYER_OF[name], name, warehouse[name])
     return warehouse[name]
@@ -73,5 +79,5 @@ def store_tables(warehouse: Warehouse, lake: Lake, names: Iterable[str]) -> None
 def publish_model(warehouse: Warehouse, lake: Lake, *, strict: bool) -> None:
     """Write Silver, check the orders, and write Gold from the stored Silver."""
     store_tables(warehouse, lake, SILVER_TABLES)
-    admit_orders(warehouse, lake, strict=strict)
+    admit_orders(gold.first_order_rows(warehouse.silver_staff_assignment), lake, strict=strict)
     store_tables(warehouse, lake, GOLD_TABLES)

@@ -12,12 +12,14 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.model import drift, extensions, gold
-from tillhouse.model.publish import UNTIMED_ORDERS, admit_orders, store_table
-from tillhouse.model.silver import text_column
+from tillhouse.model.publish import UNTIMED_ORDERS, admit_orders, store_orders, store_table
+from tillhouse.model.silver import with_text_columns
 from tillhouse.model.warehouse import Data, Warehouse
 from tillhouse.operators.rows import as_report
+from tillhouse.operators.versions import require_disjoint_versions
 from tillhouse.sources.archive import ExportArchive
 from tillhouse.storage.lake import AUDIT, GOLD, Lake
+from tillhouse.storage.scratch import Scratch
 
 log = logging.getLogger(__name__)
 
@@ -57,8 +59,9 @@ def dim_order(
 ) -> DataFrame:
     """Check and store the order dimension; untimed orders are quarantined, or fail if `strict`."""
     warehouse, lake = Warehouse.open(spark, data), Lake.for_output(spark, output_dir)
-    admit_orders(warehouse, lake, strict=strict)
-    return as_report(store_table(warehouse, lake, "dim_order"))
+    with Scratch(spark) as scratch:
+        candidates = scratch.materialize(gold.first_order_rows(warehouse.silver_staff_assignment))
+        return as_report(store_orders(admit_orders(candidates, lake, strict=strict), lake))
 
 
 def dim_time(spark: SparkSession, data: Data, output_dir: str | None = None) -> DataFrame:
@@ -163,10 +166,16 @@ def staff_store_history(spark: SparkSession, data: Data, output_dir: str | None
     """Store each person's home store as dated versions, and check that they never overlap."""
     versions = extensions.staff_store_versions(Warehouse.open(spark, data).silver_staff_assignment)
     stored = Lake.for_output(spark, output_dir).write(GOLD, "staff_store_history", versions)
-    extensions.require_disjoint_versions(stored)
+    require_disjoint_versions(stored, "staff_id")
     return stored
 
 
+def product_name_history(spark: SparkSession, data: Data, output_dir: str | None = None) -> DataFrame:
+    """Store each product's name as dated versions, since `dim_product` keeps only the earliest."""
+    versions = extensions.product_name_versions(Warehouse.open(spark, data).dated_product_lines())
+    return Lake.for_output(spark, output_dir).write(GOLD, "product_name_history", versions)
+
+
 def assignments_with_schema_drift(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -177,7 +186,7 @@ def assignments_with_schema_drift(
     archive = ExportArchive.read(spark, data_dir)
     merged = drift.clean_assignment_exports(archive, Lake.for_output(spark, output_dir))
     return as_report(
-        merged.select(
+        with_text_columns(merged, ["till_code"]).select(
             "row_no",
             "run_date",
             "order_id",
@@ -188,7 +197,7 @@ def assignments_with_schema_drift(
             "total_value",
             "fecha",
             "assignment_timestamp",
-            text_column(merged, "till_code").alias("till_code"),
+            "till_code",
             "ids_agree",
         )
     )

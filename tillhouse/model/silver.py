@@ -6,18 +6,19 @@ a column that nobody expected passes through, so a change in the exports loses n
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from tillhouse.functions import as_column
+from tillhouse.functions import as_column, built_once
 from tillhouse.functions.numbers import to_integer, to_money
 from tillhouse.functions.text import clean_text, split_item_name
 from tillhouse.functions.times import to_time
-from tillhouse.sources.datasets import ASSIGNMENTS, ORDER_ITEMS, POSTS, Dataset
+from tillhouse.operators.rows import computed_once, last_of
+from tillhouse.sources.datasets import ASSIGNMENTS, ITEM_META, ORDER_ITEMS, POSTS, Dataset
 
 # The metadata keys that describe an order line, and the column that each becomes.
 LINE_ATTRIBUTES = {
@@ -45,9 +46,11 @@ class ValueFormats:
     time_pattern: str | None = None
 
 
-def text_column(bronze: DataFrame, name: str) -> Column:
-    """A raw column, or null if the export lacks it."""
-    return F.col(name) if name in bronze.columns else F.lit(None).cast("string")
+def with_text_columns(rows: DataFrame, names: Iterable[str]) -> DataFrame:
+    """Add those of the named columns that an export lacks, as null text."""
+    present = {name.lower() for name in rows.columns}
+    missing = {name: F.lit(None).cast("string") for name in names if name.lower() not in present}
+    return rows.withColumns(missing) if missing else rows
 
 
 def id_column(bronze: DataFrame, name: str) -> Column:
@@ -62,12 +65,13 @@ def id_column(bronze: DataFrame, name: str) -> Column:
 def _select(bronze: DataFrame, dataset: Dataset, cleaned: Mapping[str, Column]) -> DataFrame:
     known = {name.lower() for name in ["row_no", *dataset.columns, *cleaned]}
     others = [as_column(name) for name in bronze.columns if name.lower() not in known]
-    return bronze.select("row_no", *(value.alias(name) for name, value in cleaned.items()), *others)
+    typed = [value.alias(name) for name, value in cleaned.items()]
+    return with_text_columns(bronze, dataset.columns).select("row_no", *typed, *others)
 
 
 def order_items(bronze: DataFrame) -> DataFrame:
     """One row per exported line of any type, its name split into name, colour and size."""
-    name, color, size = split_item_name(text_column(bronze, "order_item_name"))
+    name, color, size = split_item_name("order_item_name")
     cleaned = {
         "order_item_id": id_column(bronze, "order_item_id"),
         "order_id": id_column(bronze, "order_id"),
@@ -78,48 +82,67 @@ def order_items(bronze: DataFrame) -> DataFrame:
     return _select(bronze, ORDER_ITEMS, cleaned)
 
 
-def clean_meta_key(key: Column) -> Column:
+@built_once
+def clean_meta_key(key: str) -> Column:
     """A cleaned metadata key. Most keys are known ones as they stand, and skip the cleaning."""
-    return F.when(key.isin(*LINE_ATTRIBUTES), key).otherwise(clean_text(key))
+    return F.when(F.col(key).isin(*LINE_ATTRIBUTES), F.col(key)).otherwise(clean_text(key))
 
 
-def latest_line_attributes(
+def meta_values(bronze: DataFrame, keys: Iterable[str]) -> DataFrame:
+    """The raw non-null metadata values that lines have under some cleaned keys."""
+    keyed = with_text_columns(bronze, ITEM_META.columns).withColumns(
+        {"order_item_id": id_column(bronze, "order_item_id"), "meta_key": clean_meta_key("meta_key")}
+    )
+    return keyed.where(F.col("meta_key").isin(*keys)).dropna(subset=["order_item_id", "meta_value"])
+
+
+def attribute_updates(
     bronze: DataFrame, formats: ValueFormats = ValueFormats(), attributes: Sequence[str] = ATTRIBUTES
 ) -> DataFrame:
-    """Per line: each attribute's last non-null value, its `<attribute>_row_no`, and `update_count`.
+    """One row per non-null value of the chosen attributes, parsed, in the form of `latest_attributes`.
 
-    A last value that is junk gives null rather than the value before it. Values are parsed before
-    they are aggregated: fixed-width buffers keep Spark on hash aggregation, which reduces a hot
-    line to one row per task without sorting the table.
+    `<attribute>_row_no` is filled only for the attribute that the row sets. Values are parsed before
+    they are aggregated: fixed-width buffers keep Spark on hash aggregation, which reduces a hot line
+    to one row per task without sorting the table.
     """
     keys = [key for key, name in LINE_ATTRIBUTES.items() if name in attributes]
-    key_no = F.array_position(F.lit(keys), clean_meta_key(text_column(bronze, "meta_key")))
-    updates = bronze.select(
-        id_column(bronze, "order_item_id").alias("order_item_id"),
-        "row_no",
-        key_no.alias("key_no"),
-        text_column(bronze, "meta_value").alias("meta_value"),
-    ).where("key_no > 0 AND order_item_id IS NOT NULL AND meta_value IS NOT NULL")
-    is_money = F.col("key_no").isin([keys.index(key) + 1 for key in keys if key in MONEY_KEYS])
-    parsed = updates.withColumns(
+    rows = computed_once(
+        with_text_columns(bronze, ITEM_META.columns).where("meta_value IS NOT NULL"),
+        _line=id_column(bronze, "order_item_id"),
+        _key_no=F.array_position(F.lit(keys), clean_meta_key("meta_key")),
+    )
+    is_money = F.col("_key_no").isin([keys.index(key) + 1 for key in keys if key in MONEY_KEYS])
+    parsed = rows.where("_key_no > 0 AND _line IS NOT NULL").withColumns(
         {
-            "money": F.when(is_money, to_money("meta_value", formats.decimal_mark)),
-            "integer": F.when(~is_money, to_integer("meta_value")),
+            "_money": F.when(is_money, to_money("meta_value", formats.decimal_mark)),
+            "_integer": F.when(~is_money, to_integer("meta_value")),
         }
     )
-    latest = []
+    values = []
     for number, key in enumerate(keys, start=1):
-        name, row_no = LINE_ATTRIBUTES[key], F.expr(f"IF(key_no = {number}, row_no, NULL)")
-        latest.append(F.max_by("money" if key in MONEY_KEYS else "integer", row_no).alias(name))
-        latest.append(F.max(row_no).alias(f"{name}_row_no"))
-    return parsed.groupBy("order_item_id").agg(*latest, F.count("*").alias("update_count"))
+        name, value = LINE_ATTRIBUTES[key], "_money" if key in MONEY_KEYS else "_integer"
+        values += [f"{value} AS {name}", f"IF(_key_no = {number}, row_no, NULL) AS {name}_row_no"]
+    return parsed.selectExpr("_line AS order_item_id", *values, "1L AS update_count")
+
+
+def latest_attributes(updates: DataFrame) -> DataFrame:
+    """Per line: each attribute's last value, its `<attribute>_row_no`, and the line's `update_count`.
+
+    A last value that is junk gives null rather than the value before it. The result may be fed in
+    again together with further updates, which is how merges and streams keep it current.
+    """
+    latest = []
+    for name in ATTRIBUTES:
+        if name in updates.columns:
+            latest += [*last_of([name], f"{name}_row_no"), F.max(f"{name}_row_no").alias(f"{name}_row_no")]
+    return updates.groupBy("order_item_id").agg(*latest, F.sum("update_count").alias("update_count"))
 
 
 def order_itemmeta(
     bronze: DataFrame, formats: ValueFormats = ValueFormats(), attributes: Sequence[str] = ATTRIBUTES
 ) -> DataFrame:
     """Key-value metadata pivoted to one typed row per line; a key that never occurs gives nulls."""
-    return latest_line_attributes(bronze, formats, attributes).select("order_item_id", *attributes)
+    return latest_attributes(attribute_updates(bronze, formats, attributes)).select("order_item_id", *attributes)
 
 
 def order_id_mismatches(bronze: DataFrame) -> dict[str, Column]:
@@ -132,29 +155,28 @@ def order_id_mismatches(bronze: DataFrame) -> dict[str, Column]:
 
 def staff_assignment(bronze: DataFrame, formats: ValueFormats = ValueFormats()) -> DataFrame:
     """One typed row per exported assignment. `fecha` is the time of the order itself."""
-    post_date = text_column(bronze, "post_date")
     cleaned = {
         "order_id": id_column(bronze, "order_id"),
-        "store_name": clean_text(text_column(bronze, "store_name")),
+        "store_name": clean_text("store_name"),
         "staff_id": id_column(bronze, "staff_id"),
-        "staff_name": clean_text(text_column(bronze, "staff_name")),
-        "num_items": to_integer(text_column(bronze, "num_items")),
-        "total_value": to_money(text_column(bronze, "total_value"), formats.decimal_mark),
-        "fecha": to_time(text_column(bronze, "fecha"), formats.time_pattern),
-        "assignment_timestamp": to_time(post_date, formats.time_pattern),
-        "post_date": post_date,
+        "staff_name": clean_text("staff_name"),
+        "num_items": to_integer("num_items"),
+        "total_value": to_money("total_value", formats.decimal_mark),
+        "fecha": to_time("fecha", formats.time_pattern),
+        "assignment_timestamp": to_time("post_date", formats.time_pattern),
+        "post_date": F.col("post_date"),
     }
     return _select(bronze, ASSIGNMENTS, cleaned)
 
 
 def posts(bronze: DataFrame, formats: ValueFormats = ValueFormats()) -> DataFrame:
     """The shop orders, of any status, among the site's posts, with an order id and a time."""
-    post_date = text_column(bronze, "post_date")
     cleaned = {
-        "post_date": post_date,
-        "post_title": clean_text(text_column(bronze, "post_title")),
-        "post_status": clean_text(text_column(bronze, "post_status")),
+        "post_date": F.col("post_date"),
+        "post_title": clean_text("post_title"),
+        "post_status": clean_text("post_status"),
         "order_id": id_column(bronze, "ID" if "ID" in bronze.columns else "id"),
-        "order_timestamp": to_time(post_date, formats.time_pattern),
+        "order_timestamp": to_time("post_date", formats.time_pattern),
     }
-    return _select(bronze.where(text_column(bronze, "post_type") == ORDER_POST_TYPE), POSTS, cleaned)
+    orders = with_text_columns(bronze, ["post_type"]).where(F.col("post_type") == ORDER_POST_TYPE)
+    return _select(orders, POSTS, cleaned)

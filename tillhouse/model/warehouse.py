@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from datetime import date
 from functools import cache, cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,14 +12,8 @@ from tillhouse.model import gold, silver
 from tillhouse.model.silver import ValueFormats
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.series import Span
-from tillhouse.sources.datasets import (
-    ASSIGNMENTS,
-    ITEM_META,
-    ORDER_ITEMS,
-    POSTS,
-    Dataset,
-    read_history,
-)
+from tillhouse.sources.datasets import ASSIGNMENTS, ITEM_META, ORDER_ITEMS, POSTS, Dataset
+from tillhouse.sources.history import read_history, read_snapshots
 from tillhouse.storage.lake import BRONZE, GOLD, SILVER, Lake
 
 SILVER_TABLES = (
@@ -70,6 +65,13 @@ class Warehouse:
         """The model derived afresh from a lake's Bronze tables."""
         return cls(lambda dataset: lake.read(BRONZE, dataset.name), formats)
 
+    @classmethod
+    def across_dates(
+        cls, lake: Lake, formats: ValueFormats = ValueFormats(), run_dates: Sequence[date] | None = None
+    ) -> Warehouse:
+        """The model over a lake's Bronze snapshots, all of them by default, read as one history."""
+        return cls(cache(partial(read_snapshots, lake, run_dates=run_dates)), formats)
+
     @classmethod
     def published(cls, lake: Lake) -> Warehouse:
         """The model as a run or a rebuild stored it, so that reports need not clean anything."""
@@ -126,15 +128,21 @@ class Warehouse:
         return gold.fact_staff_orders(self.silver_staff_assignment)
 
     @cached_property
-    def latest_line_attributes(self) -> DataFrame:
-        """The Silver metadata, with the row that each value came from."""
-        return silver.latest_line_attributes(self.bronze(ITEM_META), self.formats)
+    def attribute_updates(self) -> DataFrame:
+        """The single changes that the Silver metadata is the outcome of."""
+        return silver.attribute_updates(self.bronze(ITEM_META), self.formats)
 
     @cached_property
     def order_span(self) -> Span:
         """From the date of the earliest order to that of the latest."""
         return Span.of(self.dim_order)
 
+    def keys_of(self, name: str) -> DataFrame:
+        """A table's rows for an audit of its keys, which for the line fact needs no metadata."""
+        if name == "fact_order_items" and name not in self.stored:
+            return self.silver_order_items.select("order_item_id", "order_id")
+        return self[name]
+
     def lines(self, *attributes: str) -> DataFrame:
         """Each order line once, with its labels and the named attributes from the metadata.
 
@@ -161,7 +169,7 @@ class Warehouse:
         The order's own amounts are left behind: summed over its lines they would multiply.
         """
         orders = self.dim_order.select("order_id", "order_date", "store_name")
-        return lookup(lines, orders, "order_id", how="inner")
+        return lookup(lines.where("order_id IS NOT NULL"), orders, "order_id", how="inner")
 
     def dated_product_lines(self, *attributes: str) -> DataFrame:
         """The product lines of known orders."""

@@ -1,7 +1,7 @@
 """Exact counts of the items that occur together in baskets of any size.
 
-No basket is capped, sampled or gathered into one row. Combinations that provably cannot reach the
-wanted count are never formed, and the rest of a large basket's work is spread over many tasks.
+No basket is capped or sampled, and no large one is gathered in one task. Combinations that provably
+cannot reach the wanted count are not formed, and the rest of a large basket is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -27,37 +27,66 @@ def basket_items(rows: DataFrame, basket: str, item: str) -> DataFrame:
 
 
 def _meet_in_tiles(members: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Let the members of each group meet once, as `item_a` < `item_b`.
+    """Let the members of each group meet once, as `item_a` < `item_b`; a null `size` is a small one.
 
-    A group is hashed into strips of about `ITEMS_PER_TILE` members, and every two strips meet
-    under a join key of their own. So a key's work is bounded however large the group is.
+    A group is hashed into strips of about `ITEMS_PER_TILE` members, and every two strips meet in a
+    tile of their own. So the lists and the work of a tile are bounded however large the group is.
     """
-    strips = F.ceil(F.col("size") / ITEMS_PER_TILE)
-    strip = F.pmod(F.xxhash64("item"), strips)
+    strips = F.coalesce(F.ceil(F.col("size") / ITEMS_PER_TILE), F.lit(1))
+    offered = members.withColumn("own", F.pmod(F.xxhash64("item"), strips)).withColumn(
+        "partner", F.explode(F.sequence(F.lit(0), strips - 1))
+    )
     tile = [*group, "across", "down"]
-    left = members.select(*group, strip, F.explode(F.sequence(strip, strips - 1)), "item")
-    right = members.select(*group, F.explode(F.sequence(F.lit(0), strip)), strip, "item")
-    # The join's output is far larger than its input, so its partitions must not be coalesced.
-    width = shuffle_width(members.sparkSession)
-    left = left.toDF(*tile, "one").repartition(width, *tile)
-    right = right.toDF(*tile, "other").repartition(width, *tile)
-    met = left.join(right, tile).where("across < down OR one < other")
-    return met.select(
-        *group, F.least("one", "other").alias("item_a"), F.greatest("one", "other").alias("item_b")
+    tiles = (
+        offered.withColumns({"across": F.least("own", "partner"), "down": F.greatest("own", "partner")})
+        # A tile gives far more rows than it takes, so these partitions must not be coalesced.
+        .repartition(shuffle_width(members.sparkSession), *tile)
+        .groupBy(*tile)
+        .agg(
+            F.expr("collect_list(item) FILTER (WHERE own = across) AS ones"),
+            F.expr("collect_list(item) FILTER (WHERE own = down) AS others"),
+        )
+    )
+    return (
+        tiles.withColumn("one", F.explode("ones"))
+        .withColumn("other", F.explode("others"))
+        .where("across < down OR one < other")
+        .selectExpr(*group, "least(one, other) AS item_a", "greatest(one, other) AS item_b")
     )
 
 
 def _item_statistics(members: DataFrame, min_count: int) -> DataFrame:
-    """Items in at least `min_count` baskets, with the sorted array of their `largest` baskets."""
+    """Items in at least `min_count` `baskets`, with the sorted array of those `skipped` for them."""
     by_size = Window.partitionBy("item").orderBy(F.desc("size"), F.desc("basket"))
     largest = (
-        members.withColumn("place", F.row_number().over(by_size))
+        members.where("size IS NOT NULL")
+        .withColumn("place", F.row_number().over(by_size))
         .where(F.col("place") <= min(min_count - 1, MOST_PROBES))
         .groupBy("item")
-        .agg(F.sort_array(F.collect_list(F.struct("size", "basket"))).alias("largest"))
+        .agg(F.sort_array(F.collect_list(F.struct("size", "basket"))).alias("skipped"))
     )
     counts = members.groupBy("item").agg(F.count("*").alias("baskets"))
-    return counts.where(F.col("baskets") >= min_count).join(largest, "item")
+    return counts.where(F.col("baskets") >= min_count).join(largest, "item", "left")
+
+
+def _add_skipped_baskets(candidates: DataFrame, members: DataFrame, probes: int) -> DataFrame:
+    """Complete each pair's count by looking it up in the baskets that were not expanded for it.
+
+    Those are all among the `skipped` of the item whose skipping reaches down to smaller baskets.
+    """
+    by_a = "skipped_b IS NULL OR skipped_a[0] <= skipped_b[0]"
+    present = members.where("size IS NOT NULL").selectExpr("basket", "item", "1 AS present")
+    for place in range(probes):
+        probe = {
+            "basket": F.expr(f"get(IF({by_a}, skipped_a, skipped_b), {place}).basket"),
+            "item": F.expr(f"IF({by_a}, item_b, item_a)"),
+        }
+        candidates = (
+            lookup(candidates.withColumns(probe), present, "basket", "item")
+            .withColumn("pair_baskets", F.expr("pair_baskets + coalesce(present, 0)"))
+            .drop("present")
+        )
+    return candidates
 
 
 def frequent_pairs(members: DataFrame, min_count: int) -> DataFrame:
@@ -67,33 +96,26 @@ def frequent_pairs(members: DataFrame, min_count: int) -> DataFrame:
 
     This is prefix filtering (Chaudhuri et al., 2006). The smallest basket that such a pair shares
     is among the `min_count - 1` largest baskets of neither item. So each item is left out of its
-    largest baskets, where nearly all combinations would arise, and only the candidates found
-    elsewhere are then looked up in them.
+    largest baskets of several tiles, where nearly all combinations would arise, and only the
+    candidates found elsewhere are then looked up in them.
     """
     if min_count < 2:
         raise ValueError("min_count must be at least 2")
     sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
-    members = materialize(lookup(members, sizes, "basket"))
-    items = materialize(_item_statistics(members, min_count))
-    expanded = lookup(members, items, "item", how="inner").where(
-        ~F.array_contains("largest.basket", F.col("basket"))
+    sized = lookup(members, materialize(sizes.where(F.col("size") > ITEMS_PER_TILE)), "basket")
+    items = materialize(_item_statistics(sized, min_count))
+    expanded = lookup(sized, items, "item", how="inner").where(
+        "size IS NULL OR NOT array_contains(skipped.basket, basket)"
     )
-    candidates = _meet_in_tiles(expanded, ["basket"]).groupBy("item_a", "item_b").count()
+    pairs = _meet_in_tiles(expanded, ["basket"]).groupBy("item_a", "item_b")
+    candidates = pairs.agg(F.count("*").alias("pair_baskets"))
     for side in "ab":
         statistics = items.toDF(*(f"{name}_{side}" for name in items.columns))
         candidates = lookup(candidates, statistics, f"item_{side}")
-
-    # A shared basket that was not counted is among the largest of the item that stopped earlier.
-    a_stopped_first = F.col("largest_a")[0] <= F.col("largest_b")[0]
-    skipped = F.when(a_stopped_first, F.col("largest_a.basket")).otherwise(F.col("largest_b.basket"))
-    partner = F.when(a_stopped_first, F.col("item_b")).otherwise(F.col("item_a"))
-    pair = ["item_a", "item_b", "baskets_a", "baskets_b"]
-    probes = candidates.select(*pair, "count", F.explode(skipped).alias("basket"), partner.alias("item"))
     return (
-        lookup(probes, members, "basket", "item")
-        .groupBy(*pair)
-        .agg((F.max("count") + F.count("size")).alias("pair_baskets"))
+        _add_skipped_baskets(candidates, sized, min(min_count - 1, MOST_PROBES))
         .where(F.col("pair_baskets") >= min_count)
+        .select("item_a", "item_b", "pair_baskets", "baskets_a", "baskets_b")
     )
 
 

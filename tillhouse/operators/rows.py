@@ -42,9 +42,17 @@ def one_row_each(variants: Iterable[Mapping[str, object]]) -> Column:
     return F.inline(F.array(*structs))
 
 
-def small_table(spark: SparkSession, rows: Iterable[Sequence[object]], schema: str) -> DataFrame:
+def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly columns in such a way that a filter on them does not compute them again.
+
+    Catalyst pushes a filter below a projection by copying its expressions, but not below a generator.
+    """
+    return rows.select("*", one_row_each([columns]))
+
+
+def small_table(spark: SparkSession, rows: Iterable[Sequence[object]], schema: StructType | str) -> DataFrame:
     """A table of a few control rows that Spark can scan without starting Python workers."""
-    struct = StructType.fromDDL(schema)
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 

@@ -142,7 +142,7 @@ def _refine(day: Lake, formats: ValueFormats) -> RunStatus:
         log.error("%s: %s", day.run_date, error)
         _withdraw(day, GOLD_TABLES)
         return RunStatus.FAILED_CHECK
-    day.write(AUDIT, INTEGRITY_SUMMARY, integrity_summary(warehouse))
+    day.save(AUDIT, INTEGRITY_SUMMARY, integrity_summary(warehouse))
     return RunStatus.PUBLISHED
 
 

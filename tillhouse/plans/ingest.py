@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
-from itertools import product
 
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -14,7 +13,7 @@ from tillhouse.operators.rows import small_table, union_all
 from tillhouse.session import in_parallel
 from tillhouse.sources.datasets import DATASETS, LOADER_COLUMNS, dataset_of
 from tillhouse.sources.exports import CSV_SUFFIX, INGESTED, Exports, route_files
-from tillhouse.sources.records import bronze_table, parse_files, rejected
+from tillhouse.sources.records import bronze_table, parse_records, rejected
 from tillhouse.storage.lake import BRONZE, QUARANTINE, Lake
 from tillhouse.storage.scratch import Scratch
 
@@ -28,33 +27,18 @@ _SUMMARY_SCHEMA = (
 
 def _store(lake: Lake, exports: Exports, files: Mapping[str, Row]) -> None:
     """Replace each named Bronze table, and its quarantine, by the records of its file."""
-    if not files:
-        return
-    headers = small_table(
-        lake.spark,
-        [(file.file_id, file.file_name, file.column_names) for file in files.values()],
-        "file_id bigint, file_name string, column_names array<string>",
-    )
     with Scratch(lake.spark) as scratch:
         records = exports.records([file.file_id for file in files.values()], scratch)
-        parsed = scratch.materialize(
-            parse_files(records, headers, exports.dialect).selectExpr(
-                "file_name",
-                "row_no",
-                "reason",
-                "IF(reason IS NULL, NULL, record_bytes) AS record_bytes",
-                "IF(reason IS NULL, field_values, NULL) AS field_values",
-            )
-        )
-
-        def write(layer: str, table: str) -> None:
-            own = parsed.where(F.col("file_name") == files[table].file_name)
-            if layer == BRONZE:
-                lake.write(layer, table, bronze_table(own, files[table].column_names, table))
-            else:
-                lake.write(layer, table, rejected(own).drop("field_values"))
-
-        in_parallel(lake.spark, lambda target: write(*target), product([BRONZE, QUARANTINE], files))
+        outputs = []
+        for table, file in files.items():
+            own = records.where(F.col("file_id") == file.file_id)
+            parsed = parse_records(own, len(file.column_names), exports.dialect)
+            origin = F.lit(file.file_name).alias("file_name")
+            outputs += [
+                (BRONZE, table, bronze_table(parsed, file.column_names, table)),
+                (QUARANTINE, table, rejected(parsed).select(origin, "row_no", "reason", "record_bytes")),
+            ]
+        in_parallel(lake.spark, lambda output: lake.save(*output), outputs)
 
 
 def ingest_all(lake: Lake, exports: Exports) -> list[Row]:

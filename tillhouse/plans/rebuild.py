@@ -17,7 +17,7 @@ from tillhouse.storage.lake import AUDIT, Lake
 def rebuild(warehouse: Warehouse, lake: Lake) -> None:
     """Store all ten tables and their orphan summary. Orders without a time go to quarantine."""
     publish_model(warehouse, lake, strict=False)
-    lake.write(AUDIT, INTEGRITY_SUMMARY, integrity_summary(warehouse))
+    lake.save(AUDIT, INTEGRITY_SUMMARY, integrity_summary(warehouse))
 
 
 def describe_model(lake: Lake) -> DataFrame:

@@ -8,15 +8,16 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.numbers import total
+from tillhouse.functions.csv import decode_record
+from tillhouse.functions.numbers import to_money, total
 from tillhouse.functions.times import to_time
-from tillhouse.model import gold
+from tillhouse.model import gold, silver
 from tillhouse.operators.rows import union_all
 from tillhouse.operators.series import fill_days
 from tillhouse.session import shuffle_width
+from tillhouse.sources.archive import ExportArchive
 from tillhouse.sources.datasets import DATASETS
-from tillhouse.sources.exports import ingested_files
-from tillhouse.sources.records import field_named
+from tillhouse.sources.records import accepted, field_named
 from tillhouse.storage.lake import AUDIT, GOLD, Lake
 
 log = logging.getLogger(__name__)
@@ -28,35 +29,40 @@ NORMAL_LAG_DAYS = 1
 VOLUME_FACTOR, USUAL_WEEKS, MIN_USUAL_ROWS = 2, 4, 30
 
 
-def check_deliveries(
-    files: DataFrame, parsed: DataFrame, oldest_days: int = OLDEST_PLAUSIBLE_DAYS
-) -> DataFrame:
-    """Per run date and dataset: is the export there, correctly encoded and plausibly dated?
-
-    `parsed` holds the parsed records of the ingested ones among `files`.
-    """
+def _date_faults(archive: ExportArchive, files: DataFrame, time_pattern: str | None) -> DataFrame:
+    """Per export that has a business date: the accepted records whose date is invalid or implausible."""
     date_column = F.coalesce(
         *(F.when(F.col("dataset") == name, kind.date_column) for name, kind in DATASETS.items())
     )
-    age = F.datediff("run_date", to_time(field_named(date_column)))
-    dated = parsed.withColumn("has_date", date_column.isNotNull() & F.col("reason").isNull())
-    faults = (
-        dated.withColumn("age", F.when(F.col("has_date"), age))
+    dated = files.withColumn("date_column", date_column).where("date_column IS NOT NULL")
+    return (
+        accepted(archive.parsed(dated))
+        .withColumn("date_text", field_named(F.col("date_column")))
+        .withColumn("age", F.datediff("run_date", to_time("date_text", time_pattern)))
         .groupBy("run_date", "dataset")
         .agg(
-            F.count_if(F.col("reason") == "encoding").alias("bad_encoding"),
-            F.count_if(F.col("has_date") & F.col("age").isNull()).alias("invalid_dates"),
-            F.count_if(~F.col("age").between(0, oldest_days)).alias("dates_out_of_range"),
+            F.count_if(F.isnull("age")).alias("invalid_dates"),
+            F.count_if(~F.col("age").between(0, OLDEST_PLAUSIBLE_DAYS)).alias("dates_out_of_range"),
         )
     )
-    expected = files.select("run_date", F.explode(F.lit(list(DATASETS))).alias("dataset"))
-    delivered = ingested_files(files).select("run_date", "dataset", "file_id")
-    report = union_all([expected, delivered, faults]).groupBy("run_date", "dataset").agg(
-        (F.count("file_id") > 0).alias("present"),
-        *(total(name).alias(name) for name in faults.columns[2:]),
-    )
-    return report.withColumn(
-        "passed", F.expr("present AND bad_encoding + invalid_dates + dates_out_of_range = 0")
+
+
+def check_deliveries(archive: ExportArchive, time_pattern: str | None = None) -> DataFrame:
+    """Per run date and dataset: is the export there, correctly encoded and plausibly dated?
+
+    The two largest datasets have no date, so their records are decoded but never split.
+    """
+    files = archive.ingested_files()
+    expected = archive.listing.select("run_date", F.explode(F.lit(list(DATASETS))).alias("dataset"))
+    undecodable = archive.all_records.where(decode_record("record_bytes", archive.dialect).isNull())
+    encoding_faults = undecodable.groupBy("file_id").agg(F.count("*").alias("bad_encoding"))
+    delivered = files.join(encoding_faults, "file_id", "left")
+    faults = ["bad_encoding", "invalid_dates", "dates_out_of_range"]
+    return (
+        union_all([expected, delivered, _date_faults(archive, files, time_pattern)])
+        .groupBy("run_date", "dataset")
+        .agg((F.count("file_id") > 0).alias("present"), *(total(name).alias(name) for name in faults))
+        .withColumn("passed", F.col("present") & (F.greatest(*faults) == 0))
     )
 
 
@@ -79,6 +85,35 @@ def late_arrivals(assignments: DataFrame) -> DataFrame:
     )
 
 
+def restatements(meta: DataFrame, formats: silver.ValueFormats) -> DataFrame:
+    """Per export: the line totals of earlier exports that it changed, and by how much.
+
+    A total that is junk counts 0, as in the reports. The window sees one row per line and export.
+    """
+    amount = F.coalesce(to_money("meta_value", formats.decimal_mark), F.lit(0))
+    stated = (
+        silver.meta_values(meta, ["_line_total"])
+        .groupBy("order_item_id", "run_date")
+        .agg(F.max_by(amount, "row_no").alias("amount"))
+    )
+    by_export, change = Window.partitionBy("order_item_id").orderBy("run_date"), F.col("change")
+    changes = stated.select(
+        "run_date",
+        (F.col("amount") - F.lag("amount").over(by_export)).alias("change"),
+        F.lag("run_date").over(by_export).alias("restated_export"),
+    )
+    return (
+        changes.where(change != 0)
+        .groupBy("run_date")
+        .agg(
+            F.count("*").alias("restated_lines"),
+            total(change, where=change > 0).alias("raised_by"),
+            total(-change, where=change < 0).alias("lowered_by"),
+            F.min("restated_export").alias("oldest_restated_export"),
+        )
+    )
+
+
 def order_gate(assignments: DataFrame) -> DataFrame:
     """Judge each export alone: it passes if the first row of each of its orders has a valid time."""
     per_order = assignments.groupBy("run_date", "order_id").agg(
@@ -109,7 +144,7 @@ def publish_passing_exports(assignments: DataFrame, lake: Lake) -> DataFrame:
     # Ranges give each date as few files as its size allows, and spread a huge one over tasks.
     spread = orders.repartitionByRange(shuffle_width(lake.spark), "run_date", "order_id")
     in_order = spread.sortWithinPartitions("run_date", "order_id")
-    lake.write(GOLD, "dim_order_by_export", in_order, partition_by=["run_date"])
+    lake.save(GOLD, "dim_order_by_export", in_order, partition_by=["run_date"])
     return report
 
 

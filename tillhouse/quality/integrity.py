@@ -55,7 +55,7 @@ def _used_keys(warehouse: Warehouse, relationships: Sequence[Relationship]) -> D
             if link.fact == fact
         ]
         if links:
-            uses.append(warehouse[fact].select(one_row_each(links), *map(F.expr, trace)))
+            uses.append(warehouse.keys_of(fact).select(one_row_each(links), *map(F.expr, trace)))
     return union_all(uses)
 
 

@@ -35,7 +35,7 @@ def require_unique(rows: DataFrame, key: Sequence[str], table: str) -> None:
 def duplicate_keys(warehouse: Warehouse) -> DataFrame:
     """The repeated values of all `UNIQUE_KEYS`; a column outside a table's key is null."""
     repeats = union_all(
-        repeated_keys(warehouse[table], key).withColumn("table_name", F.lit(table))
+        repeated_keys(warehouse.keys_of(table), key).withColumn("table_name", F.lit(table))
         for table, key in UNIQUE_KEYS.items()
     )
     return repeats.select(

@@ -22,10 +22,10 @@ def meta_key_profile(meta: DataFrame) -> DataFrame:
     """
     value = F.col("meta_value")
     rows = meta.select(
-        clean_meta_key(F.col("meta_key")).alias("meta_key"),
+        clean_meta_key("meta_key").alias("meta_key"),
         id_column(meta, "order_item_id").alias("order_item_id"),
         F.length(value).cast("long").alias("length"),
-        F.when(value.isNotNull(), F.xxhash64(clean_text(value))).alias("hash"),
+        F.when(value.isNotNull(), F.xxhash64(clean_text("meta_value"))).alias("hash"),
     )
     per_line = rows.groupBy("meta_key", "order_item_id").agg(
         F.count("*").alias("rows"),
@@ -50,7 +50,7 @@ def money_formats(meta: DataFrame, assignments: DataFrame) -> DataFrame:
 
     A dot_decimal amount such as `19.95` is read as 1995; `overstated_by` is what that adds.
     """
-    keyed = meta.select(clean_meta_key(F.col("meta_key")), "meta_value").toDF("field_name", "text")
+    keyed = meta.select(clean_meta_key("meta_key"), "meta_value").toDF("field_name", "text")
     line_amounts = keyed.where(F.col("field_name").isin(*MONEY_KEYS))
     amounts = line_amounts.union(assignments.select(F.lit("total_value"), "total_value"))
     # Prices repeat, so each spelling is counted first and parsed once.

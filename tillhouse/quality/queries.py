@@ -72,7 +72,7 @@ def duplicate_key_report(spark: SparkSession, data: Data, *, strict: bool = Fals
     warehouse = Warehouse.open(spark, data)
     if strict:
         for table, key in keys.UNIQUE_KEYS.items():
-            keys.require_unique(warehouse[table], key, table)
+            keys.require_unique(warehouse.keys_of(table), key, table)
     return keys.duplicate_keys(warehouse)
 
 
@@ -159,10 +159,15 @@ def late_arrival_report(spark: SparkSession, data: Data) -> DataFrame:
     return as_report(deliveries.late_arrivals(Warehouse.open(spark, data).silver_staff_assignment))
 
 
+def line_restatement_report(spark: SparkSession, data: Data) -> DataFrame:
+    """How far each export moved the line revenue that earlier exports had already reported."""
+    warehouse = Warehouse.open(spark, data)
+    return as_report(deliveries.restatements(warehouse.bronze(ITEM_META), warehouse.formats))
+
+
 def source_folder_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each archived delivery: all four exports present, well encoded and plausibly dated."""
-    archive = ExportArchive.read(spark, data_dir)
-    return deliveries.check_deliveries(archive.files(), archive.ingested_records())
+    return deliveries.check_deliveries(ExportArchive.read(spark, data_dir))
 
 
 def meta_key_profile(spark: SparkSession, data: Data) -> DataFrame:
@@ -199,3 +204,13 @@ def unit_price_outliers(spark: SparkSession, data: Data, factor: int = 5) -> Dat
 def store_name_variants(spark: SparkSession, data: Data) -> DataFrame:
     """The spellings that split one store's orders in reports, each with the store's usual name."""
     return as_report(suspects.store_spellings(Warehouse.open(spark, data).dim_order))
+
+
+def variant_label_conflicts(
+    spark: SparkSession, data: Data, color_key: str = "pa_color", size_key: str = "pa_talla"
+) -> DataFrame:
+    """The colours and sizes cut from item names that the lines' own metadata contradicts."""
+    warehouse = Warehouse.open(spark, data)
+    lines = gold.first_line_rows(warehouse.silver_order_items)
+    label_keys = {"order_item_color": color_key, "order_item_size": size_key}
+    return suspects.label_conflicts(lines, warehouse.bronze(ITEM_META), label_keys)

@@ -80,7 +80,7 @@ def silver_rules(warehouse: Warehouse) -> DataFrame:
         warehouse.silver_order_items, unique=Unique("item_unique", UNIQUE_KEYS["silver_order_items"])
     )
     meta = check_rules(
-        warehouse.latest_line_attributes,
+        silver.latest_attributes(warehouse.attribute_updates),
         Rule("meta_amounts", junk_amount),
         Rule("meta_quantity", "quantity < 1"),
         # Shipping and fee lines rightly have no product.

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import ratio, total
-from tillhouse.functions.text import title_case
+from tillhouse.functions.text import clean_text, title_case
+from tillhouse.model.silver import meta_values
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import describe_integers
+from tillhouse.operators.rows import one_row_each
 from tillhouse.storage.scratch import materialize
 
 # With fewer sales than this, a product's median says too little about its price.
@@ -50,3 +53,28 @@ def store_spellings(orders: DataFrame) -> DataFrame:
     usual = spellings.groupBy("store").agg(most_used.alias("usual_name"))
     variants = lookup(spellings, usual, "store").where("store_name != usual_name")
     return variants.select("store_name", "usual_name", "order_count", "revenue")
+
+
+def label_conflicts(lines: DataFrame, meta: DataFrame, label_keys: Mapping[str, str]) -> DataFrame:
+    """Labels cut from item names that differ, beyond case, from what the lines' metadata last said.
+
+    `label_keys` maps each label column to its metadata key. A name with a size but no colour, or
+    with an unusual dash, is cut wrongly, and shows here with the `line_count` that it affects.
+    """
+    value = clean_text("meta_value")
+    last_values = [
+        F.max_by(value, F.when(F.col("meta_key") == key, F.col("row_no"))).alias(f"stated_{label}")
+        for label, key in label_keys.items()
+    ]
+    stated = meta_values(meta, label_keys.values()).groupBy("order_item_id").agg(*last_values)
+    readings = one_row_each(
+        {"label": label, "from_name": F.col(label), "from_metadata": F.col(f"stated_{label}")}
+        for label in label_keys
+    )
+    return (
+        lines.join(stated, "order_item_id")
+        .select("order_item_id", readings)
+        .where("from_metadata != '' AND lower(from_name) IS DISTINCT FROM lower(from_metadata)")
+        .groupBy("label", "from_name", "from_metadata")
+        .agg(F.count("*").alias("line_count"), F.min("order_item_id").alias("first_order_item_id"))
+    )

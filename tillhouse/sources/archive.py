@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 
@@ -10,8 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.csv import BYTE_ORDER_MARK, Dialect
-from tillhouse.sources.exports import RECORDS_SCHEMA, ingested_files
-from tillhouse.sources.records import parse_files
+from tillhouse.functions.times import to_time
+from tillhouse.operators.rows import one_row_each, small_table
+from tillhouse.sources.datasets import Dataset
+from tillhouse.sources.exports import CSV_SUFFIX, INGESTED, RECORDS_SCHEMA, Exports, route_files
+from tillhouse.sources.records import accepted, field_named, parse_files
 from tillhouse.storage.files import join_path
 from tillhouse.storage.scratch import Scratch
 
@@ -20,39 +23,65 @@ LISTING_SCHEMA = "file_id bigint, run_date date, file_name string, header_line s
 
 @dataclass(frozen=True)
 class ExportArchive:
-    """The files of any number of run dates, already cut into records but not yet parsed."""
+    """The files of any number of run dates, already cut into records but not yet parsed.
+
+    The listing has a few rows per night however long the files are, so it may be collected.
+    """
 
     listing: DataFrame
     all_records: DataFrame
     dialect: Dialect = Dialect()
 
     @classmethod
-    def read(cls, spark: SparkSession, data_dir: str) -> ExportArchive:
-        return cls(
-            spark.read.schema(LISTING_SCHEMA).parquet(join_path(data_dir, "export_files.parquet")),
-            spark.read.schema(RECORDS_SCHEMA).parquet(join_path(data_dir, "export_records.parquet")),
-        )
+    def read(cls, spark: SparkSession, data_dir: str, dialect: Dialect = Dialect()) -> ExportArchive:
+        """The archive that is kept in a folder, its headers split as `dialect` says."""
+        listing = spark.read.schema(LISTING_SCHEMA).parquet(join_path(data_dir, "export_files.parquet"))
+        records = spark.read.schema(RECORDS_SCHEMA).parquet(join_path(data_dir, "export_records.parquet"))
+        header = F.regexp_replace("header_line", rf"\A{BYTE_ORDER_MARK}", "")
+        names = F.split(header, dialect.separator_pattern)
+        return cls(listing.withColumn("column_names", names), records, dialect)
+
+    @classmethod
+    def of(cls, exports: Exports, scratch: Scratch) -> ExportArchive:
+        """Any exports, such as those in a source folder, for as long as `scratch` lasts."""
+        files = exports.files()
+        texts = [file.file_id for file in files.collect() if file.file_name.endswith(CSV_SUFFIX)]
+        return cls(files, exports.records(texts, scratch), exports.dialect)
 
     def on(self, run_date: date) -> ExportArchive:
         """The files of one run date."""
         return replace(self, listing=self.listing.where(F.col("run_date") == run_date))
 
-    def written_in(self, dialect: Dialect) -> ExportArchive:
-        """The files whose header shows the separator of `dialect`, to be read in that dialect."""
-        listing = self.listing.where(F.col("header_line").contains(dialect.separator))
-        return replace(self, listing=listing, dialect=dialect)
-
     def run_dates(self) -> list[date]:
         return sorted(row.run_date for row in self.listing.select("run_date").distinct().collect())
 
     def files(self) -> DataFrame:
-        header = F.regexp_replace("header_line", rf"\A{BYTE_ORDER_MARK}", "")
-        names = F.split(header, self.dialect.separator_pattern).alias("column_names")
-        return self.listing.select("file_id", "run_date", "file_name", names)
+        return self.listing.select("file_id", "run_date", "file_name", "column_names")
 
     def records(self, file_ids: Collection[int], scratch: Scratch | None = None) -> DataFrame:
         return self.all_records.where(F.col("file_id").isin(list(file_ids)))
 
-    def ingested_records(self) -> DataFrame:
-        """The parsed records, accepted or not, of all the files that ingestion takes."""
-        return parse_files(self.all_records, ingested_files(self.files()), self.dialect)
+    def ingested_files(self, dataset: Dataset | None = None) -> DataFrame:
+        """The files that go to Bronze, at most one per date and `dataset`, as a local table."""
+        routed = route_files(self.files()).where(F.col("status") == INGESTED).drop("status")
+        taken = [file for file in routed.collect() if dataset is None or file.dataset == dataset.name]
+        return small_table(routed.sparkSession, taken, routed.schema)
+
+    def parsed(self, files: DataFrame) -> DataFrame:
+        """The parsed records of `files`, accepted or not. The scan skips those of other files."""
+        return parse_files(self.records([file.file_id for file in files.collect()]), files, self.dialect)
+
+    def read_columns(
+        self,
+        files: DataFrame,
+        columns: Sequence[str],
+        date_columns: Sequence[str] = (),
+        time_pattern: str | None = None,
+    ) -> DataFrame:
+        """Read the named columns from `files`, whose headers may differ, skipping damaged records.
+
+        Values stay text, except that `date_columns` are read as times.
+        """
+        texts = one_row_each([{name: field_named(name) for name in [*columns, *date_columns]}])
+        rows = accepted(self.parsed(files)).select("row_no", "file_id", "run_date", texts)
+        return rows.withColumns({name: to_time(name, time_pattern) for name in date_columns})

@@ -4,12 +4,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructType
 
-from tillhouse.storage.files import join_path
-
 # Every Bronze table starts with a row's place in arrival order and the export that brought it.
 LOADER_COLUMNS = ("row_no", "run_date")
 # Columns that hold ids. They are text in a fresh export and integers in the Bronze history.
@@ -20,10 +18,14 @@ ID_COLUMNS = frozenset(
 
 @dataclass(frozen=True)
 class Dataset:
-    """An export: its expected header, other spellings in file names and its business date."""
+    """An export: its expected header, other spellings in file names and its business date.
+
+    `ignored` lists the columns of the header that the model never reads.
+    """
 
     name: str
     header: str
+    ignored: str
     aliases: tuple[str, ...] = ()
     date_column: str | None = None
 
@@ -38,21 +40,32 @@ class Dataset:
             schema.add(column.lower(), LongType() if column in ID_COLUMNS else StringType())
         return schema
 
+    def without_ignored(self, bronze: DataFrame) -> DataFrame:
+        return bronze.drop(*self.ignored.split(","))
+
+
+_POST_DETAILS = (
+    "post_content,post_excerpt,post_parent,guid,to_ping,pinged,post_content_filtered,post_mime_type,"
+    "comment_status,ping_status"
+)
+_JOINED_POST = "post_author,post_title,post_content,post_status,post_type,is_virtual"
 
-ORDER_ITEMS = Dataset("order_items", "order_item_id,order_item_name,order_item_type,order_id")
-ITEM_META = Dataset("order_itemmeta", "meta_id,order_item_id,meta_key,meta_value")
+ORDER_ITEMS = Dataset(
+    "order_items", "order_item_id,order_item_name,order_item_type,order_id", ignored="order_item_type"
+)
+ITEM_META = Dataset("order_itemmeta", "meta_id,order_item_id,meta_key,meta_value", ignored="meta_id")
 POSTS = Dataset(
     "post_with_hours",
-    "ID,post_date,post_modified,post_title,post_status,post_type,post_content,post_excerpt,"
-    "post_parent,guid,to_ping,pinged,post_content_filtered,post_mime_type,comment_status,"
-    "ping_status",
+    f"ID,post_date,post_modified,post_title,post_status,post_type,{_POST_DETAILS}",
+    ignored=f"post_modified,{_POST_DETAILS}",
     aliases=("posts_with_hours",),
     date_column="post_date",
 )
 ASSIGNMENTS = Dataset(
     "orders_with_staff_assignment",
-    "order_id_x,order_id_y,order_id,ID,store_name,staff_id,staff_name,num_items,total_value,"
-    "fecha,post_date,post_author,post_title,post_content,post_status,post_type,is_virtual",
+    "order_id_x,order_id_y,order_id,ID,store_name,staff_id,staff_name,num_items,total_value,fecha,"
+    f"post_date,{_JOINED_POST}",
+    ignored=f"ID,{_JOINED_POST}",
     aliases=("order_with_staff_assignment",),
     date_column="fecha",
 )
@@ -68,14 +81,3 @@ def dataset_of(file_name: Column) -> Column:
             for name, dataset in DATASETS.items()
         )
     )
-
-
-def read_history(
-    spark: SparkSession, data_dir: str, dataset: Dataset, *, unknown_columns: bool = False
-) -> DataFrame:
-    """All past exports of a dataset, kept uncleaned in `<data_dir>/<dataset>.parquet`.
-
-    The declared schema spares a look at the files; `unknown_columns` takes theirs instead.
-    """
-    reader = spark.read if unknown_columns else spark.read.schema(dataset.history_schema)
-    return reader.parquet(join_path(data_dir, f"{dataset.name}.parquet"))

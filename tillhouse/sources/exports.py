@@ -50,11 +50,6 @@ def route_files(files: DataFrame) -> DataFrame:
     return routed.withColumn("status", status)
 
 
-def ingested_files(files: DataFrame) -> DataFrame:
-    """The at most one file per date and `dataset` that goes to Bronze."""
-    return route_files(files).where(F.col("status") == INGESTED).drop("status")
-
-
 def file_manifest(files: DataFrame, records: DataFrame) -> DataFrame:
     """Every file with its routing, and the number and size of its records, damaged or not."""
     sizes = records.groupBy("file_id").agg(

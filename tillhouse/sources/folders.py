@@ -8,7 +8,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.functions import as_column
 from tillhouse.functions.csv import BYTE_ORDER_MARK, Dialect
 from tillhouse.functions.times import to_time
 from tillhouse.operators.rows import small_table, union_all
@@ -91,7 +90,8 @@ class CsvFiles:
         if not filled:
             return small_table(self.spark, [], RECORDS_SCHEMA)
         lines = union_all(self._lines(file_id) for file_id in filled)
-        return frame_records(lines, self.dialect, scratch).where("row_no > 1")
+        # If lines end in bare carriage returns, the "header" is the whole file: keep it, to be rejected.
+        return frame_records(lines, self.dialect, scratch).where("row_no > 1 OR contains(record_bytes, X'0D')")
 
 
 def read_csv(
@@ -108,5 +108,5 @@ def read_csv(
     source = CsvFiles(spark, [Files(spark).entry(str(path))], None, dialect)
     names = source.column_names(0) or []
     parsed = parse_records(source.records([0], Scratch(spark)), len(names), dialect)
-    times = {name: to_time(as_column(name), time_pattern) for name in date_columns}
+    times = {name: to_time(name, time_pattern) for name in date_columns}
     return bronze_table(parsed, names).withColumns(times)

@@ -133,4 +133,4 @@ def frame_records(lines: DataFrame, dialect: Dialect, scratch: Scratch) -> DataF
     )
     whole = placed.where("NOT (continues OR ends_inside)").select("row_no", "file_id", "line")
     record_bytes = _without_line_end(F.col("line")).alias("record_bytes")
-    return whole.union(joined).select("row_no", "file_id", record_bytes)
+    return whole.union(scratch.materialize(joined)).select("row_no", "file_id", record_bytes)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,11 +12,9 @@ from tillhouse.functions.numbers import to_integer, to_money
 from tillhouse.operators.rows import as_report
 from tillhouse.sources.archive import ExportArchive
 from tillhouse.sources.exports import file_manifest
-from tillhouse.sources.records import accepted, read_columns, rejected
+from tillhouse.sources.records import accepted, rejected
 from tillhouse.storage.lake import QUARANTINE, Lake
 
-TILL_DIALECT = Dialect(separator=";", encoding="iso-8859-1")
-
 
 def source_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered file with its dataset, its size and whether ingestion takes it."""
@@ -24,33 +24,31 @@ def source_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readable records of all ingested files, split into fields and otherwise unchanged."""
-    records = ExportArchive.read(spark, data_dir).ingested_records()
+    archive = ExportArchive.read(spark, data_dir)
+    records = archive.parsed(archive.ingested_files())
     return accepted(records).select("row_no", "run_date", "dataset", "field_values")
 
 
-def csv_rejected_records(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def csv_rejected_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Quarantine the unreadable records with their bytes, and list them with the reason."""
-    records = ExportArchive.read(spark, data_dir).ingested_records()
+    archive, lake = ExportArchive.read(spark, data_dir), Lake.for_output(spark, output_dir)
+    damaged = rejected(archive.parsed(archive.ingested_files()))
     described = ["row_no", "run_date", "dataset", "reason"]
-    stored = Lake.for_output(spark, output_dir).write(
-        QUARANTINE, "csv_records", rejected(records).select(*described, "record_bytes")
-    )
+    stored = lake.write(QUARANTINE, "csv_records", damaged.select(*described, "record_bytes"))
     return stored.select(*described, F.length("record_bytes").cast("long").alias("byte_count"))
 
 
 def csv_regional_dialect(
-    spark: SparkSession, data_dir: str, dialect: Dialect = TILL_DIALECT
+    spark: SparkSession,
+    data_dir: str,
+    separator: str = ";",
+    encoding: str = "iso-8859-1",
+    date_columns: Sequence[str] = ("fecha", "post_date"),
 ) -> DataFrame:
-    """Typed orders from the tills' exports, which use semicolons and ISO-8859-1."""
-    tills = ExportArchive.read(spark, data_dir).written_in(dialect)
-    orders = read_columns(
-        tills.all_records,
-        tills.files(),
-        ["order_id", "store_name", "staff_name", "total_value"],
-        dialect=dialect,
-        date_columns=["fecha", "post_date"],
-    )
+    """Typed orders from the tills' exports, which have a separator and an encoding of their own."""
+    archive = ExportArchive.read(spark, data_dir, Dialect(separator, encoding))
+    with_that_separator = archive.files().where(F.array_size("column_names") > 1)
+    columns = ["order_id", "store_name", "staff_name", "total_value"]
+    orders = archive.read_columns(with_that_separator, columns, date_columns)
     typed = {"order_id": to_integer("order_id"), "total_value": to_money("total_value")}
     return as_report(orders.withColumns(typed).drop("run_date"))

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions import quoted
-from tillhouse.functions.csv import Dialect, decode_record, field_value, is_well_quoted, split_fields
-from tillhouse.functions.times import to_time
+from tillhouse.functions.csv import Dialect, decode_record, field_values, is_well_quoted, split_fields
+from tillhouse.operators.rows import computed_once
 from tillhouse.sources.datasets import DATASETS, LOADER_COLUMNS
 
 
@@ -18,20 +18,17 @@ def parse_records(records: DataFrame, width: Column | int, dialect: Dialect) ->
 
     The reason is the first that applies of blank, encoding, quoting and surplus_fields.
     """
-    text, fields = F.col("_text"), F.col("_fields")
+    missing = width - F.array_size("_fields")
     reason = (
         F.when(F.length("record_bytes") == 0, "blank")
-        .when(text.isNull(), "encoding")
-        .when(~is_well_quoted(text, dialect), "quoting")
-        .when(F.array_size(fields) > width, "surplus_fields")
-    )
-    padding = F.array_repeat(F.lit(None).cast("string"), width - F.array_size(fields))
-    values = F.concat(F.transform(fields, field_value), padding)
-    return (
-        records.withColumn("_text", decode_record("record_bytes", dialect))
-        .withColumn("_fields", split_fields(text, dialect))
-        .select(*records.columns, values.alias("field_values"), reason.alias("reason"))
+        .when(F.isnull("_text"), "encoding")
+        .when(~is_well_quoted("_text", "_fields", dialect), "quoting")
+        .when(missing < 0, "surplus_fields")
     )
+    decoded = records.withColumn("_text", decode_record("record_bytes", dialect))
+    judged = computed_once(decoded.withColumn("_fields", split_fields("_text", dialect)), reason=reason)
+    values = F.concat(field_values("_fields"), F.array_repeat(F.lit(None).cast("string"), missing))
+    return judged.select(*records.columns, values.alias("field_values"), "reason")
 
 
 def parse_files(records: DataFrame, files: DataFrame, dialect: Dialect) -> DataFrame:
@@ -55,26 +52,6 @@ def field_named(name: Column | str) -> Column:
     return F.get("field_values", place - 1)
 
 
-def read_columns(
-    records: DataFrame,
-    files: DataFrame,
-    columns: Sequence[str],
-    *,
-    dialect: Dialect = Dialect(),
-    date_columns: Collection[str] = (),
-    time_pattern: str | None = None,
-) -> DataFrame:
-    """Read the named columns from files whose headers may differ, skipping damaged records.
-
-    Values stay text, except that `date_columns` are read as times.
-    """
-    values = {name: field_named(name) for name in columns}
-    values |= {name: to_time(field_named(name), time_pattern) for name in date_columns}
-    return accepted(parse_files(records, files, dialect)).select(
-        "row_no", "file_id", "run_date", *(value.alias(name) for name, value in values.items())
-    )
-
-
 def stored_names(column_names: Sequence[str], table: str | None = None) -> list[str]:
     """The names under which a header's columns are stored: their own, wherever that can be.
 

@@ -10,7 +10,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType
 
 from tillhouse.storage.files import Files, join_path, literal_path
 from tillhouse.storage.scratch import output_folder
@@ -79,25 +79,33 @@ class Lake:
         """Whether the table was written to its end."""
         return self._stored_schema(layer, table) is not None
 
+    def _schema(self, layer: str, table: str) -> StructType:
+        schema = self._stored_schema(layer, table)
+        if schema is None:
+            raise FileNotFoundError(f"no complete table at {self.path(layer, table)}")
+        return schema
+
     def read(self, layer: str, table: str) -> DataFrame:
         """A completely written table; the rows of a snapshot carry its `run_date`."""
-        path, schema = self.path(layer, table), self._stored_schema(layer, table)
-        if schema is None:
-            raise FileNotFoundError(f"no complete table at {path}")
-        rows = self.spark.read.schema(schema).parquet(literal_path(path))
+        reader = self.spark.read.schema(self._schema(layer, table))
+        rows = reader.parquet(literal_path(self.path(layer, table)))
         return rows.withColumn("run_date", F.lit(self.run_date)) if self.run_date else rows
 
-    def write(
-        self, layer: str, table: str, rows: DataFrame, partition_by: Sequence[str] = ()
-    ) -> DataFrame:
-        """Replace a table, even by no rows at all, and return it as stored."""
+    def save(self, layer: str, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        """Replace a table, even by no rows at all."""
         path = self.path(layer, table)
+        if not self.run_date and self.run_dates(layer, table):
+            raise FileExistsError(f"{path} holds daily snapshots, which an undated table must not replace")
         data = rows.drop("run_date") if self.run_date else rows
         writer = data.write.mode("overwrite").option("partitionOverwriteMode", "static")
         writer.partitionBy(*partition_by).parquet(path)
         self.files.write_json(join_path(path, COMPLETE_MARKER), data.schema.jsonValue())
         if self.on_write:
             self.on_write(layer, path)
+
+    def write(self, layer: str, table: str, rows: DataFrame) -> DataFrame:
+        """Replace a table, and return it as stored."""
+        self.save(layer, table, rows)
         return self.read(layer, table)
 
     def withdraw(self, layer: str, table: str) -> None:
@@ -115,6 +123,10 @@ class Lake:
 
     def read_dates(self, layer: str, table: str, run_dates: Iterable[date]) -> DataFrame:
         """One or more snapshots as one table, with `run_date` and the union of their columns."""
-        paths = [literal_path(self.on(day).path(layer, table)) for day in run_dates]
-        reader = self.spark.read.options(basePath=self._folder(layer, table), mergeSchema=True)
-        return reader.parquet(*paths).withColumn("run_date", F.col("run_date").cast("date"))
+        days, folder = [self.on(day) for day in run_dates], self._folder(layer, table)
+        if not days:
+            raise FileNotFoundError(f"no snapshot in {folder}")
+        columns = {column.name.lower(): column for day in days for column in day._schema(layer, table)}
+        schema = StructType(list(columns.values())).add("run_date", DateType())
+        paths = [literal_path(day.path(layer, table)) for day in days]
+        return self.spark.read.schema(schema).option("basePath", folder).parquet(*paths)

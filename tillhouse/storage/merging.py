@@ -1,34 +1,32 @@
 """Partitioned Parquet tables that take each batch of changes exactly once.
 
-A batch rewrites only the partitions that it touches. Their new content is first written to a
-staging folder and noted in `staged.json`; only then is it copied over the tables and noted in
-`applied.json`. A stop before the first note leaves the tables as they were, and a stop after it is
-mended by copying again. There must be a single writer per folder.
+Every partition has two folders, `part=<n>/copy=0` and `copy=1`. A batch reads the current copy of
+the partitions that it touches and overwrites the spare one. Last, it writes a small commit note
+that names the current copies of all tables. A stop before the note leaves the tables as they were,
+so there is never anything to repair. There must be a single writer per folder.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, field
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.operators.rows import small_table
-from tillhouse.session import in_parallel
 from tillhouse.storage.files import Files, join_path, literal_path
 from tillhouse.storage.scratch import Scratch
 
-PART = "part"
 
+def by_id_range(column: str, width: int = 1 << 24, parts: int = 1 << 16) -> str:
+    """Partition by runs of `width` ids, wrapped around at most `parts` folders.
 
-def by_id_range(column: str, width: int = 1 << 20, parts: int = 4096) -> str:
-    """Partition by runs of `width` ids, wrapped around `parts` folders.
-
-    Ids rise with time, so a day's changes touch a few partitions where a hash would touch all.
+    Ids rise with time, so a day's changes touch a few partitions where a hash would touch all. By
+    default a partition holds some hundred megabytes, and a trillion ids fit before they wrap.
     """
     return f"coalesce(pmod({column} div {width}, {parts}), -1)"
 
@@ -42,8 +40,13 @@ class MergedTable:
     part: str
 
 
-def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    return spark.read.schema(f"{schema}, {PART} int").parquet(literal_path(path))
+@dataclass(frozen=True)
+class Commit:
+    """The state after a batch: what its writer recorded, and each table's current copy per partition."""
+
+    version: int = 0
+    progress: Any = None
+    copies: dict[str, dict[str, int]] = field(default_factory=dict)
 
 
 class MergeStore:
@@ -55,80 +58,94 @@ class MergeStore:
     def path(self, *names: str) -> str:
         return join_path(self.folder, *names)
 
-    def has(self, table: MergedTable) -> bool:
-        """Whether any batch has written the table yet."""
-        return self.files.exists(self.path(table.name))
+    def _note_path(self, version: int) -> str:
+        """Notes alternate between two files as well, so a torn one never replaces the last good one."""
+        return self.path(f"commit-{version % 2}.json")
 
-    def read(self, table: MergedTable, parts: list[int] | None = None) -> DataFrame:
-        """The table as it stands, or only some of its partitions."""
-        if not self.has(table):
-            return small_table(self.spark, [], table.schema)
-        rows = _read(self.spark, self.path(table.name), table.schema)
-        return (rows if parts is None else rows.where(F.col(PART).isin(parts))).drop(PART)
+    def last_commit(self) -> Commit:
+        notes = [self.files.read_json(self._note_path(version)) for version in (0, 1)]
+        commits = [Commit(**note) for note in notes if note]
+        return max(commits, key=lambda commit: commit.version, default=Commit())
 
     def progress(self) -> Any:
-        """Finish a batch that was stopped halfway, and return what the last batch recorded."""
-        staged = self.files.read_json(self.path("staged.json"))
-        applied = self.files.read_json(self.path("applied.json"))
-        if staged and staged != applied:
-            self._apply(staged)
-        return (staged or applied or {}).get("progress")
+        """What the last batch recorded, or None before the first."""
+        return self.last_commit().progress
+
+    def read(self, table: MergedTable) -> DataFrame:
+        """The table as it stands. The result stays valid while one further batch is merged."""
+        return self.read_copies(table, self.last_commit().copies.get(table.name, {}))
+
+    def read_copies(self, table: MergedTable, copies: Mapping[str, int]) -> DataFrame:
+        """The given copy of each of some partitions."""
+        if not copies:
+            return small_table(self.spark, [], table.schema)
+        paths = [self.path(table.name, f"part={part}", f"copy={copy}") for part, copy in copies.items()]
+        return self.spark.read.schema(table.schema).parquet(*map(literal_path, paths))
 
     @contextmanager
     def batch(self, progress: Any) -> Iterator[Batch]:
-        """Gather changes, and on leaving the block apply them all and record a new `progress`."""
+        """Gather changes, and on leaving the block make them all current with a new `progress`."""
+        last = self.last_commit()
         with Scratch(self.spark) as scratch:
-            batch = Batch(self, scratch)
+            batch = Batch(self, last, scratch)
             yield batch
-        record = {"progress": progress, "changes": batch.changes}
-        self.files.write_json(self.path("staged.json"), record)
-        self._apply(record)
-
-    def _apply(self, record: dict[str, Any]) -> None:
-        in_parallel(self.spark, lambda change: self._copy_staged(**change), record["changes"])
-        self.files.write_json(self.path("applied.json"), record)
-
-    def _copy_staged(self, name: str, schema: str, parts: list[int]) -> None:
-        staging = self.path("staging", name)
-        writer = _read(self.spark, staging, schema).write.mode("overwrite").partitionBy(PART)
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path(name))
-        # A dynamic overwrite skips partitions that have lost their last row.
-        filled = {entry.name for entry in self.files.entries(staging)}
-        for emptied in {f"{PART}={part}" for part in parts} - filled:
-            nothing = small_table(self.spark, [], schema)
-            nothing.write.mode("overwrite").parquet(self.path(name, emptied))
+        commit = Commit(last.version + 1, progress, last.copies | batch.new_copies)
+        self.files.write_json(self._note_path(commit.version), asdict(commit))
 
 
 class Batch:
-    """The changes of one batch. Until it ends, the store still shows the state before it."""
-
-    def __init__(self, store: MergeStore, scratch: Scratch) -> None:
-        self.store, self._scratch = store, scratch
-        self.changes: list[dict[str, Any]] = []
-
-    def hold(self, table: MergedTable, updates: DataFrame) -> tuple[DataFrame, list[int]]:
-        """Compute `updates` once; return them with the partitions of `table` that they touch."""
-        held = self._scratch.materialize(updates)
-        return held, sorted(held.agg(F.collect_set(F.expr(table.part).cast("int"))).first()[0])
-
-    def replace(self, table: MergedTable, parts: list[int], rows: DataFrame) -> DataFrame:
-        """Make `rows` the whole content of those partitions, and return them as staged."""
-        path = self.store.path("staging", table.name)
-        typed = rows.to(StructType.fromDDL(table.schema))
-        placed = typed.withColumn(PART, F.expr(table.part).cast("int")).hint("rebalance", PART)
-        writer = placed.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy(PART).parquet(path)
-        self.changes.append({"name": table.name, "schema": table.schema, "parts": parts})
-        return _read(self.store.spark, path, table.schema).drop(PART)
+    """The changes of one batch, at most one per table. Until it ends, the store does not show them."""
+
+    def __init__(self, store: MergeStore, last: Commit, scratch: Scratch) -> None:
+        self._store, self._last, self.scratch = store, last, scratch
+        self.new_copies: dict[str, dict[str, int]] = {}
+
+    def _copies(self, table: MergedTable) -> dict[str, int]:
+        return self._last.copies.get(table.name, {})
+
+    def touched(self, changes: DataFrame, *tables: MergedTable) -> set[str]:
+        """The stored partitions that `changes` may fall into, of tables that are partitioned alike."""
+        stored = {part for table in tables for part in self._copies(table)}
+        if len(stored) < 2:
+            return stored
+        parts = changes.selectExpr(tables[0].part).distinct().collect()
+        return stored & {str(part) for (part,) in parts}
+
+    def read(self, table: MergedTable, parts: Collection[str]) -> DataFrame:
+        """Some partitions of a table as they were before this batch."""
+        copies = {part: copy for part, copy in self._copies(table).items() if part in parts}
+        return self._store.read_copies(table, copies)
+
+    def replace(self, table: MergedTable, parts: Collection[str], rows: DataFrame) -> DataFrame:
+        """Make `rows` the whole content of `parts` and of any new partitions; return them as stored."""
+        copies, seen = self._copies(table), Observation()
+        in_first_copy = [part for part, copy in copies.items() if copy == 0]
+        spare = F.expr(f"IF(part IN ({', '.join([*in_first_copy, 'NULL'])}), 1, 0)")
+        placed = rows.to(StructType.fromDDL(table.schema)).withColumn("part", F.expr(table.part))
+        (
+            placed.hint("rebalance", "part")
+            .observe(seen, F.collect_set("part").alias("parts"))
+            .withColumn("copy", spare)
+            .write.option("partitionOverwriteMode", "dynamic")
+            .parquet(self._store.path(table.name), mode="overwrite", partitionBy=["part", "copy"])
+        )
+        written = {str(part): 1 - copies.get(str(part), 1) for part in seen.get["parts"]}
+        untouched = {part: copy for part, copy in copies.items() if part not in parts}
+        self.new_copies[table.name] = untouched | written
+        return self._store.read_copies(table, written)
 
     def merge(
-        self, table: MergedTable, updates: DataFrame, combine: Callable[[DataFrame], DataFrame]
+        self,
+        table: MergedTable,
+        updates: DataFrame,
+        combine: Callable[[DataFrame], DataFrame],
+        keys: DataFrame | None = None,
     ) -> tuple[DataFrame, DataFrame]:
         """Upsert: `combine` reduces stored rows and `updates` together to the new rows.
 
+        If the updates are costly, pass as `keys` any rows that hold their keys and are cheap to scan.
         Returns the touched partitions before and after.
         """
-        updates, parts = self.hold(table, updates) if self.store.has(table) else (updates, [])
-        before = self.store.read(table, parts)
-        after = self.replace(table, parts, combine(before.unionByName(updates.select(*before.columns))))
-        return before, after
+        parts = self.touched(updates if keys is None else keys, table)
+        before = self.read(table, parts)
+        return before, self.replace(table, parts, combine(before.union(updates.select(*before.columns))))

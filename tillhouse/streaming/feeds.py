@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from datetime import date
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillhouse.incremental.exports import MergeJob, date_batches
@@ -26,19 +27,25 @@ def read_feed(spark: SparkSession, folder: str, schema: StructType | str) -> Dat
     return reader.parquet(literal_path(folder))
 
 
+def triggered(writer: DataStreamWriter, interval: str | None) -> DataStreamWriter:
+    """Run a micro-batch every `interval`; without one, work off what has landed and then stop."""
+    return writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+
+
 def keep_current(
     store: MergeStore,
     job: MergeJob,
     feeds: Sequence[DataFrame],
     formats: ValueFormats = ValueFormats(),
-    interval: str = "0 seconds",
+    interval: str | None = None,
 ) -> StreamingQuery:
-    """Start a stream that merges the feeds, one per dataset of the job, every `interval`.
+    """Start a stream that merges the feeds, one per dataset of the job, into the store.
 
     The store records the number of the last micro-batch, so one that Spark repeats is skipped.
     """
+    # Spark cannot prune columns through `foreachBatch`, so the long texts are dropped here.
     tagged = [
-        feed.select(F.struct("*").alias(dataset.name))
+        dataset.without_ignored(feed).select(F.struct("*").alias(dataset.name))
         for dataset, feed in zip(job.datasets, feeds, strict=True)
     ]
 
@@ -52,7 +59,7 @@ def keep_current(
                 job.merge(batch, Warehouse(bronze, formats))
 
     writer = union_all(tagged).writeStream.option("checkpointLocation", store.path("checkpoint"))
-    return writer.trigger(processingTime=interval).foreachBatch(merge).start()
+    return triggered(writer, interval).foreachBatch(merge).start()
 
 
 def _last_of_batches(tables: Sequence[DataFrame], by: str, batches: int) -> list[date] | list[int]:
@@ -74,32 +81,36 @@ def replay(
 ) -> None:
     """Bring streams up to date from stored tables, landing them in `batches` of rising `by`.
 
-    `start` gets one feed per table. Its streams are stopped before the last batch and started again
-    from their checkpoints, as after any deployment.
+    `start` gets one feed per table and starts streams that stop when they have caught up. So every
+    batch but the first finds them restarted from their checkpoints, as after a deployment.
     """
     spark = tables[0].sparkSession
     files, cuts = Files(spark), _last_of_batches(tables, by, batches)
-    batch_no = sum(((F.col(by) > cut).cast("int") for cut in cuts), F.lit(0))
-    waiting = [join_path(folder, "waiting", str(number)) for number in range(len(tables))]
-    landed = [join_path(folder, "feeds", str(number)) for number in range(len(tables))]
-
-    def prepare(number: int) -> None:
-        tables[number].withColumn("batch", batch_no).write.partitionBy("batch").parquet(waiting[number])
-        files.make_folder(landed[number])
-
-    def land(batch: int) -> None:
-        for source, feed in zip(waiting, landed):
-            if files.exists(ready := join_path(source, f"batch={batch}")):
-                files.move(ready, join_path(feed, str(batch)))
-
-    in_parallel(spark, prepare, range(len(tables)))
-    for stretch in (range(len(cuts)), [len(cuts)]):
-        streams = start(*(read_feed(spark, feed, table.schema) for feed, table in zip(landed, tables)))
-        try:
-            for batch in stretch:
-                land(batch)
-                for stream in streams:
-                    stream.processAllAvailable()
-        finally:
-            for stream in streams:
-                stream.stop()
+    table_numbers, batch_numbers = range(len(tables)), range(len(cuts) + 1)
+    landing = [join_path(folder, "feeds", str(number)) for number in table_numbers]
+
+    def waiting(number: int, batch: int) -> str:
+        return join_path(folder, "waiting", f"{number}-{batch}")
+
+    def prepare(number: int, batch: int) -> None:
+        after_previous = F.col(by) > cuts[batch - 1] if batch > 0 else F.lit(True)
+        up_to_last = F.col(by) <= cuts[batch] if batch < len(cuts) else F.lit(True)
+        tables[number].where(after_previous & up_to_last).write.parquet(waiting(number, batch))
+        files.make_folder(landing[number])
+
+    in_parallel(spark, lambda piece: prepare(*piece), product(table_numbers, batch_numbers))
+    feeds = [read_feed(spark, path, table.schema) for path, table in zip(landing, tables)]
+    for batch in batch_numbers:
+        for number in table_numbers:
+            files.move(waiting(number, batch), join_path(landing[number], str(batch)))
+        await_all(start(*feeds))
+
+
+def await_all(streams: Sequence[StreamingQuery]) -> None:
+    """Wait for streams to end, and leave none of them running if one fails."""
+    try:
+        for stream in streams:
+            stream.awaitTermination()
+    finally:
+        for stream in streams:
+            stream.stop()

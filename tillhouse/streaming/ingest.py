@@ -12,6 +12,7 @@ from tillhouse.operators.rows import union_all
 from tillhouse.sources.records import accepted, parse_files, rejected
 from tillhouse.storage.files import join_path, literal_path
 from tillhouse.storage.lake import BRONZE, QUARANTINE
+from tillhouse.streaming.feeds import triggered
 
 PARTITIONS = ["dataset", "run_date"]
 # The header goes with each row, as it differs from file to file; Parquet stores it next to free.
@@ -23,7 +24,11 @@ SCHEMAS = {
 
 
 def start_ingest(
-    records: DataFrame, files: DataFrame, folder: str, dialect: Dialect = Dialect()
+    records: DataFrame,
+    files: DataFrame,
+    folder: str,
+    dialect: Dialect = Dialect(),
+    interval: str | None = None,
 ) -> list[StreamingQuery]:
     """Append the streamed records of the ingested `files` to `bronze` and `quarantine` in a folder.
 
@@ -35,7 +40,8 @@ def start_ingest(
         QUARANTINE: rejected(parsed).select("row_no", "reason", "record_bytes", *PARTITIONS),
     }
     return [
-        rows.writeStream.partitionBy(*PARTITIONS)
+        triggered(rows.writeStream, interval)
+        .partitionBy(*PARTITIONS)
         .option("checkpointLocation", join_path(folder, "checkpoint", zone))
         .start(join_path(folder, zone), format="parquet")
         for zone, rows in outputs.items()

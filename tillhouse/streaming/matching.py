@@ -52,9 +52,9 @@ def merge_matches(batch: Batch, arrivals: Warehouse) -> None:
     taken = arrivals.silver_staff_assignment.selectExpr(
         "order_id", "assignment_timestamp AS time", "staff_id"
     )
-    arrived, parts = batch.hold(ORDER_EVENTS, union_all([placed.dropna(), taken.dropna()]))
-    known = batch.store.read(ORDER_EVENTS, parts)
-    events = batch.replace(ORDER_EVENTS, parts, known.unionByName(arrived).distinct())
+    parts = batch.touched(union_all([placed, taken]), ORDER_EVENTS, MATCHES)
+    all_events = union_all([batch.read(ORDER_EVENTS, parts), placed.dropna(), taken.dropna()])
+    events = batch.replace(ORDER_EVENTS, parts, all_events.distinct())
     batch.replace(MATCHES, parts, match_events(events))
 
 

@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillhouse.incremental.exports import MergeJob
-from tillhouse.incremental.lines import ATTRIBUTES_SCHEMA, latest_attributes
-from tillhouse.model.silver import ATTRIBUTES
+from tillhouse.incremental.lines import ATTRIBUTES_SCHEMA
+from tillhouse.model.silver import ATTRIBUTES, latest_attributes
 from tillhouse.model.warehouse import Warehouse
 from tillhouse.sources.datasets import ITEM_META
 from tillhouse.storage.merging import Batch, MergedTable, MergeStore, by_id_range
@@ -19,15 +18,9 @@ LINE_METADATA = MergedTable(
 )
 
 
-def _latest(states: DataFrame) -> DataFrame:
-    return states.groupBy("order_item_id").agg(
-        *latest_attributes(), F.sum("update_count").alias("update_count")
-    )
-
-
 def merge_metadata(batch: Batch, arrivals: Warehouse) -> None:
     """Apply key-value changes, in any order: a lower `row_no` never overwrites a higher one."""
-    batch.merge(LINE_METADATA, arrivals.latest_line_attributes, _latest)
+    batch.merge(LINE_METADATA, arrivals.attribute_updates, latest_attributes)
 
 
 def current_metadata(store: MergeStore) -> DataFrame:

@@ -26,12 +26,12 @@ def merge_cases(batch: Batch, arrivals: Warehouse) -> None:
     If the assignment feed merely lagged, and the order had been exported in time, the case goes.
     """
     orders = arrivals.silver_staff_assignment.selectExpr("order_id", "run_date AS resolved_on")
-    arrived, parts = batch.hold(CASES, union_all([arrivals.silver_order_items.select(*LINE), orders.dropna()]))
-    mentions = batch.store.read(KNOWN_ORDERS, parts).union(arrived.select("order_id", "resolved_on").dropna())
+    new_lines = arrivals.silver_order_items.select(*LINE)
+    parts = batch.touched(union_all([orders, new_lines]), KNOWN_ORDERS, CASES)
+    mentions = batch.read(KNOWN_ORDERS, parts).union(orders.dropna())
     earliest = mentions.groupBy("order_id").agg(F.min("resolved_on").alias("resolved_on"))
     known = batch.replace(KNOWN_ORDERS, parts, earliest)
-    new_lines = arrived.where("resolved_on IS NULL").select(*LINE)
-    lines = lookup(batch.store.read(CASES, parts).select(*LINE).union(new_lines), known, "order_id")
+    lines = lookup(batch.read(CASES, parts).select(*LINE).union(new_lines), known, "order_id")
     cases = lines.where("resolved_on IS NULL OR resolved_on > run_date")
     batch.replace(CASES, parts, cases.withColumn("wait_days", F.datediff("resolved_on", "run_date")))
 

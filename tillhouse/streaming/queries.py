@@ -12,9 +12,8 @@ from tillhouse.incremental.exports import MergeJob
 from tillhouse.model.warehouse import Data, Warehouse
 from tillhouse.operators.rows import as_report
 from tillhouse.sources.archive import ExportArchive
-from tillhouse.sources.exports import ingested_files
 from tillhouse.storage.merging import MergeStore
-from tillhouse.storage.scratch import materialize, output_folder
+from tillhouse.storage.scratch import output_folder
 from tillhouse.streaming import ingest, matching, metadata, orphans, sales, sessions
 from tillhouse.streaming.feeds import keep_current, replay
 
@@ -25,7 +24,7 @@ def _replay_job(
     """One feed is replayed in arrival order; two have only their run dates in common."""
     history, store = Warehouse.open(spark, data), MergeStore(spark, output_folder(spark, output_dir))
     replay(
-        [history.bronze(dataset) for dataset in job.datasets],
+        [dataset.without_ignored(history.bronze(dataset)) for dataset in job.datasets],
         store.folder,
         lambda *feeds: [keep_current(store, job, feeds, history.formats)],
         by="row_no" if len(job.datasets) == 1 else "run_date",
@@ -39,7 +38,7 @@ def stream_source_ingest(
 ) -> DataFrame:
     """Stream the archived records into Bronze or quarantine, and count both sides per file."""
     archive, folder = ExportArchive.read(spark, data_dir), output_folder(spark, output_dir)
-    files = materialize(ingested_files(archive.files()))
+    files = archive.ingested_files()
     replay(
         [archive.all_records],
         folder,

@@ -64,11 +64,11 @@ def join_stretches(spans: DataFrame) -> DataFrame:
 
 def merge_sessions(batch: Batch, arrivals: Warehouse) -> None:
     """Add the assignments not seen before; a late one may extend a session or join two."""
-    events = arrivals.silver_staff_assignment.select(*EVENT).dropna().distinct()
-    arrived, parts = batch.hold(SEEN_ASSIGNMENTS, events)
-    seen = batch.store.read(SEEN_ASSIGNMENTS, parts)
-    fresh = arrived.join(seen, EVENT, "left_anti")
-    batch.replace(SEEN_ASSIGNMENTS, parts, seen.unionByName(fresh))
+    events = arrivals.silver_staff_assignment.select(*EVENT)
+    parts = batch.touched(events, SEEN_ASSIGNMENTS)
+    seen = batch.read(SEEN_ASSIGNMENTS, parts)
+    fresh = batch.scratch.materialize(events.dropna().distinct().exceptAll(seen))
+    batch.replace(SEEN_ASSIGNMENTS, parts, seen.union(fresh))
     batch.merge(SESSIONS, stretches(fresh), join_stretches)
 
 
