@@ -36,7 +36,16 @@ NAMES = [
 ]
 STORES = ["Web", "Web", "Web", " Web ", "WEB", "Élan", "Zoo", "", "\t", None]
 PEOPLE = ["ana-maría o'neil", " BO  DE LA cruz", "bot 24h", "", None]
-DAMAGED_RECORDS = [b"", b'1,"cut off', b"1,Se\xf1al", b'1,"a"b', b"1,a\nb", b"7", b"1" + b"," * 30, b'1,5" nail']
+DAMAGED_RECORDS = [
+    b"",
+    b'1,"cut off',
+    b"1,Se\xf1al",
+    b'1,"a"b',
+    b"1,a\nb",
+    b"7",
+    b"1" + b"," * 30,
+    b'1,5" nail',
+]
 
 
 class _Rows:
@@ -104,7 +113,12 @@ class _Rows:
         }
 
     def of(self, dataset):
-        makers = {ORDER_ITEMS: self.item, ITEM_META: self.meta, ASSIGNMENTS: self.assignment, POSTS: self.post}
+        makers = {
+            ORDER_ITEMS: self.item,
+            ITEM_META: self.meta,
+            ASSIGNMENTS: self.assignment,
+            POSTS: self.post,
+        }
         return makers[dataset]()
 
     def record(self, row, header, encoding):
@@ -151,10 +165,12 @@ def write_messy_tables(folder: Path, seed: int, size: int = 300) -> str:
 
     files, records = [], []
     for file_id, (run_date, file_name, dataset, header) in enumerate(_deliveries()):
-        files.append({"file_id": file_id, "run_date": run_date, "file_name": file_name, "header_line": header})
+        files.append(dict(file_id=file_id, run_date=run_date, file_name=file_name, header_line=header))
         always_timed = dataset is ASSIGNMENTS and run_date.day == 1 and file_name.endswith(".csv")
         for _ in range(size // 3 if header else 0):
-            row = rows.of(dataset) | ({"fecha": "2025-11-30 10:00:00", "keep_time": 1} if always_timed else {})
+            row = rows.of(dataset)
+            if always_timed:
+                row |= {"fecha": "2025-11-30 10:00:00", "keep_time": True}
             record = rows.record(row, header, "latin-1" if ";" in header else "utf-8")
             records.append((file_id, record if always_timed else rows.mostly(record, DAMAGED_RECORDS)))
     records.append((999, b"a record of a file that is not listed"))

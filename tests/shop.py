@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from tillhouse.model.warehouse import Warehouse
-from tillhouse.operators.rows import small_table
+from tillhouse.operators.control import small_table
 from tillhouse.sources.datasets import ASSIGNMENTS, ITEM_META, ORDER_ITEMS, POSTS, Dataset
 
 NOON = "2026-03-02 12:00:00"

@@ -22,9 +22,9 @@ def shop_with_orders(spark, *orders):
 def shop_with_sales(spark, *sales):
     """One line per triple of order, product and total."""
     items = [item(line, order, f"Name {line}") for line, (order, _, _) in enumerate(sales)]
-    metas = [
-        row for line, (_, product, total) in enumerate(sales) for row in sale(line, total, product=str(product))
-    ]
+    metas = []
+    for line, (_, product, total) in enumerate(sales):
+        metas += sale(line, total, product=str(product))
     return shop(spark, items, metas)
 
 

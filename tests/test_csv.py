@@ -11,7 +11,7 @@ import pytest
 
 from tests.shop import rows_of
 from tillhouse.functions.csv import NULL_TOKENS, Dialect
-from tillhouse.operators.rows import small_table
+from tillhouse.operators.control import small_table
 from tillhouse.sources.exports import FILES_SCHEMA, route_files
 from tillhouse.sources.folders import CsvFiles, read_csv
 from tillhouse.sources.records import parse_records, stored_names
@@ -68,7 +68,9 @@ def test_a_megabyte_of_quotes_and_breaks_is_read_whole(spark):
     assert parse(spark, [('1,"' + text.replace('"', '""') + '"').encode()], width=2) == [["1", text]]
 
 
-@pytest.mark.parametrize(("separator", "encoding"), [(";", "latin-1"), ("|", "cp1252"), ("\t", "iso-8859-15")])
+@pytest.mark.parametrize(
+    ("separator", "encoding"), [(";", "latin-1"), ("|", "cp1252"), ("\t", "iso-8859-15")]
+)
 def test_other_dialects(spark, tmp_path, separator, encoding):
     name = "Peña, S.L." if encoding == "latin-1" else "Peña, 5 €"
     lines = [separator.join(row) for row in (["año", "fecha"], [name, "2026-03-29 02:30:00"], ["NA", "junk"])]
@@ -104,7 +106,8 @@ def test_a_written_file_reads_back_exactly_wherever_it_is_split(spark, configure
 @pytest.mark.parametrize("split_bytes", [9, 10**6])
 def test_a_cut_off_record_does_not_swallow_those_after_it(spark, configure, tmp_path, split_bytes):
     configure({"spark.sql.files.maxPartitionBytes": str(split_bytes)})
-    records = [b'1,"cut off', b"2,plain", b"", b'3,"two\nlines"', b"4,Se\xf1al", b'5,"cut', b'6,"cut', b"7,end"]
+    records = [b'1,"cut off', b"2,plain", b"", b'3,"two\nlines"', b"4,Se\xf1al"]
+    records += [b'5,"cut', b'6,"cut', b"7,end"]
     (tmp_path / "a.csv").write_bytes(b"\n".join([b"id,text", *records]))
     assert records_in(spark, tmp_path / "a.csv") == list(zip([2, 3, 4, 5, 7, 8, 9, 10], records))
 

@@ -110,12 +110,18 @@ def test_across_dates_a_later_export_wins_wherever_its_rows_stand_in_the_file(sp
         place = ["--base-dir", base_dir, "--run-date", str(run_date)]
         assert main(["ingest", *place]) == main(["merge", "current_lines", *place, "--store", store]) == 0
     assert main(["rebuild", "--base-dir", base_dir, "--output-dir", rebuilt]) == 0
-    for fact in (current_lines(MergeStore(spark, store)), Lake(spark, rebuilt).read(GOLD, "fact_order_items")):
+    merged = current_lines(MergeStore(spark, store))
+    for fact in (merged, Lake(spark, rebuilt).read(GOLD, "fact_order_items")):
         figures = fact.select("order_item_id", "product_id", "line_total").distinct()
         assert rows_of(figures) == [(11, 7, 8), (12, None, None)]
+    top = str(tmp_path / "top")
+    assert main(["query", "top_products", "--base-dir", base_dir, "--all-dates", "--save", top]) == 0
+    assert rows_of(spark.read.parquet(top), "product_id", "revenue") == [(7, 8)]
 
 
-@pytest.mark.parametrize(("changes", "exit_code"), [(NO_ORDERS, 0), (UNTIMED, 1), (NO_ORDERS | NO_METADATA, 1)])
+@pytest.mark.parametrize(
+    ("changes", "exit_code"), [(NO_ORDERS, 0), (UNTIMED, 1), (NO_ORDERS | NO_METADATA, 1)]
+)
 def test_a_source_folder_is_checked_without_loading_it(spark, tmp_path, changes, exit_code):
     deliver(tmp_path, day(2), changes)
     assert main(["precheck", "--base-dir", str(tmp_path), "--run-date", "2026-03-02"]) == exit_code
@@ -182,7 +188,8 @@ def test_named_files_replace_only_their_own_tables(spark, tmp_path, caplog):
     assert "skipped coupons.csv (unknown)" in caplog.text
     assert "skipped 0100_order_items.csv (superseded)" in caplog.text
     till = describe_bronze(Lake(spark, tmp_path), taken).where("column_name = 'till'")
-    assert rows_of(till, "column_no", "row_count", "null_count", "first_value", "last_value") == [(9, 3, 1, "T1", None)]
+    described = ["column_no", "row_count", "null_count", "first_value", "last_value"]
+    assert rows_of(till, *described) == [(9, 3, 1, "T1", None)]
     others = {path for path in files_of(tmp_path, day(2)) if "order_items" not in path.parts}
 
     names = ["Nightly_ORDER_ITEMS_0310", "0100_order_items", "order_items", "coupons"]

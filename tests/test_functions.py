@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import random
+import re
 import sys
 from datetime import datetime
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -75,6 +77,39 @@ def test_money_has_a_decimal_comma_and_dots_mean_nothing(spark, either_ansi_mode
     check(spark, to_money("text"), expected)
 
 
+def random_texts(pieces, longest, count=5000):
+    draw = random.Random(longest)
+    return {"".join(draw.choices(pieces, k=draw.randint(1, longest))) for _ in range(count)}
+
+
+def test_random_numbers_are_read_as_exact_arithmetic_reads_them(spark):
+    def number(text):
+        return Decimal(text) if re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", text) else None
+
+    def integer(text):
+        value = number(text.strip())
+        return int(value) if value is not None and -(2**63) <= value < 2**63 and value == int(value) else None
+
+    def money(text):
+        value = number(text.strip().replace(".", "").replace(",", "."))
+        fits = value is not None and value.copy_abs() < Decimal("99999999999999.99995")
+        return value.quantize(Decimal("0.0001"), ROUND_HALF_UP) if fits else None
+
+    texts = random_texts([*"0001559..,,-+eE  ", "99999"], longest=7)
+    both = F.struct(to_integer("text"), to_money("text"))
+    check(spark, both, {text: (integer(text), money(text)) for text in texts})
+
+
+def test_random_names_are_cleaned_and_cut_as_python_does_it(spark):
+    def pieces(text):
+        found = [" ".join(piece.split()) for piece in text.rsplit(" - ", 2)]
+        return [*found, None, None][:3]
+
+    texts = random_texts([*"aB-'3Ñé🎈  \t\n  ", " - ", " - ", "Ab"], longest=9)
+    results = F.struct(clean_text("text"), title_case("text"), F.array(*split_item_name("text")))
+    check(spark, results, {text: (" ".join(text.split()), text.title(), pieces(text)) for text in texts})
+
+
 def test_money_with_a_decimal_point_must_be_asked_for(spark):
     check(spark, to_money("text", "."), {"19.95": Decimal("19.95"), "1,234.5": Decimal("1234.5")})
     with pytest.raises(ValueError, match="decimal_mark"):
@@ -100,8 +135,9 @@ def test_exactly_the_valid_years_parse(spark):
 
 
 def test_another_time_pattern_can_be_named(spark):
-    expected = {"29/03/2026 02:30": datetime(2026, 3, 29, 2, 30), "31/02/2026 10:00": None, "2026-03-02": None}
-    check(spark, times.to_time("text", "dd/MM/yyyy HH:mm"), expected | {"01/01/1500 10:00": None})
+    expected = {"29/03/2026 02:30": datetime(2026, 3, 29, 2, 30)}
+    junk = ["31/02/2026 10:00", "2026-03-02", "01/01/1500 10:00"]
+    check(spark, times.to_time("text", "dd/MM/yyyy HH:mm"), expected | dict.fromkeys(junk))
 
 
 @pytest.mark.parametrize("zone", ["Europe/Madrid", "America/Sao_Paulo", "Pacific/Apia"])

@@ -59,7 +59,8 @@ def test_a_month_that_was_emptied_does_not_bring_back_its_old_rows(spark, store)
 
 
 def test_an_export_without_a_valid_time_offers_nothing(spark, store):
-    history = shop(spark, assignments=[assignment(1, run_date=day(1)), assignment(1, fecha="", run_date=day(2))])
+    rows = [assignment(1, run_date=day(1)), assignment(1, fecha="", run_date=day(2))]
+    history = shop(spark, assignments=rows)
     for number in (1, 2, 3):
         merge_exports(store, ORDERS_JOB, history, [day(number)])
     assert rows_of(ORDERS_JOB.result(store), "last_run_date", "export_count") == [(day(1), 1)]

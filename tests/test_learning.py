@@ -13,7 +13,7 @@ from tests.compare import run_sql
 from tests.shop import assignment, item, meta, rows_of, shop
 from tillhouse.learning import queries, season_clusters
 from tillhouse.model.warehouse import Warehouse
-from tillhouse.operators.rows import small_table
+from tillhouse.operators.control import small_table
 from tillhouse.specs import specification
 from tillhouse.storage.lake import AUDIT, MODELS, Lake
 
@@ -102,12 +102,14 @@ def test_season_clusters_are_tight_and_settled(spark, sample_dir, lines, tmp_pat
 def test_there_are_as_many_clusters_as_the_profiles_allow(spark, distinct):
     peaks = [0] * 200 + list(range(distinct))
     rows = [(product, [float(month == peak) for month in range(12)]) for product, peak in enumerate(peaks)]
-    clustered = season_clusters.assign_clusters(small_table(spark, rows, "product_id int, profile array<double>"), 4)
+    profiles = small_table(spark, rows, "product_id int, profile array<double>")
+    clustered = season_clusters.assign_clusters(profiles, 4)
     assert rows_of(clustered.select("cluster_id").distinct()) == [(number,) for number in range(distinct)]
 
 
 def test_suggestions_beat_the_best_sellers(spark, sample_dir, orders, lines, tmp_path):
-    result = queries.basket_recommendations(spark, sample_dir, tmp_path).toPandas().sort_values("suggestion_rank")
+    suggestions = queries.basket_recommendations(spark, sample_dir, tmp_path)
+    result = suggestions.toPandas().sort_values("suggestion_rank")
     is_training = lines.order_date <= last_training_day(orders, 90)
     reach = Counter(lines[is_training].drop_duplicates(["order_id", "product_id"]).product_id)
     lists = result.groupby("product_id").suggested_id.agg(list)
@@ -126,7 +128,7 @@ def test_suggestions_beat_the_best_sellers(spark, sample_dir, orders, lines, tmp
 
 
 @pytest.mark.parametrize("query", [*FORECASTS, queries.basket_recommendations])
-def test_predictions_depend_neither_on_held_out_orders_nor_on_partitioning(spark, sample_dir, configure, query):
+def test_predictions_ignore_held_out_orders_and_partitioning(spark, sample_dir, configure, query):
     def predictions(warehouse):
         result = query(spark, warehouse)
         return rows_of(result, *(name for name in result.columns if not name.startswith("actual")))

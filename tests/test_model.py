@@ -14,7 +14,7 @@ from tests.shop import assignment, bronze, item, meta, post, rows_of, shop
 from tillhouse.errors import DataQualityError
 from tillhouse.model import extensions, gold, queries, silver
 from tillhouse.model.publish import require_sound_orders
-from tillhouse.operators.rows import small_table
+from tillhouse.operators.control import small_table
 from tillhouse.operators.versions import require_disjoint_versions
 from tillhouse.sources.datasets import ASSIGNMENTS, ORDER_ITEMS
 from tillhouse.specs import specification
@@ -55,9 +55,8 @@ def test_unknown_columns_reach_the_stored_silver_and_the_line_fact(spark, tmp_pa
 
 
 def test_text_ids_missing_columns_and_other_formats(spark):
-    export = small_table(
-        spark, [(1, "12.0", "19.95", "02/03/2026")], "row_no bigint, order_id string, total_value string, fecha string"
-    )
+    schema = "row_no bigint, order_id string, total_value string, fecha string"
+    export = small_table(spark, [(1, "12.0", "19.95", "02/03/2026")], schema)
     cleaned = silver.staff_assignment(export, silver.ValueFormats(".", "dd/MM/yyyy"))
     assert rows_of(cleaned, "order_id", "staff_id", "total_value", "fecha") == [
         (12, None, Decimal("19.95"), datetime(2026, 3, 2))
@@ -84,7 +83,10 @@ ORDER_ROWS = [
 
 def test_dim_order_takes_first_rows_sorts_them_and_quarantines_the_untimed(spark, tmp_path):
     orders = queries.dim_order(spark, shop(spark, assignments=ORDER_ROWS), tmp_path)
-    assert rows_of(orders, "order_id", "store_name", "time_id") == [(4, "Web", 2026030212), (9, None, 2026030212)]
+    assert rows_of(orders, "order_id", "store_name", "time_id") == [
+        (4, "Web", 2026030212),
+        (9, None, 2026030212),
+    ]
     assert pq.read_table(tmp_path / "gold" / "dim_order")["order_id"].to_pylist() == [4, 9]
     assert rows_of(Lake(spark, tmp_path).read(QUARANTINE, "untimed_orders"), "order_id", "row_no") == [(2, 3)]
 
@@ -93,7 +95,8 @@ def test_strict_dim_order_fails_and_writes_nothing(spark, tmp_path):
     with pytest.raises(DataQualityError, match="1 orders have no time_id"):
         queries.dim_order(spark, shop(spark, assignments=ORDER_ROWS), tmp_path, strict=True)
     assert list(tmp_path.iterdir()) == []
-    assert queries.dim_order(spark, shop(spark, assignments=ORDER_ROWS[:2]), tmp_path, strict=True).count() == 1
+    timed = shop(spark, assignments=ORDER_ROWS[:2])
+    assert queries.dim_order(spark, timed, tmp_path, strict=True).count() == 1
 
 
 def test_a_repeated_order_fails_the_hard_check(spark):
@@ -126,11 +129,18 @@ def test_a_person_keeps_the_name_and_store_of_their_first_row(spark):
 
 
 def test_line_metrics_and_lines_without_metadata(spark):
-    cases = {1: ("10", "4", "2"), 2: ("10", "0", None), 3: ("10", "-2", None), 4: (None, "2", "2"), 9: ("1",) * 3}
+    cases = {
+        1: ("10", "4", "2"),
+        2: ("10", "0", None),
+        3: ("10", "-2", None),
+        4: (None, "2", "2"),
+        9: ("1", "1", "1"),
+    }
     keys = ("_line_total", "_qty", "_line_tax")
     metas = [meta(line, key, value) for line, values in cases.items() for key, value in zip(keys, values)]
     items = [item(line, 1) for line in (None, 1, 1, 2, 3, 4, 5)]
-    assert rows_of(shop(spark, items, metas).fact_order_items, "order_item_id", "unit_price", "total_with_tax") == [
+    fact = shop(spark, items, metas).fact_order_items
+    assert rows_of(fact, "order_item_id", "unit_price", "total_with_tax") == [
         (None, None, None),
         (1, 2.5, 12),
         (1, 2.5, 12),

@@ -14,11 +14,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.shop import rows_of
+from tillhouse.operators import control
 from tillhouse.operators.components import connected_components
+from tillhouse.operators.control import small_table
 from tillhouse.operators.cooccurrence import basket_items, frequent_pairs, frequent_sets
 from tillhouse.operators.joins import lookup, with_totals
 from tillhouse.operators.ranking import describe_integers, rank_all
-from tillhouse.operators.rows import first_per_key, small_table
+from tillhouse.operators.rows import first_per_key
 from tillhouse.operators.series import Span, fit_lines
 
 
@@ -48,13 +50,23 @@ def test_a_lookup_in_a_fresh_aggregate_splits_the_hot_key(spark, configure):
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
         }
     )
-    facts = spark.range(0, 90_000, numPartitions=8).selectExpr("IF(id % 3 = 0, 0, id) AS key", "hash(id) AS noise")
+    ids = spark.range(0, 90_000, numPartitions=8)
+    facts = ids.selectExpr("IF(id % 3 = 0, 0, id) AS key", "hash(id) AS noise")
     dimension = spark.range(90_000).groupBy(F.col("id").alias("key")).agg(F.count("*").alias("weight"))
     summed = lookup(facts, dimension, "key").groupBy("weight").agg(F.count("*"), F.max("noise"))
     assert [row[:2] for row in summed.collect()] == [(1, 90_000)]
     assert "skew=true" in summed._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.parametrize(("limit", "is_broadcast"), [(1000, True), (10, False)])
+def test_control_rows_are_broadcast_only_up_to_a_size(spark, configure, monkeypatch, limit, is_broadcast):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(control, "BROADCAST_LIMIT_BYTES", limit)
+    joined = control.join_control(spark.range(9), [(1, "a"), (2, None)], "id bigint, name string", "id")
+    assert rows_of(joined) == [(1, "a"), (2, None)]
+    assert ("Broadcast" in joined._jdf.queryExecution().executedPlan().toString()) == is_broadcast
+
+
 def test_totals_treat_null_as_a_group(spark):
     rows = small_table(spark, [(None, 1), (None, 2), ("a", 4)], "key string, value int")
     totals = with_totals(rows, "value", {"of_key": ["key"], "of_all": []})
@@ -81,18 +93,19 @@ def test_quantiles_are_exact_across_blocks(spark):
     }
     rows = [(key, value) for key, values in groups.items() for value in [*values, None]] + [("void", None)]
     shares = {"median": Fraction(1, 2), "p90": Fraction(9, 10)}
-    described = describe_integers(small_table(spark, rows, "key string, value bigint"), ["key"], "value", shares)
-    expected = [
-        (key, len(v) + 1, len(v), sum(v) / len(v), *(sorted(v)[math.ceil(q * len(v)) - 1] for q in shares.values()))
-        for key, v in groups.items()
-    ]
+    table = small_table(spark, rows, "key string, value bigint")
+    described = describe_integers(table, ["key"], "value", shares)
+    expected = []
+    for key, values in groups.items():
+        quantiles = [sorted(values)[math.ceil(share * len(values)) - 1] for share in shares.values()]
+        expected.append((key, len(values) + 1, len(values), sum(values) / len(values), *quantiles))
     assert rows_of(described) == [*expected, ("void", 1, 0, None, None, None)]
 
 
 def test_a_fitted_line_counts_the_days_without_rows(spark):
     start, series = date(2026, 1, 1), [0, 5, 0, 0, -2, 9, 0, 0]
-    rows = [(start + timedelta(place), value) for place, value in enumerate(series) if value] + [(start, None)]
-    table = small_table(spark, rows, "order_date date, value bigint")
+    rows = [(start + timedelta(place), value) for place, value in enumerate(series) if value]
+    table = small_table(spark, [*rows, (start, None)], "order_date date, value bigint")
     line = fit_lines(table, [], "value", Span(start, start + timedelta(7)), "day").first()
     assert line.slope == pytest.approx(np.polyfit(range(8), series, 1)[0])
     assert (line.series_total, line.active_periods, line.mean) == (12, 4, 1.5)
@@ -101,10 +114,12 @@ def test_a_fitted_line_counts_the_days_without_rows(spark):
 
 def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     chain = random.Random(2).sample(range(100, 400), 120)
-    links = [*pairwise(chain), *((999, leaf) for leaf in range(500, 560)), (1, 2), (2, 3), (3, 1), (2, 1), (7, 7)]
+    star = [(999, leaf) for leaf in range(500, 560)]
+    links = [*pairwise(chain), *star, (1, 2), (2, 3), (3, 1), (2, 1), (7, 7)]
     roots = connected_components(small_table(spark, links, "a bigint, b bigint"), "a", "b")
     groups = [chain, [999, *range(500, 560)], [1, 2, 3]]
-    assert rows_of(roots) == sorted((node, min(group)) for group in groups for node in group if node != min(group))
+    expected = [(node, min(group)) for group in groups for node in group if node != min(group)]
+    assert rows_of(roots) == sorted(expected)
 
 
 @pytest.mark.parametrize("min_count", [2, 3, 7])

@@ -57,7 +57,8 @@ def test_the_post_type_is_filtered_in_the_scan(warehouse, plan_of):
 
 
 def test_a_report_scans_only_the_columns_that_it_needs(spark, warehouse, plan_of):
-    (scanned,) = re.findall("ReadSchema: struct<(.*)>", plan_of(analytics.sales_by_time_slot(spark, warehouse)))
+    plan = plan_of(analytics.sales_by_time_slot(spark, warehouse))
+    (scanned,) = re.findall("ReadSchema: struct<(.*)>", plan)
     assert set(re.findall(r"(\w+):", scanned)) == {"row_no", "order_id", "store_name", "total_value", "fecha"}
 
 

@@ -9,7 +9,7 @@ import pytest
 from tests.shop import assignment, bronze, day, item, meta, post, rows_of, sale, shop
 from tillhouse.errors import DataQualityError
 from tillhouse.model import gold
-from tillhouse.operators.rows import small_table
+from tillhouse.operators.control import small_table
 from tillhouse.quality import integrity, queries, ranges
 from tillhouse.quality.reconciliation import copy_differences
 from tillhouse.quality.rules import Rule, Unique, check_rules
@@ -65,7 +65,8 @@ def test_a_failing_rule_report_is_still_stored(spark, faulty, tmp_path):
 def test_null_and_repeated_keys_are_orphans_each_time(faulty):
     summary = rows_of(integrity.integrity_summary(faulty).where("orphans > 0"))
     assert summary == [("fact_order_items → dim_order", 4, 3), ("fact_staff_orders → dim_staff", 2, 1)]
-    assert rows_of(integrity.missing_keys(faulty), "missing_key", "orphan_rows") == [(None, 1), (None, 1), (2, 2)]
+    missing = rows_of(integrity.missing_keys(faulty), "missing_key", "orphan_rows")
+    assert missing == [(None, 1), (None, 1), (2, 2)]
     assert rows_of(integrity.preview(integrity.orphan_rows(faulty), 1), "order_id") == [(1,), (2,)]
 
 
@@ -75,7 +76,8 @@ def test_an_empty_model_has_six_relationships_without_orphans(spark):
 
 def test_a_calendar_of_posts_alone_orphans_an_assignment_in_the_next_hour(spark):
     placed, taken = "2026-03-02 10:50:00", "2026-03-02 11:10:00"
-    warehouse = shop(spark, assignments=[assignment(1, fecha=placed, post_date=taken)], posts=[post(1, placed)])
+    assignments = [assignment(1, fecha=placed, post_date=taken)]
+    warehouse = shop(spark, assignments=assignments, posts=[post(1, placed)])
     assert integrity.orphan_rows(warehouse).isEmpty()
     warehouse["dim_time"] = gold.dim_time(warehouse.silver_posts)
     assert rows_of(integrity.orphan_rows(warehouse), "missing_key") == [(2026030211,)]
@@ -126,9 +128,10 @@ def test_an_amount_with_a_decimal_point_is_measured_and_found(spark):
     assert rows_of(outliers, "order_item_id", "unit_price", "median_unit_price") == [(4, 1995, 19.95)]
 
 
-def test_an_export_is_judged_against_earlier_ones_of_its_weekday(spark):
-    sizes = [40, 40, 0, 10, 90]
-    items = [item(1, 1, run_date=day(2) + timedelta(7 * week)) for week, size in enumerate(sizes) for _ in range(size)]
+def test_an_export_is_held_against_earlier_ones_of_its_weekday(spark):
+    items = []
+    for week, size in enumerate([40, 40, 0, 10, 90]):
+        items += [item(1, 1, run_date=day(2) + timedelta(weeks=week))] * size
     mondays = queries.export_volume_report(spark, shop(spark, items)).where("weekday(run_date) = 0")
     verdicts = [row[1:] for row in rows_of(mondays, "run_date", "usual_rows", "verdict")]
     assert verdicts == [(None, "normal"), (40, "normal"), (40, "missing"), (40, "low"), (30, "high")]

@@ -24,7 +24,9 @@ def test_reach_per_month_year_and_overall(spark, data_dir):
         f"""
         SELECT product_id, grain, date_trunc(nullif(grain, 'all'), order_date)::DATE,
             count(*), count(DISTINCT order_id)
-        FROM (SELECT *, unnest(['month', 'year', 'all']) AS grain FROM ({specification("dated_product_lines")}))
+        FROM (
+            SELECT *, unnest(['month', 'year', 'all']) AS grain FROM ({specification("dated_product_lines")})
+        )
         GROUP BY ALL
         """,
         data_dir,
@@ -47,7 +49,8 @@ def test_a_reach_sketch_stays_small_and_merges_without_double_counting(spark):
 
 
 def test_quantiles_are_values_of_nearly_the_right_rank(spark, data_dir):
-    orders = [row for row in run_sql(specification("dim_order"), data_dir).to_pylist() if row["total_value"] is not None]
+    all_orders = run_sql(specification("dim_order"), data_dir).to_pylist()
+    orders = [row for row in all_orders if row["total_value"] is not None]
     groups = queries.approx_order_value_quantiles(spark, data_dir).collect()
     assert len(groups) == len({row["store_name"] for row in orders}) + 1
     for group in groups:
@@ -61,7 +64,8 @@ def test_quantiles_are_values_of_nearly_the_right_rank(spark, data_dir):
 
 def test_heavy_variants_are_those_of_an_exact_count(spark, data_dir):
     variants = ", ".join(sketches.VARIANT)
-    exact = run_sql(f"SELECT {variants}, count(*) FROM ({specification('product_lines')}) GROUP BY ALL", data_dir)
+    lines_sql = specification("product_lines")
+    exact = run_sql(f"SELECT {variants}, count(*) FROM ({lines_sql}) GROUP BY ALL", data_dir)
     truth = {row[:3]: row[3] for row in zip(*exact.to_pydict().values())}
     lines = sum(truth.values())
     reported = {row[:3]: row[3:] for row in queries.approx_heavy_variants(spark, data_dir).collect()}
@@ -72,7 +76,10 @@ def test_heavy_variants_are_those_of_an_exact_count(spark, data_dir):
 
 
 def test_heavy_variants_stand_out_of_far_more_variants_than_are_tracked(spark):
-    product = "CASE WHEN id % 3 = 0 THEN -1 WHEN id % 1500 IN (1, 2, 4) THEN -2 WHEN id % 1500 = 5 THEN -3 ELSE id END"
+    product = (
+        "CASE WHEN id % 3 = 0 THEN -1 WHEN id % 1500 IN (1, 2, 4) THEN -2"
+        " WHEN id % 1500 = 5 THEN -3 ELSE id END"
+    )
     lines = spark.range(300_000).selectExpr(
         f"{product} AS product_id", "string(NULL) AS order_item_color", "'' AS order_item_size"
     )
@@ -93,7 +100,8 @@ def test_the_bronze_profile_covers_every_exported_column(spark, data_dir):
 
 
 @pytest.mark.parametrize(
-    "query", [queries.approx_product_reach, queries.approx_order_value_quantiles, queries.approx_heavy_variants]
+    "query",
+    [queries.approx_product_reach, queries.approx_order_value_quantiles, queries.approx_heavy_variants],
 )
 def test_nothing_is_estimated_from_no_rows(spark, query):
     assert query(spark, shop(spark)).collect() == []

@@ -20,7 +20,10 @@ def test_dates_are_read_back_with_the_union_of_their_columns(spark, tmp_path):
     lake.on(day(3)).write(SILVER, "t", spark.sql("SELECT 3 AS id"))
     lake.on(day(3)).withdraw(SILVER, "t")
     merged = lake.read_dates(SILVER, "t", lake.run_dates(SILVER, "t"))
-    assert rows_of(merged, "run_date", "id", "early", "late") == [(day(1), 1, "x", None), (day(2), 2, None, "y")]
+    assert rows_of(merged, "run_date", "id", "early", "late") == [
+        (day(1), 1, "x", None),
+        (day(2), 2, None, "y"),
+    ]
 
 
 def test_an_undated_table_cannot_replace_daily_snapshots(spark, tmp_path):

@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.shop import assignment, bronze, day, item, meta, post, rows_of
+from tillhouse.cli import main
 from tillhouse.sources.datasets import ASSIGNMENTS, ITEM_META, ORDER_ITEMS, POSTS
 from tillhouse.storage.merging import MergeStore
 from tillhouse.streaming import matching, metadata, orphans, queries, sales, sessions
@@ -43,10 +44,11 @@ def at(clock):
 
 def test_an_order_counts_once_by_its_first_row_however_late(spark, tmp_path):
     live = Live(spark, tmp_path, sales.HOURLY_SALES_JOB)
-    first = live.after(ASSIGNMENTS, assignment(1), assignment(1, total_value="99"), assignment(2, fecha="junk"))
-    assert rows_of(first) == [(2026030212, "Web", 1, 1, 10)]
+    first = [assignment(1), assignment(1, total_value="99"), assignment(2, fecha="junk")]
+    assert rows_of(live.after(ASSIGNMENTS, *first)) == [(2026030212, "Web", 1, 1, 10)]
     later = [assignment(1, row_no=7), assignment(2, row_no=8), assignment(3, fecha="1999-01-01", row_no=9)]
-    assert rows_of(live.after(ASSIGNMENTS, *later), "time_id", "order_count") == [(1999010100, 1), (2026030212, 1)]
+    hours = rows_of(live.after(ASSIGNMENTS, *later), "time_id", "order_count")
+    assert hours == [(1999010100, 1), (2026030212, 1)]
 
 
 def test_a_micro_batch_that_spark_repeats_is_applied_once(spark, tmp_path, monkeypatch):
@@ -84,6 +86,22 @@ def test_a_late_assignment_joins_two_sessions(spark, tmp_path):
     assert hours(live.after(ASSIGNMENTS, between, early)) == [(1, 3, 3)]
 
 
+def test_sessions_join_across_months_and_other_months_are_not_rewritten(spark, tmp_path):
+    def counts_after(*times):
+        table = live.after(ASSIGNMENTS, *(assignment(1, post_date=f"2026-{time}:00") for time in times))
+        return [count for _, count in rows_of(table, "session_start", "assignment_count")]
+
+    def files_of_january():
+        return set(tmp_path.glob("store/staff_sessions/part=202601/*/*.parquet"))
+
+    live = Live(spark, tmp_path, sessions.SESSIONS_JOB)
+    assert counts_after("01-10 12:00", "03-31 23:00", "04-01 03:00") == [1, 1, 1]
+    january = files_of_january()
+    assert counts_after("04-01 00:30") == [1, 2, 1]
+    assert counts_after("04-01 02:15") == [1, 4]
+    assert january and files_of_january() == january
+
+
 def test_a_case_is_closed_by_its_order_or_dropped_if_the_feed_only_lagged(spark, tmp_path):
     live = Live(spark, tmp_path, orphans.CASES_JOB)
     opened = live.after(ORDER_ITEMS, item(1, 1), item(2, 2), item(3, None))
@@ -92,6 +110,28 @@ def test_a_case_is_closed_by_its_order_or_dropped_if_the_feed_only_lagged(spark,
     assert rows_of(live.after(ASSIGNMENTS, *known), "order_id", "wait_days") == [(None, None), (1, 5)]
 
 
+def test_the_command_works_off_a_feed_and_a_second_call_adds_nothing(spark, tmp_path):
+    feed, store = str(tmp_path / "feed"), MergeStore(spark, str(tmp_path / "store"))
+    bronze(spark, ITEM_META, [meta(1, "_qty", "2")]).write.parquet(feed)
+    for _ in range(2):
+        assert main(["stream", "line_metadata", feed, "--store", store.folder]) == 0
+    assert rows_of(metadata.current_metadata(store), "quantity", "update_count") == [(2, 1)]
+
+
+def test_with_an_interval_a_stream_keeps_running(spark, tmp_path):
+    live = Live(spark, tmp_path, metadata.METADATA_JOB)
+    folder = str(tmp_path / ITEM_META.name)
+    feed = read_feed(spark, folder, ITEM_META.history_schema)
+    stream = keep_current(live.store, live.job, [feed], interval="1 second")
+    try:
+        bronze(spark, ITEM_META, [meta(1, "_qty", "2")]).write.mode("append").parquet(folder)
+        stream.processAllAvailable()
+        assert stream.isActive
+    finally:
+        stream.stop()
+    assert rows_of(live.run(), "quantity", "update_count") == [(2, 1)]
+
+
 def test_a_replay_runs_in_as_many_micro_batches_as_asked(spark, messy_dir, tmp_path):
     queries.stream_source_ingest(spark, messy_dir, tmp_path, batches=4)
     assert len(list(Path(tmp_path, "checkpoint", "bronze", "commits").glob("[0-9]"))) == 4

@@ -90,9 +90,7 @@ class Baskets:
             (confidence * ratio(F.lit(self.count), "consequent_count")).alias("lift"),
         )
 
-    def affinity_groups(
-        self, min_baskets: int = 3, min_overlap: Fraction = Fraction(1, 20)
-    ) -> DataFrame:
+    def affinity_groups(self, min_baskets: int = 3, min_overlap: Fraction = Fraction(1, 20)) -> DataFrame:
         """Families of products that chains of links connect; an unlinked product stands alone.
 
         Two products are linked if they share `min_baskets` or more, and these are at least

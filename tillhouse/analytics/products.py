@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import ratio, snap_to_zero, total
 from tillhouse.model.extensions import with_returns_policy
+from tillhouse.operators.control import small_table
 from tillhouse.operators.joins import lookup, with_totals
 from tillhouse.operators.ranking import rank_all
-from tillhouse.operators.rows import one_row_each, small_table
+from tillhouse.operators.rows import one_row_each
 from tillhouse.operators.series import Span
 from tillhouse.storage.scratch import materialize
 
@@ -67,7 +68,9 @@ def abc_classes(product_lines: DataFrame) -> DataFrame:
 def size_color_mix(product_lines: DataFrame) -> DataFrame:
     """Lines, units and revenue by size, by colour and by both."""
     variants = product_lines.groupBy("order_item_size", "order_item_color").agg(
-        F.count("*").alias("line_count"), total("quantity").alias("units"), total("line_total").alias("revenue")
+        F.count("*").alias("line_count"),
+        total("quantity").alias("units"),
+        total("line_total").alias("revenue"),
     )
     size, color, unused = F.col("order_item_size"), F.col("order_item_color"), F.lit(None).cast("string")
     breakdowns = one_row_each(

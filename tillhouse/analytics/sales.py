@@ -55,8 +55,10 @@ def average_order_value(orders: DataFrame) -> DataFrame:
         total("total_value").alias("revenue"),
     )
     figures = months.columns[1:]
+    overall_without_orders = orders.sparkSession.sql("VALUES ('all', NULL, 0, 0, 0)")
     return (
         months.select(periods_of("month_start", "month", "year", "all"), *figures)
+        .union(overall_without_orders)
         .groupBy("grain", "period_start")
         .agg(*(F.sum(figure).alias(figure) for figure in figures))
         .withColumn("average_value", ratio("revenue", "valued_orders"))

@@ -59,7 +59,8 @@ def heavy_variants(product_lines: DataFrame, min_share: float) -> DataFrame:
         F.expr(f"approx_top_k_accumulate(variant, {TRACKED_VARIANTS}) AS sketch"), F.count("*").alias("lines")
     )
     merged = groups.groupBy(F.lit(True)).agg(
-        F.expr(f"approx_top_k_combine(sketch, {TRACKED_VARIANTS}) AS sketch"), F.sum("lines").alias("total_lines")
+        F.expr(f"approx_top_k_combine(sketch, {TRACKED_VARIANTS}) AS sketch"),
+        F.sum("lines").alias("total_lines"),
     )
     estimates = merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {TRACKED_VARIANTS}))", "total_lines")
     return (

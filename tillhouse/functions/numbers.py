@@ -51,14 +51,11 @@ def to_money(text: ColumnOrName, decimal_mark: str = ",") -> Column:
     """
     if decimal_mark not in GROUPING_MARKS:
         raise ValueError(f"decimal_mark must be ',' or '.', not {decimal_mark!r}")
-
-    def with_point(written: Column) -> Column:
-        ungrouped = F.replace(written, F.lit(GROUPING_MARKS[decimal_mark]))
-        return F.replace(ungrouped, F.lit(decimal_mark), F.lit("."))
-
-    plain, number = with_point(as_column(text)), with_point(strip(as_column(text)))
+    text, mark, point = as_column(text), F.lit(decimal_mark), F.lit(".")
+    is_plain = text.rlike(rf"\A(?>-?[0-9]+\{decimal_mark}?[0-9]*)\z")
+    number = F.replace(F.replace(strip(text), F.lit(GROUPING_MARKS[decimal_mark])), mark, point)
     return (
-        F.when(plain.rlike(r"\A(?>-?[0-9]+\.?[0-9]*)\z"), plain.try_cast(MONEY))
+        F.when(is_plain, F.replace(text, mark, point).try_cast(MONEY))
         .when(number.rlike(_CASTABLE), number.try_cast(MONEY))
         .when(number.rlike(rf"\A{_NUMBER}"), 0)
     )

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.model import gold, silver
-from tillhouse.operators.rows import small_table
+from tillhouse.operators.control import join_control
 from tillhouse.sources.archive import ExportArchive
 from tillhouse.sources.datasets import ASSIGNMENTS
 
@@ -24,20 +24,15 @@ def compare_snapshots(orders: DataFrame, run_dates: Iterable[date]) -> DataFrame
     Every order is offered to its own date as the new version and to the next date as the old one,
     so that a single aggregation compares any number of dates.
     """
-    steps = pairwise(sorted(run_dates))
-    comparisons = small_table(
-        orders.sparkSession,
-        [(snapshot, earlier, later) for earlier, later in steps for snapshot in (earlier, later)],
+    offered = join_control(
+        orders.select(F.col("run_date").alias("snapshot"), "order_id", F.struct(*COMPARED).alias("version")),
+        [(snapshot, *step) for step in pairwise(sorted(run_dates)) for snapshot in step],
         "snapshot date, previous_run_date date, run_date date",
+        "snapshot",
     )
-    versions = (
-        orders.select(F.col("run_date").alias("snapshot"), "order_id", F.struct(*COMPARED).alias("version"))
-        .join(comparisons, "snapshot")
-        .groupBy("run_date", "order_id", "previous_run_date")
-        .agg(
-            F.expr("max(version) FILTER (WHERE snapshot < run_date) AS old"),
-            F.expr("max(version) FILTER (WHERE snapshot = run_date) AS new"),
-        )
+    versions = offered.groupBy("run_date", "order_id", "previous_run_date").agg(
+        F.expr("max(version) FILTER (WHERE snapshot < run_date) AS old"),
+        F.expr("max(version) FILTER (WHERE snapshot = run_date) AS new"),
     )
     old, new = F.col("old"), F.col("new")
     change_kind = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")

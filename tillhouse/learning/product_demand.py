@@ -24,7 +24,8 @@ def fit(sales: DataFrame, training: Span, days: int) -> DataFrame:
     """The model for the next `days`: per product, its `daily_units` and its `season` factor."""
     units = F.least("quantity", F.lit(BULK_QUANTITY))
     lift = season_lift(sales, units, training, days, HALF_LIFE_DAYS)
-    into_season = F.pmod(F.datediff("order_date", F.lit(training.last)) + SEASON_MARGIN_DAYS, F.lit(YEAR.days))
+    days_ahead = F.datediff("order_date", F.lit(training.last))
+    into_season = F.pmod(days_ahead + SEASON_MARGIN_DAYS, F.lit(YEAR.days))
     in_season = total(units, where=into_season <= days + 2 * SEASON_MARGIN_DAYS)
     all_in_season, all_units = sales.agg(in_season, total(units)).first()
     usual = total(units) * (all_in_season / max(all_units, 1))

@@ -27,8 +27,9 @@ def _best(candidates: DataFrame, size: int) -> DataFrame:
 def _best_sellers_for_all(baskets: Baskets, size: int) -> DataFrame:
     """Each product beside enough best sellers to fill its list even if it is one of them."""
     products = baskets.members.groupBy("item").count()
-    leaders = products.orderBy(F.desc("count"), "item").limit(size + 1).toDF("suggested_id", "suggested_baskets")
-    offers = F.inline(leaders.agg(F.collect_list(F.struct("*"))).scalar())
+    leaders = products.orderBy(F.desc("count"), "item").limit(size + 1)
+    offer = F.expr("struct(item AS suggested_id, count AS suggested_baskets)")
+    offers = F.inline(leaders.agg(F.collect_list(offer)).scalar())
     return products.toDF("product_id", "baskets").select("*", offers).where("suggested_id != product_id")
 
 

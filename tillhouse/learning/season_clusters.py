@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.products import units_by_month_of_year
+from tillhouse.operators.control import join_control
 from tillhouse.storage.scratch import materialize
 
 MIN_UNITS = 12
@@ -58,4 +59,5 @@ def with_centre_distance(clustered: DataFrame, means: DataFrame) -> DataFrame:
     """Add each profile's Euclidean `centre_distance` to the mean of its cluster."""
     squares = F.zip_with("profile", "mean_profile", lambda own, mean: (own - mean) ** 2)
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square))
-    return clustered.join(means, "cluster_id").withColumn("centre_distance", distance)
+    beside_mean = join_control(clustered, means.collect(), means.schema, "cluster_id")
+    return beside_mean.withColumn("centre_distance", distance)

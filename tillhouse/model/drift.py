@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillhouse.model import silver
-from tillhouse.operators.rows import small_table
+from tillhouse.operators.control import small_table
 from tillhouse.session import in_parallel
 from tillhouse.sources.archive import ExportArchive
 from tillhouse.sources.datasets import ASSIGNMENTS

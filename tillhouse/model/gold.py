@@ -51,16 +51,21 @@ def with_order_calendar(orders: DataFrame) -> DataFrame:
     return orders.withColumns({"order_date": time.cast("date"), "time_id": times.hour_key(time)})
 
 
+def order_rows(assignments: DataFrame) -> DataFrame:
+    """What each assignment row with an `order_id` says of its order, and the row's loader columns."""
+    loader = [name for name in LOADER_COLUMNS if name in assignments.columns]
+    rows = assignments.select("order_id", F.col("fecha").alias("order_timestamp"), *ORDER_VALUES, *loader)
+    return rows.where("order_id IS NOT NULL")
+
+
 def first_order_rows(assignments: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Each order as its first assignment row states it, even if that row has no valid time.
 
     The result has the columns of `dim_order` and that row's loader columns. With
-    `per=["run_date"]`, every export is judged on its own.
+    `per=["run_date"]`, every export is taken on its own.
     """
-    loader = [name for name in LOADER_COLUMNS if name in assignments.columns]
-    rows = assignments.select("order_id", F.col("fecha").alias("order_timestamp"), *ORDER_VALUES, *loader)
-    first = first_per_key(rows.where("order_id IS NOT NULL"), [*per, "order_id"])
-    return with_order_calendar(first).select(*ORDER_COLUMNS, *loader)
+    first = with_order_calendar(first_per_key(order_rows(assignments), [*per, "order_id"]))
+    return first.select(*ORDER_COLUMNS, *(name for name in LOADER_COLUMNS if name in first.columns))
 
 
 def timed(orders: DataFrame) -> DataFrame:

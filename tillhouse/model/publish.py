@@ -20,9 +20,7 @@ UNTIMED_ORDERS = "untimed_orders"
 
 def require_sound_orders(orders: DataFrame) -> None:
     """Fail unless `order_id` is unique and `time_id` is never null."""
-    per_id = orders.groupBy("order_id").agg(
-        F.count("*").alias("copies"), F.count("time_id").alias("timed")
-    )
+    per_id = orders.groupBy("order_id").agg(F.count("*").alias("copies"), F.count("time_id").alias("timed"))
     repeated, untimed = per_id.selectExpr("count_if(copies > 1)", "count_if(timed < copies)").first()
     if repeated:
         raise DataQualityError(f"dim_order: {repeated} values of order_id are repeated")

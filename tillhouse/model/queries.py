@@ -35,16 +35,12 @@ def silver_order_items(spark: SparkSession, data: Data, output_dir: str | None =
     return _store(spark, data, output_dir, "silver_order_items")
 
 
-def silver_order_itemmeta(
-    spark: SparkSession, data: Data, output_dir: str | None = None
-) -> DataFrame:
+def silver_order_itemmeta(spark: SparkSession, data: Data, output_dir: str | None = None) -> DataFrame:
     """Pivot the key-value metadata to one typed row per line; each key's last value wins."""
     return _store(spark, data, output_dir, "silver_order_itemmeta")
 
 
-def silver_staff_assignment(
-    spark: SparkSession, data: Data, output_dir: str | None = None
-) -> DataFrame:
+def silver_staff_assignment(spark: SparkSession, data: Data, output_dir: str | None = None) -> DataFrame:
     """Type and clean the assignments, warning if their copies of the order id disagree."""
     return _store(spark, data, output_dir, "silver_staff_assignment")
 
@@ -95,14 +91,10 @@ def dim_product(spark: SparkSession, data: Data, output_dir: str | None = None)
     return Lake.for_output(spark, output_dir).write(GOLD, "dim_product", products)
 
 
-def dim_order_filled_times(
-    spark: SparkSession, data: Data, output_dir: str | None = None
-) -> DataFrame:
+def dim_order_filled_times(spark: SparkSession, data: Data, output_dir: str | None = None) -> DataFrame:
     """Build the order dimension with missing times taken from the posts; report what is left."""
     warehouse, lake = Warehouse.open(spark, data), Lake.for_output(spark, output_dir)
-    orders = extensions.dim_order_with_filled_times(
-        warehouse.silver_staff_assignment, warehouse.silver_posts
-    )
+    orders = extensions.dim_order_with_filled_times(warehouse.silver_staff_assignment, warehouse.silver_posts)
     stored = lake.write(GOLD, "dim_order_filled_times", orders)
     if untimed := lake.write(AUDIT, UNTIMED_ORDERS, gold.untimed(stored)).count():
         log.warning("%d orders still have no time: see %s", untimed, lake.path(AUDIT, UNTIMED_ORDERS))

@@ -17,7 +17,7 @@ from tillhouse.functions import as_column, built_once
 from tillhouse.functions.numbers import to_integer, to_money
 from tillhouse.functions.text import clean_text, split_item_name
 from tillhouse.functions.times import to_time
-from tillhouse.operators.rows import computed_once, last_of
+from tillhouse.operators.rows import last_of
 from tillhouse.sources.datasets import ASSIGNMENTS, ITEM_META, ORDER_ITEMS, POSTS, Dataset
 
 # The metadata keys that describe an order line, and the column that each becomes.
@@ -106,23 +106,21 @@ def attribute_updates(
     to one row per task without sorting the table.
     """
     keys = [key for key, name in LINE_ATTRIBUTES.items() if name in attributes]
-    rows = computed_once(
-        with_text_columns(bronze, ITEM_META.columns).where("meta_value IS NOT NULL"),
-        _line=id_column(bronze, "order_item_id"),
-        _key_no=F.array_position(F.lit(keys), clean_meta_key("meta_key")),
+    numbered = meta_values(bronze, keys).select(
+        "order_item_id", "row_no", "meta_value", F.array_position(F.lit(keys), F.col("meta_key")).alias("key")
     )
-    is_money = F.col("_key_no").isin([keys.index(key) + 1 for key in keys if key in MONEY_KEYS])
-    parsed = rows.where("_key_no > 0 AND _line IS NOT NULL").withColumns(
+    is_money = F.col("key").isin([keys.index(key) + 1 for key in keys if key in MONEY_KEYS])
+    parsed = numbered.withColumns(
         {
-            "_money": F.when(is_money, to_money("meta_value", formats.decimal_mark)),
-            "_integer": F.when(~is_money, to_integer("meta_value")),
+            "money": F.when(is_money, to_money("meta_value", formats.decimal_mark)),
+            "whole": F.when(~is_money, to_integer("meta_value")),
         }
     )
     values = []
     for number, key in enumerate(keys, start=1):
-        name, value = LINE_ATTRIBUTES[key], "_money" if key in MONEY_KEYS else "_integer"
-        values += [f"{value} AS {name}", f"IF(_key_no = {number}, row_no, NULL) AS {name}_row_no"]
-    return parsed.selectExpr("_line AS order_item_id", *values, "1L AS update_count")
+        name, value = LINE_ATTRIBUTES[key], "money" if key in MONEY_KEYS else "whole"
+        values += [f"{value} AS {name}", f"IF(key = {number}, row_no, NULL) AS {name}_row_no"]
+    return parsed.selectExpr("order_item_id", *values, "1L AS update_count")
 
 
 def latest_attributes(updates: DataFrame) -> DataFrame:
@@ -142,7 +140,8 @@ def order_itemmeta(
     bronze: DataFrame, formats: ValueFormats = ValueFormats(), attributes: Sequence[str] = ATTRIBUTES
 ) -> DataFrame:
     """Key-value metadata pivoted to one typed row per line; a key that never occurs gives nulls."""
-    return latest_attributes(attribute_updates(bronze, formats, attributes)).select("order_item_id", *attributes)
+    updates = attribute_updates(bronze, formats, attributes)
+    return latest_attributes(updates).select("order_item_id", *attributes)
 
 
 def order_id_mismatches(bronze: DataFrame) -> dict[str, Column]:

@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import ratio, total
+from tillhouse.operators.control import join_control
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.rows import small_table
 from tillhouse.storage.scratch import materialize
 
 VALUES_PER_BLOCK = 1 << 16
@@ -33,17 +33,18 @@ def rank_all(
     rows_before = list(accumulate((part["size"] for part in slices), initial=0))
     sum_before = list(accumulate((part["sum"] for part in slices), initial=0))
     sum_type = summary.schema["sum"].dataType.simpleString()
-    offsets = small_table(
-        rows.sparkSession,
-        [(s["_slice"], n, v, sum_before[-1]) for s, n, v in zip(slices, rows_before, sum_before)],
+    placed = join_control(
+        sliced,
+        [(part["_slice"], *before, sum_before[-1]) for part, *before in zip(slices, rows_before, sum_before)],
         f"_slice int, _rows_before bigint, _sum_before {sum_type}, grand_total {sum_type}",
+        "_slice",
     )
     so_far = Window.partitionBy("_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     added = [(F.col("_rows_before") + F.row_number().over(so_far)).alias(name)]
     if running:
         running_total = F.col("_sum_before") + F.coalesce(F.sum(weight).over(so_far), F.lit(0))
         added += [running_total.alias("running_total"), F.col("grand_total")]
-    return sliced.join(offsets, "_slice").select(*rows.columns, *added)
+    return placed.select(*rows.columns, *added)
 
 
 def describe_integers(
@@ -55,9 +56,7 @@ def describe_integers(
     counted over a histogram, within blocks of neighbouring values and then across the blocks, so
     the size of a window depends on the range of the values and never on the number of rows.
     """
-    histogram = rows.groupBy(*keys, value).agg(
-        F.count("*").alias("_rows"), F.count(value).alias("_values")
-    )
+    histogram = rows.groupBy(*keys, value).agg(F.count("*").alias("_rows"), F.count(value).alias("_values"))
     histogram = materialize(histogram.withColumn("_block", F.floor(F.col(value) / VALUES_PER_BLOCK)))
     group = Window.partitionBy(*keys)
     blocks = histogram.groupBy(*keys, "_block").agg(F.sum("_values").alias("_size"))

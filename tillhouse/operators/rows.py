@@ -5,11 +5,9 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import DecimalType, StructType
+from pyspark.sql.types import DecimalType
 
 
 def first_of(columns: Iterable[str], by: str) -> list[Column]:
@@ -50,13 +48,6 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", one_row_each([columns]))
 
 
-def small_table(spark: SparkSession, rows: Iterable[Sequence[object]], schema: StructType | str) -> DataFrame:
-    """A table of a few control rows that Spark can scan without starting Python workers."""
-    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
-
-
 def as_report(rows: DataFrame) -> DataFrame:
     """Present exact amounts as doubles. This comes last, after all sums and comparisons."""
     amounts = [field.name for field in rows.schema if isinstance(field.dataType, DecimalType)]

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions import quoted
-from tillhouse.operators.rows import small_table, union_all
+from tillhouse.operators.control import small_table
+from tillhouse.operators.rows import union_all
 from tillhouse.session import in_parallel
 from tillhouse.sources.datasets import DATASETS, LOADER_COLUMNS, dataset_of
 from tillhouse.sources.exports import CSV_SUFFIX, INGESTED, Exports, route_files
@@ -101,12 +102,14 @@ def describe_bronze(lake: Lake, files: Sequence[Row]) -> DataFrame:
         stored = lake.on(file.run_date).read(BRONZE, file.dataset)
         columns = [quoted(name) for name in stored.columns if name not in LOADER_COLUMNS]
         summary = stored.selectExpr(
+            f"DATE '{file.run_date}' AS run_date",
+            f"'{file.dataset}' AS dataset",
             "count(*) AS row_count",
             f"array({', '.join(f'count({column})' for column in columns)}) AS filled",
             f"min_by(array({', '.join(columns)}), row_no) AS first_row",
             f"max_by(array({', '.join(columns)}), row_no) AS last_row",
         )
-        summaries.append(summary.withColumns({"run_date": F.lit(file.run_date), "dataset": F.lit(file.dataset)}))
+        summaries.append(summary)
     headers = small_table(
         lake.spark,
         [(file.run_date, file.dataset, file.file_name, file.column_names) for file in files],

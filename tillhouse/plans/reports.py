@@ -6,6 +6,7 @@ import logging
 from collections.abc import Iterable, Mapping
 from datetime import date
 from decimal import Decimal
+from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -15,7 +16,8 @@ from pyspark.sql import functions as F
 from tillhouse.functions.numbers import total
 from tillhouse.model.gold import ORDER_SCHEMA
 from tillhouse.model.warehouse import LAYER_OF, Warehouse
-from tillhouse.operators.rows import small_table, union_all
+from tillhouse.operators.control import small_table
+from tillhouse.operators.rows import union_all
 from tillhouse.plans.daily import INTEGRITY_SUMMARY, RunStatus, run_status
 from tillhouse.quality.integrity import RELATIONSHIPS, integrity_summary
 from tillhouse.session import in_parallel
@@ -65,26 +67,27 @@ def run_report(day: Lake) -> DataFrame:
 def backfill_report(lake: Lake, statuses: Mapping[date, RunStatus]) -> DataFrame:
     """Per date: its status, its Bronze rows and, if it was published, the totals of its Gold."""
     published = [day for day, status in statuses.items() if status is RunStatus.PUBLISHED]
-    zeros = {day: [0, Decimal(0), 0, Decimal(0), 0] if day in published else [None] * 5 for day in statuses}
+    empty_gold, no_gold = (0, Decimal(0), 0, Decimal(0), 0), (None,) * 5
     dates = small_table(
         lake.spark,
-        [(day, status.value, 0, *zeros[day]) for day, status in statuses.items()],
+        [(day, statuses[day].value, 0, *(empty_gold if day in published else no_gold)) for day in statuses],
         f"run_date date, status string, bronze_rows bigint, order_count bigint, revenue {AMOUNT_TYPE},"
         f" line_count bigint, line_revenue {AMOUNT_TYPE}, orphan_rows bigint",
     )
-    parts = [dates]
+    contributions = [dates]
 
-    def add(layer: str, table: str, days: list[date], *figures: str) -> None:
-        if days:
-            parts.append(lake.read_dates(layer, table, days).selectExpr("run_date", *figures))
+    def add(layer: str, table: str, days: Iterable[date], *figures: str) -> None:
+        if stored := [day for day in days if lake.on(day).has(layer, table)]:
+            contributions.append(lake.read_dates(layer, table, stored).selectExpr("run_date", *figures))
 
     for dataset in DATASETS:
-        add(BRONZE, dataset, [day for day in statuses if lake.on(day).has(BRONZE, dataset)], "1 AS bronze_rows")
+        add(BRONZE, dataset, statuses, "1 AS bronze_rows")
     add(GOLD, "dim_order", published, "1 AS order_count", "total_value AS revenue")
     add(GOLD, "fact_order_items", published, "1 AS line_count", "line_total AS line_revenue")
     add(AUDIT, INTEGRITY_SUMMARY, published, "orphans AS orphan_rows")
-    sums = [F.sum(figure).alias(figure) for figure in dates.columns[2:]]
-    return dates.select("run_date", "status").join(union_all(parts).groupBy("run_date").agg(*sums), "run_date")
+    sums = [F.sum(figure).alias(figure) for figure in dates.drop("run_date", "status").columns]
+    totals = union_all(contributions).groupBy("run_date").agg(*sums)
+    return dates.select("run_date", "status").join(totals, "run_date")
 
 
 def published_orders(lake: Lake) -> DataFrame:
@@ -95,6 +98,15 @@ def published_orders(lake: Lake) -> DataFrame:
     return orders.unionByName(lake.read_dates(GOLD, "dim_order", days)) if days else orders
 
 
+class Check(NamedTuple):
+    """One line of a date's checklist; `observed` is None where there was nothing to measure."""
+
+    layer: str
+    object_name: str
+    observed: int | None
+    passed: bool
+
+
 def _count_rows(day: Lake, table: str) -> int | None:
     """A stored table's rows, or None if it is missing or cannot be read."""
     try:
@@ -117,16 +129,18 @@ def _count_orphans(day: Lake, readable: set[str]) -> dict[str, int]:
     return {row.relationship: row.orphans for row in integrity_summary(warehouse, links).collect()}
 
 
-def _check_day(day: Lake) -> list[tuple[date, str, str, int | None, bool]]:
+def _check_day(day: Lake) -> list[Check]:
     counts = dict(zip(RUN_TABLES, in_parallel(day.spark, lambda table: _count_rows(day, table), RUN_TABLES)))
-    orphans = _count_orphans(day, {table for table, rows in counts.items() if rows is not None})
+    readable = {table for table, rows in counts.items() if rows is not None}
+    orphans = _count_orphans(day, readable)
     checks = [
-        (layer, table, counts[table], counts[table] is not None if layer == BRONZE else bool(counts[table]))
+        Check(layer, table, counts[table], table in readable and (layer == BRONZE or counts[table] > 0))
         for table, layer in RUN_TABLES.items()
     ]
-    checks += [(AUDIT, link.name, orphans.get(link.name), orphans.get(link.name) == 0) for link in RELATIONSHIPS]
-    failures = sum(not passed for *_, passed in checks)
-    return [(day.run_date, *check) for check in [*checks, ("verdict", "all", failures, not failures)]]
+    for link in RELATIONSHIPS:
+        checks.append(Check(AUDIT, link.name, orphans.get(link.name), orphans.get(link.name) == 0))
+    failures = sum(not check.passed for check in checks)
+    return [*checks, Check("verdict", "all", failures, failures == 0)]
 
 
 def checklist(lake: Lake, run_dates: Iterable[date | str]) -> DataFrame:
@@ -135,9 +149,10 @@ def checklist(lake: Lake, run_dates: Iterable[date | str]) -> DataFrame:
     Bronze tables must exist, Silver and Gold tables must have rows, and no relationship may have
     orphans. A table that is missing or unreadable is a failed check, not an error.
     """
-    days = in_parallel(lake.spark, _check_day, map(lake.on, run_dates))
+    days = [lake.on(run_date) for run_date in run_dates]
+    checked = zip(days, in_parallel(lake.spark, _check_day, days))
     return small_table(
         lake.spark,
-        [check for checks in days for check in checks],
+        [(day.run_date, *check) for day, checks in checked for check in checks],
         "run_date date, layer string, object_name string, observed bigint, passed boolean",
     )

@@ -115,7 +115,7 @@ def restatements(meta: DataFrame, formats: silver.ValueFormats) -> DataFrame:
 
 
 def order_gate(assignments: DataFrame) -> DataFrame:
-    """Judge each export alone: it passes if the first row of each of its orders has a valid time."""
+    """Check each export alone: it passes if the first row of each of its orders has a valid time."""
     per_order = assignments.groupBy("run_date", "order_id").agg(
         F.count("*").alias("rows"), F.min_by("fecha", "row_no").alias("fecha")
     )
@@ -154,9 +154,7 @@ def export_volumes(bronze: Mapping[str, DataFrame]) -> DataFrame:
     The verdict is missing, low, high or normal. Small exports vary by chance, so one is low or
     high only if the usual export has `MIN_USUAL_ROWS`. The windows see one row per night.
     """
-    nights = union_all(
-        rows.select(F.lit(name).alias("dataset"), "run_date") for name, rows in bronze.items()
-    )
+    nights = union_all(rows.select(F.lit(name).alias("dataset"), "run_date") for name, rows in bronze.items())
     counted = nights.groupBy("dataset", "run_date").agg(F.count("*").alias("row_count"))
     same_weekday = Window.partitionBy("dataset", F.weekday("run_date")).orderBy("run_date")
     delivered = F.nullif("row_count", F.lit(0))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import total
@@ -45,13 +45,24 @@ _TRACES = {
 }
 
 
+def _dimension_no(name: str) -> int:
+    return list(DIMENSION_KEYS).index(name)
+
+
+def _relationship_name() -> Column:
+    return F.get(F.lit([link.name for link in RELATIONSHIPS]), "link").alias("relationship")
+
+
 def _used_keys(warehouse: Warehouse, relationships: Sequence[Relationship]) -> DataFrame:
-    """One row per fact row and foreign key, from a single scan of each fact."""
+    """One row per fact row and foreign key, from a single scan of each fact.
+
+    Relationships and dimensions go by number, as `link` and `dimension`, to keep the shuffle narrow.
+    """
     uses = []
     for fact, trace in _TRACES.items():
         links = [
-            {"relationship": link.name, "dimension": link.dimension, "key": F.col(link.key)}
-            for link in relationships
+            {"link": number, "dimension": _dimension_no(link.dimension), "key": F.col(link.key)}
+            for number, link in enumerate(relationships)
             if link.fact == fact
         ]
         if links:
@@ -61,7 +72,7 @@ def _used_keys(warehouse: Warehouse, relationships: Sequence[Relationship]) -> D
 
 def _known_keys(warehouse: Warehouse, relationships: Sequence[Relationship]) -> DataFrame:
     return union_all(
-        warehouse[name].select(F.lit(name).alias("dimension"), F.col(DIMENSION_KEYS[name]).alias("key"))
+        warehouse[name].selectExpr(f"{_dimension_no(name)} AS dimension", f"{DIMENSION_KEYS[name]} AS key")
         for name in sorted({link.dimension for link in relationships})
     )
 
@@ -75,19 +86,19 @@ def integrity_summary(
     each table is read once, and the rows of a hot key are counted before they are shuffled.
     """
     keys = union_all([_used_keys(warehouse, relationships), _known_keys(warehouse, relationships)])
-    names = dict(enumerate(link.name for link in relationships))
+    numbers = range(len(relationships))
     per_key = keys.groupBy("dimension", "key").agg(
-        F.bool_and(F.col("relationship").isNotNull()).alias("unknown"),
-        *(F.count_if(F.col("relationship") == name).alias(f"uses_{n}") for n, name in names.items()),
+        F.expr("bool_and(link IS NOT NULL) AS is_unknown"),
+        *(F.expr(f"count_if(link = {n}) AS uses_{n}") for n in numbers),
     )
     counts = per_key.agg(
-        *(total(f"uses_{n}").alias(f"rows_{n}") for n in names),
-        *(total(f"uses_{n}", where=F.col("unknown")).alias(f"orphans_{n}") for n in names),
+        *(total(f"uses_{n}").alias(f"rows_{n}") for n in numbers),
+        *(total(f"uses_{n}", where=F.col("is_unknown")).alias(f"orphans_{n}") for n in numbers),
     )
     return counts.select(
         one_row_each(
-            {"relationship": name, "fact_rows": F.col(f"rows_{n}"), "orphans": F.col(f"orphans_{n}")}
-            for n, name in names.items()
+            {"relationship": link.name, "fact_rows": F.col(f"rows_{n}"), "orphans": F.col(f"orphans_{n}")}
+            for n, link in enumerate(relationships)
         )
     )
 
@@ -96,14 +107,15 @@ def orphan_rows(warehouse: Warehouse) -> DataFrame:
     """Every orphan, once per relationship that it breaks, with what is needed to trace it."""
     used, known = _used_keys(warehouse, RELATIONSHIPS), _known_keys(warehouse, RELATIONSHIPS)
     orphans = lookup(used, known, "dimension", "key", how="left_anti")
-    return orphans.select("relationship", F.col("key").alias("missing_key"), *TRACE_COLUMNS)
+    return orphans.select(_relationship_name(), F.col("key").alias("missing_key"), *TRACE_COLUMNS)
 
 
 def missing_keys(warehouse: Warehouse) -> DataFrame:
     """Each key value, null included, that a fact uses and its dimension lacks."""
-    used = _used_keys(warehouse, RELATIONSHIPS).groupBy("relationship", "dimension", "key").count()
+    used = _used_keys(warehouse, RELATIONSHIPS).groupBy("link", "dimension", "key").count()
     missing = lookup(used, _known_keys(warehouse, RELATIONSHIPS), "dimension", "key", how="left_anti")
-    return missing.selectExpr("relationship", "key AS missing_key", "count AS orphan_rows")
+    named = missing.select(_relationship_name(), "key", "count")
+    return named.toDF("relationship", "missing_key", "orphan_rows")
 
 
 def preview(orphans: DataFrame, size: int) -> DataFrame:

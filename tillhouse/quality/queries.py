@@ -59,9 +59,7 @@ def calendar_coverage_gaps(spark: SparkSession, data: Data) -> DataFrame:
         "assignments_vs_posts": integrity.uncovered_hours(
             warehouse.fact_staff_orders, "assignment_time_id", gold.dim_time(warehouse.silver_posts)
         ),
-        "orders_vs_dim_time": integrity.uncovered_hours(
-            warehouse.dim_order, "time_id", warehouse.dim_time
-        ),
+        "orders_vs_dim_time": integrity.uncovered_hours(warehouse.dim_order, "time_id", warehouse.dim_time),
     }
     named = (hours.select(F.lit(check).alias("check_name"), "*") for check, hours in gaps.items())
     return as_report(union_all(named))
@@ -146,9 +144,7 @@ def order_line_reconciliation(spark: SparkSession, data: Data) -> DataFrame:
     return as_report(reconciliation.orders_against_lines(warehouse.dim_order, warehouse.priced_lines()))
 
 
-def dim_order_publish_gate(
-    spark: SparkSession, data: Data, output_dir: str | None = None
-) -> DataFrame:
+def dim_order_publish_gate(spark: SparkSession, data: Data, output_dir: str | None = None) -> DataFrame:
     """Apply the order dimension's hard check to every export, and publish those that pass."""
     assignments = Warehouse.open(spark, data).silver_staff_assignment
     return deliveries.publish_passing_exports(assignments, Lake.for_output(spark, output_dir))

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.csv import BYTE_ORDER_MARK, Dialect
 from tillhouse.functions.times import to_time
-from tillhouse.operators.rows import one_row_each, small_table
+from tillhouse.operators.control import small_table
+from tillhouse.operators.rows import one_row_each
 from tillhouse.sources.datasets import Dataset
 from tillhouse.sources.exports import CSV_SUFFIX, INGESTED, RECORDS_SCHEMA, Exports, route_files
 from tillhouse.sources.records import accepted, field_named, parse_files
@@ -68,8 +69,8 @@ class ExportArchive:
         return small_table(routed.sparkSession, taken, routed.schema)
 
     def parsed(self, files: DataFrame) -> DataFrame:
-        """The parsed records of `files`, accepted or not. The scan skips those of other files."""
-        return parse_files(self.records([file.file_id for file in files.collect()]), files, self.dialect)
+        """The parsed records of `files`, accepted or not, with the columns of `files`."""
+        return parse_files(self.all_records, files, self.dialect)
 
     def read_columns(
         self,

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.csv import BYTE_ORDER_MARK, Dialect
 from tillhouse.functions.times import to_time
-from tillhouse.operators.rows import small_table, union_all
+from tillhouse.operators.control import small_table
+from tillhouse.operators.rows import union_all
 from tillhouse.sources.exports import FILES_SCHEMA, RECORDS_SCHEMA
 from tillhouse.sources.framing import frame_records
 from tillhouse.sources.records import bronze_table, parse_records
@@ -89,9 +90,9 @@ class CsvFiles:
         filled = [file_id for file_id in file_ids if self._pieces[file_id]]
         if not filled:
             return small_table(self.spark, [], RECORDS_SCHEMA)
-        lines = union_all(self._lines(file_id) for file_id in filled)
+        records = frame_records(union_all(map(self._lines, filled)), self.dialect, scratch)
         # If lines end in bare carriage returns, the "header" is the whole file: keep it, to be rejected.
-        return frame_records(lines, self.dialect, scratch).where("row_no > 1 OR contains(record_bytes, X'0D')")
+        return records.where("row_no > 1 OR contains(record_bytes, X'0D')")
 
 
 def read_csv(

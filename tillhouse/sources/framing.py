@@ -11,13 +11,21 @@ so a record that was cut off is rejected alone.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from collections.abc import Iterator
+from itertools import groupby
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.csv import QUOTED_TEXT, Dialect
+from tillhouse.operators.control import join_control
 from tillhouse.storage.scratch import Scratch
 
 SPLIT = ["file_id", "part", "block"]
+_ENTRY_SCHEMA = (
+    "file_id bigint, part string, block bigint,"
+    " entered_inside boolean, lines_before bigint, open_since bigint"
+)
 
 
 def _read_both_ways(lines: DataFrame, dialect: Dialect) -> DataFrame:
@@ -44,40 +52,41 @@ def _read_both_ways(lines: DataFrame, dialect: Dialect) -> DataFrame:
     )
 
 
-def _chain(steps: DataFrame, in_order: WindowSpec) -> DataFrame:
-    """Add whether each step begins inside quotes, `if_outside` or `if_inside` at the window's start.
+def _scan_splits(lines: DataFrame, dialect: Dialect) -> DataFrame:
+    """Number each split's lines, and follow the quotes through it for both ways to enter it.
 
-    A step either keeps the state, flips it, or settles it whatever it was. So the state is the
-    last settled one, flipped once for each flip since.
+    `if_outside` and `if_inside` say whether a line begins inside quotes, and `start_if_...` on which
+    line its record starts. A line either keeps the state, flips it, or settles it whatever it was.
+    So the state is the last settled one, flipped once for each flip since.
     """
+    in_order = Window.partitionBy(*SPLIT).orderBy("arrival")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    flipped = F.count_if(F.expr("from_outside AND NOT from_inside")).over(earlier) % 2 == 1
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    flips = F.count_if(F.expr("from_outside AND NOT from_inside")).over(earlier)
     settles_to = F.expr("CASE WHEN from_outside = from_inside THEN from_outside != flipped END")
+    states = {
+        "if_outside": F.expr("coalesce(settled, false) != flipped"),
+        "if_inside": F.expr("coalesce(settled, true) != flipped"),
+    }
+    starts = {
+        f"start_{entry}": F.max(F.expr(f"IF({entry} AND fits, NULL, line_no)")).over(so_far)
+        for entry in states
+    }
     return (
-        steps.withColumn("flipped", flipped)
+        _read_both_ways(lines, dialect)
+        .withColumns({"line_no": F.row_number().over(in_order), "flipped": flips % 2 == 1})
         .withColumn("settled", F.last(settles_to, ignorenulls=True).over(earlier))
-        .selectExpr(
-            *steps.columns,
-            "coalesce(settled, false) != flipped AS if_outside",
-            "coalesce(settled, true) != flipped AS if_inside",
-        )
+        .withColumns(states)
+        .withColumns(starts)
+        .drop("arrival", "flipped", "settled")
     )
 
 
-def _scan_splits(lines: DataFrame, dialect: Dialect) -> DataFrame:
-    """Number each split's lines, and find where their records start for both ways to enter it."""
-    in_order = Window.partitionBy(*SPLIT).orderBy("arrival")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    numbered = _read_both_ways(lines, dialect).withColumn("line_no", F.row_number().over(in_order))
-    starts = {
-        f"start_{entry}": F.max(F.expr(f"IF({entry} AND fits, NULL, line_no)")).over(so_far)
-        for entry in ("if_outside", "if_inside")
-    }
-    return _chain(numbered, in_order).withColumns(starts).drop("arrival")
-
+def _split_entries(scanned: DataFrame) -> Iterator[tuple]:
+    """Per split: whether it begins inside a record, the lines before it, and where that record started.
 
-def _split_entries(scanned: DataFrame) -> DataFrame:
-    """Per split: the lines before it, whether it begins inside a record, and where that started."""
+    One row per split is collected, which is about as many as the scan had tasks.
+    """
     effects = scanned.groupBy(*SPLIT).agg(
         F.expr("max_by(IF(if_outside, from_inside, from_outside), line_no) AS from_outside"),
         F.expr("max_by(IF(if_inside, from_inside, from_outside), line_no) AS from_inside"),
@@ -85,16 +94,14 @@ def _split_entries(scanned: DataFrame) -> DataFrame:
         F.max("start_if_inside").alias("start_if_inside"),
         F.count("*").alias("lines"),
     )
-    in_order = Window.partitionBy("file_id").orderBy("part", "block")
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    last_start = F.expr("lines_before + IF(entered_inside, start_if_inside, start_if_outside)")
-    return (
-        _chain(effects, in_order)
-        .withColumnRenamed("if_outside", "entered_inside")
-        .withColumn("lines_before", F.coalesce(F.sum("lines").over(earlier), F.lit(0)))
-        .withColumn("open_since", F.max(last_start).over(earlier))
-        .select(*SPLIT, "entered_inside", "lines_before", "open_since")
-    )
+    for file_id, splits in groupby(sorted(effects.collect()), key=lambda split: split.file_id):
+        inside, lines_before, open_since = False, 0, None
+        for split in splits:
+            yield file_id, split.part, split.block, inside, lines_before, open_since
+            if last_start := split.start_if_inside if inside else split.start_if_outside:
+                open_since = lines_before + last_start
+            inside = split.from_inside if inside else split.from_outside
+            lines_before += split.lines
 
 
 def _without_line_end(text: Column) -> Column:
@@ -110,9 +117,7 @@ def frame_records(lines: DataFrame, dialect: Dialect, scratch: Scratch) -> DataF
     to its line feed.
     """
     scanned = scratch.materialize(_scan_splits(lines, dialect))
-    # One row per split, so no more than the scan had tasks.
-    entries = lines.sparkSession.createDataFrame(_split_entries(scanned).toArrow())
-    placed = scanned.join(entries, SPLIT).selectExpr(
+    placed = join_control(scanned, _split_entries(scanned), _ENTRY_SCHEMA, *SPLIT).selectExpr(
         "file_id",
         "line",
         "lines_before + line_no AS row_no",

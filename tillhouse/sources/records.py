@@ -1,4 +1,4 @@
-"""From raw CSV records to Bronze rows. Each record is judged alone, so nothing is shuffled."""
+"""From raw CSV records to Bronze rows. Each record is checked alone, so nothing is shuffled."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import quoted
 from tillhouse.functions.csv import Dialect, decode_record, field_values, is_well_quoted, split_fields
+from tillhouse.operators.control import join_control
 from tillhouse.operators.rows import computed_once
 from tillhouse.sources.datasets import DATASETS, LOADER_COLUMNS
 
@@ -26,14 +27,20 @@ def parse_records(records: DataFrame, width: Column | int, dialect: Dialect) ->
         .when(missing < 0, "surplus_fields")
     )
     decoded = records.withColumn("_text", decode_record("record_bytes", dialect))
-    judged = computed_once(decoded.withColumn("_fields", split_fields("_text", dialect)), reason=reason)
+    checked = computed_once(decoded.withColumn("_fields", split_fields("_text", dialect)), reason=reason)
     values = F.concat(field_values("_fields"), F.array_repeat(F.lit(None).cast("string"), missing))
-    return judged.select(*records.columns, values.alias("field_values"), "reason")
+    return checked.select(*records.columns, values.alias("field_values"), "reason")
 
 
 def parse_files(records: DataFrame, files: DataFrame, dialect: Dialect) -> DataFrame:
-    """Parse the records of all of `files`, each by its own header. `records` may be a stream."""
-    return parse_records(records.join(files, "file_id"), F.array_size("column_names"), dialect)
+    """Parse the records of `files`, each by its own header; the scan skips those of other files.
+
+    `files` is collected, since it has a few rows per night. `records` may be a stream.
+    """
+    listing = files.collect()
+    wanted = records.where(F.col("file_id").isin([file.file_id for file in listing]))
+    with_headers = join_control(wanted, listing, files.schema, "file_id")
+    return parse_records(with_headers, F.array_size("column_names"), dialect)
 
 
 def accepted(parsed: DataFrame) -> DataFrame:

@@ -17,10 +17,13 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.operators.rows import small_table
+from tillhouse.operators.control import small_table
 from tillhouse.storage.files import Files, join_path, literal_path
 from tillhouse.storage.scratch import Scratch
 
+# A partition is written by about this many tasks; adaptive execution merges or splits their shares.
+WRITERS_PER_PARTITION = 16
+
 
 def by_id_range(column: str, width: int = 1 << 24, parts: int = 1 << 16) -> str:
     """Partition by runs of `width` ids, wrapped around at most `parts` folders.
@@ -121,9 +124,11 @@ class Batch:
         copies, seen = self._copies(table), Observation()
         in_first_copy = [part for part, copy in copies.items() if copy == 0]
         spare = F.expr(f"IF(part IN ({', '.join([*in_first_copy, 'NULL'])}), 1, 0)")
-        placed = rows.to(StructType.fromDDL(table.schema)).withColumn("part", F.expr(table.part))
         (
-            placed.hint("rebalance", "part")
+            rows.to(StructType.fromDDL(table.schema))
+            .selectExpr("*", f"{table.part} AS part", f"pmod(hash(*), {WRITERS_PER_PARTITION}) AS writer")
+            .hint("rebalance", "part", "writer")
+            .drop("writer")
             .observe(seen, F.collect_set("part").alias("parts"))
             .withColumn("copy", spare)
             .write.option("partitionOverwriteMode", "dynamic")

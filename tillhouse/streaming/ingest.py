@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.csv import Dialect
@@ -15,10 +14,9 @@ from tillhouse.storage.lake import BRONZE, QUARANTINE
 from tillhouse.streaming.feeds import triggered
 
 PARTITIONS = ["dataset", "run_date"]
-# The header goes with each row, as it differs from file to file; Parquet stores it next to free.
+# Headers differ from file to file, so fields are kept as a list; `file_id` leads to their names.
 SCHEMAS = {
-    BRONZE: "row_no bigint, column_names array<string>, field_values array<string>,"
-    " dataset string, run_date date",
+    BRONZE: "row_no bigint, file_id bigint, field_values array<string>, dataset string, run_date date",
     QUARANTINE: "row_no bigint, reason string, record_bytes binary, dataset string, run_date date",
 }
 
@@ -36,7 +34,7 @@ def start_ingest(
     """
     parsed = parse_files(records, files, dialect)
     outputs = {
-        BRONZE: accepted(parsed).select("row_no", "column_names", "field_values", *PARTITIONS),
+        BRONZE: accepted(parsed).select("row_no", "file_id", "field_values", *PARTITIONS),
         QUARANTINE: rejected(parsed).select("row_no", "reason", "record_bytes", *PARTITIONS),
     }
     return [

@@ -42,7 +42,8 @@ def match_events(events: DataFrame) -> DataFrame:
     return (
         placed.toDF("order_id", "order_timestamp", "slot")
         .join(taken.toDF("taken_id", "staff_id", "assignment_timestamp", "taken_slot"), in_time, "left")
-        .select("order_id", "order_timestamp", "staff_id", "assignment_timestamp", delay.alias("delay_seconds"))
+        .select("order_id", "order_timestamp", "staff_id", "assignment_timestamp")
+        .withColumn("delay_seconds", delay)
     )
 
 

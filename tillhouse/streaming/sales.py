@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from tillhouse.functions.numbers import MONEY
 from tillhouse.incremental.exports import MergeJob
 from tillhouse.incremental.orders import FIGURES_SCHEMA, shift_totals
 from tillhouse.model import gold
@@ -12,7 +13,10 @@ from tillhouse.storage.merging import Batch, MergedTable, by_id_range
 
 # Untimed first rows are kept too, or a later row of the order would be taken for its first.
 FIRST_ORDER_ROWS = MergedTable(
-    "first_order_rows", f"{gold.ORDER_SCHEMA}, row_no bigint", by_id_range("order_id")
+    "first_order_rows",
+    "order_id bigint, order_timestamp timestamp_ntz, store_name string, num_items bigint,"
+    f" total_value {MONEY}, row_no bigint",
+    by_id_range("order_id"),
 )
 HOURLY_SALES = MergedTable(
     "hourly_sales", f"time_id bigint, store_name string, {FIGURES_SCHEMA}", "time_id div 10000"
@@ -21,9 +25,10 @@ HOURLY_SALES = MergedTable(
 
 def merge_hourly_sales(batch: Batch, arrivals: Warehouse) -> None:
     """Count each order once, by its first row, in the hour that it was placed however late it is."""
-    rows = gold.first_order_rows(arrivals.silver_staff_assignment)
-    before, after = batch.merge(FIRST_ORDER_ROWS, rows, lambda both: first_per_key(both, ["order_id"]))
-    shift_totals(batch, HOURLY_SALES, ["time_id", "store_name"], gold.timed(before), gold.timed(after))
+    rows = gold.order_rows(arrivals.silver_staff_assignment)
+    versions = batch.merge(FIRST_ORDER_ROWS, rows, lambda both: first_per_key(both, ["order_id"]))
+    before, after = (gold.with_order_calendar(gold.timed(orders)) for orders in versions)
+    shift_totals(batch, HOURLY_SALES, ["time_id", "store_name"], before, after)
 
 
 HOURLY_SALES_JOB = MergeJob((ASSIGNMENTS,), merge_hourly_sales, lambda store: store.read(HOURLY_SALES))
