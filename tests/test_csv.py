@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import io
 import random
+import re
 from datetime import date, datetime
 
 import pytest
@@ -12,6 +13,7 @@ import pytest
 from tests.shop import rows_of
 from tillhouse.functions.csv import NULL_TOKENS, Dialect
 from tillhouse.operators.control import small_table
+from tillhouse.sources import framing
 from tillhouse.sources.exports import FILES_SCHEMA, route_files
 from tillhouse.sources.folders import CsvFiles, read_csv
 from tillhouse.sources.records import parse_records, stored_names
@@ -80,7 +82,9 @@ def test_other_dialects(spark, tmp_path, separator, encoding):
     assert rows_of(table) == [(2, name, datetime(2026, 3, 29, 2, 30)), (3, None, None)]
 
 
-@pytest.mark.parametrize("options", [{"separator": '"'}, {"separator": ";;"}, {"encoding": "utf-16"}])
+@pytest.mark.parametrize(
+    "options", [{"separator": '"'}, {"separator": ";;"}, {"encoding": "utf-16"}, {"encoding": "unheard-of"}]
+)
 def test_dialects_that_cannot_be_read_are_refused(options):
     with pytest.raises(ValueError):
         Dialect(**options)
@@ -89,6 +93,7 @@ def test_dialects_that_cannot_be_read_are_refused(options):
 @pytest.mark.parametrize("split_bytes", [37, 400, 10**6])
 def test_a_written_file_reads_back_exactly_wherever_it_is_split(spark, configure, tmp_path, split_bytes):
     configure({"spark.sql.files.maxPartitionBytes": str(split_bytes)})
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
     draw = random.Random(split_bytes)
     marks = ["\n", "\n", "\r\n", '"', ",", "x", "é "]
     rows = [tuple("".join(draw.choices(marks, k=draw.randrange(1, 5))) for _ in "abc") for _ in range(150)]
@@ -112,6 +117,42 @@ def test_a_cut_off_record_does_not_swallow_those_after_it(spark, configure, tmp_
     assert records_in(spark, tmp_path / "a.csv") == list(zip([2, 3, 4, 5, 7, 8, 9, 10], records))
 
 
+@pytest.mark.parametrize("split_bytes", [150, 10**6])
+def test_random_damage_is_framed_as_by_reading_line_by_line(spark, configure, tmp_path, split_bytes):
+    configure({"spark.sql.files.maxPartitionBytes": str(split_bytes)})
+    configure({"spark.sql.files.maxPartitionNum": "3", "spark.sql.execution.arrow.maxRecordsPerBatch": "50"})
+    draw = random.Random(split_bytes)
+    lines = ["".join(draw.choices('"",x', k=draw.randrange(5))) for _ in range(1500)]
+    (tmp_path / "a.csv").write_text("".join(f"{line}\n" for line in ["header", *lines]))
+
+    field = r'("([^"]|"")*"|(?!")[^,\n]*)'
+    expected, pending = [], []
+
+    def text_with(*more):
+        return "\n".join(line for _, line in [*pending, *more])
+
+    def is_open(text):
+        return re.fullmatch(rf'({field},)*"([^"]|"")*', text)
+
+    for numbered in enumerate(lines, start=2):
+        if pending and re.fullmatch(rf"{field}(,{field})*", text_with(numbered)):
+            expected, pending = [*expected, (pending[0][0], text_with(numbered))], []
+        elif is_open(text_with(numbered)):
+            pending.append(numbered)
+        elif is_open(numbered[1]):
+            expected, pending = expected + pending, [numbered]
+        else:
+            expected, pending = [*expected, *pending, numbered], []
+    assert records_in(spark, tmp_path / "a.csv") == [(no, text.encode()) for no, text in expected + pending]
+
+
+def test_two_stray_quotes_far_apart_do_not_fuse_the_lines_between(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(framing, "LONGEST_RECORD_LINES", 3)
+    records = [b'1,"cut off', b"2,b", b"3,c", b'4,size 5"', b'5,"three\nshort\nlines"']
+    (tmp_path / "a.csv").write_bytes(b"\n".join([b"id,text", *records]))
+    assert records_in(spark, tmp_path / "a.csv") == list(enumerate(records, start=2))
+
+
 def test_a_file_with_bare_carriage_returns_is_not_mistaken_for_its_header(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes(b"id,text\r1,a\r2,b")
     assert records_in(spark, tmp_path / "a.csv") == [(1, b"id,text\r1,a\r2,b")]

@@ -102,6 +102,13 @@ def test_reports_and_merges_run_on_a_published_date(spark, backfilled, tmp_path)
     assert rows_of(sales, "store_name", "order_count") == [("Mall", 1), ("Web", 1)]
 
 
+def test_a_ranking_is_printed_from_the_top(backfilled, capsys):
+    place = ["--base-dir", str(backfilled[0].base_dir), "--run-date", "2026-03-02"]
+    assert main(["query", "store_ranking", *place, "--rows", "1"]) == 0
+    printed = capsys.readouterr().out
+    assert "Web" in printed and "Mall" not in printed
+
+
 def test_across_dates_a_later_export_wins_wherever_its_rows_stand_in_the_file(spark, tmp_path):
     base_dir, store, rebuilt = (str(tmp_path / name) for name in ("lake", "lines", "rebuilt"))
     corrected = {"order_itemmeta.csv": "order_item_id,meta_key,meta_value\n11,_line_total,8\n"}
@@ -155,6 +162,7 @@ def test_a_stopped_run_is_resumed_from_what_is_complete(spark, tmp_path, stopped
     with pytest.raises(InterruptedError):
         daily.run_day(spark, tmp_path, day(2), RunOptions(on_write=stop))
     assert reports.published_orders(Lake(spark, tmp_path)).isEmpty()
+    assert main(["query", "store_ranking", "--base-dir", str(tmp_path), "--run-date", "2026-03-02"]) == 1
     bronze = files_of(tmp_path, day(2), BRONZE)
 
     assert daily.run_day(spark, tmp_path, day(2), resume=True) is RunStatus.PUBLISHED

@@ -57,7 +57,8 @@ def test_integers_must_be_whole_and_fit_64_bits(spark, either_ansi_mode):
     limits = {str(2**63 - 1): 2**63 - 1, str(-(2**63)): -(2**63), "0" * 50 + "7": 7}
     junk = ["2.5", "1,0", "", ".", "abc", "1 2", "\x013", "٣", "0x1F", "1e", "3d", str(2**63), None]
     nearly = ["1e-30", "3." + "0" * 40 + "1", "0." + "9" * 40, "1e-99999999999", "1e99999999999"]
-    check(spark, to_integer("text"), whole | limits | dict.fromkeys(junk + nearly))
+    slow_to_expand = ["1e-99999999", "1e99999999", "1e2147483647"]
+    check(spark, to_integer("text"), whole | limits | dict.fromkeys(junk + nearly + slow_to_expand))
 
 
 def test_money_has_a_decimal_comma_and_dots_mean_nothing(spark, either_ansi_mode):
@@ -73,6 +74,7 @@ def test_money_has_a_decimal_comma_and_dots_mean_nothing(spark, either_ansi_mode
         "99999999999999,9999": "99999999999999.9999",
     }
     junk = ["1,2,3", "9,95 €", "inf", "nan", "", ".", "1 000", "1e14", "99999999999999,99995", None]
+    junk += ["1e99999999", "1e2147483647"]
     expected = {text: Decimal(amount) for text, amount in amounts.items()} | dict.fromkeys(junk)
     check(spark, to_money("text"), expected)
 

@@ -13,7 +13,7 @@ from tillhouse.incremental.exports import merge_exports, merged_dates
 from tillhouse.incremental.lines import LINES_JOB
 from tillhouse.incremental.orders import CURRENT_ORDERS, DAILY_SALES_JOB, ORDERS_JOB
 from tillhouse.specs import specification
-from tillhouse.storage.merging import Batch, MergeStore
+from tillhouse.storage.merging import Batch, MergedTable, MergeStore
 
 FAR_ID = 50_000_000
 CORRECTED = [
@@ -58,6 +58,15 @@ def test_a_month_that_was_emptied_does_not_bring_back_its_old_rows(spark, store)
     assert revenues == [[(1, 10)], [(1, 20)], [(2, 30)], [(1, 5), (2, 30)], [(1, 6), (2, 30)]]
 
 
+def test_a_batch_cannot_replace_a_partition_that_it_has_not_read(spark, store):
+    table = MergedTable("numbers", "id bigint", "id div 10")
+    with store.batch("first") as batch:
+        batch.replace(table, [], spark.range(20))
+    with pytest.raises(RuntimeError, match="unread"), store.batch("second") as batch:
+        batch.replace(table, ["0"], spark.range(11))
+    assert (store.progress(), store.read(table).count()) == ("first", 20)
+
+
 def test_an_export_without_a_valid_time_offers_nothing(spark, store):
     rows = [assignment(1, run_date=day(1)), assignment(1, fecha="", run_date=day(2))]
     history = shop(spark, assignments=rows)

@@ -11,7 +11,7 @@ from tillhouse.errors import DataQualityError
 from tillhouse.model import gold
 from tillhouse.operators.control import small_table
 from tillhouse.quality import integrity, queries, ranges
-from tillhouse.quality.reconciliation import copy_differences
+from tillhouse.quality.copies import copy_differences
 from tillhouse.quality.rules import Rule, Unique, check_rules
 from tillhouse.sources.datasets import ITEM_META
 from tillhouse.storage.lake import AUDIT, Lake
@@ -118,6 +118,15 @@ def test_copies_are_compared_as_multisets_of_whole_rows(spark):
         copy_differences(source, copy.drop("meta_id"))
 
 
+def test_checksums_notice_values_that_only_changed_places(spark):
+    intact = [meta(1, "key", "value", row_no=row_no) for row_no in range(1000, 1200)]
+    source = [meta(1, "a", None, row_no=1), meta(1, "k", "x", row_no=200), meta(1, "k", "y", row_no=201)]
+    copy = [meta(1, None, "a", row_no=1), meta(1, "k", "y", row_no=200), meta(1, "k", "x", row_no=201)]
+    differences = copy_differences(*(bronze(spark, ITEM_META, rows + intact) for rows in (source, copy)))
+    expected = [(row_no, count) for row_no in (1, 200, 201) for count in (0, 1)]
+    assert rows_of(differences, "row_no", "source_count") == expected
+
+
 def test_an_amount_with_a_decimal_point_is_measured_and_found(spark):
     totals = ["19,95"] * 4 + ["19.95"]
     metas = [row for line, total in enumerate(totals) for row in sale(line, total)]

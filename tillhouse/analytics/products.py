@@ -33,14 +33,16 @@ def top_products(product_lines: DataFrame, items: DataFrame, size: int) -> DataF
         F.min_by("row_no", "order_item_id").alias("row_no"),
     )
     winners = products.orderBy(F.desc("revenue"), "product_id").take(size)
-    ranked = small_table(
+    earliest_lines = items.where(F.col("row_no").isin([product.row_no for product in winners]))
+    names = dict(earliest_lines.select("row_no", "order_item_name").collect())
+    return small_table(
         items.sparkSession,
-        [(rank, *product) for rank, product in enumerate(winners, start=1)],
-        f"revenue_rank int, {products.schema.toDDL()}",
-    )
-    names = items.where(F.col("row_no").isin([product.row_no for product in winners]))
-    return ranked.join(names.selectExpr("row_no", "order_item_name AS product_name"), "row_no").select(
-        "product_id", "revenue_rank", "product_name", "revenue", "units", "order_count"
+        [
+            (product_id, rank, names[row_no], *figures)
+            for rank, (product_id, *figures, row_no) in enumerate(winners, start=1)
+        ],
+        "product_id bigint, revenue_rank int, product_name string, revenue decimal(28,4), units bigint,"
+        " order_count bigint",
     )
 
 

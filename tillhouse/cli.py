@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from tillhouse.catalog import MERGE_JOBS, QUERIES, STREAM_JOBS
 from tillhouse.errors import DataQualityError
+from tillhouse.functions import as_column
 from tillhouse.functions.csv import Dialect
 from tillhouse.incremental.exports import merge_exports
 from tillhouse.model.silver import ValueFormats
@@ -45,6 +46,14 @@ def _day(args: Namespace) -> Lake:
     return Lake(build_session(), args.base_dir, run_date)
 
 
+def _published(args: Namespace) -> Warehouse:
+    """While a date is being run again, its tables are a mix of old and new ones."""
+    day = _day(args)
+    if daily.run_status(day) is not RunStatus.PUBLISHED:
+        raise DataQualityError(f"{day.run_date} is not published")
+    return Warehouse.published(day)
+
+
 def _show(report: DataFrame, args: Namespace) -> None:
     report.show(args.rows, truncate=60)
 
@@ -109,6 +118,8 @@ def rebuild(args: Namespace) -> bool:
 def merge(args: Namespace) -> bool:
     """Merge one date's Bronze into a table that is kept current across dates."""
     day = _day(args)
+    if daily.run_status(day) is RunStatus.STARTED:
+        raise DataQualityError(f"the ingestion of {day.run_date} has not finished")
     bronze = Warehouse.across_dates(day, _formats(args), [day.run_date])
     if not merge_exports(MergeStore(day.spark, args.store), MERGE_JOBS[args.table], bronze, [day.run_date]):
         log.info("%s was merged before", day.run_date)
@@ -144,12 +155,13 @@ def query(args: Namespace) -> bool:
     elif args.all_dates:
         data = Warehouse.across_dates(Lake(spark, args.base_dir), _formats(args))
     else:
-        data = Warehouse.published(_day(args))
+        data = _published(args)
     result = function(spark, data, **chosen)
     if args.save:
         result.write.parquet(args.save)
     else:
-        _show(result, args)
+        ranks = [name for name in result.columns if name.endswith("_rank")]
+        _show(result.orderBy(*map(as_column, [*ranks, *result.columns])), args)
     return True
 
 

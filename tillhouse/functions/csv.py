@@ -56,7 +56,11 @@ class Dialect:
     def __post_init__(self) -> None:
         if len(self.separator) != 1 or not self.separator.isascii() or self.separator in '"\r\n':
             raise ValueError(f"cannot separate fields by {self.separator!r}")
-        if not self.is_utf8 and not self._extends_ascii_bytewise():
+        try:
+            is_readable = self.is_utf8 or self._extends_ascii_bytewise()
+        except LookupError:
+            is_readable = False
+        if not is_readable:
             raise ValueError(f"{self.encoding} is neither UTF-8 nor a one-byte extension of ASCII")
 
     def _extends_ascii_bytewise(self) -> bool:

@@ -20,10 +20,10 @@ GROUPING_MARKS = {",": ".", ".": ","}
 NEGLIGIBLE = 1e-9
 
 _NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
-# Spark's decimal cast refuses `0e999` and spends minutes on `1e-99999999`, so it sees neither.
 _ZERO = r"[+-]?[0.]++(?:[eE]|\z)"
-_VANISHING = r".*[eE]-0*+[0-9]{5}"
-_CASTABLE = rf"\A(?!{_ZERO}|{_VANISHING}){_NUMBER}"
+_HUGE_EXPONENT = r"0*+[0-9]{5}"
+# Spark's `try_cast` refuses `0e999`, spends minutes on `1e-99999999` and throws on `1e2147483647`.
+_CASTABLE = rf"\A(?!{_ZERO}|.*[eE][+-]?{_HUGE_EXPONENT}){_NUMBER}"
 
 
 @built_once
@@ -57,7 +57,7 @@ def to_money(text: ColumnOrName, decimal_mark: str = ",") -> Column:
     return (
         F.when(is_plain, F.replace(text, mark, point).try_cast(MONEY))
         .when(number.rlike(_CASTABLE), number.try_cast(MONEY))
-        .when(number.rlike(rf"\A{_NUMBER}"), 0)
+        .when(number.rlike(rf"\A(?={_ZERO}|.*[eE]-{_HUGE_EXPONENT}){_NUMBER}"), 0)
     )
 
 

@@ -9,7 +9,6 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions import as_column
 from tillhouse.functions.numbers import total
 from tillhouse.functions.times import seconds_between
 from tillhouse.model.silver import ORDER_ID_COPIES, id_column, order_id_mismatches
@@ -89,18 +88,3 @@ def orders_against_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
         .fillna(0, ["line_count", "line_units", "line_value"])
         .withColumns({"units_gap": units_gap, "value_gap": value_gap, "status": status})
     )
-
-
-def copy_differences(source: DataFrame, copy: DataFrame) -> DataFrame:
-    """Each distinct whole row that the two tables hold a different number of times.
-
-    An exact copy gives no rows. One aggregation finds the differences in both directions, where
-    `exceptAll` would shuffle both tables twice.
-    """
-    if sorted(source.columns) != sorted(copy.columns):
-        raise ValueError(f"the copy has the columns {copy.columns}, its source {source.columns}")
-    both = source.withColumn("_copied", F.lit(False)).unionByName(copy.withColumn("_copied", F.lit(True)))
-    counts = both.groupBy(*map(as_column, source.columns)).agg(
-        F.count_if(~F.col("_copied")).alias("source_count"), F.count_if("_copied").alias("copy_count")
-    )
-    return counts.where("source_count != copy_count")

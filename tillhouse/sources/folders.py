@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import codecs
 import csv
 from collections.abc import Collection, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.functions.csv import BYTE_ORDER_MARK, Dialect
+from tillhouse.functions.csv import Dialect
 from tillhouse.functions.times import to_time
 from tillhouse.operators.control import small_table
 from tillhouse.operators.rows import union_all
@@ -62,7 +63,7 @@ class CsvFiles:
         if not self._pieces[file_id]:
             return None
         raw = self._files.first_line(self._pieces[file_id][0])
-        header = raw.decode(self.dialect.encoding, "replace").removeprefix(BYTE_ORDER_MARK)
+        header = raw.removeprefix(codecs.BOM_UTF8).decode(self.dialect.encoding, "replace")
         try:
             return next(csv.reader([header], delimiter=self.dialect.separator)) or [""]
         except csv.Error:
@@ -81,7 +82,6 @@ class CsvFiles:
             f"{file_id}L AS file_id",
             "_metadata.file_name AS part",
             "_metadata.file_block_start AS block",
-            "monotonically_increasing_id() AS arrival",
             "value AS line",
         )
 

@@ -5,8 +5,8 @@ records after it. Here a file is read as lines, split by split. What a line does
 "are we inside a quoted field?" is worked out for both possible answers, as is the effect of each
 whole split. Chaining the splits' effects then tells every split how it really begins.
 
-Lines are joined only if their quote is closed properly. Otherwise each stays a record of its own,
-so a record that was cut off is rejected alone.
+Only the lines of records that span several are shuffled. They are joined if their quote is closed
+properly. Otherwise each stays a record of its own, so a record that was cut off is rejected alone.
 """
 
 from __future__ import annotations
@@ -14,14 +14,18 @@ from __future__ import annotations
 from collections.abc import Iterator
 from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.csv import QUOTED_TEXT, Dialect
 from tillhouse.operators.control import join_control
+from tillhouse.operators.rows import last_of
+from tillhouse.sources.quotes import FOLLOWED_SCHEMA, follow_quotes
 from tillhouse.storage.scratch import Scratch
 
 SPLIT = ["file_id", "part", "block"]
+# A quote that stays open for longer is taken for damage, so that two stray ones cannot fuse a file.
+LONGEST_RECORD_LINES = 1_000_000
 _ENTRY_SCHEMA = (
     "file_id bigint, part string, block bigint,"
     " entered_inside boolean, lines_before bigint, open_since bigint"
@@ -53,33 +57,12 @@ def _read_both_ways(lines: DataFrame, dialect: Dialect) -> DataFrame:
 
 
 def _scan_splits(lines: DataFrame, dialect: Dialect) -> DataFrame:
-    """Number each split's lines, and follow the quotes through it for both ways to enter it.
-
-    `if_outside` and `if_inside` say whether a line begins inside quotes, and `start_if_...` on which
-    line its record starts. A line either keeps the state, flips it, or settles it whatever it was.
-    So the state is the last settled one, flipped once for each flip since.
-    """
-    in_order = Window.partitionBy(*SPLIT).orderBy("arrival")
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    flips = F.count_if(F.expr("from_outside AND NOT from_inside")).over(earlier)
-    settles_to = F.expr("CASE WHEN from_outside = from_inside THEN from_outside != flipped END")
-    states = {
-        "if_outside": F.expr("coalesce(settled, false) != flipped"),
-        "if_inside": F.expr("coalesce(settled, true) != flipped"),
-    }
-    starts = {
-        f"start_{entry}": F.max(F.expr(f"IF({entry} AND fits, NULL, line_no)")).over(so_far)
-        for entry in states
-    }
-    return (
-        _read_both_ways(lines, dialect)
-        .withColumns({"line_no": F.row_number().over(in_order), "flipped": flips % 2 == 1})
-        .withColumn("settled", F.last(settles_to, ignorenulls=True).over(earlier))
-        .withColumns(states)
-        .withColumns(starts)
-        .drop("arrival", "flipped", "settled")
+    """Number each split's lines, and follow the quotes through it for both ways to enter it."""
+    flagged = _read_both_ways(lines, dialect).withColumns(
+        {"split": F.xxhash64(*SPLIT), "line": F.col("line").cast("binary")}
     )
+    followed = flagged.mapInArrow(follow_quotes, f"{flagged.schema.toDDL()}, {FOLLOWED_SCHEMA}")
+    return followed.drop("split", "from_outside", "from_inside", "fits")
 
 
 def _split_entries(scanned: DataFrame) -> Iterator[tuple]:
@@ -87,21 +70,16 @@ def _split_entries(scanned: DataFrame) -> Iterator[tuple]:
 
     One row per split is collected, which is about as many as the scan had tasks.
     """
-    effects = scanned.groupBy(*SPLIT).agg(
-        F.expr("max_by(IF(if_outside, from_inside, from_outside), line_no) AS from_outside"),
-        F.expr("max_by(IF(if_inside, from_inside, from_outside), line_no) AS from_inside"),
-        F.max("start_if_outside").alias("start_if_outside"),
-        F.max("start_if_inside").alias("start_if_inside"),
-        F.count("*").alias("lines"),
-    )
-    for file_id, splits in groupby(sorted(effects.collect()), key=lambda split: split.file_id):
+    last_lines = scanned.groupBy(*SPLIT).agg(*last_of(scanned.drop(*SPLIT, "line").columns, "line_no"))
+    for file_id, splits in groupby(sorted(last_lines.collect()), key=lambda split: split.file_id):
         inside, lines_before, open_since = False, 0, None
         for split in splits:
             yield file_id, split.part, split.block, inside, lines_before, open_since
-            if last_start := split.start_if_inside if inside else split.start_if_outside:
+            last_start = split.start_if_inside if inside else split.start_if_outside
+            if last_start > 0:
                 open_since = lines_before + last_start
-            inside = split.from_inside if inside else split.from_outside
-            lines_before += split.lines
+            inside = split.open_if_inside if inside else split.open_if_outside
+            lines_before += split.line_no
 
 
 def _without_line_end(text: Column) -> Column:
@@ -113,26 +91,26 @@ def _without_line_end(text: Column) -> Column:
 def frame_records(lines: DataFrame, dialect: Dialect, scratch: Scratch) -> DataFrame:
     """Assemble lines into `row_no`, `file_id` and `record_bytes`; `row_no` is the first line's number.
 
-    `lines` has the columns of `SPLIT`, `arrival`, which orders a split's lines, and the `line` up
-    to its line feed.
+    `lines` comes straight from a scan, with the columns of `SPLIT` and each `line` up to its line feed.
     """
     scanned = scratch.materialize(_scan_splits(lines, dialect))
+    start_in_split = "IF(entered_inside, start_if_inside, start_if_outside)"
     placed = join_control(scanned, _split_entries(scanned), _ENTRY_SCHEMA, *SPLIT).selectExpr(
         "file_id",
-        "line",
+        "string(line) AS line",
         "lines_before + line_no AS row_no",
-        "coalesce(lines_before + IF(entered_inside, start_if_inside, start_if_outside), open_since)"
-        " AS start",
-        "IF(entered_inside, if_inside, if_outside) AND fits AS continues",
-        "IF(IF(entered_inside, if_inside, if_outside), from_inside, from_outside) AS ends_inside",
-    )
-    closed = placed.where("continues AND NOT ends_inside").selectExpr(
-        "file_id", "start", "start AS closed_start"
+        f"IF({start_in_split} = 0, open_since, lines_before + {start_in_split}) AS start",
+        f"{start_in_split} < line_no AS continues",
+        "IF(entered_inside, open_if_inside, open_if_outside) AS ends_inside",
+        "open_if_inside OR open_if_outside OR least(start_if_inside, start_if_outside) < line_no AS may_span",
     )
+    # `may_span` does not depend on how the split is entered, so it discards most lines in the scan.
+    spanning = placed.where("may_span AND (continues OR ends_inside)")
+    last_lines = spanning.where(f"NOT ends_inside AND row_no - start < {LONGEST_RECORD_LINES}")
+    closed = last_lines.selectExpr("file_id", "start", "start AS closed_start")
     in_file_order = F.sort_array(F.collect_list(F.struct("row_no", "line")))["line"]
     joined = (
-        placed.where("continues OR ends_inside")
-        .join(closed, ["file_id", "start"], "left")
+        spanning.join(closed, ["file_id", "start"], "left")
         .groupBy(F.coalesce("closed_start", "row_no").alias("record"), "file_id")
         .agg(F.array_join(in_file_order, "\n").alias("line"))
     )

@@ -136,6 +136,8 @@ class Batch:
         )
         written = {str(part): 1 - copies.get(str(part), 1) for part in seen.get["parts"]}
         untouched = {part: copy for part, copy in copies.items() if part not in parts}
+        if unread := written.keys() & untouched.keys():
+            raise RuntimeError(f"{table.name}: rows would replace the unread partitions {sorted(unread)}")
         self.new_copies[table.name] = untouched | written
         return self._store.read_copies(table, written)
 
