@@ -72,6 +72,11 @@ def ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
     return F.try_divide(as_column(numerator).cast("double"), as_column(denominator).cast("double"))
 
 
+def cents_per_unit(amount: str, quantity: str) -> Column:
+    """A unit price in whole cents, cut towards zero, so that equal prices compare as equal."""
+    return F.expr(f"{amount} * 100 div {quantity}")
+
+
 def add_present(left: ColumnOrName, right: ColumnOrName) -> Column:
     """The sum of whichever of two values is present; null only when both are null."""
     return F.coalesce(as_column(left) + as_column(right), left, right)

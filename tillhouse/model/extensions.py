@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.numbers import ratio
+from tillhouse.functions.numbers import cents_per_unit, ratio
 from tillhouse.functions.text import title_case
 from tillhouse.model import gold
 from tillhouse.operators.joins import lookup
@@ -157,3 +157,14 @@ def product_name_versions(dated_product_lines: DataFrame) -> DataFrame:
         .agg(F.sum("votes").alias("votes"))
     )
     return dated_versions(votes, "product_id", "product_name")
+
+
+def product_price_versions(dated_product_lines: DataFrame) -> DataFrame:
+    """Each product's list price as dated versions: in each month, the most usual one before discounts.
+
+    Taking the most usual price rather than the mean keeps mistyped amounts out of it.
+    """
+    sales = dated_product_lines.where("quantity > 0 AND line_subtotal > 0")
+    priced = sales.withColumn("list_price", cents_per_unit("line_subtotal", "quantity") / 100)
+    votes = monthly_votes(priced, "product_id", "list_price", "order_date")
+    return dated_versions(votes, "product_id", "list_price")

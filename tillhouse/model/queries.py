@@ -168,6 +168,13 @@ def product_name_history(spark: SparkSession, data: Data, output_dir: str | None
     return Lake.for_output(spark, output_dir).write(GOLD, "product_name_history", versions)
 
 
+def product_price_history(spark: SparkSession, data: Data, output_dir: str | None = None) -> DataFrame:
+    """Store each product's list price as dated versions, since no export holds a price list."""
+    lines = Warehouse.open(spark, data).dated_product_lines("quantity", "line_subtotal")
+    versions = extensions.product_price_versions(lines)
+    return Lake.for_output(spark, output_dir).write(GOLD, "product_price_history", versions)
+
+
 def assignments_with_schema_drift(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

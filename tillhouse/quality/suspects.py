@@ -8,7 +8,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.numbers import ratio, total
+from tillhouse.functions.numbers import cents_per_unit, ratio, total
 from tillhouse.functions.text import clean_text, title_case
 from tillhouse.model.silver import meta_values
 from tillhouse.operators.joins import lookup
@@ -26,7 +26,7 @@ def overpriced_sales(product_lines: DataFrame, factor: int) -> DataFrame:
     `19.9` read with a decimal comma is ten times too much and `19.95` a hundred times, while
     discounts only ever lower a price.
     """
-    cents = F.expr("line_total * 100 div quantity").alias("cents")
+    cents = cents_per_unit("line_total", "quantity").alias("cents")
     sales = materialize(
         product_lines.where("quantity > 0 AND line_total > 0").select(
             "order_item_id", "order_id", "product_id", "quantity", "line_total", cents

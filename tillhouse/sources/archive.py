@@ -83,6 +83,7 @@ class ExportArchive:
 
         Values stay text, except that `date_columns` are read as times.
         """
+        # As in `computed_once`, the generator keeps later filters from splitting each record again.
         texts = one_row_each([{name: field_named(name) for name in [*columns, *date_columns]}])
         rows = accepted(self.parsed(files)).select("row_no", "file_id", "run_date", texts)
         return rows.withColumns({name: to_time(name, time_pattern) for name in date_columns})
