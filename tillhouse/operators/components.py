@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.rows import one_row_each
-from tillhouse.storage.scratch import materialize
+from tillhouse.storage.scratch import Scratch
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -39,7 +39,9 @@ def _are_stars(edges: DataFrame) -> bool:
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     """Map each linked `node` to its `root`, the lowest node of its component. Roots get no row."""
     ordered = links.select(F.greatest(left, right).alias("high"), F.least(left, right).alias("low"))
-    edges = materialize(ordered.where("high > low").distinct())
+    scratch = Scratch(links.sparkSession)
+    edges = scratch.materialize(ordered.where("high > low").distinct())
     while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        previous, edges = edges, scratch.materialize(_small_star(_large_star(edges)))
+        scratch.release(previous)
     return edges.toDF("node", "root")

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.storage.scratch import materialize
 
+HOT_KEYS = 4096
+
 
 def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") -> DataFrame:
     """Attach to `rows` the columns of `table`, which has one row per key. Null matches null.
@@ -23,6 +25,20 @@ def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") ->
     return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def split_lookup(rows: DataFrame, table: DataFrame, key: str, uses: str, how: str = "inner") -> DataFrame:
+    """An inner or left `lookup` in a stored table whose column `uses` counts the rows of each key.
+
+    The `HOT_KEYS` most used keys are broadcast, so their rows stay where they are. Only the other
+    rows are shuffled, and none of their keys has more than one part in `HOT_KEYS` of all rows.
+    Adaptive execution is not needed for this.
+    """
+    if table.count() <= HOT_KEYS:
+        return lookup(rows, F.broadcast(table), key, how=how)
+    hot = F.broadcast(table.orderBy(F.desc(uses), key).limit(HOT_KEYS))
+    others = lookup(rows, hot, key, how="left_anti")
+    return lookup(rows, hot, key, how="inner").unionByName(lookup(others, table, key, how=how))
+
+
 def with_totals(rows: DataFrame, value: str, totals: Mapping[str, Sequence[str]]) -> DataFrame:
     """Add sums of `value`; `totals` maps each new column to its grouping keys, if any.
 

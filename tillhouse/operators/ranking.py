@@ -17,36 +17,44 @@ from tillhouse.storage.scratch import materialize
 VALUES_PER_BLOCK = 1 << 16
 
 
-def rank_all(
-    rows: DataFrame, order: Sequence[Column | str], name: str, running: str | None = None
-) -> DataFrame:
-    """Number all rows from 1 in `order`, which must leave no ties, as the column `name`.
+def running_totals(rows: DataFrame, order: Sequence[Column | str], **amounts: Column) -> DataFrame:
+    """For each amount add `running_<name>`, its sum up to the row in `order`, and `grand_<name>`.
 
-    With `running`, also add that column's `running_total` in the same order and its `grand_total`.
-    The rows are cut into ordered slices that are numbered side by side. Only the count and the sum
-    of each slice are collected, and there are no more slices than shuffle partitions.
+    The order must leave no ties. The rows are cut into ordered slices that are summed side by side.
+    Only the sums of each slice are collected, and there are no more slices than shuffle partitions.
     """
-    weight = F.col(running) if running else F.lit(0)
     sliced = materialize(rows.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id()))
-    summary = sliced.groupBy("_slice").agg(F.count("*").alias("size"), total(weight).alias("sum"))
+    sums = F.struct(*(total(amount).alias(name) for name, amount in amounts.items()))
+    summary = sliced.groupBy("_slice").agg(sums.alias("sums"))
     slices = sorted(summary.collect())
-    rows_before = list(accumulate((part["size"] for part in slices), initial=0))
-    sum_before = list(accumulate((part["sum"] for part in slices), initial=0))
-    sum_type = summary.schema["sum"].dataType.simpleString()
+    before = list(zip(*(accumulate([part.sums[name] for part in slices], initial=0) for name in amounts)))
+    sums_type = summary.schema["sums"].dataType.simpleString()
     placed = join_control(
         sliced,
-        [(part["_slice"], *before, sum_before[-1]) for part, *before in zip(slices, rows_before, sum_before)],
-        f"_slice int, _rows_before bigint, _sum_before {sum_type}, grand_total {sum_type}",
+        [(part["_slice"], earlier, before[-1]) for part, earlier in zip(slices, before)],
+        f"_slice int, _before {sums_type}, _grand {sums_type}",
         "_slice",
     )
     so_far = Window.partitionBy("_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    added = [(F.col("_rows_before") + F.row_number().over(so_far)).alias(name)]
-    if running:
-        running_total = F.col("_sum_before") + F.coalesce(F.sum(weight).over(so_far), F.lit(0))
-        added += [running_total.alias("running_total"), F.col("grand_total")]
+    added = []
+    for name, amount in amounts.items():
+        running = F.col("_before")[name] + F.coalesce(F.sum(amount).over(so_far), F.lit(0))
+        added += [running.alias(f"running_{name}"), F.col("_grand")[name].alias(f"grand_{name}")]
     return placed.select(*rows.columns, *added)
 
 
+def rank_all(
+    rows: DataFrame, order: Sequence[Column | str], name: str, running: str | None = None
+) -> DataFrame:
+    """Number all rows from 1 in `order`, which must leave no ties, as the column `name`.
+
+    With `running`, also add that column's `running_total` in the same order and its `grand_total`.
+    """
+    amounts = {"total": F.col(running)} if running else {}
+    counted = running_totals(rows, order, rows_seen=F.lit(1), **amounts)
+    return counted.withColumnRenamed("running_rows_seen", name).drop("grand_rows_seen")
+
+
 def describe_integers(
     rows: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, Fraction]
 ) -> DataFrame:

@@ -43,6 +43,11 @@ class Files:
         location = self._path(path)
         return location.getFileSystem(self._settings), location
 
+    def uri(self, path: str) -> str:
+        """A path with its scheme and authority, so that it means the same on every machine."""
+        system, location = self.locate(path)
+        return system.makeQualified(location).toUri().toASCIIString()
+
     def exists(self, path: str) -> bool:
         system, location = self.locate(path)
         return system.exists(location)
@@ -101,9 +106,12 @@ class Files:
             stream.close()
 
     def write_json(self, path: str, content: Any) -> None:
+        self.write_bytes(path, json.dumps(content).encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
         system, location = self.locate(path)
         stream = system.create(location, True)
         try:
-            stream.write(json.dumps(content).encode())
+            stream.write(content)
         finally:
             stream.close()

@@ -46,6 +46,7 @@ class Scratch:
         self._system, self._location = Files(spark).locate(self.folder)
         self._system.mkdirs(self._location)
         self._system.deleteOnExit(self._location)
+        self._paths: dict[DataFrame, str] = {}
 
     def __enter__(self) -> Scratch:
         return self
@@ -58,7 +59,14 @@ class Scratch:
         """Compute `rows` now and return them as a stored table."""
         path = join_path(self.folder, uuid4().hex)
         rows.write.parquet(path)
-        return self.spark.read.schema(rows.schema).parquet(literal_path(path))
+        stored = self.spark.read.schema(rows.schema).parquet(literal_path(path))
+        self._paths[stored] = path
+        return stored
+
+    def release(self, stored: DataFrame) -> None:
+        """Free a table that `materialize` returned and that nothing will read again."""
+        _, location = Files(self.spark).locate(self._paths.pop(stored))
+        self._system.delete(location, True)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
