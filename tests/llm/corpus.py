@@ -24,8 +24,8 @@ CLASHING = (
 # Characters and strings around which tokenizers split, normalise or merge in special ways.
 AWKWARD = [
     *"aAeElLrRsStTvVdm019 .,!?<|>=-_\n\t\r",
-    *" \u0085\u001c 　᠎​‍﻿\x00\x0b",
-    *"éßİΣΩÅẠ̸̊́한한中。、がกำक़😀²Ⅻ",
+    *"\u00a0\u0085\u001c\u2003\u3000\u180e\u200b\u200d\ufeff\x00\x0b",
+    *"éßİΣΩÅ\u212b\u0301\u0323\u0338\u1112\u1161\u11ab한中。、か\u3099กำ\u0958😀²Ⅻ",
     *["'", "'", "'ll", "'RE", "'ve", "  ", " \n", "the", "ing", "<|endoftext|>", "<|startoftext|>", "<|end"],
 ]
 

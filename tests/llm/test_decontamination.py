@@ -42,7 +42,8 @@ def test_hits_equal_brute_force_on_repetitive_texts(spark, window):
     def text(least, most):
         return " ".join(rng.choices(["a", "A,", "b", "é"], [5, 3, 4, 1], k=rng.randint(least, most)))
 
-    items = [*((n % 30, text(5, 25)) for n in range(40)), (None, "é é a"), (40, None), (41, "?"), (42, "a " * 40)]
+    items = [(n % 30, text(5, 25)) for n in range(40)]
+    items += [(None, "é é a"), (40, None), (41, "?"), (42, "a " * 40)]
     rows = [*((n, text(0, 60)) for n in range(200)), (200, "a " * 300), *odd_rows(2000)]
     found = find_contamination(documents(spark, rows), benchmark(spark, items), window).collect()
     assert bag((r.doc_id, r.n_words, r.n_hit, tuple(r.item_ids)) for r in found) == bag(
@@ -58,9 +59,13 @@ def test_the_longest_matches_are_located_and_their_documents_removed(spark):
         (3, " ".join(item[9:15])),
         (None, "so WHAT, now"),
     ]
-    table, items = documents(spark, [*rows, *odd_rows()], 1), benchmark(spark, [(7, " ".join(item)), (8, "What now?")])
+    table = documents(spark, [*rows, *odd_rows()], partitions=1)
+    items = benchmark(spark, [(7, " ".join(item)), (8, "What now?")])
     found = find_contamination(table, items).where("n_hit > 0").select("doc_id", "matches")
-    assert dict(found.collect()) == {1: [(700_000, 27, "7", 5), (700_028, 10, "7", 0)], None: [(1, 2, "8", 0)]}
+    assert dict(found.collect()) == {
+        1: [(700_000, 27, "7", 5), (700_028, 10, "7", 0)],
+        None: [(1, 2, "8", 0)],
+    }
     kept = drop_contaminated(table, items)
     assert kept.columns == table.columns
     assert bag(kept.select("doc_id", "text")) == bag([*rows[1:3], *odd_rows()])

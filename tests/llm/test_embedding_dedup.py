@@ -66,9 +66,11 @@ def test_links_and_classes_equal_brute_force_with_crowds_cut_into_tiles(spark, m
 def test_odd_vectors_and_ids(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [1.0, float("inf")]]
     rows = list(enumerate(2 * unusable, 100))
-    rows += [(1, [3.0, 4.0]), (1, [3.0, 4.0]), (None, [3e200, 4.1e200]), (2, [3.0, 4.0, 0.0]), (None, [-1.0, 0.0])]
+    rows += [(2, [3.0, 4.0, 0.0]), (None, [-1.0, 0.0])]
+    rows += [(1, [3.0, 4.0]), (1, [3.0, 4.0]), (None, [3e200, 4.1e200])]
     expected = [(vec_id, 0, vec_id, True) for vec_id in [*range(100, 112), 2, None]]
-    assert bag(deduplicate(spark, rows)) == bag([*expected, (1, 2, 1, True), (1, 2, 1, True), (None, 2, 1, False)])
+    expected += [(1, 2, 1, True), (1, 2, 1, True), (None, 2, 1, False)]
+    assert bag(deduplicate(spark, rows)) == bag(expected)
 
 
 def test_no_vectors_give_no_rows(spark):

@@ -48,7 +48,8 @@ def found(spark, model):
         "nothing": ("not an address", None),
         "boilerplate": (None, f"<nav>{page('en')}</nav><script>{page('en')}</script>{page('fr', 3)}<!-- the"),
     }
-    rows = identify(spark, model, [*((None, *row) for row in crowd), *((n, *row) for n, row in enumerate(cases.values()))])
+    numbered = [(number, *row) for number, row in enumerate(cases.values())]
+    rows = identify(spark, model, [(None, *row) for row in crowd] + numbered)
     assert len(rows) == len(crowd) + len(cases) and all(1 / 3 <= row.confidence <= 1 for row in rows)
     return {list(cases)[row.page_id]: row for row in rows if row.page_id is not None}
 
@@ -73,7 +74,8 @@ def test_the_prior_is_smoothed_level_by_level(found):
 
 
 def test_addresses_are_split_into_host_domain_and_suffix(spark):
-    urls = ["http://a.b.example.co.uk./x?y=z.de", "https://example.fr#top", "http://192.0.2.1:80/", "mailto:x", None]
+    urls = ["http://a.b.example.co.uk./x?y=z.de", "https://example.fr#top", "http://192.0.2.1:80/"]
+    urls += ["mailto:x", None]
     hosts = small_table(spark, zip(urls), "url string").select(markup.host("url").alias("host"))
     assert hosts.select("host", markup.domain("host"), markup.suffix("host")).collect() == [
         ("a.b.example.co.uk", "example.co.uk", "co.uk"),

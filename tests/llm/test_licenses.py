@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 from tests.llm.corpus import alphanumeric_words, bag, documents, odd_rows, prose
 from tillhouse.llm.license_templates import BASE_PHRASES, NOTICES
@@ -12,7 +13,9 @@ from tillhouse.llm.licenses import license_spans, scan_licenses
 def plain_scan(text):
     words = alphanumeric_words(text)
     phrases = [(phrase.label, alphanumeric_words(phrase.text)) for phrase in BASE_PHRASES]
-    found = [(at, label) for at in range(len(words)) for label, own in phrases if words[at : at + len(own)] == own]
+    found = [
+        (at, label) for at in range(len(words)) for label, own in phrases if words[at : at + len(own)] == own
+    ]
     first, last = (found[0][0], found[-1][0]) if found else (None, None)
     return len(words), len(found), first, last, tuple(sorted({label for _, label in found}))
 
@@ -21,9 +24,11 @@ def test_base_phrases_equal_brute_force(spark):
     rng = random.Random(1)
     words = "CC cc-BY by General\npublic LICENSE all rights, reserved. Àll licenſe".split(" ")
     rows = [(n, " ".join(rng.choices(words, k=rng.randrange(80)))) for n in range(300)]
-    rows += [(300, prose(1, 50_000) + " cc by" * 3000), (None, "cc by"), (7, "CC BY"), (7, "CC BY"), *odd_rows(99)]
+    rows += [(300, prose(1, 50_000) + " cc by" * 3000), (None, "cc by"), (7, "CC BY"), (7, "CC BY")]
+    rows += odd_rows(99)
     scanned = scan_licenses(documents(spark, rows)).collect()
-    assert bag((*row[:5], tuple(row.base_labels)) for row in scanned) == bag((i, *plain_scan(t)) for i, t in rows)
+    expected = bag((doc_id, *plain_scan(text)) for doc_id, text in rows)
+    assert bag((*row[:5], tuple(row.base_labels)) for row in scanned) == expected
     assert all(set(row.base_labels) <= set(row.labels) and row.score == bool(row.labels) for row in scanned)
 
 
@@ -34,8 +39,8 @@ def test_every_notice_finds_itself(spark):
 
 def test_shifted_diagonals_are_one_span_and_lookalikes_are_none(spark):
     edited = (
-        "permission is hereby granted free of charge to any natural person obtaining a copy of this software and"
-        " associated documentation files"
+        "permission is hereby granted free of charge to any natural person obtaining a copy"
+        " of this software and associated documentation files"
     )
     rows = [
         (1, f"{prose(1, 30)} {edited} {prose(2)}"),
@@ -47,8 +52,8 @@ def test_shifted_diagonals_are_one_span_and_lookalikes_are_none(spark):
     assert bag(spans) == bag([(1, "mit", 30, 21, 1 - 1 / 20), (2, "apache-2.0", 0, 7, 1 - 1 / 8)])
 
 
-def test_the_scan_runs_no_python_and_takes_empty_input(spark):
-    scanned = scan_licenses(documents(spark, [(1, "cc by")]))
-    assert not any(name in scanned._jdf.queryExecution().executedPlan().toString() for name in ("Python", "Arrow"))
+def test_the_scan_runs_no_python_and_takes_empty_input(spark, capsys):
+    scan_licenses(documents(spark, [(1, "cc by")])).explain()
+    assert not re.search("Python|Arrow|Pandas|RDD", capsys.readouterr().out)
     assert scan_licenses(documents(spark, [])).isEmpty()
     assert scan_licenses(documents(spark, [(1, "cc by")]), (), ()).first().labels == []

@@ -47,7 +47,8 @@ def test_each_source_meets_its_target_with_complete_epochs_first(rows, planned):
     targets = reshared(sizes, weights, 1.5 * sum(sizes.values()))
     assert 0 < sum(targets[source] < 2 * sizes[source] for source in sizes) < len(sizes)
     for source, members in by_source.items():
-        assert all((r.source_size, r.target) == (sizes[source], pytest.approx(targets[source])) for r in members)
+        ((source_size, target),) = {(row.source_size, row.target) for row in members}
+        assert (source_size, target) == (sizes[source], pytest.approx(targets[source]))
         assert abs(sum(row.taken for row in members) - targets[source]) <= max(r.size for r in members) / 2
         epochs = targets[source] // max(sizes[source], 1)
         assert {row.copies for row in members if row.size} <= {epochs, min(epochs + 1, 2)}

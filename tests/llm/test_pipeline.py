@@ -27,7 +27,11 @@ def data_folder(spark, folder, rows):
 
 @pytest.fixture(scope="module")
 def folder(spark, tmp_path_factory):
-    planted = [(1001, text_of(1), "b"), (1002, text_of(2).replace(" ", "  ", 1), "a"), (1003, f"{prose(3000)} {ITEM}", "a")]
+    planted = [
+        (1001, text_of(1), "b"),
+        (1002, text_of(2).replace(" ", "  ", 1), "a"),
+        (1003, f"{prose(3000)} {ITEM}", "a"),
+    ]
     rows = [*((n, text_of(n), "ab"[n % 5 > 0]) for n in range(300)), *planted, *odd_rows(300)]
     return data_folder(spark, tmp_path_factory.mktemp("corpus"), rows)
 

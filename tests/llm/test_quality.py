@@ -25,7 +25,8 @@ def text_of(number):
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [*((n, text_of(n)) for n in range(300)), *odd_rows()]
-    labels = [*((n, int(n % 4 > 0)) for n in range(300)), (1, 1), (2, None), (3, 7), (None, 0), (9004, 1), (77777, 0)]
+    labels = [(n, int(n % 4 > 0)) for n in range(300)]
+    labels += [(1, 1), (2, None), (3, 7), (None, 0), (9004, 1), (77777, 0)]
     return train_quality_model(documents(spark, rows), small_table(spark, labels, LABELS), ["n_chars > 300"])
 
 
@@ -58,7 +59,8 @@ def test_unseen_junk_goes_and_unseen_prose_stays_with_all_columns(spark, model):
 
 
 def test_odd_rows_get_scores_that_depend_on_nothing_but_the_row(spark, model):
-    scores = [bag(score_quality(documents(spark, odd_rows(), n), model).select("text", "score")) for n in (1, 5)]
+    tables = [documents(spark, odd_rows(), partitions) for partitions in (1, 5)]
+    scores = [bag(score_quality(table, model).select("text", "score")) for table in tables]
     assert scores[0] == scores[1] and scores[0].total() == len(odd_rows())
     assert len(scores[0]) == len({text for _, text in odd_rows()})
     assert all(0 <= score <= 1 for _, score in scores[0])

@@ -24,7 +24,8 @@ def texts(sample_dir):
 
 
 def encode(name, texts):
-    encodings = load_tokenizer(read_tokenizer(name)).encode_batch(list(texts.values()), add_special_tokens=False)
+    tokenizer = load_tokenizer(read_tokenizer(name))
+    encodings = tokenizer.encode_batch(list(texts.values()), add_special_tokens=False)
     return [encoding.ids for encoding in encodings]
 
 
@@ -46,7 +47,8 @@ def test_license_mentions(spark, sample_dir):
 
 
 def test_archived_pages(spark, sample_dir):
-    assert_same_rows(queries.archived_pages(spark, sample_dir), run_sql(specification("archived_pages"), sample_dir))
+    found = queries.archived_pages(spark, sample_dir)
+    assert_same_rows(found, run_sql(specification("archived_pages"), sample_dir))
 
 
 def test_text_duplicates(spark, sample_dir, texts):
@@ -65,8 +67,8 @@ def test_benchmark_overlap(spark, sample_dir, texts):
 
 
 def test_quality_scores_are_right_on_held_out_documents(spark, sample_dir):
-    labelled = queries.quality_scores(spark, sample_dir).join(queries.read_table(spark, sample_dir, "labels"), "doc_id")
-    rows = labelled.collect()
+    labels = queries.read_table(spark, sample_dir, "labels")
+    rows = queries.quality_scores(spark, sample_dir).join(labels, "doc_id").collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 3 == 1) for row in rows)
     assert np.mean([row.predicted == row.quality for row in rows if row.held_out]) > 0.98
 

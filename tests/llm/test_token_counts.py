@@ -23,7 +23,8 @@ def count(definition):
 
 
 def test_every_prefix_has_its_exact_count(spark, definition, count):
-    texts = [*awkward_texts(3000), prose(1), "It'll be 2024, they'RE sure.\n\nYes", "a" * 300, "ab" * 99 + "!" * 70]
+    texts = [prose(1), "It'll be 2024, they'RE sure.\n\nYes", "a" * 300, "ab" * 99 + "!" * 70]
+    texts += awkward_texts(3000)
     for row in count_tokens(documents(spark, enumerate(texts)), definition).collect():
         assert row.prefix_tokens == [count(row.text[: end + 1]) for end in range(len(row.text))], row.text
 
@@ -39,7 +40,8 @@ def test_budgets_are_answered_from_a_stored_table(spark, definition, count, tmp_
 
 
 def test_odd_rows_and_texts_without_spaces(spark, definition, count):
-    rows = [*odd_rows(), (1, "a" * 50_000), (2, "7" * 50_000), (3, " " * 50_000 + "x"), (4, "中文" * 9000 + "が")]
+    rows = [*odd_rows(), *enumerate(["a" * 50_000, "7" * 50_000, " " * 50_000 + "x"])]
+    rows.append((4, "中文" * 9000 + "\u304b\u3099"))
     counted = count_tokens(documents(spark, rows), definition).select("doc_id", "n_tokens")
     assert bag(counted) == bag((doc_id, count(text)) for doc_id, text in rows)
     assert count_tokens(documents(spark, []), definition).isEmpty()

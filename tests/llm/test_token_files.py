@@ -26,7 +26,8 @@ def expected_ids(definition, rows):
 @pytest.mark.parametrize("percentile", [0, 50, 90, 100])
 def test_blocks_round_trip(percentile):
     rng = np.random.default_rng(percentile)
-    values = np.array([rng.integers(0, 2**bits, BLOCK) for bits in range(33)] + [[2**32 - 1] * BLOCK], np.uint32)
+    of_every_width = [rng.integers(0, 2**bits, BLOCK) for bits in range(33)]
+    values = np.array([*of_every_width, [2**32 - 1] * BLOCK], np.uint32)
     values[::2, 5] = 2**32 - 1
     for blocks in (values, values[-1:]):
         data, sizes = pack_blocks(blocks, percentile)

@@ -76,7 +76,8 @@ def test_the_files_are_plain_warc_to_any_decompressor_and_end_in_a_seek_table(in
         while first_line := stream.readline():
             fields = dict(line[:-2].split(b": ", 1) for line in iter(stream.readline, b"\r\n"))
             block = stream.read(int(fields[b"Content-Length"]))
-            assert (first_line, block[:15], stream.read(4)) == (b"WARC/1.1\r\n", b"HTTP/1.1 200 OK", b"\r\n\r\n")
+            assert first_line == b"WARC/1.1\r\n" and block.startswith(b"HTTP/1.1 200 OK")
+            assert stream.read(4) == b"\r\n\r\n"
             records += 1
     assert records == len(ROWS) and 10 < frames < records
 
@@ -84,7 +85,8 @@ def test_the_files_are_plain_warc_to_any_decompressor_and_end_in_a_seek_table(in
 def test_small_payloads_are_all_responses(spark, tmp_path):
     rows = [(1, "u", "abc"), (2, "u", "abc"), (2, "u", "abc"), (3, "u", "abcd"), (4, "u", "abcd")]
     records = read_warc(archive(spark, rows, tmp_path, min_revisit_bytes=4), str(tmp_path))
-    assert bag(follow_revisits(records).drop("record_type")) == bag([(1, None), (2, None), (2, None), (3, 4), (4, None)])
+    targets = follow_revisits(records).select("page_id", "refers_to")
+    assert bag(targets) == bag([(1, None), (2, None), (2, None), (3, 4), (4, None)])
 
 
 def test_no_pages_give_no_files(spark, tmp_path):

@@ -50,7 +50,8 @@ class _FrameWriter:
     def close(self) -> None:
         if self._frame:
             self._end_frame()
-        table = np.array(self._sizes, "<u4").tobytes() + TABLE_FOOTER.pack(len(self._sizes), 0, SEEKABLE_MAGIC)
+        footer = TABLE_FOOTER.pack(len(self._sizes), 0, SEEKABLE_MAGIC)
+        table = np.array(self._sizes, "<u4").tobytes() + footer
         self._stream.write(TABLE_HEADER.pack(SKIPPABLE_MAGIC, len(table)) + table)
 
     def _end_frame(self) -> None:
@@ -69,7 +70,9 @@ def frame_starts(file: pa.NativeFile) -> np.ndarray:
     return np.cumulative_sum(entries[::fields], dtype=np.int64, include_initial=True)
 
 
-def _write_partition(folder_uri: str, name_pattern: str, frame_bytes: int, level: int, batches: Batches) -> Batches:
+def _write_partition(
+    folder_uri: str, name_pattern: str, frame_bytes: int, level: int, batches: Batches
+) -> Batches:
     first = next(batches, None)
     if first is None:
         return
@@ -83,7 +86,9 @@ def _write_partition(folder_uri: str, name_pattern: str, frame_bytes: int, level
         writer.close()
 
 
-def write_bundles(records: DataFrame, folder_uri: str, name_pattern: str, frame_bytes: int, level: int) -> DataFrame:
+def write_bundles(
+    records: DataFrame, folder_uri: str, name_pattern: str, frame_bytes: int, level: int
+) -> DataFrame:
     """The index of (`record_id`, `record`) rows. Computing it writes a file per partition, so store it."""
     write = partial(_write_partition, folder_uri, name_pattern, frame_bytes, level)
     return map_batches(records.select("record_id", "record").sortWithinPartitions("record_id"), write, INDEX)
@@ -103,5 +108,7 @@ def _read_partition(folder_uri: str, batches: Batches) -> Batches:
 def read_bundles(index: DataFrame, folder_uri: str) -> DataFrame:
     """The `record` of each given row of an index. Only the frames that hold one are read."""
     wanted = index.select("file", "frame", "offset", "length")
-    spread = wanted.repartition(shuffle_width(index.sparkSession), "file", F.floor(F.col("frame") / FRAMES_PER_READ))
-    return map_batches(spread.sortWithinPartitions("file", "frame"), partial(_read_partition, folder_uri), "record binary")
+    stretch = F.floor(F.col("frame") / FRAMES_PER_READ)
+    spread = wanted.repartition(shuffle_width(index.sparkSession), "file", stretch)
+    read = partial(_read_partition, folder_uri)
+    return map_batches(spread.sortWithinPartitions("file", "frame"), read, "record binary")

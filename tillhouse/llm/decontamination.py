@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.suffix_array import SuffixArray
-from tillhouse.llm.tasks import SLAB_BYTES, open_file, per_text, slabs, utf8_bytes
+from tillhouse.llm.tasks import open_file, per_text, text_slabs, utf8_bytes
 from tillhouse.llm.texts import ALPHANUMERIC_WORDS, list_array, owners
 from tillhouse.storage.scratch import materialize
 
@@ -48,12 +48,13 @@ class _Shard:
         self.origins: list[tuple[str | None, int]] = []
 
     def search(self, items: pa.RecordBatch, window: int) -> None:
+        """Look for every suffix of the items. Unknown words and the items' ends are the symbol -1."""
         words, bounds = ALPHANUMERIC_WORDS.split(items["text"])
         query = np.insert(pc.index_in(words, self.vocabulary).fill_null(-1).to_numpy(), bounds[1:], -1)
         firsts = bounds + np.arange(len(bounds))
         item_at, item_ids = owners(firsts), items["item_id"].to_pylist()
-        seen = set()
-        for length, start, low, high in self.suffixes.matches(query, np.minimum(np.diff(bounds), window)[item_at]):
+        shortest, seen = np.minimum(np.diff(bounds), window)[item_at], set()
+        for length, start, low, high in self.suffixes.matches(query, shortest):
             item = item_at[start]
             if (item, length, low) not in seen:
                 seen.add((item, length, low))
@@ -97,7 +98,8 @@ def _stream_items(uris: list[str]) -> Iterator[pa.RecordBatch]:
     for uri in uris:
         with open_file(*uri.rsplit("/", 1)) as file:
             for items in pq.ParquetFile(file).iter_batches(ITEMS_PER_READ, use_threads=False):
-                yield from (items[slab] for slab in slabs(pc.binary_length(items["text"]).to_numpy(), SLAB_BYTES))
+                for slab in text_slabs(items["text"]):
+                    yield items[slab]
 
 
 def _search_shard(item_files: list[str], window: int, texts: pa.Array) -> pa.StructArray:

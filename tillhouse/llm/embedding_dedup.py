@@ -65,6 +65,7 @@ class _Search:
         return np.sqrt(2 - 2 * self.min_cosine)
 
     def add_home_cell(self, batches: Batches) -> Batches:
+        """Add each vector's own `cell` in the first table."""
         first_table = replace(self.hashing, tables=1, probes=0)
         for slab, units in _by_dimension(batches):
             yield slab.append_column("cell", first_table.cells(units, self.near_distance).ravel())
@@ -79,9 +80,11 @@ class _Search:
                 if len(centre) == units.shape[1]:
                     clique[(clique < 0) & (units @ centre >= half_angle_cosine)] = number
             listed = list_array(cells.ravel(), np.arange(len(slab) + 1) * cells.shape[1])
-            yield slab.append_column("cells", listed).append_column("clique", pa.array(clique, mask=clique < 0))
+            placed = slab.append_column("cells", listed)
+            yield placed.append_column("clique", pa.array(clique, mask=clique < 0))
 
     def comparer(self, members: pa.StructArray) -> Callable[[slice, slice], np.ndarray]:
+        """Link the members whose cosine is high enough, unless they have met in an `earlier` place."""
         vectors, norms, earlier = map(members.field, ("vector", "norm", "earlier"))
 
         def compare(rows: slice, columns: slice) -> np.ndarray:

@@ -46,7 +46,9 @@ class FactorizationMachine:
         margin = self.bias + data.sums(self.weights) + (np.square(sums).sum(0) - squares) / 2
         return (1 + np.tanh(margin / 2)) / 2, sums
 
-    def fit(self, batches: Sequence[tuple[SparseRows, np.ndarray]], steps: int, rate: float, decay: float) -> None:
+    def fit(
+        self, batches: Sequence[tuple[SparseRows, np.ndarray]], steps: int, rate: float, decay: float
+    ) -> None:
         """Stochastic gradient descent on the logistic loss, over batches of rows with their labels."""
         random = np.random.default_rng(0)
         self.factors = random.normal(0, 0.01, self.factors.shape)

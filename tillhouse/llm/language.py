@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm import markup
-from tillhouse.llm.tasks import SLAB_BYTES, Batches, map_batches, per_text, slabs, utf8_bytes
+from tillhouse.llm.tasks import Batches, map_batches, per_text, text_slabs, utf8_bytes
 from tillhouse.llm.texts import flat_bytes, list_array, owners
 from tillhouse.operators.joins import split_lookup
 from tillhouse.storage.scratch import Scratch, materialize
@@ -60,9 +60,10 @@ def _count_trigrams(languages: int, batches: Batches) -> Batches:
     """Sum up a whole partition before anything is shuffled."""
     counts = np.zeros(languages << GRAM_BITS, np.int64)
     for batch in batches:
-        for slab in slabs(pc.binary_length(batch["text"]).to_numpy(), SLAB_BYTES):
+        for slab in text_slabs(batch["text"]):
             rows, grams = _trigrams(batch["text"][slab])
-            counts += np.bincount((batch["language"][slab].to_numpy() << GRAM_BITS)[rows] + grams, None, len(counts))
+            first_cell = batch["language"][slab].to_numpy() << GRAM_BITS
+            counts += np.bincount(first_cell[rows] + grams, minlength=len(counts))
     yield pa.record_batch({"cell": np.flatnonzero(counts), "count": counts[counts > 0]})
 
 
@@ -115,54 +116,92 @@ class _PerLanguage:
         return F.get(F.lit(self.languages).cast("array<string>"), place.cast("int"))
 
 
-def _total(numbers: Column) -> Column:
-    return F.aggregate(numbers, F.lit(0.0), lambda so_far, number: so_far + number)
+def _normalised(numbers: Column) -> Column:
+    """The numbers divided by their sum. As the argument of a function they are computed only once."""
 
+    def divided(given: Column) -> Column:
+        return F.aggregate(
+            given, F.lit(0.0), lambda a, b: a + b, lambda total: F.transform(given, lambda n: n / total)
+        )
 
-def _normalised(numbers: Column) -> Column:
-    """The numbers divided by their sum, each computed once."""
-    return F.transform(F.array(numbers), lambda given: F.transform(given, lambda n: n / _total(given)))[0]
+    return F.transform(F.array(numbers), divided)[0]
 
 
 def _product(left: Column | str, right: Column | str) -> Column:
     return F.zip_with(left, right, lambda a, b: a * b)
 
 
+def _read_evidence(pages: DataFrame, model: LanguageModel) -> DataFrame:
+    """Per page: its `host`, its `declared_lang`, and the probability of each language `by_text` alone."""
+    tables = pages.sparkSession.sparkContext.broadcast(model.log_probabilities)
+    logs = per_text(partial(_log_likelihoods, tables), "array<double>", markup.main_text("html"))
+    read = pages.select(
+        "page_id",
+        markup.host("url").alias("host"),
+        markup.declared_language("html").alias("declared_lang"),
+        logs.alias("logs"),
+    )
+    highest = F.array_max("logs")
+    relative = F.zip_with("logs", F.array_repeat(highest, F.size("logs")), lambda a, b: F.exp(a - b))
+    return read.withColumns({"by_text": _normalised(relative), "has_text": highest < 0}).drop("logs")
+
+
 def _declaration_likelihoods(pages: DataFrame, per: _PerLanguage) -> Column:
     """P(the page's declaration | language), counted over all pages. Without one it is 1 for all."""
-    size = len(per.languages)
-    declared = pages.withColumn("number", per.number(F.col("declared_lang"))).where("number >= 0 AND has_text")
+    size, number = len(per.languages), per.number(F.col("declared_lang"))
     counts = SMOOTHING_PAGES * (DECLARED_RIGHT * np.eye(size) + (1 - DECLARED_RIGHT) / max(size, 1))
-    for number, sums in declared.groupBy("number").agg(per.summed("by_text")).collect():
-        counts[number] += sums
+    declaring = pages.withColumn("number", number).where("number >= 0 AND has_text")
+    for declared, sums in declaring.groupBy("number").agg(per.summed("by_text")).collect():
+        counts[declared] += sums
     table = F.lit([[1.0] * size, *(counts / counts.sum(0)).tolist()]).cast("array<array<double>>")
-    return table[per.number(F.col("declared_lang")) + 1]
+    return table[number + 1]
+
+
+def _with_votes(evidence: DataFrame, per: _PerLanguage) -> DataFrame:
+    """Add what a page's `own` text and markup say, its `vote` for other pages' priors, and its places."""
+    own = _normalised(_product("by_text", _declaration_likelihoods(evidence, per)))
+    return evidence.withColumns({"own": own, "suffix": markup.suffix("host")}).withColumns(
+        {
+            "vote": F.transform("own", lambda share: F.when(F.col("has_text"), share).otherwise(0.0)),
+            "host_key": F.xxhash64("host"),
+            "domain_key": F.xxhash64(markup.domain("host")),
+            "suffix_key": F.xxhash64("suffix"),
+        }
+    )
 
 
 def _host_votes(pages: DataFrame, per: _PerLanguage) -> DataFrame:
     """Per host, the summed votes of its own pages, of its domain's and of its suffix's."""
 
     def level(rows: DataFrame, name: str, votes: str, *above: str) -> DataFrame:
-        grouped = rows.groupBy(f"{name}_key", *(f"{upper}_key" for upper in above))
-        return scratch.materialize(grouped.agg(per.summed(votes).alias(f"{name}_votes"), F.count("*").alias(f"{name}_uses")))
+        grouped = rows.groupBy(*(f"{place}_key" for place in (name, *above)))
+        return grouped.agg(per.summed(votes).alias(f"{name}_votes"), F.count("*").alias(f"{name}_uses"))
 
+    # Pages without a host are not neighbours of each other.
+    voters = pages.withColumn("vote", F.when(F.col("host").isNotNull(), F.col("vote")))
     with Scratch(pages.sparkSession) as scratch:
-        hosts = level(pages.where(F.col("host").isNotNull()), "host", "vote", "domain", "suffix")
-        domains = level(hosts, "domain", "host_votes", "suffix")
-        suffixes = level(domains, "suffix", "domain_votes")
+        hosts = scratch.materialize(level(voters, "host", "vote", "domain", "suffix"))
+        domains = scratch.materialize(level(hosts, "domain", "host_votes", "suffix"))
+        suffixes = scratch.materialize(level(domains, "suffix", "domain_votes"))
         domains = scratch.materialize(split_lookup(domains, suffixes, "suffix_key", "suffix_uses"))
-        hosts = split_lookup(hosts, domains.drop("suffix_key"), "domain_key", "domain_uses")
-        return materialize(hosts.select("host_key", "host_uses", "host_votes", "domain_votes", "suffix_votes"))
+        hosts = split_lookup(hosts.drop("suffix_key"), domains, "domain_key", "domain_uses")
+        return materialize(hosts.drop("domain_key", "suffix_key"))
 
 
-def _address_prior(overall: np.ndarray, per: _PerLanguage) -> Column:
+def _address_prior(overall: list[float], per: _PerLanguage) -> Column:
     """Go down the hierarchy. Each level adds only the votes from outside the next, so none counts twice."""
     by_country = F.create_map(*map(F.lit, chain.from_iterable(markup.COUNTRY_LANGUAGES.items())))
     country = per.number(F.try_element_at(by_country, F.substring_index("suffix", ".", -1)))
-    prior = per.each(lambda n: (1 - COUNTRY_RIGHT) * float(overall[n]) + COUNTRY_RIGHT * (country == n).cast("int"))
-    for votes, inner in (("suffix_votes", "domain_votes"), ("domain_votes", "host_votes"), ("host_votes", "vote")):
-        others = F.coalesce(F.zip_with(votes, inner, lambda a, b: F.greatest(a - b, F.lit(0.0))), F.array())
-        prior = F.zip_with(_normalised(prior), others, lambda p, n: SMOOTHING_PAGES * p + F.coalesce(n, F.lit(0.0)))
+
+    def before_counting(number: int) -> Column:
+        return F.when(country == number, COUNTRY_RIGHT).otherwise(0) + (1 - COUNTRY_RIGHT) * overall[number]
+
+    def smoothed(share: Column, votes: Column) -> Column:
+        return SMOOTHING_PAGES * share + F.greatest(votes, F.lit(0.0))
+
+    prior = per.each(before_counting)
+    for outer, inner in pairwise(["suffix_votes", "domain_votes", "host_votes", "vote"]):
+        prior = F.zip_with(_normalised(prior), F.zip_with(outer, inner, lambda a, b: a - b), smoothed)
     return _normalised(prior)
 
 
@@ -177,25 +216,10 @@ def identify_languages(pages: DataFrame, model: LanguageModel) -> DataFrame:
     rows pass through, and each votes. Other columns are ignored, and no rows give no rows.
     """
     per = _PerLanguage(model.languages)
-    likelihoods = partial(_log_likelihoods, pages.sparkSession.sparkContext.broadcast(model.log_probabilities))
-    read = pages.select(
-        "page_id",
-        markup.host("url").alias("host"),
-        markup.declared_language("html").alias("declared_lang"),
-        per_text(likelihoods, "array<double>", markup.main_text("html")).alias("logs"),
-    )
-    by_text = _normalised(F.transform("logs", lambda log: F.exp(log - F.array_max("logs"))))
-    read = materialize(read.withColumns({"by_text": by_text, "has_text": F.array_max("logs") < 0}).drop("logs"))
-
-    domain, suffix = markup.domain("host"), markup.suffix("host")
-    vote = F.transform("own", lambda share: F.when(F.col("has_text"), share).otherwise(0.0))
-    voted = read.withColumn("own", _normalised(_product("by_text", _declaration_likelihoods(read, per))))
-    voted = voted.withColumns({"vote": vote, "suffix": suffix, "host_key": F.xxhash64("host")})
-    voted = voted.withColumns({"domain_key": F.xxhash64(domain), "suffix_key": F.xxhash64("suffix")})
-
-    overall = 1 + np.array([votes or 0.0 for votes in voted.agg(per.summed("vote")).first()[0]])
+    voted = _with_votes(materialize(_read_evidence(pages, model)), per)
+    overall = [1 + (votes or 0) for votes in voted.agg(per.summed("vote")).first()[0]]
     placed = split_lookup(voted, _host_votes(voted, per), "host_key", "host_uses", how="left")
-    fused = placed.withColumn("prior", _address_prior(overall / overall.sum(), per))
+    fused = placed.withColumn("prior", _address_prior([votes / sum(overall) for votes in overall], per))
     return fused.withColumn("posterior", _normalised(_product("own", "prior"))).select(
         "page_id",
         "host",

@@ -43,7 +43,11 @@ NOTICES = (
         "Redistribution and use in source and binary forms, with or without modification, are permitted"
         " provided that the following conditions are met",
     ),
-    notice("cc-by", "Commons Attribution", "licensed under a Creative Commons Attribution 4.0 International License"),
+    notice(
+        "cc-by",
+        "Commons Attribution",
+        "licensed under a Creative Commons Attribution 4.0 International License",
+    ),
     notice("cc0", "CC0", "CC0 1.0 Universal Public Domain Dedication"),
     notice("gpl-2.0", "version 2", "licensed under the GNU General Public License, version 2"),
     notice("gpl-3.0", "version 3", "licensed under the GNU General Public License, version 3"),
@@ -72,5 +76,7 @@ NOTICES = (
         "Mozilla",
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
     ),
-    notice("unlicense", "unencumbered", "This is free and unencumbered software released into the public domain"),
+    notice(
+        "unlicense", "unencumbered", "This is free and unencumbered software released into the public domain"
+    ),
 )

@@ -20,7 +20,9 @@ from tillhouse.llm.texts import ALPHANUMERIC_WORDS, document_key
 from tillhouse.operators.control import join_control, small_table
 
 GRAM_WORDS = 3
-TEMPLATE_SCHEMA = "template int, is_base boolean, label string, text string, min_similarity double, required string"
+TEMPLATE_SCHEMA = (
+    "template int, is_base boolean, label string, text string, min_similarity double, required string"
+)
 
 
 def _gram_hash(words: Column, place: Column, size: int) -> Column:
@@ -47,7 +49,8 @@ def _described(templates: DataFrame) -> DataFrame:
 def _votes(documents: DataFrame, templates: DataFrame) -> DataFrame:
     """A row per gram that a document shares with a template: its `place`, `diagonal` and `context`."""
     sizes = sorted({row.k for row in templates.collect()}) or [GRAM_WORDS]
-    own_hash = F.coalesce(*(F.when(F.col("k") == k, _gram_hash(F.col("wording"), F.col("at"), k)) for k in sizes))
+    wording, at = F.col("wording"), F.col("at")
+    own_hash = F.coalesce(*(F.when(F.col("k") == k, _gram_hash(wording, at, k)) for k in sizes))
     known = templates.withColumn("at", F.explode(F.sequence(F.lit(0), F.col("length") - F.col("k"))))
     known = known.select(own_hash.alias("hash"), "template", "at", "length", "edits")
 
@@ -57,11 +60,11 @@ def _votes(documents: DataFrame, templates: DataFrame) -> DataFrame:
     hashes = F.array(*(_gram_hash(F.col("words"), F.col("place"), k) for k in sizes))
     hits = join_control(places.withColumn("hash", F.explode(hashes)), known.collect(), known.schema, "hash")
 
-    diagonal, margin = F.col("place") - F.col("at"), F.col("edits")
+    diagonal, margin = F.col("place") - at, F.col("edits")
     first = F.greatest(diagonal - margin, F.lit(0))
     around = F.slice("words", first + 1, diagonal + F.col("length") + margin - first)
-    context = F.struct(first.alias("first"), around.alias("words"))
-    return hits.select("document", "template", "edits", "place", diagonal.alias("diagonal"), context.alias("context"))
+    context = F.struct(first.alias("first"), around.alias("words")).alias("context")
+    return hits.select("document", "template", "edits", "place", diagonal.alias("diagonal"), context)
 
 
 def _candidates(votes: DataFrame) -> DataFrame:
@@ -89,7 +92,8 @@ def _word_edits(span: Column, wording: Column, longest_wording: int) -> Column:
     alphabet = F.lit([chr(0x10000 + number) for number in range(longest_wording + 1)])
 
     def spelled(words: Column) -> Column:
-        return F.concat_ws("", F.transform(words, lambda w: alphabet[F.array_position(wording, w).cast("int")]))
+        letters = F.transform(words, lambda word: alphabet[F.array_position(wording, word).cast("int")])
+        return F.concat_ws("", letters)
 
     return F.levenshtein(spelled(span), spelled(wording))
 
@@ -97,8 +101,8 @@ def _word_edits(span: Column, wording: Column, longest_wording: int) -> Column:
 def _verified_spans(documents: DataFrame, base: Sequence[Template], notices: Sequence[Template]) -> DataFrame:
     listed = [(number, number < len(base), *template) for number, template in enumerate([*base, *notices])]
     templates = _described(small_table(documents.sparkSession, listed, TEMPLATE_SCHEMA))
-    described = templates.collect()
-    candidates = join_control(_candidates(_votes(documents, templates)), described, templates.schema, "template")
+    described, candidates = templates.collect(), _candidates(_votes(documents, templates))
+    candidates = join_control(candidates, described, templates.schema, "template")
 
     # An edit spoils k grams at most, so a match cannot have fewer votes than this.
     promising = candidates.where("votes >= length - k + 1 - k * edits")
@@ -113,7 +117,8 @@ def _verified_spans(documents: DataFrame, base: Sequence[Template], notices: Seq
 
     longest = max((template.length for template in described), default=0)
     measured = spans.withColumn("distance", _word_edits(F.col("span"), F.col("wording"), longest))
-    return measured.where((F.col("distance") <= F.col("edits")) & spaced("span").contains(spaced("required"))).select(
+    has_required = spaced("span").contains(spaced("required"))
+    return measured.where((F.col("distance") <= F.col("edits")) & has_required).select(
         "document",
         "label",
         "is_base",

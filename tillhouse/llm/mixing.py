@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from tillhouse.llm.texts import SPACED_WORDS
 from tillhouse.operators.joins import lookup, split_lookup
 from tillhouse.operators.ranking import running_totals
-from tillhouse.operators.rows import computed_once
 from tillhouse.storage.scratch import Scratch, materialize
 
 
@@ -52,7 +51,8 @@ class Recipe:
         if isinstance(self.weights, Mapping):
             by_name = F.create_map(*map(F.lit, chain.from_iterable(self.weights.items())))
             return F.coalesce(F.try_element_at(by_name, source), F.lit(0)).cast("double")
-        return F.lit([float(weight) for weight in self.weights])[((place - 1) % len(self.weights)).cast("int")]
+        turn = (place - 1) % len(self.weights)
+        return F.lit([float(weight) for weight in self.weights])[turn.cast("int")]
 
 
 def _with_keys(documents: DataFrame, recipe: Recipe, kept: Column | str) -> DataFrame:
@@ -65,7 +65,8 @@ def _with_keys(documents: DataFrame, recipe: Recipe, kept: Column | str) -> Data
         return F.struct(F.size(words).cast("bigint").alias("size"), (exponential / weight).alias("key"))
 
     # As the argument of a function, the words are split once and need no column of their own.
-    return documents.select(kept, "source", F.inline(F.transform(F.array(SPACED_WORDS.as_written("text")), measure)))
+    measured = F.transform(F.array(SPACED_WORDS.as_written("text")), measure)
+    return documents.select(kept, "source", F.inline(measured))
 
 
 def _targets(keyed: DataFrame, recipe: Recipe, scratch: Scratch) -> DataFrame:
@@ -77,7 +78,8 @@ def _targets(keyed: DataFrame, recipe: Recipe, scratch: Scratch) -> DataFrame:
     """
     size, weight = F.col("source_size"), F.col("weight")
     sources = keyed.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("documents"))
-    named = running_totals(scratch.materialize(sources), [F.asc_nulls_last("source")], place=F.lit(1), size=size)
+    sources = scratch.materialize(sources)
+    named = running_totals(sources, [F.asc_nulls_last("source")], place=F.lit(1), size=size)
     weighed = named.select(
         *sources.columns,
         recipe.weight_of(F.col("source"), F.col("running_place")).alias("weight"),
@@ -103,13 +105,14 @@ def _plan(keyed: DataFrame, recipe: Recipe) -> DataFrame:
         middle = F.col("running_size") - F.col("before") - F.col("size") / 2
         owed = F.col("target") - F.col("epochs") * F.col("source_size")
         taken = split_lookup(summed, sources, "source", uses="documents").where(middle < owed)
-        return materialize(lookup(sources, taken.groupBy("source").agg(F.max("key").alias("last_key")), "source"))
+        cut_offs = taken.groupBy("source").agg(F.max("key").alias("last_key"))
+        return materialize(lookup(sources, cut_offs, "source"))
 
 
 def _with_copies(keyed: DataFrame, plan: DataFrame) -> DataFrame:
     drawn = F.when(F.col("key") <= F.col("last_key"), 1).otherwise(0)
     copies = F.when(F.col("size") > 0, F.col("epochs") + drawn).otherwise(0)
-    return computed_once(split_lookup(keyed, plan, "source", uses="documents"), copies=copies)
+    return split_lookup(keyed, plan, "source", uses="documents").withColumn("copies", copies)
 
 
 def plan_mix(documents: DataFrame, recipe: Recipe) -> DataFrame:

@@ -6,10 +6,10 @@ time linear in its length and without a shuffle.
 
 from __future__ import annotations
 
-import string
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from string import ascii_lowercase, ascii_uppercase, digits, punctuation
 from zlib import crc32
 
 import numpy as np
@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.factorization import FactorizationMachine, SparseRows
-from tillhouse.llm.tasks import per_text
+from tillhouse.llm.tasks import per_text, slabs
 from tillhouse.llm.texts import SPACED_WORDS, WordRule, document_key, flat_bytes, list_array, owners
 
 WORD_BUCKETS = 1 << 16
@@ -27,13 +27,14 @@ METADATA_BUCKETS = 1 << 10
 FEATURES = "structure array<double>, buckets array<int>, values array<float>, metadata array<int>"
 
 LINES = WordRule(b"\r\n")
-# The kinds of bytes whose shares describe a text. Bytes beyond ASCII and all others are two more.
-BYTE_KINDS = (string.ascii_lowercase, string.ascii_uppercase, string.digits, " ", "\n", ".,", "!?", string.punctuation)
-_KIND_OF_BYTE = bytes(
-    next((kind for kind, chars in enumerate(BYTE_KINDS) if chr(code) in chars), len(BYTE_KINDS) + (code < 128))
-    for code in range(256)
+# The kinds of bytes whose shares describe a text. A byte is of the first kind that has it.
+BYTE_KINDS = (
+    *map(str.encode, (ascii_lowercase, ascii_uppercase, digits, " ", "\n", ".,", "!?", punctuation)),
+    bytes(range(128, 256)),
+    bytes(range(128)),
 )
-STATISTICS = len(BYTE_KINDS) + 2 + 8
+_KIND_OF_BYTE = bytes([code in kind for kind in BYTE_KINDS].index(True) for code in range(256))
+STATISTICS = len(BYTE_KINDS) + 8
 
 
 def _hashed(rule: WordRule, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -47,11 +48,15 @@ def _hashed(rule: WordRule, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _byte_counts(texts: pa.Array) -> np.ndarray:
     data, bounds = flat_bytes(texts)
     kinds = np.frombuffer(data.translate(_KIND_OF_BYTE), np.uint8)
-    return np.array([np.bincount(text, minlength=len(BYTE_KINDS) + 2) for text in np.split(kinds, bounds[1:-1])])
+    return np.array([np.bincount(text, minlength=len(BYTE_KINDS)) for text in np.split(kinds, bounds[1:-1])])
 
 
 def _features(texts: pa.Array, metadata: pa.Array) -> pa.StructArray:
-    """Per text: its structure statistics, and its word buckets with the roots of their shares."""
+    """Per text: its word buckets with the roots of their shares, and its structure.
+
+    That is the shares of the byte kinds, the lengths of the text, its words and its lines, four
+    measures of repeated words, and the share of distinct lines.
+    """
 
     def per_row(keys: np.ndarray, amounts: np.ndarray | None = None) -> np.ndarray:
         return np.bincount(keys // WORD_BUCKETS, amounts, len(texts))
@@ -149,7 +154,7 @@ def _sample(documents: DataFrame, labels: DataFrame, metadata: Sequence[str], tr
     drawn = drawn.orderBy("lot").limit(training.max_rows)
     drawn = drawn.withColumn("so_far", F.sum("bytes").over(Window.orderBy("lot")))
     chosen = rows.join(F.broadcast(drawn.where(F.col("so_far") <= training.max_bytes)), ["doc_id", "lot"])
-    unrepeated = chosen.groupBy("lot", "label").agg(F.first("text").alias("text"), F.min("tags").alias("tags"))
+    unrepeated = chosen.groupBy("lot", "label").agg(*(F.min(name).alias(name) for name in ("text", "tags")))
     features = per_text(_features, FEATURES, "text", F.col("tags"))
     return unrepeated.select("lot", "label", features.alias("features")).toArrow().sort_by("lot")
 
@@ -170,7 +175,7 @@ def train_quality_model(
     features, targets = sample["features"].combine_chunks(), sample["label"].to_numpy()
     statistics = features.field("structure").flatten().to_numpy().reshape(-1, STATISTICS)
     model = QualityModel(machine, statistics.mean(0), statistics.std(0) + 0.01, tuple(metadata))
-    parts = [slice(start, start + training.batch_rows) for start in range(0, len(targets), training.batch_rows)]
+    parts = slabs(np.ones(len(targets), int), training.batch_rows)
     batches = [(model.encode(features[part]), targets[part]) for part in parts]
     machine.fit(batches, training.steps, training.rate, training.decay)
     return model

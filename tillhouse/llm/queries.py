@@ -5,6 +5,8 @@ The folder holds `documents`, `embeddings`, `pages`, `benchmark` and `labels`, e
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,8 @@ from tillhouse.llm.warc import follow_revisits, payload_digest, read_warc, write
 from tillhouse.storage.files import join_path, literal_path
 from tillhouse.storage.scratch import output_folder
 
+log = logging.getLogger(__name__)
+
 MIN_COSINE = 0.95
 COUNTING_TOKENIZER, TOKEN_LIMIT = "word_bpe_49k.json", 2048
 TRAINING_TOKENIZER, END_ID = "byte_bpe_50k.json", 0
@@ -64,6 +68,7 @@ def encode_and_verify(documents: DataFrame, output_dir: str | None = None) -> Da
     """Write token files, and return per document what reading them back gives."""
     folder = output_folder(documents.sparkSession, output_dir)
     index = write_token_files(documents, folder, read_tokenizer(TRAINING_TOKENIZER), END_ID)
+    log.info("wrote token files to %s", folder)
     return read_token_files(index, folder, as_bytes=True).select(
         "doc_id",
         "start",
@@ -118,6 +123,7 @@ def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Per page: the size and digest of its payload and the kind of its record, from a written archive."""
     folder = output_folder(spark, output_dir)
     records = read_warc(write_warc(read_table(spark, data_dir, "pages"), folder), folder)
+    log.info("wrote an archive to %s", folder)
     size = F.length("payload").cast("bigint")
     return follow_revisits(records, payload_bytes=size, payload_digest=payload_digest("payload"))
 

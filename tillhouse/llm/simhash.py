@@ -37,7 +37,8 @@ def _scattered(count: int, purpose: bytes) -> list[int]:
     return [xxh64_intdigest(purpose, seed) for seed in range(count)]
 
 
-PIVOTS = np.array([0, *(0b11 << 2 * marker for marker in range(MARKERS)), *_scattered(31, b"pivot")], np.uint64)
+# Zero, the markers, and random fingerprints.
+PIVOTS = np.array([0, *(0b11 << 2 * n for n in range(MARKERS)), *_scattered(31, b"pivot")], np.uint64)
 
 
 def _fingerprints(shingle_words: int, texts: pa.Array) -> pa.Array:
@@ -75,21 +76,28 @@ class PivotSearch:
     max_distance: int = 2
     matched_bands: int = 3
 
+    def __post_init__(self) -> None:
+        if not 0 <= self.max_distance < self.max_distance + self.matched_bands <= MARKERS:
+            raise ValueError(f"the distance and the matched bands must add up to between 1 and {MARKERS}")
+
     def cells(self, tables: np.ndarray) -> np.ndarray:
         """Cell names: a row per choice of bands and a column per fingerprint."""
         bands = self.max_distance + self.matched_bands
         relative = (tables[1 : 1 + MARKERS] - tables[0]).astype(np.int64)
         multipliers = np.array(_scattered(MARKERS, b"cell"), np.uint64).view(np.int64)
+        # The shift keeps every term from being zero, so that other bands give other names.
         terms = (relative + 3) * multipliers[:, None]
         names = [terms[band::bands].sum(0) for band in range(bands)]
         return np.array([sum(chosen) for chosen in combinations(names, self.matched_bands)])
 
     def enter_cells(self, batches: Batches) -> Batches:
+        """Repeat each fingerprint `node` with each `cell` that it enters."""
         for batch in batches:
             for cell in self.cells(pivot_tables(batch["node"].to_numpy())):
                 yield batch.append_column("cell", cell)
 
     def comparer(self, members: pa.StructArray) -> Callable[[slice, slice], np.ndarray]:
+        """Discard pairs by their tables and verify the rest. A pair counts in its lowest common cell."""
         bits, this_cell = members.field("node").to_numpy().view(np.uint64), members.field("cell").to_numpy()
         tables = pivot_tables(bits)
         cells = self.cells(tables)
@@ -98,7 +106,8 @@ class PivotSearch:
             near = np.abs(tables[:, rows, None] - tables[:, None, columns]).max(0) <= self.max_distance
             left, right = (np.argwhere(near) + (rows.start, columns.start)).T
             met_earlier = ((cells[:, left] == cells[:, right]) & (cells[:, left] < this_cell[left])).any(0)
-            near[np.nonzero(near)] = (np.bitwise_count(bits[left] ^ bits[right]) <= self.max_distance) & ~met_earlier
+            verified = np.bitwise_count(bits[left] ^ bits[right]) <= self.max_distance
+            near[np.nonzero(near)] = verified & ~met_earlier
             return near
 
         return compare
@@ -143,6 +152,7 @@ def drop_near_duplicates(
         classes = _classes(rows, "key", search)
     keepers = classes.where("first_id = component_id").select(F.col("first_id").alias("key"))
     packed = documents.select(key, F.struct("*").alias("row"))
-    place = F.row_number().over(Window.partitionBy("key").orderBy(F.col("row").dropFields("text").cast("string")))
+    other_columns = F.col("row").dropFields("text").cast("string")
+    place = F.row_number().over(Window.partitionBy("key").orderBy(other_columns))
     unrepeated = packed.withColumn("place", place).where("place = 1")
     return unrepeated.join(keepers, "key", "left_semi").select("row.*")

@@ -1,17 +1,25 @@
-WITH split AS (
-  SELECT row_number() OVER () AS row_no, doc_id, regexp_extract_all(
-    translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
-    '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
-  FROM documents
+WITH split AS MATERIALIZED (
+    SELECT row_number() OVER () AS row_no, doc_id,
+        regexp_extract_all(
+            translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'
+        ) AS words
+    FROM documents
 ), places AS (
-  SELECT doc_id, len(words) AS n_words, list_filter(
-    [{'start': i, 'label': CASE WHEN words[i + 1:i + 2] = ['cc', 'by'] THEN 'cc-by'
-        WHEN words[i + 1:i + 3] = ['general', 'public', 'license'] THEN 'gpl'
-        WHEN words[i + 1:i + 3] = ['all', 'rights', 'reserved'] THEN 'reserved' END}
-      FOR i IN range(len(words))],
-    lambda place: place.label IS NOT NULL) AS found
-  FROM split
+    SELECT row_no, unnest(range(len(words))) AS place, unnest(words) AS a, unnest(words[2:]) AS b,
+        unnest(words[3:]) AS c
+    FROM split
+), found AS (
+    SELECT row_no, place,
+        CASE
+            WHEN a = 'cc' AND b = 'by' THEN 'cc-by'
+            WHEN a = 'general' AND b = 'public' AND c = 'license' THEN 'gpl'
+            WHEN a = 'all' AND b = 'rights' AND c = 'reserved' THEN 'reserved'
+        END AS label
+    FROM places
+    WHERE label IS NOT NULL
 )
-SELECT doc_id, n_words, len(found) AS n_base, found[1].start AS first_word, found[-1].start AS last_word,
-  coalesce(array_to_string(list_sort(list_distinct([place.label FOR place IN found])), ','), '') AS base_labels
-FROM places
+SELECT doc_id, len(words) AS n_words, count(label) AS n_base, min(place) AS first_word,
+    max(place) AS last_word, coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels
+FROM split LEFT JOIN found USING (row_no)
+GROUP BY row_no, doc_id, n_words

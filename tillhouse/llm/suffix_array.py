@@ -27,7 +27,9 @@ class SuffixArray:
             rank[suffixes] = np.maximum.accumulate(np.where(edge[:-1], tied, 0))
             tied, reach = tied[~(edge[:-1] & edge[1:])], 2 * reach
 
-    def _first_not_below(self, wanted: np.ndarray, depth: int, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    def _first_not_below(
+        self, wanted: np.ndarray, depth: int, low: np.ndarray, high: np.ndarray
+    ) -> np.ndarray:
         """Binary searches by the symbol at `depth`, in ranges of suffixes that agree before it."""
         low, high = low.copy(), high.copy()
         while len(active := np.flatnonzero(low < high)):

@@ -51,6 +51,11 @@ def slabs(sizes: np.ndarray, limit: int) -> Iterator[slice]:
         start = stop
 
 
+def text_slabs(texts: pa.Array) -> Iterator[slice]:
+    """Runs of whole texts of `SLAB_BYTES` at most, which bounds what a task works on at once."""
+    return slabs(pc.binary_length(texts).to_numpy(), SLAB_BYTES)
+
+
 def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """`mapInArrow` with a function of this library."""
     _ship_library(rows.sparkSession.sparkContext)
@@ -69,7 +74,7 @@ def per_text(work: Callable[..., pa.Array], result_type: str, text: Column | str
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             columns = batch if isinstance(batch, tuple) else (batch,)
-            for slab in slabs(pc.binary_length(columns[0]).to_numpy(), SLAB_BYTES):
+            for slab in text_slabs(columns[0]):
                 yield work(*(column[slab] for column in columns))
 
     return F.arrow_udf(run, result_type)(utf8_bytes(text), *more)

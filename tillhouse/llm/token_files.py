@@ -8,6 +8,7 @@ footer. So any document is read without decoding more than its own blocks.
 
 from __future__ import annotations
 
+import os
 import struct
 from array import array
 from collections.abc import Iterator
@@ -16,7 +17,6 @@ from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,13 +24,12 @@ from pyspark.sql import functions as F
 from tillhouse.llm.pfor import BLOCK, pack_blocks, unpack_blocks
 from tillhouse.llm.segments import SegmentMemo, load_tokenizer
 from tillhouse.llm.tasks import (
-    SLAB_BYTES,
     Batches,
     map_batches,
     new_folder,
     open_file,
     partition_file,
-    slabs,
+    text_slabs,
     utf8_bytes,
 )
 from tillhouse.llm.texts import binary_array, list_array
@@ -48,6 +47,8 @@ IDS_PER_READ = 1 << 20
 
 @lru_cache(1)
 def _encoder(definition: str) -> SegmentMemo:
+    """The worker's encoder. A task has one core, so the tokenizer is to start no threads of its own."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = load_tokenizer(definition)
 
     def encode(segments: list[str]) -> Iterator[bytes]:
@@ -107,7 +108,7 @@ def _write_partition(
     with partition_file(folder_uri, "tokens-{:06d}.pfor") as (name, stream):
         writer = _BlockWriter(stream, percentile)
         for batch in chain([first], batches):
-            for slab in slabs(pc.binary_length(batch["text"]).to_numpy(), SLAB_BYTES):
+            for slab in text_slabs(batch["text"]):
                 ids, byte_bounds = encode(batch["text"][slab])
                 ends = byte_bounds[1:] // 4
                 lengths = np.diff(ends, prepend=0) + 1
@@ -134,9 +135,8 @@ def write_token_files(
     texts = documents.select("doc_id", utf8_bytes(F.make_valid_utf8("text")).alias("text"))
     order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
     ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
-    write = partial(
-        _write_partition, new_folder(spark, folder), spark.sparkContext.broadcast(definition), end_id, percentile
-    )
+    shared = spark.sparkContext.broadcast(definition)
+    write = partial(_write_partition, new_folder(spark, folder), shared, end_id, percentile)
     schema = f"{texts.drop('text').schema.toDDL()}, file string, offset bigint, n_tokens bigint"
     with Scratch(spark) as scratch:
         entries = scratch.materialize(map_batches(ordered, write, schema))

@@ -23,6 +23,8 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 # The digits of Spark's base 32, and those of RFC 4648.
 SPARK_DIGITS, BASE32_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
+Fields = dict[str, Column | str]
+
 
 def payload_digest(payload: Column | str) -> Column:
     """SHA-1 in upper-case base 32, converted 40 bits at a time."""
@@ -43,15 +45,17 @@ def _address(page: Column) -> Column:
     return F.replace(F.replace(url, F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
 
 
-def _head(first_line: str, fields: dict[str, Column | str]) -> Column:
+def _head(first_line: str, fields: Fields) -> Column:
     """A header with its closing blank line. Null fields are left out."""
     lines = (F.concat(F.lit(f"{name}: "), F.lit(value).cast("string")) for name, value in fields.items())
     return F.concat(F.concat_ws("\r\n", F.lit(first_line), *lines), F.lit(BLANK_LINE)).cast("binary")
 
 
-def _records(rows: DataFrame, kind: str, date: str, payload: Column, more: dict[str, Column | str]) -> DataFrame:
+def _records(rows: DataFrame, kind: str, date: str, payload: Column, more: Fields) -> DataFrame:
+    """Add each row's `record_id` and the bytes of its `record`."""
     page = F.col("page")
-    http = _head("HTTP/1.1 200 OK", {"Content-Type": "text/html; charset=utf-8", "Content-Length": F.col("bytes")})
+    content = {"Content-Type": "text/html; charset=utf-8", "Content-Length": F.col("bytes")}
+    http = _head("HTTP/1.1 200 OK", content)
     fields = {
         "WARC-Type": kind,
         "WARC-Record-ID": F.col("record_id"),
@@ -67,6 +71,31 @@ def _records(rows: DataFrame, kind: str, date: str, payload: Column, more: dict[
     return rows.withColumn("record_id", _record_id(page, F.col("repeat"))).withColumn("record", record)
 
 
+def _responses(rows: DataFrame, may_revisit: Column, date: str) -> DataFrame:
+    """One record per payload that may be revisited, and one per row of all others."""
+    stored = rows.groupBy("digest", "bytes", F.when(~may_revisit, F.col("page")).alias("alone")).agg(
+        F.max("page").alias("page"), F.first("payload").alias("payload"), F.count("*").alias("copies")
+    )
+    repeats = F.explode(F.sequence(F.lit(0), F.when(may_revisit, 0).otherwise(F.col("copies") - 1)))
+    return _records(stored.withColumn("repeat", repeats), "response", date, F.col("payload"), {})
+
+
+def _revisits(rows: DataFrame, date: str, scratch: Scratch) -> DataFrame:
+    """One record for each row of a payload but its response, spread evenly over partitions."""
+    captures = scratch.materialize(rows.groupBy("digest", "bytes", "page").count())
+    payloads = captures.groupBy("digest").agg(F.max("page").alias("original"), F.sum("count").alias("copies"))
+    copies = split_lookup(captures, scratch.materialize(payloads.where("copies > 1")), "digest", "copies")
+    copies = copies.withColumn("repeat", F.explode(F.sequence(F.lit(0), F.col("count") - 1)))
+    revisiting = copies.where("page != original OR repeat > 0").repartition("digest", "page", "repeat")
+    target = {
+        "WARC-Profile": REVISIT_PROFILE,
+        "WARC-Refers-To": _record_id(F.col("original"), F.lit(0)),
+        "WARC-Refers-To-Target-URI": _address(F.col("original")),
+        "WARC-Refers-To-Date": date,
+    }
+    return _records(revisiting, "revisit", date, F.lit(b""), target)
+
+
 def write_warc(
     pages: DataFrame,
     folder: str,
@@ -90,27 +119,10 @@ def write_warc(
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     rows = pages.select(F.struct("page_id", "url").alias("page"), utf8_bytes("html").alias("payload"))
     rows = rows.withColumns({"digest": payload_digest("payload"), "bytes": F.length("payload")})
-    is_shared = F.col("bytes") >= min_revisit_bytes
-
-    stored = rows.groupBy("digest", "bytes", F.when(~is_shared, F.col("page")).alias("alone")).agg(
-        F.max("page").alias("page"), F.first("payload").alias("payload"), F.count("*").alias("copies")
-    )
-    repeats = F.sequence(F.lit(0), F.when(is_shared, 0).otherwise(F.col("copies") - 1))
-    responses = _records(stored.withColumn("repeat", F.explode(repeats)), "response", date, F.col("payload"), {})
-
+    may_revisit = F.col("bytes") >= min_revisit_bytes
     with Scratch(spark) as scratch:
-        captures = scratch.materialize(rows.where(is_shared).groupBy("digest", "bytes", "page").count())
-        originals = captures.groupBy("digest").agg(F.max("page").alias("original"), F.sum("count").alias("copies"))
-        copies = split_lookup(captures, scratch.materialize(originals.where("copies > 1")), "digest", "copies")
-        copies = copies.withColumn("repeat", F.explode(F.sequence(F.lit(0), F.col("count") - 1)))
-        reference = {
-            "WARC-Profile": REVISIT_PROFILE,
-            "WARC-Refers-To": _record_id(F.col("original"), F.lit(0)),
-            "WARC-Refers-To-Target-URI": _address(F.col("original")),
-            "WARC-Refers-To-Date": date,
-        }
-        revisiting = copies.where("page != original OR repeat > 0").repartition("digest", "page", "repeat")
-        revisits = _records(revisiting, "revisit", date, F.lit(b""), reference)
+        responses = _responses(rows, may_revisit, date)
+        revisits = _revisits(rows.where(may_revisit), date, scratch)
         index = write_bundles(responses, uri, "responses-{:06d}.warc.zst", frame_bytes, level)
         index = index.union(write_bundles(revisits, uri, "revisits-{:06d}.warc.zst", frame_bytes, level))
         index.write.parquet(join_path(folder, "index"))
