@@ -37,9 +37,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mix_documents(docs, queries.MIX)
 
 
-def write_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def write_token_ids(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write every row, repeats included, to token files; returns its place, length and checksum there."""
-    return queries.encode_and_verify(docs)
+    return queries.encode_and_verify(docs, output_dir)
 
 
 STAGES = [
@@ -51,12 +53,16 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a folder's documents. Each result is stored as Parquet in the shared folder."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to a folder's documents, storing each result as Parquet in the shared folder.
+
+    The token files go to `output_dir`, which must be new, or else to a new shared folder.
+    """
     scratch = Scratch(spark)
     docs = source = queries.read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        used, docs = docs, scratch.materialize(stage(spark, docs, sf_dir))
+        options = {"output_dir": output_dir} if stage is write_token_ids else {}
+        used, docs = docs, scratch.materialize(stage(spark, docs, sf_dir, **options))
         if used is not source:
             scratch.release(used)
     return docs
