@@ -8,10 +8,11 @@ import pytest
 
 from tests.compare import assert_same_rows, run_sql
 from tests.shop import assignment, day, item, meta, rows_of, shop
-from tillhouse.incremental import queries
+from tillhouse.incremental import orders, queries
 from tillhouse.incremental.exports import merge_exports, merged_dates
 from tillhouse.incremental.lines import LINES_JOB
 from tillhouse.incremental.orders import CURRENT_ORDERS, DAILY_SALES_JOB, ORDERS_JOB
+from tillhouse.model.warehouse import Warehouse
 from tillhouse.specs import specification
 from tillhouse.storage.merging import Batch, MergedTable, MergeStore
 
@@ -27,7 +28,7 @@ CORRECTED_SALES = [(day(2), None, 1, 1, 7), (day(2), "Web", 1, 1, 10)]
 
 @pytest.fixture
 def store(spark, tmp_path):
-    return MergeStore(spark, str(tmp_path))
+    return MergeStore(spark, str(tmp_path), id_width=1 << 24)
 
 
 @pytest.mark.parametrize(("name", "batches"), [("daily_sales_refresh", 1), ("dim_order_upsert", 5)])
@@ -45,6 +46,29 @@ def test_a_correction_withdraws_what_the_order_had_added(spark, store):
     assert far_files and far_files == set(Path(store.folder).glob("current_orders/part=2/*/*.parquet"))
 
 
+def test_one_more_night_combines_its_own_keys_and_rewrites_a_small_share(spark, tmp_path, monkeypatch):
+    """Thirty nights of 10,000 orders with dense ids; the last night brings 300, of which 100 are known."""
+    rows = spark.range(300_300).selectExpr(
+        "id AS row_no",
+        "date_add(DATE '2026-03-01', int(id div 10000)) AS run_date",
+        "IF(id < 300000, id, id - 100) AS order_id",
+        "'2026-03-01' AS fecha",
+    )
+    store, history, combined = MergeStore(spark, str(tmp_path)), Warehouse(lambda _: rows), []
+    merge_exports(store, ORDERS_JOB, history, [day(number) for number in range(1, 31)])
+    stored, latest_offer = set(tmp_path.rglob("*.parquet")), orders._latest_offer
+
+    def counting(offers):
+        combined.append(offers.count())
+        return latest_offer(offers)
+
+    monkeypatch.setattr(orders, "_latest_offer", counting)
+    merge_exports(MergeStore(spark, store.folder), ORDERS_JOB, history, [day(31)])
+    rewritten = spark.read.parquet(*map(str, set(tmp_path.rglob("*.parquet")) - stored)).count()
+    assert combined == [300 + 100] and rewritten < 0.08 * 300_000
+    assert rows_of(ORDERS_JOB.result(store).groupBy("export_count").count()) == [(1, 300_100), (2, 100)]
+
+
 def test_a_month_that_was_emptied_does_not_bring_back_its_old_rows(spark, store):
     moves = [(1, "01", "10"), (1, "01", "20"), (1, "02", "30"), (2, "01", "5"), (2, "01", "6")]
     rows = [
@@ -59,7 +83,7 @@ def test_a_month_that_was_emptied_does_not_bring_back_its_old_rows(spark, store)
 
 
 def test_a_batch_cannot_replace_a_partition_that_it_has_not_read(spark, store):
-    table = MergedTable("numbers", "id bigint", "id div 10")
+    table = MergedTable("numbers", "id bigint", "id div 10", key=("id",))
     with store.batch("first") as batch:
         batch.replace(table, [], spark.range(20))
     with pytest.raises(RuntimeError, match="unread"), store.batch("second") as batch:

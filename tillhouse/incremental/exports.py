@@ -10,11 +10,15 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.model.silver import id_column
 from tillhouse.model.warehouse import Warehouse
 from tillhouse.operators.rows import union_all
 from tillhouse.sources.datasets import Dataset
 from tillhouse.storage.merging import Batch, MergeStore
 
+# A partition holds about one night's ids, but from some hundred kilobytes to some hundred megabytes.
+FEWEST_PARTITION_IDS, MOST_PARTITION_IDS = 1 << 13, 1 << 24
+
 
 @dataclass(frozen=True)
 class MergeJob:
@@ -27,6 +31,25 @@ class MergeJob:
     merge: Callable[[Batch, Warehouse], object]
     result: Callable[[MergeStore], DataFrame]
 
+    def _fitting_width(self, arrivals: Warehouse) -> int:
+        """The run of ids that fills a partition, judged by how many come per night and how far apart."""
+        dataset = self.datasets[-1]
+        rows = arrivals.bronze(dataset)
+        key = id_column(rows, "order_id" if "order_id" in dataset.columns else "order_item_id")
+        ids, nights, quartiles = rows.agg(
+            F.approx_count_distinct(key),
+            F.approx_count_distinct("run_date"),
+            F.percentile_approx(key, [0.25, 0.75], 100),
+        ).first()
+        spacing = max(1, 2 * (quartiles[1] - quartiles[0]) / ids) if ids else 1
+        wanted = min(max(ids / max(nights, 1), FEWEST_PARTITION_IDS), MOST_PARTITION_IDS)
+        return min(round(wanted * spacing), 1 << 62)
+
+    def apply(self, store: MergeStore, arrivals: Warehouse, progress: object) -> None:
+        """Merge one batch of arrivals into the store, and record `progress` together with it."""
+        with store.batch(progress, lambda: self._fitting_width(arrivals)) as batch:
+            self.merge(batch, arrivals)
+
 
 def merged_dates(store: MergeStore) -> set[date]:
     """The run dates that the store already holds."""
@@ -42,8 +65,7 @@ def merge_exports(
     if fresh:
         is_fresh = "run_date IN ({})".format(", ".join(f"DATE '{day}'" for day in fresh))
         arrivals = Warehouse(lambda dataset: history.bronze(dataset).where(is_fresh), history.formats)
-        with store.batch(sorted(map(str, done.union(fresh)))) as batch:
-            job.merge(batch, arrivals)
+        job.apply(store, arrivals, sorted(map(str, done.union(fresh))))
     return fresh
 
 

@@ -23,6 +23,7 @@ LINE_STATES = MergedTable(
     "order_item_id bigint, order_id bigint, order_item_name string, order_item_color string,"
     f" order_item_size string, line_row_no bigint, {ATTRIBUTES_SCHEMA}, update_count bigint",
     by_id_range("order_item_id"),
+    key=("order_item_id",),
 )
 
 

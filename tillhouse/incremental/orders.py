@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,11 +21,13 @@ CURRENT_ORDERS = MergedTable(
     "current_orders",
     f"{gold.ORDER_SCHEMA}, first_run_date date, last_run_date date, export_count bigint",
     by_id_range("order_id"),
+    key=("order_id",),
 )
 DAILY_SALES = MergedTable(
     "daily_sales",
     f"order_date date, store_name string, {FIGURES_SCHEMA}",
     "year(order_date) * 100 + month(order_date)",
+    key=("order_date", "store_name"),
 )
 
 
@@ -43,8 +43,8 @@ def _latest_offer(offers: DataFrame) -> DataFrame:
 def merge_orders(batch: Batch, arrivals: Warehouse) -> tuple[DataFrame, DataFrame]:
     """Insert new orders, and replace known ones whole by what their latest export says.
 
-    Each export offers the orders that `dim_order` would take from it alone. Returns the touched
-    part of the table before and after.
+    Each export offers the orders that `dim_order` would take from it alone. Returns the batch's
+    orders as they were stored before and after.
     """
     assignments = arrivals.silver_staff_assignment
     offers = gold.timed(gold.first_order_rows(assignments, per=["run_date"])).selectExpr(
@@ -59,9 +59,7 @@ def merge_order_dimension(batch: Batch, arrivals: Warehouse) -> None:
     require_unique(after, ["order_id"], CURRENT_ORDERS.name)
 
 
-def shift_totals(
-    batch: Batch, summary: MergedTable, keys: Sequence[str], before: DataFrame, after: DataFrame
-) -> None:
+def shift_totals(batch: Batch, summary: MergedTable, before: DataFrame, after: DataFrame) -> None:
     """Change a stored summary by the difference between two versions of some orders.
 
     Groups whose figures stay the same are not touched, and those that lose their last order go.
@@ -69,10 +67,10 @@ def shift_totals(
 
     def signed(orders: DataFrame, sign: str) -> DataFrame:
         figures = [f"{sign}1L", f"{sign}num_items", f"{sign}total_value"]
-        return orders.selectExpr(*keys, *figures).toDF(*keys, *ORDER_FIGURES)
+        return orders.selectExpr(*summary.key, *figures).toDF(*summary.key, *ORDER_FIGURES)
 
     def add_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*keys).agg(*(total(figure).alias(figure) for figure in ORDER_FIGURES))
+        return rows.groupBy(*summary.key).agg(*(total(figure).alias(figure) for figure in ORDER_FIGURES))
 
     changes = add_up(signed(after, "+").union(signed(before, "-")))
     moved = changes.where(" OR ".join(f"{figure} != 0" for figure in ORDER_FIGURES))
@@ -81,7 +79,7 @@ def shift_totals(
 
 def merge_daily_sales(batch: Batch, arrivals: Warehouse) -> None:
     """Merge the orders, and refresh the sales per store of the days that they enter or leave."""
-    shift_totals(batch, DAILY_SALES, ["order_date", "store_name"], *merge_orders(batch, arrivals))
+    shift_totals(batch, DAILY_SALES, *merge_orders(batch, arrivals))
 
 
 ORDERS_JOB = MergeJob((ASSIGNMENTS,), merge_order_dimension, lambda store: store.read(CURRENT_ORDERS))

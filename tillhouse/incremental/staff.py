@@ -15,6 +15,7 @@ CURRENT_STAFF = MergedTable(
     "staff_id bigint, staff_name string, store_name string, first_seen_date timestamp_ntz,"
     " last_seen_date timestamp_ntz, assignment_rows bigint, first_row_no bigint",
     by_id_range("staff_id"),
+    key=("staff_id",),
 )
 
 

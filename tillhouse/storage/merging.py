@@ -4,6 +4,9 @@ Every partition has two folders, `part=<n>/copy=0` and `copy=1`. A batch reads t
 the partitions that it touches and overwrites the spare one. Last, it writes a small commit note
 that names the current copies of all tables. A stop before the note leaves the tables as they were,
 so there is never anything to repair. There must be a single writer per folder.
+
+Only the rows of a batch's own keys are combined and shuffled. The other rows of a touched partition
+are copied as they are.
 """
 
 from __future__ import annotations
@@ -11,36 +14,48 @@ from __future__ import annotations
 from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.operators.control import small_table
+from tillhouse.operators.joins import lookup
 from tillhouse.storage.files import Files, join_path, literal_path
 from tillhouse.storage.scratch import Scratch
 
 # A partition is written by about this many tasks; adaptive execution merges or splits their shares.
 WRITERS_PER_PARTITION = 16
+MOST_ID_RANGES = 1 << 16
 
 
-def by_id_range(column: str, width: int = 1 << 24, parts: int = 1 << 16) -> str:
-    """Partition by runs of `width` ids, wrapped around at most `parts` folders.
+def by_id_range(column: str) -> str:
+    """Partition by runs of the store's `id_width` ids, wrapped around `MOST_ID_RANGES` folders.
 
-    Ids rise with time, so a day's changes touch a few partitions where a hash would touch all. By
-    default a partition holds some hundred megabytes, and a trillion ids fit before they wrap.
+    Ids rise with time, so a day's changes touch a few partitions where a hash would touch all.
     """
-    return f"coalesce(pmod({column} div {width}, {parts}), -1)"
+    return f"coalesce(pmod({column} div {{id_width}}, {MOST_ID_RANGES}), -1)"
 
 
 @dataclass(frozen=True)
 class MergedTable:
-    """A table's name, its columns in DDL, and the SQL expression that numbers its partitions."""
+    """A table's name, its columns in DDL, and the SQL expression that numbers its partitions.
+
+    Rows that agree in the `key` columns change together, and independently of all others.
+    """
 
     name: str
     schema: str
     part: str
+    key: tuple[str, ...]
+
+
+class Reach(NamedTuple):
+    """The keys that a batch changes, and the partitions in which their rows may lie."""
+
+    keys: DataFrame
+    parts: set[str]
 
 
 @dataclass(frozen=True)
@@ -50,13 +65,17 @@ class Commit:
     version: int = 0
     progress: Any = None
     copies: dict[str, dict[str, int]] = field(default_factory=dict)
+    id_width: int = 1 << 24
 
 
 class MergeStore:
-    """A folder of tables that change together, and the `progress` that their writer has made."""
+    """A folder of tables that change together, and the `progress` that their writer has made.
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.spark, self.folder, self.files = spark, folder, Files(spark)
+    `id_width` lays out a new store; without it, the first batch decides. It never changes later.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, id_width: int | None = None) -> None:
+        self.spark, self.folder, self.files, self._id_width = spark, folder, Files(spark), id_width
 
     def path(self, *names: str) -> str:
         return join_path(self.folder, *names)
@@ -86,13 +105,17 @@ class MergeStore:
         return self.spark.read.schema(table.schema).parquet(*map(literal_path, paths))
 
     @contextmanager
-    def batch(self, progress: Any) -> Iterator[Batch]:
+    def batch(
+        self, progress: Any, fitting_width: Callable[[], int] = lambda: Commit.id_width
+    ) -> Iterator[Batch]:
         """Gather changes, and on leaving the block make them all current with a new `progress`."""
         last = self.last_commit()
+        if not last.version:
+            last = Commit(id_width=self._id_width or fitting_width())
         with Scratch(self.spark) as scratch:
             batch = Batch(self, last, scratch)
             yield batch
-        commit = Commit(last.version + 1, progress, last.copies | batch.new_copies)
+        commit = Commit(last.version + 1, progress, last.copies | batch.new_copies, last.id_width)
         self.files.write_json(self._note_path(commit.version), asdict(commit))
 
 
@@ -106,30 +129,52 @@ class Batch:
     def _copies(self, table: MergedTable) -> dict[str, int]:
         return self._last.copies.get(table.name, {})
 
-    def touched(self, changes: DataFrame, *tables: MergedTable) -> set[str]:
-        """The stored partitions that `changes` may fall into, of tables that are partitioned alike."""
-        stored = {part for table in tables for part in self._copies(table)}
-        if len(stored) < 2:
-            return stored
-        parts = changes.selectExpr(tables[0].part).distinct().collect()
-        return stored & {str(part) for (part,) in parts}
-
-    def read(self, table: MergedTable, parts: Collection[str]) -> DataFrame:
-        """Some partitions of a table as they were before this batch."""
-        copies = {part: copy for part, copy in self._copies(table).items() if part in parts}
-        return self._store.read_copies(table, copies)
-
-    def replace(self, table: MergedTable, parts: Collection[str], rows: DataFrame) -> DataFrame:
-        """Make `rows` the whole content of `parts` and of any new partitions; return them as stored."""
+    def _part(self, table: MergedTable) -> str:
+        return f"{table.part.format(id_width=self._last.id_width)} AS part"
+
+    def reach(self, table: MergedTable, changes: DataFrame) -> Reach:
+        """Where `changes` fall in a table, and in any other with the same key and partitions."""
+        if not self._last.copies:
+            return Reach(changes.select(*table.key), set())
+        located, seen = changes.selectExpr(*table.key, self._part(table)).distinct(), Observation()
+        keys = self.scratch.materialize(located.observe(seen, F.collect_set("part").alias("parts")))
+        return Reach(keys.drop("part"), set(map(str, seen.get["parts"])))
+
+    def _stored(self, table: MergedTable, reach: Reach, how: str) -> DataFrame:
+        copies = {part: copy for part, copy in self._copies(table).items() if part in reach.parts}
+        rows = self._store.read_copies(table, copies)
+        return lookup(rows, reach.keys, *table.key, how=how) if copies else rows
+
+    def read(self, table: MergedTable, reach: Reach) -> DataFrame:
+        """The rows of some keys as they were before this batch."""
+        return self._stored(table, reach, "left_semi")
+
+    def rewrite(self, table: MergedTable, reach: Reach, rows: DataFrame) -> DataFrame:
+        """Make `rows` all that the table holds of some keys; return them as stored."""
+        written = self.replace(table, reach.parts, rows, self._stored(table, reach, "left_anti"))
+        return lookup(written, reach.keys, *table.key, how="left_semi") if reach.parts else written
+
+    def replace(
+        self, table: MergedTable, parts: Collection[str], rows: DataFrame, unchanged: DataFrame | None = None
+    ) -> DataFrame:
+        """Make `rows` and `unchanged` the whole content of `parts` and of any new partitions.
+
+        Returns that content as stored. Only `rows` are shuffled to their partitions' writers.
+        """
         copies, seen = self._copies(table), Observation()
         in_first_copy = [part for part, copy in copies.items() if copy == 0]
         spare = F.expr(f"IF(part IN ({', '.join([*in_first_copy, 'NULL'])}), 1, 0)")
-        (
+        content = (
             rows.to(StructType.fromDDL(table.schema))
-            .selectExpr("*", f"{table.part} AS part", f"pmod(hash(*), {WRITERS_PER_PARTITION}) AS writer")
+            .selectExpr("*", self._part(table), f"pmod(hash(*), {WRITERS_PER_PARTITION}) AS writer")
             .hint("rebalance", "part", "writer")
             .drop("writer")
-            .observe(seen, F.collect_set("part").alias("parts"))
+        )
+        if parts and unchanged is not None:
+            copied = unchanged.coalesce(len(parts) * WRITERS_PER_PARTITION)
+            content = content.union(copied.selectExpr("*", self._part(table)))
+        (
+            content.observe(seen, F.collect_set("part").alias("parts"))
             .withColumn("copy", spare)
             .write.option("partitionOverwriteMode", "dynamic")
             .parquet(self._store.path(table.name), mode="overwrite", partitionBy=["part", "copy"])
@@ -148,11 +193,11 @@ class Batch:
         combine: Callable[[DataFrame], DataFrame],
         keys: DataFrame | None = None,
     ) -> tuple[DataFrame, DataFrame]:
-        """Upsert: `combine` reduces stored rows and `updates` together to the new rows.
+        """Upsert: `combine` reduces `updates` and the stored rows of their keys to the new rows.
 
         If the updates are costly, pass as `keys` any rows that hold their keys and are cheap to scan.
-        Returns the touched partitions before and after.
+        Returns the rows of those keys before and after.
         """
-        parts = self.touched(updates if keys is None else keys, table)
-        before = self.read(table, parts)
-        return before, self.replace(table, parts, combine(before.union(updates.select(*before.columns))))
+        reach = self.reach(table, updates if keys is None else keys)
+        before = self.read(table, reach)
+        return before, self.rewrite(table, reach, combine(before.union(updates.select(*before.columns))))

@@ -2,5 +2,5 @@
 
 Rows come weeks late and none may be dropped, so no watermark could ever release state. These jobs
 therefore keep their state in partitioned Parquet tables, where it costs executors no memory and a
-micro-batch reads only the partitions that it touches.
+micro-batch reads only the partitions that it touches and recomputes only its own keys.
 """

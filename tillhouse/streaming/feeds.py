@@ -55,8 +55,7 @@ def keep_current(
 
         last = store.progress()
         if last is None or batch_id > last:
-            with store.batch(batch_id) as batch:
-                job.merge(batch, Warehouse(bronze, formats))
+            job.apply(store, Warehouse(bronze, formats), batch_id)
 
     writer = union_all(tagged).writeStream.option("checkpointLocation", store.path("checkpoint"))
     return triggered(writer, interval).foreachBatch(merge).start()

@@ -16,13 +16,17 @@ DEADLINE_SECONDS = 3600
 
 # The distinct events of both feeds. One without a `staff_id` is the placing of the order.
 ORDER_EVENTS = MergedTable(
-    "order_events", "order_id bigint, time timestamp_ntz, staff_id bigint", by_id_range("order_id")
+    "order_events",
+    "order_id bigint, time timestamp_ntz, staff_id bigint",
+    by_id_range("order_id"),
+    key=("order_id",),
 )
 MATCHES = MergedTable(
     "order_matches",
     "order_id bigint, order_timestamp timestamp_ntz, staff_id bigint,"
     " assignment_timestamp timestamp_ntz, delay_seconds bigint",
     ORDER_EVENTS.part,
+    ORDER_EVENTS.key,
 )
 
 
@@ -48,15 +52,15 @@ def match_events(events: DataFrame) -> DataFrame:
 
 
 def merge_matches(batch: Batch, arrivals: Warehouse) -> None:
-    """Record new events, and match again where they fall. Either side may come first."""
+    """Record new events, and match their orders again. Either side may come first."""
     placed = arrivals.silver_posts.selectExpr("order_id", "order_timestamp AS time")
     taken = arrivals.silver_staff_assignment.selectExpr(
         "order_id", "assignment_timestamp AS time", "staff_id"
     )
-    parts = batch.touched(union_all([placed, taken]), ORDER_EVENTS, MATCHES)
-    all_events = union_all([batch.read(ORDER_EVENTS, parts), placed.dropna(), taken.dropna()])
-    events = batch.replace(ORDER_EVENTS, parts, all_events.distinct())
-    batch.replace(MATCHES, parts, match_events(events))
+    arrived = union_all([placed.dropna(), taken.dropna()])
+    reach = batch.reach(ORDER_EVENTS, arrived)
+    events = batch.rewrite(ORDER_EVENTS, reach, batch.read(ORDER_EVENTS, reach).union(arrived).distinct())
+    batch.rewrite(MATCHES, reach, match_events(events))
 
 
 MATCHES_JOB = MergeJob((POSTS, ASSIGNMENTS), merge_matches, lambda store: store.read(MATCHES))

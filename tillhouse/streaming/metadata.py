@@ -15,6 +15,7 @@ LINE_METADATA = MergedTable(
     "line_metadata",
     f"order_item_id bigint, {ATTRIBUTES_SCHEMA}, update_count bigint",
     by_id_range("order_item_id"),
+    key=("order_item_id",),
 )
 
 

@@ -12,11 +12,15 @@ from tillhouse.sources.datasets import ASSIGNMENTS, ORDER_ITEMS
 from tillhouse.storage.merging import Batch, MergedTable, by_id_range
 
 LINE = ["row_no", "order_item_id", "order_id", "run_date"]
-KNOWN_ORDERS = MergedTable("known_orders", "order_id bigint, resolved_on date", by_id_range("order_id"))
+KNOWN_ORDERS = MergedTable(
+    "known_orders", "order_id bigint, resolved_on date", by_id_range("order_id"), key=("order_id",)
+)
+# Lines without an order id stay open for good. They are kept by month, so that the past is left alone.
 CASES = MergedTable(
     "orphan_cases",
     "row_no bigint, order_item_id bigint, order_id bigint, run_date date, resolved_on date, wait_days int",
-    KNOWN_ORDERS.part,
+    f"IF(order_id IS NULL, -coalesce(year(run_date) * 100 + month(run_date), 1), {KNOWN_ORDERS.part})",
+    KNOWN_ORDERS.key,
 )
 
 
@@ -25,15 +29,15 @@ def merge_cases(batch: Batch, arrivals: Warehouse) -> None:
 
     If the assignment feed merely lagged, and the order had been exported in time, the case goes.
     """
-    orders = arrivals.silver_staff_assignment.selectExpr("order_id", "run_date AS resolved_on")
+    orders = arrivals.silver_staff_assignment.selectExpr("order_id", "run_date AS resolved_on").dropna()
     new_lines = arrivals.silver_order_items.select(*LINE)
-    parts = batch.touched(union_all([orders, new_lines]), KNOWN_ORDERS, CASES)
-    mentions = batch.read(KNOWN_ORDERS, parts).union(orders.dropna())
+    reach = batch.reach(CASES, union_all([orders, new_lines]))
+    mentions = batch.read(KNOWN_ORDERS, reach).union(orders)
     earliest = mentions.groupBy("order_id").agg(F.min("resolved_on").alias("resolved_on"))
-    known = batch.replace(KNOWN_ORDERS, parts, earliest)
-    lines = lookup(batch.read(CASES, parts).select(*LINE).union(new_lines), known, "order_id")
+    known = batch.rewrite(KNOWN_ORDERS, reach, earliest)
+    lines = lookup(batch.read(CASES, reach).select(*LINE).union(new_lines), known, "order_id")
     cases = lines.where("resolved_on IS NULL OR resolved_on > run_date")
-    batch.replace(CASES, parts, cases.withColumn("wait_days", F.datediff("resolved_on", "run_date")))
+    batch.rewrite(CASES, reach, cases.withColumn("wait_days", F.datediff("resolved_on", "run_date")))
 
 
 CASES_JOB = MergeJob((ORDER_ITEMS, ASSIGNMENTS), merge_cases, lambda store: store.read(CASES))

@@ -17,9 +17,13 @@ FIRST_ORDER_ROWS = MergedTable(
     "order_id bigint, order_timestamp timestamp_ntz, store_name string, num_items bigint,"
     f" total_value {MONEY}, row_no bigint",
     by_id_range("order_id"),
+    key=("order_id",),
 )
 HOURLY_SALES = MergedTable(
-    "hourly_sales", f"time_id bigint, store_name string, {FIGURES_SCHEMA}", "time_id div 10000"
+    "hourly_sales",
+    f"time_id bigint, store_name string, {FIGURES_SCHEMA}",
+    "time_id div 10000",
+    key=("time_id", "store_name"),
 )
 
 
@@ -28,7 +32,7 @@ def merge_hourly_sales(batch: Batch, arrivals: Warehouse) -> None:
     rows = gold.order_rows(arrivals.silver_staff_assignment)
     versions = batch.merge(FIRST_ORDER_ROWS, rows, lambda both: first_per_key(both, ["order_id"]))
     before, after = (gold.with_order_calendar(gold.timed(orders)) for orders in versions)
-    shift_totals(batch, HOURLY_SALES, ["time_id", "store_name"], before, after)
+    shift_totals(batch, HOURLY_SALES, before, after)
 
 
 HOURLY_SALES_JOB = MergeJob((ASSIGNMENTS,), merge_hourly_sales, lambda store: store.read(HOURLY_SALES))

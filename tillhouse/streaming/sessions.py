@@ -19,12 +19,14 @@ SEEN_ASSIGNMENTS = MergedTable(
     "seen_assignments",
     "staff_id bigint, order_id bigint, assignment_timestamp timestamp_ntz",
     by_id_range("order_id"),
+    key=tuple(EVENT),
 )
 # By month, so that a batch leaves the past alone. The few that span months share one partition.
 SESSIONS = MergedTable(
     "staff_sessions",
     "staff_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, assignment_count bigint",
     "IF(last_day(session_start) = last_day(session_end), year(session_end) * 100 + month(session_end), -1)",
+    key=("staff_id",),
 )
 
 
@@ -66,17 +68,17 @@ def join_stretches(spans: DataFrame) -> DataFrame:
 def _within_reach(events: DataFrame) -> DataFrame:
     """Stand-ins for the sessions that events may join: a break before, a break after, or spanning months."""
     time, pause = F.col("assignment_timestamp"), F.expr(f"INTERVAL {BREAK_SECONDS} SECONDS")
-    reached = events.select(F.explode(F.array(time - pause, time + pause, F.lit(None))).alias("time"))
-    return reached.selectExpr("time AS session_start", "time AS session_end")
+    reached = events.withColumn("time", F.explode(F.array(time - pause, time + pause, F.lit(None))))
+    return reached.selectExpr("staff_id", "time AS session_start", "time AS session_end")
 
 
 def merge_sessions(batch: Batch, arrivals: Warehouse) -> None:
     """Add the assignments not seen before; a late one may extend a session or join two."""
-    events = arrivals.silver_staff_assignment.select(*EVENT)
-    parts = batch.touched(events, SEEN_ASSIGNMENTS)
-    seen = batch.read(SEEN_ASSIGNMENTS, parts)
-    fresh = batch.scratch.materialize(events.dropna().distinct().exceptAll(seen))
-    batch.replace(SEEN_ASSIGNMENTS, parts, seen.union(fresh))
+    events = arrivals.silver_staff_assignment.select(*EVENT).dropna()
+    reach = batch.reach(SEEN_ASSIGNMENTS, events)
+    seen = batch.read(SEEN_ASSIGNMENTS, reach)
+    fresh = batch.scratch.materialize(events.distinct().exceptAll(seen))
+    batch.rewrite(SEEN_ASSIGNMENTS, reach, seen.union(fresh))
     batch.merge(SESSIONS, stretches(fresh), join_stretches, keys=_within_reach(fresh))
 
 
