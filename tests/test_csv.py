@@ -13,7 +13,6 @@ import pytest
 from tests.shop import rows_of
 from tillhouse.functions.csv import NULL_TOKENS, Dialect
 from tillhouse.operators.control import small_table
-from tillhouse.sources import framing
 from tillhouse.sources.exports import FILES_SCHEMA, route_files
 from tillhouse.sources.folders import CsvFiles, read_csv
 from tillhouse.sources.records import parse_records, stored_names
@@ -90,8 +89,9 @@ def test_dialects_that_cannot_be_read_are_refused(options):
         Dialect(**options)
 
 
+@pytest.mark.parametrize("name", ["odd [1] name*.csv", "_hidden at 03:00 [1] 5%.csv"])
 @pytest.mark.parametrize("split_bytes", [37, 400, 10**6])
-def test_a_written_file_reads_back_exactly_wherever_it_is_split(spark, configure, tmp_path, split_bytes):
+def test_a_file_reads_back_exactly_wherever_it_is_split(spark, configure, tmp_path, split_bytes, name):
     configure({"spark.sql.files.maxPartitionBytes": str(split_bytes)})
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
     draw = random.Random(split_bytes)
@@ -101,7 +101,7 @@ def test_a_written_file_reads_back_exactly_wherever_it_is_split(spark, configure
     rows[40] = ("a", "many\nlines\n" * 40, "c")
     text = io.StringIO()
     csv.writer(text).writerows([("a", "b,b", "c"), *rows])
-    path = tmp_path / "odd [1] name*.csv"
+    path = tmp_path / name
     path.write_bytes(text.getvalue().encode("utf-8-sig"))
     table = read_csv(spark, path)
     assert table.columns == ["row_no", "a", "b,b", "c"]
@@ -146,11 +146,35 @@ def test_random_damage_is_framed_as_by_reading_line_by_line(spark, configure, tm
     assert records_in(spark, tmp_path / "a.csv") == [(no, text.encode()) for no, text in expected + pending]
 
 
-def test_two_stray_quotes_far_apart_do_not_fuse_the_lines_between(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(framing, "LONGEST_RECORD_LINES", 3)
-    records = [b'1,"cut off', b"2,b", b"3,c", b'4,size 5"', b'5,"three\nshort\nlines"']
-    (tmp_path / "a.csv").write_bytes(b"\n".join([b"id,text", *records]))
-    assert records_in(spark, tmp_path / "a.csv") == list(enumerate(records, start=2))
+def test_a_closed_quote_is_one_record_however_many_lines_it_spans(spark, tmp_path):
+    text = "\n" * 1_000_010
+    (tmp_path / "a.csv").write_text(f'id,text\n1,"{text}"\n2,b\n')
+    assert rows_of(read_csv(spark, tmp_path / "a.csv")) == [(2, "1", text), (1_000_013, "2", "b")]
+
+
+@pytest.mark.parametrize(
+    ("header", "names"),
+    [
+        ('id,"my\r\nnote, ""x"""', ["id", 'my\r\nnote, "x"']),
+        ('"NULL",NA', ["NULL", "NA"]),
+        ('"id,note', ['"id', "note"]),
+        ("x" * (1 << 20) + ",note", ["x" * (1 << 20), "note"]),
+    ],
+    ids=["several lines", "null tokens", "badly quoted", "over a megabyte"],
+)
+def test_a_header_is_read_whole_and_never_as_data(spark, tmp_path, header, names):
+    (tmp_path / "a.csv").write_bytes(f"{header}\r\n1,a\r\n".encode())
+    table = read_csv(spark, tmp_path / "a.csv").drop("row_no")
+    assert (table.columns, table.collect()) == (names, [("1", "a")])
+
+
+def test_damaged_records_are_reported_or_handed_over(spark, tmp_path, caplog):
+    (tmp_path / "a.csv").write_bytes(b"id\n1\n2,3\n4,5\n")
+    assert read_csv(spark, tmp_path / "a.csv").count() == 1
+    assert "left out 2 records (surplus_fields), the first on line 3" in caplog.text
+    damaged = []
+    read_csv(spark, tmp_path / "a.csv", on_damage=lambda records: damaged.extend(rows_of(records)))
+    assert damaged == [(3, "surplus_fields", b"2,3"), (4, "surplus_fields", b"4,5")]
 
 
 def test_a_file_with_bare_carriage_returns_is_not_mistaken_for_its_header(spark, tmp_path):

@@ -80,6 +80,16 @@ class Dialect:
         """One field. A quote is special only at its start, and a backslash never is."""
         return rf'(?:"{QUOTED_TEXT}"|(?!")[^{self.separator_pattern}\r\n]*+)'
 
+    @property
+    def record_pattern(self) -> str:
+        """A well-quoted record."""
+        return rf"{self.field_pattern}(?:{self.separator_pattern}{self.field_pattern})*+"
+
+    @property
+    def open_record_pattern(self) -> str:
+        """The beginning of a record, up to somewhere inside a quoted field."""
+        return rf'(?:{self.field_pattern}{self.separator_pattern})*+"{QUOTED_TEXT}'
+
 
 def decode_record(raw: ColumnOrName, dialect: Dialect) -> Column:
     """The record's bytes as text, or null if they claim to be UTF-8 and are not."""
@@ -111,10 +121,22 @@ def is_well_quoted(record: ColumnOrName, fields: ColumnOrName, dialect: Dialect)
     return F.octet_length(F.concat_ws(dialect.separator, fields)) == F.octet_length(record)
 
 
+def _unquoted(field: Column) -> Column:
+    inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inside).otherwise(field)
+
+
 def _field_value(field: Column) -> Column:
     is_missing = field.isin(*NULL_TOKENS, *(f'"{token}"' for token in NULL_TOKENS))
-    unquoted = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(is_missing, None).when(field.startswith('"'), unquoted).otherwise(field)
+    return F.when(~is_missing, _unquoted(field))
+
+
+@built_once
+def header_names(header: ColumnOrName, dialect: Dialect) -> Column:
+    """A header's names, unquoted like fields but never null. A badly quoted one is cut at each separator."""
+    fields = split_fields(header, dialect)
+    names = F.when(is_well_quoted(header, fields, dialect), F.transform(fields, _unquoted))
+    return names.otherwise(F.split(header, dialect.separator_pattern))
 
 
 @built_once

@@ -9,18 +9,23 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.csv import BYTE_ORDER_MARK, Dialect
+from tillhouse.functions.csv import BYTE_ORDER_MARK, Dialect, header_names
 from tillhouse.functions.times import to_time
 from tillhouse.operators.control import small_table
 from tillhouse.operators.rows import one_row_each
 from tillhouse.sources.datasets import Dataset
-from tillhouse.sources.exports import CSV_SUFFIX, INGESTED, RECORDS_SCHEMA, Exports, route_files
+from tillhouse.sources.exports import (
+    CSV_SUFFIX,
+    INGESTED,
+    LISTING_SCHEMA,
+    RECORDS_SCHEMA,
+    Exports,
+    route_files,
+)
 from tillhouse.sources.records import accepted, field_named, parse_files
 from tillhouse.storage.files import join_path
 from tillhouse.storage.scratch import Scratch
 
-LISTING_SCHEMA = "file_id bigint, run_date date, file_name string, header_line string"
-
 
 @dataclass(frozen=True)
 class ExportArchive:
@@ -39,8 +44,7 @@ class ExportArchive:
         listing = spark.read.schema(LISTING_SCHEMA).parquet(join_path(data_dir, "export_files.parquet"))
         records = spark.read.schema(RECORDS_SCHEMA).parquet(join_path(data_dir, "export_records.parquet"))
         header = F.regexp_replace("header_line", rf"\A{BYTE_ORDER_MARK}", "")
-        names = F.split(header, dialect.separator_pattern)
-        return cls(listing.withColumn("column_names", names), records, dialect)
+        return cls(listing.withColumn("column_names", header_names(header, dialect)), records, dialect)
 
     @classmethod
     def of(cls, exports: Exports, scratch: Scratch) -> ExportArchive:

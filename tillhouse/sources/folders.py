@@ -3,24 +3,30 @@
 from __future__ import annotations
 
 import codecs
-import csv
-from collections.abc import Collection, Sequence
+import logging
+import re
+from collections.abc import Callable, Collection, Sequence
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillhouse.functions.csv import Dialect
+from tillhouse.functions.csv import Dialect, header_names
 from tillhouse.functions.times import to_time
 from tillhouse.operators.control import small_table
 from tillhouse.operators.rows import union_all
-from tillhouse.sources.exports import FILES_SCHEMA, RECORDS_SCHEMA
+from tillhouse.sources.exports import CSV_SUFFIX, LISTING_SCHEMA, RECORDS_SCHEMA
 from tillhouse.sources.framing import frame_records
-from tillhouse.sources.records import bronze_table, parse_records
-from tillhouse.storage.files import Entry, Files, join_path, literal_path
-from tillhouse.storage.scratch import Scratch
+from tillhouse.sources.lines import read_lines
+from tillhouse.sources.records import bronze_table, parse_records, rejected
+from tillhouse.storage.files import Entry, Files, join_path
+from tillhouse.storage.scratch import Scratch, materialize
 
-# Hadoop's convention for markers and unfinished uploads, which Spark refuses to read.
-HIDDEN_PREFIXES = (".", "_")
+log = logging.getLogger(__name__)
+
+# Among the pieces of one export, such names are markers like `_SUCCESS` and not part of its text.
+MARKER_PREFIXES = (".", "_")
 
 
 def source_folder(base_dir: str, run_date: date) -> str:
@@ -28,71 +34,85 @@ def source_folder(base_dir: str, run_date: date) -> str:
     return join_path(base_dir, "source", *run_date.isoformat().split("-"))
 
 
-def _visible(files: Files, folder: str) -> list[Entry]:
-    return [entry for entry in files.entries(folder) if not entry.name.startswith(HIDDEN_PREFIXES)]
-
-
 class CsvFiles:
-    """Some CSV files of one run date, as a source of exports.
+    """Some files of one run date, as a source of exports. Only names that end in `suffix` are opened.
 
     A large export may come as a folder under the file's name, holding pieces that were cut at line
     ends and sort by name in the file's order.
     """
 
     def __init__(
-        self, spark: SparkSession, exports: Sequence[Entry], run_date: date | None, dialect: Dialect
+        self,
+        spark: SparkSession,
+        exports: Sequence[Entry],
+        run_date: date | None,
+        dialect: Dialect,
+        suffix: str = "",
     ) -> None:
         self.spark, self.run_date, self.dialect = spark, run_date, dialect
         self._files = Files(spark)
         self._names = [export.name for export in exports]
-        self._pieces = [self._pieces_of(export) for export in exports]
+        self._pieces = [self._pieces_of(export) if export.name.endswith(suffix) else [] for export in exports]
 
     @classmethod
     def delivered_on(
         cls, spark: SparkSession, base_dir: str, run_date: date, dialect: Dialect = Dialect()
     ) -> CsvFiles:
         """All that lies in a date's source folder."""
-        return cls(spark, _visible(Files(spark), source_folder(base_dir, run_date)), run_date, dialect)
-
-    def _pieces_of(self, export: Entry) -> list[str]:
-        pieces = _visible(self._files, export.path) if export.is_folder else [export]
-        return [piece.path for piece in pieces if piece.size and not piece.is_folder]
-
-    def column_names(self, file_id: int) -> list[str] | None:
-        """The names in a file's header, or None if the file is empty."""
-        if not self._pieces[file_id]:
-            return None
-        raw = self._files.first_line(self._pieces[file_id][0])
-        header = raw.removeprefix(codecs.BOM_UTF8).decode(self.dialect.encoding, "replace")
-        try:
-            return next(csv.reader([header], delimiter=self.dialect.separator)) or [""]
-        except csv.Error:
-            return header.split(self.dialect.separator)
+        entries = Files(spark).entries(source_folder(base_dir, run_date))
+        return cls(spark, entries, run_date, dialect, CSV_SUFFIX)
+
+    def _pieces_of(self, export: Entry) -> list[Entry]:
+        pieces = [export]
+        if export.is_folder:
+            pieces = [p for p in self._files.entries(export.path) if not p.name.startswith(MARKER_PREFIXES)]
+        return [piece for piece in pieces if piece.size and not piece.is_folder]
+
+    def _frame(self, file_ids: Collection[int], scratch: Scratch) -> DataFrame:
+        lines = union_all(
+            read_lines(self.spark, self._pieces[file_id]).selectExpr(f"{file_id}L AS file_id", "*")
+            for file_id in file_ids
+        )
+        return frame_records(lines, self.dialect, scratch)
+
+    def _read_header(self, file_id: int) -> bytes:
+        """The first line, or the whole first record if a quoted name goes on beyond that line."""
+        line = self._files.first_line(self._pieces[file_id][0].path).removeprefix(codecs.BOM_UTF8)
+        if not re.fullmatch(self.dialect.open_record_pattern.encode(), line):
+            return line
+        with Scratch(self.spark) as scratch:
+            record = self._frame([file_id], scratch).where("row_no = 1").first().record_bytes
+        closed = re.match(rf"{self.dialect.record_pattern}(?=\r|\Z)".encode(), record)
+        return bytes(closed[0]) if closed else line
+
+    @cached_property
+    def _headers(self) -> list[bytes | None]:
+        return [self._read_header(file_id) if pieces else None for file_id, pieces in enumerate(self._pieces)]
 
     def files(self) -> DataFrame:
+        encoding = self.dialect.encoding
         rows = [
-            (file_id, self.run_date, name, self.column_names(file_id))
-            for file_id, name in enumerate(self._names)
+            (file_id, self.run_date, name, raw if raw is None else raw.decode(encoding, "replace"))
+            for file_id, (name, raw) in enumerate(zip(self._names, self._headers))
         ]
-        return small_table(self.spark, rows, FILES_SCHEMA)
-
-    def _lines(self, file_id: int) -> DataFrame:
-        paths = [literal_path(path) for path in self._pieces[file_id]]
-        return self.spark.read.text(paths, lineSep="\n").selectExpr(
-            f"{file_id}L AS file_id",
-            "_metadata.file_name AS part",
-            "_metadata.file_block_start AS block",
-            "value AS line",
-        )
+        names = header_names("header_line", self.dialect).alias("column_names")
+        return small_table(self.spark, rows, LISTING_SCHEMA).select("file_id", "run_date", "file_name", names)
 
     def records(self, file_ids: Collection[int], scratch: Scratch) -> DataFrame:
         """The records after each header; `row_no` is the line of its file on which one starts."""
         filled = [file_id for file_id in file_ids if self._pieces[file_id]]
         if not filled:
             return small_table(self.spark, [], RECORDS_SCHEMA)
-        records = frame_records(union_all(map(self._lines, filled)), self.dialect, scratch)
-        # If lines end in bare carriage returns, the "header" is the whole file: keep it, to be rejected.
-        return records.where("row_no > 1 OR contains(record_bytes, X'0D')")
+        # If lines end in bare carriage returns, the first record is the whole file: keep it, to be rejected.
+        header_bytes = F.lit([len(raw or b"") for raw in self._headers])[F.col("file_id").cast("int")]
+        is_data = (F.col("row_no") > 1) | (F.length("record_bytes") > header_bytes)
+        return self._frame(filled, scratch).where(is_data)
+
+
+def warn_of_damage(damaged: DataFrame) -> None:
+    """Log how many records were rejected for each reason."""
+    for reason, count, line in damaged.groupBy("reason").agg(F.count("*"), F.min("row_no")).collect():
+        log.warning("left out %d records (%s), the first on line %d", count, reason, line)
 
 
 def read_csv(
@@ -101,13 +121,19 @@ def read_csv(
     dialect: Dialect = Dialect(),
     date_columns: Collection[str] = (),
     time_pattern: str | None = None,
+    on_damage: Callable[[DataFrame], object] = warn_of_damage,
 ) -> DataFrame:
-    """Any one CSV file as ingestion would read it: `row_no` and its columns, less damaged records.
+    """Any one CSV file as ingestion would read it: `row_no` and its columns.
 
-    Values stay text, except that `date_columns` are read as times.
+    Values stay text, except that `date_columns` are read as times. The table of damaged records is
+    handed to `on_damage`, with their `row_no`, `reason` and `record_bytes`.
     """
     source = CsvFiles(spark, [Files(spark).entry(str(path))], None, dialect)
-    names = source.column_names(0) or []
-    parsed = parse_records(source.records([0], Scratch(spark)), len(names), dialect)
+    names = source.files().first().column_names or []
+    with Scratch(spark) as scratch:
+        parsed = parse_records(source.records([0], scratch), len(names), dialect)
+        damaged_bytes = F.when(F.col("reason").isNotNull(), F.col("record_bytes"))
+        parsed = materialize(parsed.withColumn("record_bytes", damaged_bytes))
+    on_damage(rejected(parsed).select("row_no", "reason", "record_bytes"))
     times = {name: to_time(name, time_pattern) for name in date_columns}
     return bronze_table(parsed, names).withColumns(times)

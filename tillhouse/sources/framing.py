@@ -6,7 +6,8 @@ records after it. Here a file is read as lines, split by split. What a line does
 whole split. Chaining the splits' effects then tells every split how it really begins.
 
 Only the lines of records that span several are shuffled. They are joined if their quote is closed
-properly. Otherwise each stays a record of its own, so a record that was cut off is rejected alone.
+properly, however many they are. Otherwise each stays a record of its own, so a record that was cut
+off is rejected alone.
 """
 
 from __future__ import annotations
@@ -24,8 +25,6 @@ from tillhouse.sources.quotes import FOLLOWED_SCHEMA, follow_quotes
 from tillhouse.storage.scratch import Scratch
 
 SPLIT = ["file_id", "part", "block"]
-# A quote that stays open for longer is taken for damage, so that two stray ones cannot fuse a file.
-LONGEST_RECORD_LINES = 1_000_000
 _ENTRY_SCHEMA = (
     "file_id bigint, part string, block bigint,"
     " entered_inside boolean, lines_before bigint, open_since bigint"
@@ -37,8 +36,7 @@ def _read_both_ways(lines: DataFrame, dialect: Dialect) -> DataFrame:
 
     A line `fits` if it can go on with an open field. One that cannot starts afresh.
     """
-    field, separator = dialect.field_pattern, dialect.separator_pattern
-    opening = rf'(?:{field}{separator})*+"{QUOTED_TEXT}'
+    field, separator, opening = dialect.field_pattern, dialect.separator_pattern, dialect.open_record_pattern
     line = F.col("line")
     has_quote = line.contains('"')
     flagged = lines.withColumns(
@@ -57,12 +55,14 @@ def _read_both_ways(lines: DataFrame, dialect: Dialect) -> DataFrame:
 
 
 def _scan_splits(lines: DataFrame, dialect: Dialect) -> DataFrame:
-    """Number each split's lines, and follow the quotes through it for both ways to enter it."""
-    flagged = _read_both_ways(lines, dialect).withColumns(
-        {"split": F.xxhash64(*SPLIT), "line": F.col("line").cast("binary")}
-    )
-    followed = flagged.mapInArrow(follow_quotes, f"{flagged.schema.toDDL()}, {FOLLOWED_SCHEMA}")
-    return followed.drop("split", "from_outside", "from_inside", "fits")
+    """Number each split's lines, and follow the quotes through it for both ways to enter it.
+
+    Only the flags go to Python and back. The text stays in the JVM.
+    """
+    flags = F.struct(F.xxhash64(*SPLIT).alias("split"), "from_outside", "from_inside", "fits")
+    follow = F.arrow_udf(follow_quotes, FOLLOWED_SCHEMA)
+    followed = _read_both_ways(lines, dialect).withColumn("followed", follow(flags))
+    return followed.select(*SPLIT, F.col("line").cast("binary"), "followed.*")
 
 
 def _split_entries(scanned: DataFrame) -> Iterator[tuple]:
@@ -106,8 +106,7 @@ def frame_records(lines: DataFrame, dialect: Dialect, scratch: Scratch) -> DataF
     )
     # `may_span` does not depend on how the split is entered, so it discards most lines in the scan.
     spanning = placed.where("may_span AND (continues OR ends_inside)")
-    last_lines = spanning.where(f"NOT ends_inside AND row_no - start < {LONGEST_RECORD_LINES}")
-    closed = last_lines.selectExpr("file_id", "start", "start AS closed_start")
+    closed = spanning.where("NOT ends_inside").selectExpr("file_id", "start", "start AS closed_start")
     in_file_order = F.sort_array(F.collect_list(F.struct("row_no", "line")))["line"]
     joined = (
         spanning.join(closed, ["file_id", "start"], "left")

@@ -47,7 +47,7 @@ def csv_regional_dialect(
 ) -> DataFrame:
     """Typed orders from the tills' exports, which have a separator and an encoding of their own."""
     archive = ExportArchive.read(spark, data_dir, Dialect(separator, encoding))
-    with_that_separator = archive.files().where(F.array_size("column_names") > 1)
+    with_that_separator = archive.listing.where(F.col("header_line").contains(separator)).drop("header_line")
     columns = ["order_id", "store_name", "staff_name", "total_value"]
     orders = archive.read_columns(with_that_separator, columns, date_columns)
     typed = {"order_id": to_integer("order_id"), "total_value": to_money("total_value")}

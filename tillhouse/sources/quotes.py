@@ -45,20 +45,20 @@ def _follow(
     return ends_open, np.maximum.accumulate(np.where(continues, start, line_nos))
 
 
-def follow_quotes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add the columns of `FOLLOWED_SCHEMA`, for a `split` entered outside and inside of quotes.
+def follow_quotes(flags: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Each line's struct of `FOLLOWED_SCHEMA`, for a `split` entered outside and inside of quotes.
 
     Lines are numbered from 1 within their split. A start of 0 lies in an earlier split.
     """
+    batches = map(pa.RecordBatch.from_struct_array, flags)
     for _, split in groupby(_cut_at_splits(batches), key=lambda lines: lines["split"][0]):
         seen, carried = 0, {"if_outside": (False, 0), "if_inside": (True, 0)}
         for lines in split:
             line_nos = np.arange(seen, seen + len(lines), dtype=np.int64) + 1
-            followed = lines.append_column("line_no", pa.array(line_nos))
+            followed = {"line_no": line_nos}
             for entry, state in carried.items():
                 ends_open, starts = _follow(lines, line_nos, *state)
                 carried[entry] = ends_open[-1], starts[-1]
-                followed = followed.append_column(f"open_{entry}", pa.array(ends_open))
-                followed = followed.append_column(f"start_{entry}", pa.array(starts))
+                followed |= {f"open_{entry}": ends_open, f"start_{entry}": starts}
             seen += len(lines)
-            yield followed
+            yield pa.record_batch(followed).to_struct_array()

@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions import quoted
 from tillhouse.functions.csv import Dialect, decode_record, field_values, is_well_quoted, split_fields
 from tillhouse.operators.control import join_control
 from tillhouse.operators.rows import computed_once
@@ -77,8 +76,12 @@ def stored_names(column_names: Sequence[str], table: str | None = None) -> list[
     return names
 
 
-def bronze_table(parsed: DataFrame, column_names: Sequence[str], table: str | None = None) -> DataFrame:
-    """One file's accepted records: `row_no`, then one text column per column of its header."""
+def bronze_columns(column_names: Sequence[str], table: str | None = None) -> list[Column]:
+    """The fields of one file's parsed records as one text column per column of its header."""
     names = stored_names(column_names, table)
-    fields = [f"field_values[{place}] AS {quoted(name)}" for place, name in enumerate(names)]
-    return accepted(parsed).selectExpr("row_no", *fields)
+    return [F.expr(f"get(field_values, {place})").alias(name) for place, name in enumerate(names)]
+
+
+def bronze_table(parsed: DataFrame, column_names: Sequence[str], table: str | None = None) -> DataFrame:
+    """One file's accepted records: `row_no`, then their `bronze_columns`."""
+    return accepted(parsed).select("row_no", *bronze_columns(column_names, table))

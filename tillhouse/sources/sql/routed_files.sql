@@ -1,6 +1,13 @@
 WITH named AS (
     SELECT *,
-        string_split(regexp_replace(header_line, '^\x{FEFF}', ''), ',') AS column_names,
+        regexp_replace(header_line, '^\x{FEFF}', '') AS header,
+        CASE
+            WHEN regexp_full_match(',' || header, '(,("([^"]|"")*"|[^",\r\n][^,\r\n]*)?)+') THEN [
+                CASE WHEN f[1] = '"' THEN replace(f[2:-2], '""', '"') ELSE f END
+                FOR f IN regexp_extract_all(',' || header, ',("(?:[^"]|"")*"|[^,]*)', 1)
+            ]
+            ELSE string_split(header, ',')
+        END AS column_names,
         CASE
             WHEN NOT ends_with(file_name, '.csv') THEN NULL
             WHEN contains(lower(file_name), 'order_items') THEN 'order_items'

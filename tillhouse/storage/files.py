@@ -6,10 +6,9 @@ import json
 import re
 from typing import Any, NamedTuple
 
+from py4j.java_gateway import is_instance_of
 from pyspark.sql import SparkSession
 
-LONGEST_FIRST_LINE = 1 << 20
-
 
 class Entry(NamedTuple):
     """One item of a folder listing."""
@@ -34,7 +33,7 @@ class Files:
     """Hadoop's file system interface, configured like the session."""
 
     def __init__(self, spark: SparkSession) -> None:
-        self._jvm = spark._jvm
+        self._jvm, self._gateway = spark._jvm, spark.sparkContext._gateway
         self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
 
@@ -84,10 +83,13 @@ class Files:
     def first_line(self, path: str) -> bytes:
         """The bytes of a file up to its first line end."""
         system, location = self.locate(path)
+        # The local file system cannot name the checksum file of a name with a colon.
+        if is_instance_of(self._gateway, system, "org.apache.hadoop.fs.ChecksumFileSystem"):
+            system = system.getRawFileSystem()
         line = getattr(self._jvm, "org.apache.hadoop.io.Text")()
         reader = getattr(self._jvm, "org.apache.hadoop.util.LineReader")(system.open(location))
         try:
-            reader.readLine(line, LONGEST_FIRST_LINE, LONGEST_FIRST_LINE)
+            reader.readLine(line)
         finally:
             reader.close()
         return bytes(line.copyBytes())
