@@ -11,13 +11,20 @@ from pyspark.sql import functions as F
 
 from tests.compare import run_sql
 from tests.shop import assignment, item, meta, rows_of, shop
-from tillhouse.learning import queries, season_clusters
+from tillhouse.analytics.baskets import Baskets
+from tillhouse.learning import product_demand, queries, recommendations, season_clusters
 from tillhouse.model.warehouse import Warehouse
 from tillhouse.operators.control import small_table
+from tillhouse.operators.series import Span
 from tillhouse.specs import specification
 from tillhouse.storage.lake import AUDIT, MODELS, Lake
 
-FORECASTS = [queries.store_sales_model, queries.time_slot_demand_model, queries.product_demand_model]
+FORECASTS = [
+    queries.store_sales_model,
+    queries.time_slot_demand_model,
+    queries.product_demand_model,
+    queries.store_restock_plan,
+]
 ALL_MODELS = [*FORECASTS, queries.product_season_clusters, queries.basket_recommendations]
 
 
@@ -82,6 +89,31 @@ def test_product_forecasts_beat_the_mean_product(spark, sample_dir, orders, line
     assert error <= 0.7 * squared_error(flat, result.actual_units)
 
 
+def test_a_product_sold_in_fifties_is_forecast_in_fifties_but_one_bulk_order_is_not(spark):
+    span = Span(date(2026, 1, 1), date(2026, 4, 10))
+    days = [span.first + timedelta(number) for number in range(span.days)]
+    rows = [*((1, day, 50) for day in days), *((2, day, 1) for day in days), (2, days[-1], 5000)]
+    sales = small_table(spark, rows, "product_id bigint, order_date date, quantity bigint")
+    forecast = product_demand.predict(product_demand.fit(sales, span, 28), 28)
+    assert dict(rows_of(forecast, "product_id", "predicted_units")) == {
+        1: pytest.approx(28 * 50, rel=0.01),
+        2: pytest.approx(28, rel=0.15),
+    }
+
+
+def test_the_restock_plan_shares_out_the_recent_units_and_serves_more(spark, sample_dir, orders, lines):
+    plan = queries.store_restock_plan(spark, sample_dir).toPandas()
+    last, sales = last_training_day(orders, 28), lines[(lines.quantity > 0) & lines.store_name.notna()]
+    shelf, training = ["store_name", "product_id", "variation_id"], sales[sales.order_date <= last]
+    shelves = training[shelf].drop_duplicates()
+    recent = training[training.order_date > last - timedelta(28)].quantity.sum()
+    assert len(plan) == len(shelves) and plan.planned_units.min() >= 0
+    assert plan.planned_units.sum() == plan.recent_units.sum() == recent
+    assert plan.actual_units.sum() == sales[sales.order_date > last].merge(shelves).quantity.sum()
+    served = plan[["planned_units", "recent_units"]].clip(upper=plan.actual_units, axis=0).sum()
+    assert served.planned_units >= 1.1 * served.recent_units
+
+
 def test_season_clusters_are_tight_and_settled(spark, sample_dir, lines, tmp_path):
     result = queries.product_season_clusters(spark, sample_dir, tmp_path).toPandas().sort_values("product_id")
     sales = lines[lines.quantity > 0].assign(month=lambda rows: [day.month for day in rows.order_date])
@@ -127,6 +159,13 @@ def test_suggestions_beat_the_best_sellers(spark, sample_dir, orders, lines, tmp
     assert rows_of(report) == [(len(cases), hits / len(cases), baseline / len(cases))]
 
 
+def test_two_wholesale_orders_of_the_same_products_get_suggestions_without_a_cap(spark):
+    lines = spark.range(100_000).selectExpr(
+        "id AS order_item_id", "id div 50000 AS order_id", "id % 50000 AS product_id"
+    )
+    assert recommendations.suggestions(lines, Baskets(lines), 5).count() == 5 * 50_000
+
+
 @pytest.mark.parametrize("query", [*FORECASTS, queries.basket_recommendations])
 def test_predictions_ignore_held_out_orders_and_partitioning(spark, sample_dir, configure, query):
     def predictions(warehouse):

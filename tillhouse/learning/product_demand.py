@@ -1,4 +1,7 @@
-"""Each product's units over the coming weeks: its long-run rate, times the season.
+"""Each product's units over the coming weeks: its rate of lines, times their size, times the season.
+
+The size is the geometric mean of the product's own quantities. So a product that always sells in
+fifties is forecast in fifties, while one bulk order hardly moves the forecast of any other.
 
 A product's season is measured against the whole assortment's: how much more than its usual share
 of the sales it had around the same date in earlier years.
@@ -9,29 +12,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.numbers import total
 from tillhouse.learning.holdout import PRIOR_COUNT, YEAR, Holdout, recent_rate, season_lift
 from tillhouse.operators.series import Span
 
 HALF_LIFE_DAYS = 240
 # The season that is compared reaches this far beyond the forecast dates on either side.
 SEASON_MARGIN_DAYS = 28
-# A line counts as at most this many units, since one-off bulk orders say little about next month.
-BULK_QUANTITY = 10
 
 
 def fit(sales: DataFrame, training: Span, days: int) -> DataFrame:
     """The model for the next `days`: per product, its `daily_units` and its `season` factor."""
-    units = F.least("quantity", F.lit(BULK_QUANTITY))
-    lift = season_lift(sales, units, training, days, HALF_LIFE_DAYS)
+    one = F.lit(1)
+    lift = season_lift(sales, one, training, days, HALF_LIFE_DAYS)
     days_ahead = F.datediff("order_date", F.lit(training.last))
     into_season = F.pmod(days_ahead + SEASON_MARGIN_DAYS, F.lit(YEAR.days))
-    in_season = total(units, where=into_season <= days + 2 * SEASON_MARGIN_DAYS)
-    all_in_season, all_units = sales.agg(in_season, total(units)).first()
-    usual = total(units) * (all_in_season / max(all_units, 1))
+    in_season = F.count_if(into_season <= days + 2 * SEASON_MARGIN_DAYS)
+    all_in_season, all_lines = sales.agg(in_season, F.count("*")).first()
+    usual = F.count("*") * (all_in_season / max(all_lines, 1))
+    line_size = F.exp(F.avg(F.log("quantity").cast("decimal(14,12)")))
     return sales.groupBy("product_id").agg(
         F.sum("quantity").alias("training_units"),
-        (recent_rate(units, training, HALF_LIFE_DAYS) * lift).alias("daily_units"),
+        (recent_rate(one, training, HALF_LIFE_DAYS) * line_size * lift).alias("daily_units"),
         ((in_season + PRIOR_COUNT) / (usual + PRIOR_COUNT)).alias("season"),
     )
 

@@ -11,7 +11,14 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.analytics.baskets import Baskets
-from tillhouse.learning import product_demand, recommendations, season_clusters, store_sales, time_slots
+from tillhouse.learning import (
+    product_demand,
+    recommendations,
+    restocking,
+    season_clusters,
+    store_sales,
+    time_slots,
+)
 from tillhouse.learning.holdout import Holdout, error_report
 from tillhouse.model.warehouse import Data, Warehouse
 from tillhouse.operators.rows import as_report
@@ -68,6 +75,23 @@ def product_demand_model(
     return compared.select("product_id", "training_units", "actual_units", "predicted_units")
 
 
+def store_restock_plan(
+    spark: SparkSession, data: Data, output_dir: str | None = None, days: int = 28
+) -> DataFrame:
+    """A fixed stock shared among stores and variations, beside their sales on the last `days` dates."""
+    warehouse, lake = Warehouse.open(spark, data), Lake.for_output(spark, output_dir)
+    lines = warehouse.dated_product_lines("variation_id", "quantity")
+    sold = lines.where("quantity > 0 AND store_name IS NOT NULL")
+    sales = materialize(sold.select(*restocking.SHELF, "order_date", "quantity"))
+    holdout = Holdout(warehouse.order_span, days)
+    planned = restocking.plan(holdout.training_rows(sales), holdout.training, days)
+    plan = lake.write(MODELS, "store_restock_plan", planned)
+    lake.save(MODELS, "store_restock_totals", restocking.store_totals(plan))
+    compared = restocking.evaluate(plan, holdout.held_out_rows(sales))
+    _report(lake, "store_restock_plan", restocking.service_report(compared))
+    return compared
+
+
 def product_season_clusters(
     spark: SparkSession, data: Data, output_dir: str | None = None, clusters: int = 4
 ) -> DataFrame:
@@ -90,8 +114,9 @@ def basket_recommendations(
         warehouse.dated_product_lines().select("order_id", "order_item_id", "product_id", "order_date")
     )
     holdout = Holdout(warehouse.order_span, days)
-    baskets = Baskets(holdout.training_rows(lines))
-    model = lake.write(MODELS, "basket_recommendations", recommendations.suggestions(baskets, size))
+    training = holdout.training_rows(lines)
+    baskets = Baskets(training)
+    model = lake.write(MODELS, "basket_recommendations", recommendations.suggestions(training, baskets, size))
     cases = recommendations.opening_pairs(holdout.held_out_rows(lines))
     hits = recommendations.hit_report(cases, model, recommendations.best_sellers(baskets, size))
     _report(lake, "basket_recommendations", hits)

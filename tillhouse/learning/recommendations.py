@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from tillhouse.analytics.baskets import Baskets
 from tillhouse.functions.numbers import ratio, total
-from tillhouse.operators.cooccurrence import frequent_pairs
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.rows import one_row_each
+from tillhouse.storage.scratch import materialize
 
 # A product needs this many baskets for its own companions to count as much as mere popularity.
 PRIOR_BASKETS = 20.0
-MIN_SHARED_BASKETS = 2
+# So many meetings of two products are put down to chance.
+CHANCE_MEETINGS = 1
 
 
 def _best(candidates: DataFrame, size: int) -> DataFrame:
@@ -38,37 +39,46 @@ def best_sellers(baskets: Baskets, size: int) -> DataFrame:
     return _best(_best_sellers_for_all(baskets, size).withColumnRenamed("suggested_baskets", "score"), size)
 
 
-def suggestions(baskets: Baskets, size: int) -> DataFrame:
-    """The `size` products likeliest to be in a basket that holds each product.
+def opening_pairs(product_lines: DataFrame) -> DataFrame:
+    """The first two distinct products of each `order_id`, as `product_id` and `suggested_id`."""
+    firsts = product_lines.groupBy("order_id").agg(F.min_by("product_id", "order_item_id").alias("first"))
+    others = lookup(product_lines, firsts, "order_id").where("product_id != first")
+    pairs = others.groupBy("order_id", "first").agg(F.min_by("product_id", "order_item_id"))
+    return pairs.toDF("order_id", "product_id", "suggested_id")
 
-    The `score` is that share of the product's baskets, drawn towards the suggestion's share of all
-    baskets while there are few, so a product that is new or always bought alone gets best sellers.
+
+def _meetings(product_lines: DataFrame, baskets: Baskets) -> DataFrame:
+    """In how many `shared` baskets two products met, one of them being among the basket's first two.
+
+    Every member of a basket meets just those two anchors, so the work is linear in the lines.
     """
+    anchors = opening_pairs(product_lines).toDF("basket", "first", "second")
+    members = lookup(baskets.members, anchors, "basket", how="inner").where("item != first")
+    met = members.withColumn("anchor", F.explode(F.array("first", "second"))).where("item != anchor")
     directions = one_row_each(
-        {
-            "product_id": F.col(f"item_{own}"),
-            "baskets": F.col(f"baskets_{own}"),
-            "suggested_id": F.col(f"item_{other}"),
-            "suggested_baskets": F.col(f"baskets_{other}"),
-            "shared": F.col("pair_baskets"),
-        }
-        for own, other in ("ab", "ba")
+        {"product_id": F.col(own), "suggested_id": F.col(other)}
+        for own, other in (("item", "anchor"), ("anchor", "item"))
     )
-    companions = frequent_pairs(baskets.members, MIN_SHARED_BASKETS).select(directions)
+    return met.select(directions).groupBy("product_id", "suggested_id").agg(F.count("*").alias("shared"))
+
+
+def suggestions(product_lines: DataFrame, baskets: Baskets, size: int) -> DataFrame:
+    """The `size` products likeliest to go with each product, given some lines and their `baskets`.
+
+    The `score` is the share of the product's baskets in which they met, drawn towards the suggestion's
+    share of all baskets while there are few, so a product that is new or bought alone gets best sellers.
+    """
+    products = materialize(baskets.members.groupBy("item").count())
+    companions = _meetings(product_lines, baskets)
+    companions = lookup(companions, products.toDF("product_id", "baskets"), "product_id")
+    companions = lookup(companions, products.toDF("suggested_id", "suggested_baskets"), "suggested_id")
     candidates = companions.unionByName(_best_sellers_for_all(baskets, size).withColumn("shared", F.lit(0)))
+    evidence = F.greatest(F.col("shared") - CHANCE_MEETINGS, F.lit(0))
     popularity = F.col("suggested_baskets") / max(baskets.count, 1)
-    score = (F.col("shared") + popularity * PRIOR_BASKETS) / (F.col("baskets") + PRIOR_BASKETS)
+    score = (evidence + popularity * PRIOR_BASKETS) / (F.col("baskets") + PRIOR_BASKETS)
     return _best(candidates.groupBy("product_id", "suggested_id").agg(F.max(score).alias("score")), size)
 
 
-def opening_pairs(product_lines: DataFrame) -> DataFrame:
-    """The first two distinct products of each order, as `product_id` and `suggested_id`."""
-    firsts = product_lines.groupBy("order_id").agg(F.min_by("product_id", "order_item_id").alias("first"))
-    others = lookup(product_lines, firsts, "order_id").where("product_id != first")
-    pairs = others.groupBy("order_id", "first").agg(F.min_by("product_id", "order_item_id"))
-    return pairs.drop("order_id").toDF("product_id", "suggested_id")
-
-
 def hit_report(cases: DataFrame, model: DataFrame, baseline: DataFrame) -> DataFrame:
     """How often each list holds the second product, among the cases whose first one has a list."""
     pair = ["product_id", "suggested_id"]

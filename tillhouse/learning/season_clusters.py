@@ -13,7 +13,7 @@ from tillhouse.storage.scratch import materialize
 
 MIN_UNITS = 12
 # k-means draws its first centres per partition, so the profiles are always laid out alike.
-PROFILES_PER_PARTITION = 500_000
+PARTITIONS = 16
 SEEDS = range(5)
 
 
@@ -28,15 +28,13 @@ def season_profiles(dated_product_lines: DataFrame) -> DataFrame:
     )
 
 
-def assign_clusters(profiles: DataFrame, clusters: int) -> DataFrame:
+def assign_clusters(profiles: DataFrame, clusters: int, partitions: int = PARTITIONS) -> DataFrame:
     """Add `cluster_id`. There are fewer clusters only if there are fewer distinct profiles."""
     profiles = materialize(profiles)
-    products, distinct = profiles.agg(F.count("*"), F.count_distinct("profile")).first()
-    wanted = min(clusters, distinct)
+    wanted = min(clusters, profiles.select("profile").distinct().count())
     if wanted < 2:
         return profiles.withColumn("cluster_id", F.lit(0))
     points = profiles.withColumn("features", array_to_vector("profile"))
-    partitions = 1 + products // PROFILES_PER_PARTITION
     laid_out = points.repartition(partitions, "product_id").sortWithinPartitions("product_id")
     for seed in SEEDS:
         learner = KMeans(k=wanted, seed=seed, initSteps=5, maxIter=100, predictionCol="cluster_id")

@@ -8,26 +8,27 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.numbers import MONEY, ratio, total
-from tillhouse.learning.holdout import PRIOR_COUNT, Holdout, recent_rate, season_lift, weekday_shares
+from tillhouse.functions.numbers import ratio, total
+from tillhouse.learning.holdout import Holdout, recent_rate, season_lift, weekday_shares
 from tillhouse.operators.series import Span
 
 HALF_LIFE_DAYS = 60
 # A store needs this many orders for its own weekday pattern to count as much as the chain's.
 WEEKDAY_PRIOR_ORDERS = 1000.0
-# In the typical order value, an order counts as at most this many average ones.
-OUTLIER_MULTIPLE = 10
+
+
+def _typical_values(orders: DataFrame) -> DataFrame:
+    """Per store, the median over its dates of the mean order `value`, which a rare huge order cannot move."""
+    mean = ratio(total("total_value"), F.count("*")).alias("mean")
+    dates = orders.groupBy("store_name", "order_date").agg(mean)
+    return dates.groupBy("store_name").agg(F.greatest(F.median("mean"), F.lit(0.0)).alias("value"))
 
 
 def fit(orders: DataFrame, training: Span, days: int) -> DataFrame:
-    """The model for the next `days`: per store and `weekday`, the `orders` and their mean `value`."""
+    """The model for the next `days`: per store and `weekday`, the `orders` and their typical `value`."""
     one = F.lit(1)
     lift = season_lift(orders, one, training, days, HALF_LIFE_DAYS)
     chain_shares = weekday_shares(orders, one, training)
-    value = F.greatest(F.col("total_value"), F.lit(0))
-    ceiling = OUTLIER_MULTIPLE * (orders.agg(ratio(total(value), F.count("*"))).first()[0] or 0.0)
-    value_sum = total(F.least(value, F.lit(ceiling).try_cast(MONEY))).cast("double")
-    chain_value = orders.agg(ratio(value_sum, F.count("*"))).first()[0] or 0.0
     own_shares = [
         (F.count_if(F.weekday("order_date") == weekday) + share * WEEKDAY_PRIOR_ORDERS)
         / (F.count("*") + WEEKDAY_PRIOR_ORDERS)
@@ -36,9 +37,9 @@ def fit(orders: DataFrame, training: Span, days: int) -> DataFrame:
     stores = orders.where("store_name IS NOT NULL").groupBy("store_name").agg(
         (recent_rate(one, training, HALF_LIFE_DAYS) * lift * 7).alias("weekly_orders"),
         F.array(*own_shares).alias("shares"),
-        ((value_sum + chain_value * PRIOR_COUNT) / (F.count("*") + PRIOR_COUNT)).alias("value"),
     )
-    weekdays = stores.select("*", F.posexplode("shares").alias("weekday", "share"))
+    valued = stores.join(_typical_values(orders), "store_name")
+    weekdays = valued.select("*", F.posexplode("shares").alias("weekday", "share"))
     return weekdays.selectExpr("store_name", "weekday", "weekly_orders * share AS orders", "value")
 
 
