@@ -14,11 +14,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.shop import rows_of
-from tillhouse.operators import control
+from tillhouse.operators import control, joins
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.control import small_table
 from tillhouse.operators.cooccurrence import basket_items, frequent_pairs, frequent_sets
-from tillhouse.operators.joins import lookup, with_totals
+from tillhouse.operators.joins import lookup, split_lookup, with_totals
 from tillhouse.operators.ranking import describe_integers, rank_all
 from tillhouse.operators.rows import first_per_key
 from tillhouse.operators.series import Span, fit_lines
@@ -58,6 +58,17 @@ def test_a_lookup_in_a_fresh_aggregate_splits_the_hot_key(spark, configure):
     assert "skew=true" in summed._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_split_lookup_spreads_hot_keys_without_adaptive_execution(spark, configure, monkeypatch, how):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    monkeypatch.setattr(joins, "HOT_KEYS", 3)
+    facts = spark.range(0, 9000, numPartitions=8).selectExpr("IF(id % 3 = 0, NULL, id) AS key", "id")
+    table = facts.where("id < 6000").groupBy("key").count()
+    joined = split_lookup(facts, table, "key", uses="count", how=how)
+    assert rows_of(joined) == rows_of(lookup(facts, table, "key", how=how))
+    assert max(rows for _, rows in joined.groupBy(F.spark_partition_id()).count().collect()) < 1500
+
+
 @pytest.mark.parametrize(("limit", "is_broadcast"), [(1000, True), (10, False)])
 def test_control_rows_are_broadcast_only_up_to_a_size(spark, configure, monkeypatch, limit, is_broadcast):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})

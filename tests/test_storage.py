@@ -59,6 +59,13 @@ def test_scratch_lies_in_the_checkpoint_folder_and_removes_only_itself(spark):
     assert kept.count() == 2
 
 
+def test_a_released_table_frees_its_files_and_no_others(spark):
+    with Scratch(spark) as scratch:
+        first, second = scratch.materialize(spark.range(2)), scratch.materialize(spark.range(3))
+        scratch.release(first)
+        assert (len(list(Path(scratch.folder).iterdir())), second.count()) == (1, 3)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.rows import union_all
 from tillhouse.session import shuffle_width
-from tillhouse.storage.scratch import materialize
+from tillhouse.storage.scratch import Scratch, materialize
 
 ITEMS_PER_TILE = 128
 # Per item, at most this many baskets are probed instead of expanded. Any value is exact.
@@ -119,6 +119,18 @@ def frequent_pairs(members: DataFrame, min_count: int) -> DataFrame:
     )
 
 
+def _grown(occurrences: DataFrame, level: DataFrame, scratch: Scratch) -> DataFrame:
+    """Where the candidates of the next level occur, stored, given where the sets of this one do."""
+    group = ["basket", "prefix"]
+    surviving = scratch.materialize(occurrences.join(level, ["prefix", "item"], "left_semi"))
+    sizes = surviving.groupBy(*group).agg(F.count("*").alias("size")).where("size > 1")
+    pairs = _meet_in_tiles(lookup(surviving, sizes, *group, how="inner"), group)
+    longer = F.array_append("prefix", F.col("item_a")).alias("prefix")
+    grown = scratch.materialize(pairs.select("basket", longer, F.col("item_b").alias("item")))
+    scratch.release(surviving)
+    return grown
+
+
 def frequent_sets(members: DataFrame, min_count: int) -> DataFrame:
     """Every sorted array of `items`, single ones included, that `min_count` or more `baskets` hold.
 
@@ -130,18 +142,13 @@ def frequent_sets(members: DataFrame, min_count: int) -> DataFrame:
     no_items = F.array_repeat("item", 0)
     occurrences = members.select("basket", no_items.alias("prefix"), "item")
     levels = []
-    while True:
-        counts = occurrences.groupBy("prefix", "item").agg(F.count("*").alias("baskets"))
-        level = materialize(counts.where(F.col("baskets") >= min_count))
-        levels.append(level.select(F.array_append("prefix", F.col("item")).alias("items"), "baskets"))
-        if level.groupBy("prefix").count().where("count > 1").isEmpty():
-            return union_all(levels)
-        # These windows hold frequent items only, whose number a minimum support bounds.
-        siblings = F.count("*").over(Window.partitionBy("basket", "prefix"))
-        surviving = occurrences.join(level, ["prefix", "item"], "left_semi")
-        growing = materialize(surviving.withColumn("size", siblings).where("size > 1"))
-        occurrences = _meet_in_tiles(growing, ["basket", "prefix"]).select(
-            "basket",
-            F.array_append("prefix", F.col("item_a")).alias("prefix"),
-            F.col("item_b").alias("item"),
-        )
+    with Scratch(members.sparkSession) as scratch:
+        while True:
+            counts = occurrences.groupBy("prefix", "item").agg(F.count("*").alias("baskets"))
+            level = materialize(counts.where(F.col("baskets") >= min_count))
+            levels.append(level.select(F.array_append("prefix", F.col("item")).alias("items"), "baskets"))
+            if level.groupBy("prefix").count().where("count > 1").isEmpty():
+                return union_all(levels)
+            used, occurrences = occurrences, _grown(occurrences, level, scratch)
+            if len(levels) > 1:
+                scratch.release(used)
