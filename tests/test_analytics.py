@@ -6,7 +6,7 @@ from datetime import date
 
 import pytest
 
-from tests.shop import assignment, day, item, post, rows_of, sale, shop
+from tests.shop import assignment, day, item, meta, post, rows_of, sale, shop
 from tillhouse.analytics import queries
 
 
@@ -28,6 +28,19 @@ def shop_with_sales(spark, *sales):
     return shop(spark, items, metas)
 
 
+def shop_with_dated_sales(spark, *sales, subtotals=()):
+    """One order of one line per tuple of date, product, quantity and total."""
+    metas = [meta(line, "_line_subtotal", subtotal) for line, subtotal in enumerate(subtotals)]
+    for line, (_, product, quantity, total) in enumerate(sales):
+        metas += sale(line, total, str(quantity), str(product))
+    orders = [assignment(line, fecha=placed) for line, (placed, *_) in enumerate(sales)]
+    return shop(spark, [item(line, line) for line in range(len(sales))], metas, orders)
+
+
+def nearly(rows):
+    return [pytest.approx(row) for row in rows]
+
+
 def test_a_date_without_orders_counts_as_zero_in_the_daily_series(spark):
     warehouse = shop_with_orders(spark, (day(2), "30"), (day(4), "60"), (day(4), None))
     assert rows_of(queries.sales_evolution(spark, warehouse)) == [
@@ -90,3 +103,98 @@ def test_an_order_that_comes_back_to_its_first_person_is_no_handover(spark):
     warehouse = shop(spark, assignments=rows)
     assert rows_of(queries.order_handovers(spark, warehouse)) == [(5, 6, 1, 7200)]
     assert rows_of(queries.staff_ranking(spark, warehouse), "staff_id", "orders_handled") == [(5, 2), (6, 2)]
+
+
+def test_seasonality_counts_empty_months_and_subtracts_returns(spark):
+    sales = [("2026-01-05", 7, 8, "1"), ("2026-01-09", 7, -2, "1"), ("2026-02-01", 9, -1, "1")]
+    sales += [(f"2026-0{month}-28", 8, 2, "1") for month in (1, 2)]
+    assert rows_of(queries.product_seasonality(spark, shop_with_dated_sales(spark, *sales))) == [
+        (7, 1, 6, 2, 1, 1),
+        (7, 2, 0, 0, 1, 1),
+        (8, 1, 2, 1, 0, 2),
+        (8, 2, 2, 1, 0, 2),
+    ]
+
+
+def test_velocity_is_measured_up_to_the_latest_order_even_if_that_is_a_return(spark):
+    sales = [("2026-03-01", 7, 60, "1"), ("2026-03-02", 7, 2, "1"), ("2026-03-31", 7, -5, "1")]
+    velocity = queries.product_velocity(spark, shop_with_dated_sales(spark, *sales))
+    assert rows_of(velocity) == [(7, 62, day(1), day(2), 2, 2, 29)]
+
+
+def test_product_trends_run_over_all_months_of_the_shop(spark):
+    sales = [("2026-01-31", 7, 1, "10"), ("2026-03-01", 7, 1, "40"), ("2026-02-10", 8, 1, "5")]
+    warehouse = shop_with_dated_sales(spark, *sales, ("2026-01-31", 9, 1, "6"))
+    assert rows_of(queries.product_growth_trends(spark, warehouse)) == nearly(
+        [(7, 50, 2, 15, "growing"), (8, 5, 1, 0, "flat"), (9, 6, 1, -3, "declining")]
+    )
+
+
+def test_store_trends_run_over_weeks_from_monday(spark):
+    orders = [("Web", 1, "10"), ("Web", 2, "20"), ("Web", 9, "60"), (None, 1, "-6")]
+    rows = [
+        assignment(number, store_name=store, fecha=str(day(placed)), total_value=value)
+        for number, (store, placed, value) in enumerate(orders)
+    ]
+    trends = queries.store_growth_trends(spark, shop(spark, assignments=rows))
+    assert rows_of(trends) == nearly([(None, -2, 3, None, "growing"), ("Web", 30, 25, 25 / 30, "growing")])
+
+
+def test_a_week_without_orders_gives_no_point_but_counts_as_time(spark):
+    orders = [(day(2), "5"), (day(8), "15"), (day(16), "30"), (day(30), None)]
+    assert rows_of(queries.order_value_forecast(spark, shop_with_orders(spark, *orders))) == [
+        (day(23), 1, 40, 10, 2),
+        (day(30), 2, 50, 10, 2),
+        (date(2026, 4, 6), 3, 60, 10, 2),
+        (date(2026, 4, 13), 4, 70, 10, 2),
+    ]
+
+
+def test_peak_hours_go_to_the_earlier_hour_and_count_a_persons_order_once(spark):
+    steps = [(1, 5, 18), (2, 6, 18), (3, 6, 10), (4, 5, 11), (5, 5, 12), (1, 5, 12), (6, None, 12)]
+    rows = [
+        assignment(order, staff_id=staff, staff_name="ana", post_date=f"2026-03-02 {hour}:00:00")
+        for order, staff, hour in steps
+    ]
+    peaks = queries.staff_peak_hours(spark, shop(spark, assignments=rows))
+    assert rows_of(peaks) == [(5, "Ana", 2, 20, 2 / 3, 1), (6, "Ana", 2, 20, 1, 2)]
+
+
+def test_a_delay_runs_to_the_first_assignment_that_is_not_before_the_order(spark):
+    steps = [(1, "11:00:00"), (1, "12:00:30"), (1, "12:00:10"), (2, "12:00:00"), (3, "12:01:20")]
+    rows = [assignment(order, post_date=f"2026-03-02 {clock}") for order, clock in steps]
+    warehouse = shop(spark, assignments=[*rows, assignment(4, staff_id=None)])
+    assert rows_of(queries.assignment_delay_by_store(spark, warehouse)) == [("Web", day(1), 4, 3, 30, 10, 80)]
+
+
+def test_gross_sales_less_discounts_and_returns_plus_adjustments_are_net(spark):
+    amounts = [(2, "80"), (1, "50"), (-1, "-30"), (0, "4")]
+    sales = [("2026-03-02", 7, quantity, total) for quantity, total in amounts]
+    warehouse = shop_with_dated_sales(spark, *sales, subtotals=["100", None, "-40"])
+    months = queries.gross_to_net_by_month(spark, warehouse)
+    assert rows_of(months) == [("Web", day(1), 150, 20, 30, 4, 104, 0)]
+
+
+def test_a_rule_needs_five_baskets_and_a_confidence_of_exactly_a_fifth(spark):
+    baskets = [[7, 10]] * 5 + [[7, 9]] * 4 + [[7]] * 16 + [[8, 11]] * 5 + [[8]] * 21
+    sales = [(order, product, "1") for order, products in enumerate(baskets) for product in products]
+    assert rows_of(queries.basket_rules(spark, shop_with_sales(spark, *sales))) == nearly(
+        [
+            ("10", 7, 5, 5 / 51, 1, 51 / 25),
+            ("11", 8, 5, 5 / 51, 1, 51 / 26),
+            ("7", 10, 5, 5 / 51, 1 / 5, 51 / 25),
+        ]
+    )
+
+
+def test_an_order_flows_from_its_first_status_to_its_last_and_is_timed_only_forwards(spark):
+    steps = [(1, "new", 10), (1, "held", 20), (1, " done", 12)]
+    steps += [(2, "new", 15), (2, "done", 14), (3, "new", 10)]
+    posts = [
+        post(order, post_status=status, post_modified=f"2026-03-02 {hour}:00:00")
+        for order, status, hour in steps
+    ]
+    assert rows_of(queries.order_status_flow(spark, shop(spark, posts=posts))) == [
+        ("new", "done", 2, 2 / 3, 1, 7200, 7200, 7200),
+        ("new", "new", 1, 1 / 3, 0, None, None, None),
+    ]

@@ -187,16 +187,17 @@ def test_idle_months_do_not_end_a_store_version(spark):
         require_disjoint_versions(versions.withColumn("valid_to", F.date_add("valid_to", 1)), "staff_id")
 
 
-def test_the_usual_price_of_a_month_outvotes_a_mistyped_one(spark):
-    sales = [(1, "1", "19,95"), (1, "2", "39,9"), (1, "1", "19.95"), (2, "-1", "5"), (3, "1", "21")]
+def test_a_mistyped_price_has_no_vote_even_alone_and_prices_are_rounded(spark):
+    sales = [(1, "1", "19,95"), (1, "2", "39,9"), (1, "1", "19.95"), (2, "-1", "5"), (2, "1", "19.95")]
+    sales.append((3, "3", "62,99"))
     items, metas = [], []
     for line, (month, quantity, subtotal) in enumerate(sales):
         items.append(item(line, month))
         metas += [*sale(line, quantity=quantity), meta(line, "_line_subtotal", subtotal)]
     orders = [assignment(month, fecha=f"2026-0{month}-15") for month in (1, 2, 3)]
     versions = queries.product_price_history(spark, shop(spark, items, metas, orders))
-    expected = [(date(2026, 1, 1), 19.95), (date(2026, 3, 1), 21)]
-    assert rows_of(versions, "valid_from", "list_price") == expected
+    expected = [(date(2026, 1, 1), 19.95, 2), (date(2026, 3, 1), 21, 2)]
+    assert rows_of(versions, "valid_from", "list_price", "mistyped_sales") == expected
 
 
 def test_a_renaming_starts_a_name_version_and_capitals_do_not(spark):

@@ -128,24 +128,42 @@ def test_checksums_notice_values_that_only_changed_places(spark):
 
 
 def test_an_amount_with_a_decimal_point_is_measured_and_found(spark):
-    totals = ["19,95"] * 4 + ["19.95"]
+    totals = ["19,95"] * 3 + ["19.95"]
     metas = [row for line, total in enumerate(totals) for row in sale(line, total)]
-    warehouse = shop(spark, [item(line, 1) for line in range(5)], metas)
+    warehouse = shop(spark, [item(line, 1) for line in range(4)], metas)
     audit = queries.money_format_audit(spark, warehouse).where("value_form = 'dot_decimal'")
     assert rows_of(audit) == [("_line_total", "dot_decimal", 1, 1995, 1975.05)]
     outliers = queries.unit_price_outliers(spark, warehouse)
-    assert rows_of(outliers, "order_item_id", "unit_price", "median_unit_price") == [(4, 1995, 19.95)]
+    shown = "order_item_id", "unit_price", "median_unit_price", "product_sales"
+    assert rows_of(outliers, *shown) == [(3, 1995, 19.95, 4)]
 
 
 def test_an_export_is_held_against_earlier_ones_of_its_weekday(spark):
     items = []
     for week, size in enumerate([40, 40, 0, 10, 90]):
         items += [item(1, 1, run_date=day(2) + timedelta(weeks=week))] * size
-    mondays = queries.export_volume_report(spark, shop(spark, items)).where("weekday(run_date) = 0")
+    report = queries.export_volume_report(spark, shop(spark, items))
+    mondays = report.where("weekday(run_date) = 0 AND dataset = 'order_items'")
     verdicts = [row[1:] for row in rows_of(mondays, "run_date", "usual_rows", "verdict")]
     assert verdicts == [(None, "normal"), (40, "normal"), (40, "missing"), (40, "low"), (30, "high")]
 
 
+def test_an_export_that_stops_starts_late_or_never_comes_is_missing(spark):
+    warehouse = shop(
+        spark,
+        items=[item(1, 1, run_date=day(1))],
+        assignments=[assignment(1, run_date=day(number)) for number in (1, 2)],
+        posts=[post(1, run_date=day(2))],
+    )
+    missing = queries.export_volume_report(spark, warehouse).where("verdict = 'missing'")
+    assert rows_of(missing, "dataset", "run_date") == [
+        ("order_itemmeta", day(1)),
+        ("order_itemmeta", day(2)),
+        ("order_items", day(2)),
+        ("post_with_hours", day(1)),
+    ]
+
+
 def test_only_a_later_export_that_changes_a_total_restates_it(spark):
     totals = [(1, 1, "99"), (1, 1, "10"), (1, 2, "10"), (1, 5, "12"), (2, 3, "7"), (2, 5, "junk")]
     metas = [meta(line, "_line_total", total, run_date=day(number)) for line, number, total in totals]

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.analytics import products, sales, sketches, staff, trends
+from tillhouse.analytics import cohorts, products, sales, sketches, staff, statuses, trends
 from tillhouse.analytics.baskets import Baskets
 from tillhouse.model.warehouse import Data, Warehouse
 from tillhouse.operators.rows import as_report
+from tillhouse.sources.customers import read_customers, read_purchases
+from tillhouse.sources.datasets import POSTS
 from tillhouse.storage.lake import GOLD, Lake
 
 
@@ -52,6 +54,17 @@ def sales_by_order_status(spark: SparkSession, data: Data) -> DataFrame:
     return as_report(sales.by_status(warehouse.dim_order, warehouse.silver_posts))
 
 
+def order_status_flow(spark: SparkSession, data: Data) -> DataFrame:
+    """How many orders move from each first status to each last one, and how long that takes."""
+    warehouse = Warehouse.open(spark, data)
+    return statuses.status_flow(warehouse.bronze(POSTS), warehouse.formats)
+
+
+def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retention and value per customer of each segment's cohorts, month by month from the first purchase."""
+    return cohorts.lifetime_value(read_customers(spark, data_dir), read_purchases(spark, data_dir))
+
+
 def gross_to_net_by_month(spark: SparkSession, data: Data) -> DataFrame:
     """Each store's monthly line revenue, from gross through discounts and returns to net."""
     warehouse = Warehouse.open(spark, data)

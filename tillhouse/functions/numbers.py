@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillhouse.functions import ColumnOrName, as_column, built_once
-from tillhouse.functions.text import strip
+from tillhouse.functions.text import clean_text, strip
 
 # Money is exact, so that a sum does not depend on how the rows were partitioned.
 MONEY = "decimal(18,4)"
@@ -61,6 +61,11 @@ def to_money(text: ColumnOrName, decimal_mark: str = ",") -> Column:
     )
 
 
+def has_wrong_decimal_mark(text: ColumnOrName, decimal_mark: str = ",") -> Column:
+    """Whether an amount has the grouping mark before its last one or two digits, as `19.95` has."""
+    return clean_text(text).rlike(rf"\A[+-]?[0-9]+\{GROUPING_MARKS[decimal_mark]}[0-9]{{1,2}}\z")
+
+
 def total(value: ColumnOrName, where: Column | None = None) -> Column:
     """The sum of a group's values, or of those that meet `where`; 0 when there are none."""
     counted = value if where is None else F.when(where, as_column(value))
@@ -72,9 +77,9 @@ def ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
     return F.try_divide(as_column(numerator).cast("double"), as_column(denominator).cast("double"))
 
 
-def cents_per_unit(amount: str, quantity: str) -> Column:
-    """A unit price in whole cents, cut towards zero, so that equal prices compare as equal."""
-    return F.expr(f"{amount} * 100 div {quantity}")
+def price_steps(amount: str, quantity: str, per_unit: int) -> Column:
+    """A positive unit price in whole steps of `1 / per_unit`, rounded half up in exact arithmetic."""
+    return F.expr(f"({amount} * {2 * per_unit} div {quantity} + 1) div 2")
 
 
 def add_present(left: ColumnOrName, right: ColumnOrName) -> Column:

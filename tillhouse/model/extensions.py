@@ -7,12 +7,13 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.numbers import cents_per_unit, ratio
+from tillhouse.functions.numbers import has_wrong_decimal_mark, price_steps, ratio
 from tillhouse.functions.text import title_case
-from tillhouse.model import gold
+from tillhouse.model import gold, silver
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.rows import first_of, last_of
 from tillhouse.operators.versions import dated_versions, monthly_votes
+from tillhouse.storage.scratch import materialize
 
 LINEAGE_COLUMNS = ["file_date", "ingestion_timestamp", "processing_timestamp"]
 
@@ -159,12 +160,18 @@ def product_name_versions(dated_product_lines: DataFrame) -> DataFrame:
     return dated_versions(votes, "product_id", "product_name")
 
 
-def product_price_versions(dated_product_lines: DataFrame) -> DataFrame:
+def product_price_versions(dated_product_lines: DataFrame, meta: DataFrame, decimal_mark: str) -> DataFrame:
     """Each product's list price as dated versions: in each month, the most usual one before discounts.
 
-    Taking the most usual price rather than the mean keeps mistyped amounts out of it.
+    Prices are rounded to cents. A subtotal that `meta` shows to have the wrong decimal mark has no
+    vote, and `mistyped_sales` counts those of the product. With no other sales it has no price.
     """
+    is_mistyped = F.max_by(has_wrong_decimal_mark("meta_value", decimal_mark), "row_no").alias("mistyped")
+    marks = silver.meta_values(meta, ["_line_subtotal"]).groupBy("order_item_id").agg(is_mistyped)
     sales = dated_product_lines.where("quantity > 0 AND line_subtotal > 0")
-    priced = sales.withColumn("list_price", cents_per_unit("line_subtotal", "quantity") / 100)
-    votes = monthly_votes(priced, "product_id", "list_price", "order_date")
-    return dated_versions(votes, "product_id", "list_price")
+    price = F.when(F.isnull("mistyped"), price_steps("line_subtotal", "quantity", 100) / 100)
+    priced = sales.join(marks.where("mistyped"), "order_item_id", "left").withColumn("list_price", price)
+    votes = materialize(monthly_votes(priced, "product_id", "list_price", "order_date"))
+    void = votes.where("list_price IS NULL").groupBy("product_id").agg(F.sum("votes").alias("mistyped_sales"))
+    versions = dated_versions(votes.where("list_price IS NOT NULL"), "product_id", "list_price")
+    return versions.join(void, "product_id", "left").fillna(0, "mistyped_sales")

@@ -178,13 +178,13 @@ def distinct_lines(items: DataFrame, meta: DataFrame) -> DataFrame:
     return first_line_rows(items).join(meta, "order_item_id", "left")
 
 
-def fact_orders_time(posts: DataFrame) -> DataFrame:
-    """The bridge from orders to `dim_time`: each distinct pair of order and posted time."""
-    pairs = posts.select("order_id", "order_timestamp").distinct()
+def fact_orders_time(posts: DataFrame, *carried: str) -> DataFrame:
+    """The bridge from orders to `dim_time`: each distinct order and posted time, and `carried` columns."""
+    pairs = posts.select("order_id", "order_timestamp", *carried).distinct()
     return pairs.withColumn("time_id", times.hour_key("order_timestamp"))
 
 
-def fact_staff_orders(assignments: DataFrame) -> DataFrame:
+def fact_staff_orders(assignments: DataFrame, *carried: str) -> DataFrame:
     """One row per assignment, repeats and reassignments included, linked to `dim_time`."""
     return assignments.select(
         "order_id",
@@ -194,4 +194,5 @@ def fact_staff_orders(assignments: DataFrame) -> DataFrame:
         "total_value",
         times.hour_key("assignment_timestamp").alias("assignment_time_id"),
         F.lit(1).cast("long").alias("orders_handled"),
+        *carried,
     )

@@ -14,6 +14,7 @@ from tillhouse.quality.reconciliation import mismatch_counts, warn_of_mismatches
 from tillhouse.session import in_parallel
 from tillhouse.sources.datasets import ASSIGNMENTS
 from tillhouse.storage.lake import GOLD, QUARANTINE, SILVER, Lake
+from tillhouse.storage.scratch import Scratch
 
 UNTIMED_ORDERS = "untimed_orders"
 
@@ -77,5 +78,7 @@ def store_tables(warehouse: Warehouse, lake: Lake, names: Iterable[str]) -> None
 def publish_model(warehouse: Warehouse, lake: Lake, *, strict: bool) -> None:
     """Write Silver, check the orders, and write Gold from the stored Silver."""
     store_tables(warehouse, lake, SILVER_TABLES)
-    admit_orders(gold.first_order_rows(warehouse.silver_staff_assignment), lake, strict=strict)
-    store_tables(warehouse, lake, GOLD_TABLES)
+    with Scratch(lake.spark) as scratch:
+        candidates = scratch.materialize(gold.first_order_rows(warehouse.silver_staff_assignment))
+        warehouse["dim_order"] = admit_orders(candidates, lake, strict=strict)
+        store_tables(warehouse, lake, GOLD_TABLES)

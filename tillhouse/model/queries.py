@@ -11,13 +11,15 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.model import drift, extensions, gold
+from tillhouse.model import customers, drift, extensions, gold
 from tillhouse.model.publish import UNTIMED_ORDERS, admit_orders, store_orders, store_table
 from tillhouse.model.silver import with_text_columns
 from tillhouse.model.warehouse import Data, Warehouse
 from tillhouse.operators.rows import as_report
 from tillhouse.operators.versions import require_disjoint_versions
 from tillhouse.sources.archive import ExportArchive
+from tillhouse.sources.customers import read_customers, read_purchases
+from tillhouse.sources.datasets import ITEM_META
 from tillhouse.storage.lake import AUDIT, GOLD, Lake
 from tillhouse.storage.scratch import Scratch
 
@@ -91,6 +93,12 @@ def dim_product(spark: SparkSession, data: Data, output_dir: str | None = None)
     return Lake.for_output(spark, output_dir).write(GOLD, "dim_product", products)
 
 
+def dim_customer(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Build the customer dimension: what each customer has spent, lately too, and who may be leaving."""
+    dimension = customers.dim_customer(read_customers(spark, data_dir), read_purchases(spark, data_dir))
+    return Lake.for_output(spark, output_dir).write(GOLD, "dim_customer", dimension)
+
+
 def dim_order_filled_times(spark: SparkSession, data: Data, output_dir: str | None = None) -> DataFrame:
     """Build the order dimension with missing times taken from the posts; report what is left."""
     warehouse, lake = Warehouse.open(spark, data), Lake.for_output(spark, output_dir)
@@ -170,8 +178,9 @@ def product_name_history(spark: SparkSession, data: Data, output_dir: str | None
 
 def product_price_history(spark: SparkSession, data: Data, output_dir: str | None = None) -> DataFrame:
     """Store each product's list price as dated versions, since no export holds a price list."""
-    lines = Warehouse.open(spark, data).dated_product_lines("quantity", "line_subtotal")
-    versions = extensions.product_price_versions(lines)
+    warehouse = Warehouse.open(spark, data)
+    lines, meta = warehouse.dated_product_lines("quantity", "line_subtotal"), warehouse.bronze(ITEM_META)
+    versions = extensions.product_price_versions(lines, meta, warehouse.formats.decimal_mark)
     return Lake.for_output(spark, output_dir).write(GOLD, "product_price_history", versions)
 
 

@@ -1,8 +1,14 @@
-WITH winners AS (
-    SELECT product_id, date_trunc('month', order_date)::DATE AS month_start,
-        (line_subtotal * 10000)::HUGEINT // (100::HUGEINT * quantity) AS cents
-    FROM dated_product_lines
+WITH subtotals AS (
+    SELECT order_item_id, regexp_full_match($clean(line_subtotal), '[+-]?[0-9]+\.[0-9]{1,2}') AS mistyped
+    FROM chosen_meta_values
+), sales AS (
+    SELECT * FROM dated_product_lines JOIN subtotals USING (order_item_id)
     WHERE quantity > 0 AND line_subtotal > 0
+), winners AS (
+    SELECT product_id, date_trunc('month', order_date)::DATE AS month_start,
+        ((line_subtotal * 10000)::HUGEINT + 50::HUGEINT * quantity) // (100::HUGEINT * quantity) AS cents
+    FROM sales
+    WHERE NOT mistyped
     GROUP BY 1, 2, 3
     QUALIFY row_number() OVER (PARTITION BY product_id, month_start ORDER BY count(*) DESC, cents) = 1
 ), islands AS (
@@ -16,6 +22,7 @@ WITH winners AS (
 )
 SELECT product_id, (row_number() OVER in_time)::INT AS version_no, cents / 100 AS list_price, valid_from,
     lead(valid_from) OVER in_time AS valid_to, lead(valid_from) OVER in_time IS NULL AS is_current,
-    active_months
+    active_months,
+    (SELECT count(*) FROM sales WHERE mistyped AND sales.product_id = versions.product_id) AS mistyped_sales
 FROM versions
 WINDOW in_time AS (PARTITION BY product_id ORDER BY valid_from)

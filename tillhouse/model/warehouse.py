@@ -30,6 +30,8 @@ GOLD_TABLES = (
     "fact_orders_time",
     "fact_staff_orders",
 )
+# The Silver tables from which several Gold tables are built, and which are worth storing first.
+SHARED_SILVER = ("silver_staff_assignment", "silver_posts")
 LAYER_OF = dict.fromkeys(SILVER_TABLES, SILVER) | dict.fromkeys(GOLD_TABLES, GOLD)
 
 

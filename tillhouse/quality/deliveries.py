@@ -151,11 +151,12 @@ def publish_passing_exports(assignments: DataFrame, lake: Lake) -> DataFrame:
 def export_volumes(bronze: Mapping[str, DataFrame]) -> DataFrame:
     """Per dataset and night: its rows beside those usual for the weekday, and a `verdict`.
 
-    The verdict is missing, low, high or normal. Small exports vary by chance, so one is low or
+    All datasets share one calendar, so an export that stops, starts late or never comes is missing.
+    The other verdicts are low, high and normal. Small exports vary by chance, so one is low or
     high only if the usual export has `MIN_USUAL_ROWS`. The windows see one row per night.
     """
     nights = union_all(rows.select(F.lit(name).alias("dataset"), "run_date") for name, rows in bronze.items())
-    counted = nights.groupBy("dataset", "run_date").agg(F.count("*").alias("row_count"))
+    counted = nights.groupBy("run_date").pivot("dataset", list(bronze)).count().fillna(0)
     same_weekday = Window.partitionBy("dataset", F.weekday("run_date")).orderBy("run_date")
     delivered = F.nullif("row_count", F.lit(0))
     rows, usual = F.col("row_count"), F.col("usual_rows")
@@ -166,7 +167,9 @@ def export_volumes(bronze: Mapping[str, DataFrame]) -> DataFrame:
         .otherwise("normal")
     )
     return (
-        fill_days(counted, "run_date", ["dataset"])
+        fill_days(counted, "run_date")
+        .unpivot("run_date", list(bronze), "dataset", "row_count")
+        .select("dataset", "run_date", "row_count")
         .withColumn("usual_rows", F.avg(delivered).over(same_weekday.rowsBetween(-USUAL_WEEKS, -1)))
         .withColumn("verdict", verdict)
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions import as_column
-from tillhouse.functions.numbers import to_money, total
+from tillhouse.functions.numbers import has_wrong_decimal_mark, to_money, total
 from tillhouse.functions.text import clean_text
 from tillhouse.model.silver import LINE_ATTRIBUTES, MONEY_KEYS, clean_meta_key, id_column
 from tillhouse.sources.datasets import LOADER_COLUMNS
@@ -58,7 +58,7 @@ def money_formats(meta: DataFrame, assignments: DataFrame) -> DataFrame:
     value_form = (
         F.when(F.col("text").isNull(), "missing")
         .when(F.col("parsed").isNull(), "unparsable")
-        .when(clean_text("text").rlike(r"\A[+-]?[0-9]+\.[0-9]{1,2}\z"), "dot_decimal")
+        .when(has_wrong_decimal_mark("text"), "dot_decimal")
         .otherwise("regular")
     )
     excess = (F.col("parsed") - to_money("text", decimal_mark=".")) * F.col("count")

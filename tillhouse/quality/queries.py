@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.model import gold
 from tillhouse.model.publish import store_tables
-from tillhouse.model.warehouse import GOLD_TABLES, Data, Warehouse
+from tillhouse.model.warehouse import GOLD_TABLES, SHARED_SILVER, Data, Warehouse
 from tillhouse.operators.rows import as_report, union_all
 from tillhouse.quality import deliveries, integrity, keys, profiles, ranges, reconciliation, rules, suspects
+from tillhouse.quality.retention import snapshot_coverage
 from tillhouse.sources.archive import ExportArchive
 from tillhouse.sources.datasets import ASSIGNMENTS, DATASETS, ITEM_META
 from tillhouse.storage.lake import AUDIT, Lake
@@ -24,11 +25,11 @@ from tillhouse.storage.lake import AUDIT, Lake
 def integrity_summary(spark: SparkSession, data: Data, output_dir: str | None = None) -> DataFrame:
     """Count the orphans of the six foreign keys in the stored Gold tables.
 
-    Gold tables that `data` does not hold yet are stored first.
+    Gold tables that `data` does not hold yet are stored first, after the Silver tables that they share.
     """
-    warehouse = Warehouse.open(spark, data)
-    missing = [name for name in GOLD_TABLES if name not in warehouse.stored]
-    store_tables(warehouse, Lake.for_output(spark, output_dir), missing)
+    warehouse, lake = Warehouse.open(spark, data), Lake.for_output(spark, output_dir)
+    for names in (SHARED_SILVER, GOLD_TABLES):
+        store_tables(warehouse, lake, [name for name in names if name not in warehouse.stored])
     return integrity.integrity_summary(warehouse)
 
 
@@ -191,6 +192,13 @@ def export_volume_report(spark: SparkSession, data: Data) -> DataFrame:
     return deliveries.export_volumes({name: warehouse.bronze(kind) for name, kind in DATASETS.items()})
 
 
+def bronze_retention_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far later exports repeat each date's Bronze rows, and which dates could be archived."""
+    history = Warehouse.open(spark, data_dir, unknown_columns=True)
+    tables = {name: history.bronze(dataset) for name, dataset in DATASETS.items()}
+    return snapshot_coverage(tables, ExportArchive.read(spark, data_dir))
+
+
 def unit_price_outliers(spark: SparkSession, data: Data, factor: int = 5) -> DataFrame:
     """The sales priced far above their product's median, as amounts with a decimal point are."""
     lines = Warehouse.open(spark, data).product_lines("quantity", "line_total")

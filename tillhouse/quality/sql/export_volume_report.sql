@@ -3,10 +3,13 @@ WITH arrivals AS (
     UNION ALL SELECT 'order_itemmeta', run_date, row_no FROM order_itemmeta
     UNION ALL SELECT 'post_with_hours', run_date, row_no FROM post_with_hours
     UNION ALL SELECT 'orders_with_staff_assignment', run_date, row_no FROM orders_with_staff_assignment
-), nights AS (
-    SELECT dataset, unnest(generate_series(min(run_date), max(run_date), INTERVAL 1 DAY))::DATE AS run_date
+), calendar AS (
+    SELECT unnest(generate_series(min(run_date), max(run_date), INTERVAL 1 DAY))::DATE AS run_date
     FROM arrivals
-    GROUP BY dataset
+), nights AS (
+    SELECT run_date,
+        unnest(['order_items', 'order_itemmeta', 'post_with_hours', 'orders_with_staff_assignment']) AS dataset
+    FROM calendar
 ), counted AS (
     SELECT dataset, run_date, count(row_no) AS row_count,
         avg(nullif(count(row_no), 0)) OVER (

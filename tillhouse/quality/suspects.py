@@ -8,7 +8,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.numbers import cents_per_unit, ratio, total
+from tillhouse.functions.numbers import price_steps, ratio, total
 from tillhouse.functions.text import clean_text, title_case
 from tillhouse.model.silver import meta_values
 from tillhouse.operators.joins import lookup
@@ -16,29 +16,29 @@ from tillhouse.operators.ranking import describe_integers
 from tillhouse.operators.rows import one_row_each
 from tillhouse.storage.scratch import materialize
 
-# With fewer sales than this, a product's median says too little about its price.
-MIN_PRICED_SALES = 5
+# Unit prices are compared to the four decimals that amounts have.
+STEPS_PER_UNIT = 10_000
 
 
 def overpriced_sales(product_lines: DataFrame, factor: int) -> DataFrame:
-    """Sales whose unit price, in whole cents, is at least `factor` times their product's median.
+    """Sales whose unit price is at least `factor` times the median of their product's `product_sales`.
 
     `19.9` read with a decimal comma is ten times too much and `19.95` a hundred times, while
-    discounts only ever lower a price.
+    discounts only ever lower a price. Of two middle prices, the lower is the median.
     """
-    cents = cents_per_unit("line_total", "quantity").alias("cents")
+    price = price_steps("line_total", "quantity", STEPS_PER_UNIT).alias("price")
     sales = materialize(
         product_lines.where("quantity > 0 AND line_total > 0").select(
-            "order_item_id", "order_id", "product_id", "quantity", "line_total", cents
+            "order_item_id", "order_id", "product_id", "quantity", "line_total", price
         )
     )
-    prices = describe_integers(sales, ["product_id"], "cents", {"median": Fraction(1, 2)})
-    known = prices.where((F.col("value_count") >= MIN_PRICED_SALES) & (F.col("median") > 0))
-    priced = lookup(sales, known, "product_id", how="inner")
-    return priced.where(F.col("cents") >= F.col("median") * factor).select(
-        *sales.drop("cents").columns,
+    prices = describe_integers(sales, ["product_id"], "price", {"median": Fraction(1, 2)})
+    priced = lookup(sales, prices, "product_id", how="inner")
+    return priced.where(f"price > median AND price div {factor:d} >= median").select(
+        *sales.drop("price").columns,
         ratio("line_total", "quantity").alias("unit_price"),
-        (F.col("median") / 100).alias("median_unit_price"),
+        (F.col("median") / STEPS_PER_UNIT).alias("median_unit_price"),
+        F.col("value_count").alias("product_sales"),
     )
 
 
