@@ -12,7 +12,7 @@ from tests.shop import day, rows_of
 from tillhouse.cli import main
 from tillhouse.incremental.lines import current_lines
 from tillhouse.incremental.orders import DAILY_SALES
-from tillhouse.plans import daily, reports
+from tillhouse.plans import daily, queries, reports
 from tillhouse.plans.daily import RunOptions, RunStatus
 from tillhouse.plans.ingest import describe_bronze
 from tillhouse.sources.folders import source_folder
@@ -210,11 +210,65 @@ def test_named_files_replace_only_their_own_tables(spark, tmp_path, caplog):
     assert others <= files_of(tmp_path, day(2))
 
 
-def test_a_date_whose_source_is_gone_keeps_its_bronze(spark, tmp_path):
-    stored = Lake(spark, tmp_path).on(day(2))
-    stored.write(BRONZE, "order_items", spark.range(3))
-    assert main(["run", "--base-dir", str(tmp_path), "--run-date", "2026-03-02"]) == 1
-    assert stored.read(BRONZE, "order_items").count() == 3
+def test_a_rerun_without_files_withdraws_its_date_unless_told_to_skip_it(spark, tmp_path):
+    lake, place = Lake(spark, tmp_path), ["--base-dir", str(tmp_path), "--run-date", "2026-03-02"]
+    deliver(tmp_path, day(2))
+    assert daily.run_day(spark, tmp_path, day(2)) is RunStatus.PUBLISHED
+    stored = files_of(tmp_path, day(2))
+    (tmp_path / "source").rename(tmp_path / "purged")
+
+    assert main(["run", *place, "--skip-undelivered"]) == 0
+    assert (files_of(tmp_path, day(2)), daily.run_status(lake.on(day(2)))) == (stored, RunStatus.PUBLISHED)
+
+    statuses = daily.run_backfill(spark, tmp_path, [day(2)])
+    assert rows_of(reports.backfill_report(lake, statuses)) == [(day(2), "missing_source", 0, *[None] * 5)]
+    assert daily.run_status(lake.on(day(2))) is RunStatus.MISSING_SOURCE
+    assert reports.published_orders(lake).isEmpty()
+    assert rows_of(reports.checklist(lake, [day(2)]).where("layer = 'verdict'"), "observed") == [(20,)]
+
+
+@pytest.mark.parametrize("name", ["_retry_order_items.csv", "order_items_2026-03-02T03:00.csv"])
+def test_no_file_name_hides_an_export_or_stops_the_day(spark, tmp_path, caplog, name):
+    deliver(tmp_path, day(2), {name: "order_item_id\n77\n", "notes at 03:00.txt": "x", ".hidden": "x"})
+    daily.ingest_day(spark, tmp_path, day(2))
+    assert rows_of(Lake(spark, tmp_path).on(day(2)).read(BRONZE, "order_items"), "order_item_id") == [("77",)]
+    assert "skipped .hidden (not_csv)" in caplog.text and "0310.csv (superseded)" in caplog.text
+
+
+def test_a_misnamed_file_lands_under_a_chosen_table_with_its_quarantine(spark, tmp_path):
+    path, lake = tmp_path / "attachment.TXT", Lake(spark, tmp_path / "lake")
+    path.write_bytes(b"accepted,accepted\n1,NULL\n\xff:\n\n2\n")
+    lake.on(day(1)).save(BRONZE, "order_items", spark.range(3))
+    place = ["--base-dir", str(lake.base_dir), "--run-date", "2026-03-02"]
+    assert main(["load", str(path), "order_items", *place]) == 0
+    fields = daily.ingest_file(spark, lake.base_dir, day(2), path, "order_items")
+    assert rows_of(fields) == [
+        (day(2), "order_items", record, column, "accepted", value, 2)
+        for record, column, value in [(1, 1, "1"), (1, 2, None), (2, 1, "2"), (2, 2, None)]
+    ]
+    quarantine = rows_of(lake.on(day(2)).read(QUARANTINE, "order_items"), "row_no", "reason", "record_bytes")
+    assert quarantine == [(3, "encoding", b"\xff:"), (4, "blank", b"")]
+    assert lake.on(day(1)).read(BRONZE, "order_items").count() == 3
+
+
+def test_the_drill_restarts_from_a_half_written_table_and_dates_not_begun(
+    spark, messy_dir, tmp_path, monkeypatch
+):
+    lake, found = Lake(spark, tmp_path), []
+    days = [lake.on(date(2025, 12, number)) for number in (1, 2, 4)]
+
+    def look_before_resuming(*arguments, resume=False):
+        if resume:
+            found.extend(map(daily.run_status, days))
+            part = spark.read.parquet(days[1].path(SILVER, "silver_order_items")).count()
+            assert 0 < part < days[1].read(BRONZE, "order_items").count()
+            assert not days[1].has(SILVER, "silver_order_items")
+        return daily.run_backfill(*arguments, resume=resume)
+
+    monkeypatch.setattr(queries, "run_backfill", look_before_resuming)
+    queries.resume_stopped_run(spark, messy_dir, tmp_path)
+    assert found == [RunStatus.PUBLISHED, RunStatus.INGESTED, None]
+    assert days[1].read(SILVER, "silver_order_items").count() == days[1].read(BRONZE, "order_items").count()
 
 
 @pytest.mark.parametrize("text", ["2026-3-2", "20260302", "2026-02-30", "2026-03-02 ", "../..", ""])

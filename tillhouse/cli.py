@@ -38,7 +38,8 @@ def _formats(args: Namespace) -> ValueFormats:
 
 
 def _options(args: Namespace) -> RunOptions:
-    return RunOptions(Dialect(args.separator, args.encoding), _formats(args))
+    dialect = Dialect(args.separator, args.encoding)
+    return RunOptions(dialect, _formats(args), skip_undelivered=getattr(args, "skip_undelivered", False))
 
 
 def _day(args: Namespace) -> Lake:
@@ -74,7 +75,7 @@ def run(args: Namespace) -> bool:
     options, day = _options(args), _day(args)
     status = daily.run_day(day.spark, day.base_dir, day.run_date, options, resume=args.resume)
     _show(reports.run_report(day), args)
-    return status is RunStatus.PUBLISHED
+    return status in (RunStatus.PUBLISHED, RunStatus.SKIPPED)
 
 
 def backfill(args: Namespace) -> bool:
@@ -85,7 +86,7 @@ def backfill(args: Namespace) -> bool:
         lake.spark, lake.base_dir, run_dates, options, resume=args.resume, dates_at_once=args.dates_at_once
     )
     _show(reports.backfill_report(lake, statuses).orderBy("run_date"), args)
-    return all(status is RunStatus.PUBLISHED for status in statuses.values())
+    return set(statuses.values()) <= {RunStatus.PUBLISHED, RunStatus.SKIPPED}
 
 
 def ingest(args: Namespace) -> bool:
@@ -99,6 +100,14 @@ def ingest(args: Namespace) -> bool:
     return bool(files)
 
 
+def load(args: Namespace) -> bool:
+    """Load one file from any path into a Bronze table of your choice, to rescue a misnamed export."""
+    day = _day(args)
+    fields = daily.ingest_file(day.spark, day.base_dir, day.run_date, args.path, args.table, _options(args))
+    _show(fields.orderBy("record_no", "column_no"), args)
+    return not fields.isEmpty()
+
+
 def checklist(args: Namespace) -> bool:
     """Go through the closing checks of one date's stored tables."""
     day = _day(args)
@@ -146,7 +155,7 @@ def query(args: Namespace) -> bool:
     if unknown := chosen.keys() - parameters.keys():
         raise ValueError(f"{args.name} takes no {' or '.join(sorted(unknown))}")
     if "data_dir" in parameters and not args.data_dir:
-        raise ValueError(f"{args.name} reads the export archive, so it needs --data-dir")
+        raise ValueError(f"{args.name} reads tables that no run stores, so it needs --data-dir")
     spark = build_session()
     if "data_dir" in parameters:
         data = args.data_dir
@@ -185,6 +194,10 @@ def build_parser() -> ArgumentParser:
     formats.add_argument("--time-pattern", help="such as 'dd/MM/yyyy HH:mm'; default: ISO")
     shown.add_argument("--rows", type=int, default=50, help="how many rows of the report to print")
     resume.add_argument("--resume", action="store_true", help="carry on after a stop instead of replacing")
+    skip = ArgumentParser(add_help=False)
+    skip.add_argument(
+        "--skip-undelivered", action="store_true", help="keep what is stored for a date without any file"
+    )
 
     parser = ArgumentParser(prog="tillhouse", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -196,13 +209,16 @@ def build_parser() -> ArgumentParser:
         return added
 
     command(precheck, lake, day, dialect, formats, shown)
-    command(run, lake, day, dialect, formats, shown, resume)
-    added = command(backfill, lake, dialect, formats, shown, resume)
+    command(run, lake, day, dialect, formats, shown, resume, skip)
+    added = command(backfill, lake, dialect, formats, shown, resume, skip)
     added.add_argument("first", help="YYYY-MM-DD")
     added.add_argument("last", help="YYYY-MM-DD, included")
     added.add_argument("--dates-at-once", type=int, default=daily.DATES_AT_ONCE)
-    added = command(ingest, lake, day, dialect, formats, shown)
+    added = command(ingest, lake, day, dialect, formats, shown, skip)
     added.add_argument("names", nargs="*", help="file names without .csv")
+    added = command(load, lake, day, dialect, formats, shown)
+    added.add_argument("path")
+    added.add_argument("table", help="such as order_items")
     command(checklist, lake, day, shown)
     added = command(rebuild, lake, formats, shown)
     added.add_argument("--output-dir", required=True, help="a folder other than the base folder")

@@ -19,7 +19,8 @@ from tillhouse.functions.csv import Dialect
 from tillhouse.model.publish import publish_model
 from tillhouse.model.silver import ValueFormats
 from tillhouse.model.warehouse import GOLD_TABLES, LAYER_OF, Warehouse
-from tillhouse.plans.ingest import ingest_all, ingest_named
+from tillhouse.operators.control import small_table
+from tillhouse.plans.ingest import FIELDS_SCHEMA, bronze_fields, ingest_all, ingest_named, store_files
 from tillhouse.quality.integrity import integrity_summary
 from tillhouse.session import in_parallel
 from tillhouse.sources.archive import ExportArchive
@@ -36,13 +37,14 @@ DATES_AT_ONCE = 6
 
 
 class RunStatus(StrEnum):
-    """How far the run of a date has come."""
+    """How far the run of a date has come. `SKIPPED` is only ever returned: the date keeps its status."""
 
     STARTED = "started"
     INGESTED = "ingested"
     MISSING_SOURCE = "missing_source"
     FAILED_CHECK = "failed_check"
     PUBLISHED = "published"
+    SKIPPED = "skipped"
 
     @property
     def is_final(self) -> bool:
@@ -51,12 +53,17 @@ class RunStatus(StrEnum):
 
 @dataclass(frozen=True)
 class RunOptions:
-    """How exports are written, whether they come from an `archive`, and whom to tell of progress."""
+    """How exports are written, whether they come from an `archive`, and whom to tell of progress.
+
+    A run replaces its date even if nothing was delivered. Where source folders get purged, Bronze is
+    the only copy left, and `skip_undelivered` leaves a date without any file as it is.
+    """
 
     dialect: Dialect = Dialect()
     formats: ValueFormats = ValueFormats()
     archive: ExportArchive | None = None
     on_write: Callable[[str, str], None] | None = None
+    skip_undelivered: bool = False
 
     def exports(self, day: Lake) -> Exports:
         """The files of the lake's run date: its source folder, unless an archive is given."""
@@ -64,6 +71,10 @@ class RunOptions:
             return self.archive.on(day.run_date)
         return CsvFiles.delivered_on(day.spark, day.base_dir, day.run_date, self.dialect)
 
+    def file_at(self, day: Lake, path: str) -> Exports:
+        """One file anywhere, taken for an export of the lake's run date."""
+        return CsvFiles(day.spark, [day.files.entry(path)], day.run_date, self.dialect)
+
 
 def _status_file(day: Lake) -> str:
     return join_path(day.base_dir, "runs", f"{day.run_date}.json")
@@ -83,13 +94,10 @@ def record_status(day: Lake, status: RunStatus) -> RunStatus:
 
 
 def _ingest(day: Lake, options: RunOptions) -> list[Row] | None:
-    """Replace a date's Bronze and return the files taken, or None if nothing was delivered.
-
-    A date without any file is left as it is, since Bronze may be the only copy that remains of it.
-    """
+    """Replace a date's Bronze and return the files taken, or None if the date is skipped."""
     exports = options.exports(day)
-    if exports.files().isEmpty():
-        log.error("%s: nothing was delivered", day.run_date)
+    if options.skip_undelivered and exports.files().isEmpty():
+        log.warning("%s: skipped, as nothing was delivered", day.run_date)
         return None
     record_status(day, RunStatus.STARTED)
     taken = ingest_all(day, exports)
@@ -107,6 +115,15 @@ def ingest_day(
     return _ingest(Lake(spark, base_dir, on_write=options.on_write).on(run_date), options) or []
 
 
+def _reopen(spark: SparkSession, base_dir: str, run_date: date | str | None, options: RunOptions) -> Lake:
+    """A date whose Bronze is about to change, and which therefore no longer counts as finished."""
+    day = Lake(spark, base_dir, on_write=options.on_write).on(run_date)
+    reached = run_status(day)
+    if reached and reached.is_final:
+        record_status(day, RunStatus.INGESTED)
+    return day
+
+
 def ingest_files(
     spark: SparkSession,
     base_dir: str,
@@ -115,13 +132,33 @@ def ingest_files(
     options: RunOptions = RunOptions(),
 ) -> DataFrame:
     """Ingest only the named files of a date; see `ingest_named`. A finished date becomes unfinished."""
-    day = Lake(spark, base_dir, on_write=options.on_write).on(run_date)
-    reached = run_status(day)
-    if reached and reached.is_final:
-        record_status(day, RunStatus.INGESTED)
+    day = _reopen(spark, base_dir, run_date, options)
     return ingest_named(day, options.exports(day), names)
 
 
+def ingest_file(
+    spark: SparkSession,
+    base_dir: str,
+    run_date: date | str | None,
+    path: str,
+    table: str,
+    options: RunOptions = RunOptions(),
+) -> DataFrame:
+    """Make the file at `path`, whatever its name, a date's Bronze `table`; returns its `bronze_fields`.
+
+    Its damaged records go to quarantine, and a finished date becomes unfinished, so that a resumed run
+    takes it on from Bronze. An empty file changes nothing.
+    """
+    exports = options.file_at(Lake(spark, base_dir).on(run_date), str(path))
+    file = exports.files().first()
+    if file.column_names is None:
+        log.warning("%s is empty", path)
+        return small_table(spark, [], FIELDS_SCHEMA)
+    day = _reopen(spark, base_dir, file.run_date, options)
+    store_files(day, exports, {table: file})
+    return bronze_fields(day, table, file.column_names)
+
+
 def _withdraw(day: Lake, tables: Iterable[str]) -> None:
     """A run that stops early must not leave an earlier run's later tables standing."""
     day.withdraw(AUDIT, INTEGRITY_SUMMARY)
@@ -164,7 +201,7 @@ def run_day(
     if reached and reached.is_final:
         return reached
     if reached is not RunStatus.INGESTED and _ingest(day, options) is None:
-        return RunStatus.MISSING_SOURCE
+        return RunStatus.SKIPPED
     return record_status(day, _refine(day, options.formats))
 
 

@@ -8,38 +8,68 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions import quoted
+from tillhouse.functions import as_column, quoted
 from tillhouse.operators.control import small_table
+from tillhouse.operators.ranking import rank_all
 from tillhouse.operators.rows import union_all
 from tillhouse.session import in_parallel
 from tillhouse.sources.datasets import DATASETS, LOADER_COLUMNS, dataset_of
 from tillhouse.sources.exports import CSV_SUFFIX, INGESTED, Exports, route_files
-from tillhouse.sources.records import bronze_table, parse_records, rejected
+from tillhouse.sources.records import bronze_columns, parse_records, stored_names
+from tillhouse.storage.files import join_path, literal_path
 from tillhouse.storage.lake import BRONZE, QUARANTINE, Lake
 from tillhouse.storage.scratch import Scratch
 
 log = logging.getLogger(__name__)
 
+FIELDS_SCHEMA = (
+    "run_date date, target_table string, record_no bigint, column_no int, column_name string,"
+    " field_value string, rejected_rows bigint"
+)
 _SUMMARY_SCHEMA = (
     "run_date date, dataset string, row_count bigint, filled array<bigint>,"
     " first_row array<string>, last_row array<string>"
 )
 
 
-def _store(lake: Lake, exports: Exports, files: Mapping[str, Row]) -> None:
-    """Replace each named Bronze table, and its quarantine, by the records of its file."""
+def _store_parsed(lake: Lake, table: str, file: Row, parsed: DataFrame) -> None:
+    """Write a file's records once, accepted and rejected ones apart, so that each is parsed once.
+
+    The accepted files become the Bronze table as they are. A rejected record passes through that
+    write with its reason and its bytes in place of its first field.
+    """
+    is_accepted = F.col("reason").isNull()
+    damage = F.array(F.concat_ws(":", "reason", F.col("record_bytes").cast("string")))
+    fields = parsed.withColumn("field_values", F.when(is_accepted, F.col("field_values")).otherwise(damage))
+    side = stored_names([*file.column_names, "accepted"], table)[-1]
+    rows = fields.select("row_no", *bronze_columns(file.column_names, table), is_accepted.alias(side))
+    with Scratch(lake.spark, join_path(lake.base_dir, BRONZE)) as staging:
+        folder = join_path(staging.folder, "records")
+        rows.write.partitionBy(side).parquet(folder)
+        written = lake.spark.read.schema(rows.schema).parquet(literal_path(folder))
+        packed = as_column(rows.columns[1])
+        reason = F.substring_index(packed, ":", 1)
+        damaged = written.where(~F.col(side)).select(
+            F.lit(file.file_name).alias("file_name"),
+            "row_no",
+            reason.alias("reason"),
+            F.substr(packed.cast("binary"), F.length(reason) + 2).alias("record_bytes"),
+        )
+        lake.save(QUARANTINE, table, damaged)
+        lake.adopt(BRONZE, table, join_path(folder, f"{side}=true"), rows.schema[:-1])
+
+
+def store_files(lake: Lake, exports: Exports, files: Mapping[str, Row]) -> None:
+    """Replace each named Bronze table, and its quarantine, by the records of its row of `exports.files`."""
     with Scratch(lake.spark) as scratch:
         records = exports.records([file.file_id for file in files.values()], scratch)
-        outputs = []
-        for table, file in files.items():
+
+        def store(table: str) -> None:
+            file = files[table]
             own = records.where(F.col("file_id") == file.file_id)
-            parsed = parse_records(own, len(file.column_names), exports.dialect)
-            origin = F.lit(file.file_name).alias("file_name")
-            outputs += [
-                (BRONZE, table, bronze_table(parsed, file.column_names, table)),
-                (QUARANTINE, table, rejected(parsed).select(origin, "row_no", "reason", "record_bytes")),
-            ]
-        in_parallel(lake.spark, lambda output: lake.save(*output), outputs)
+            _store_parsed(lake, table, file, parse_records(own, len(file.column_names), exports.dialect))
+
+        in_parallel(lake.spark, store, files)
 
 
 def ingest_all(lake: Lake, exports: Exports) -> list[Row]:
@@ -53,7 +83,7 @@ def ingest_all(lake: Lake, exports: Exports) -> list[Row]:
             taken[file.dataset] = file
         else:
             log.warning("%s: skipped %s (%s)", file.run_date, file.file_name, file.status)
-    _store(lake, exports, taken)
+    store_files(lake, exports, taken)
     for dataset in DATASETS.keys() - taken.keys():
         lake.withdraw(BRONZE, dataset)
         lake.withdraw(QUARANTINE, dataset)
@@ -80,7 +110,7 @@ def ingest_named(lake: Lake, exports: Exports, names: Sequence[str]) -> DataFram
     status = F.when(is_missing, "missing").when(F.col("place") < last_found, "overwritten")
     found = requests.join(files, "file_name", "left").withColumn("status", status.otherwise(INGESTED))
     plan = sorted(found.collect(), key=lambda request: request.place)
-    _store(lake, exports, {file.target_table: file for file in plan if file.status == INGESTED})
+    store_files(lake, exports, {file.target_table: file for file in plan if file.status == INGESTED})
 
     def outcome(file: Row) -> tuple[str, str, str, int | None]:
         if file.status == "missing":
@@ -130,3 +160,19 @@ def describe_bronze(lake: Lake, files: Sequence[Row]) -> DataFrame:
             "last_row[place] AS last_value",
         )
     )
+
+
+def bronze_fields(day: Lake, table: str, column_names: Sequence[str]) -> DataFrame:
+    """A stored Bronze table as rows of `FIELDS_SCHEMA`: one per record and column of its header."""
+    stored = day.read(BRONZE, table)
+    values = F.array(*map(as_column, stored.drop(*LOADER_COLUMNS).columns)).alias("values")
+    records = rank_all(stored.select("row_no", values), ["row_no"], "record_no")
+    return records.select("record_no", F.posexplode("values").alias("place", "field_value")).select(
+        F.lit(day.run_date).alias("run_date"),
+        F.lit(table).alias("target_table"),
+        "record_no",
+        (F.col("place") + 1).alias("column_no"),
+        F.lit(list(column_names))[F.col("place")].alias("column_name"),
+        "field_value",
+        F.lit(day.read(QUARANTINE, table).count()).cast("bigint").alias("rejected_rows"),
+    )

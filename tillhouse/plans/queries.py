@@ -2,21 +2,26 @@
 
 from __future__ import annotations
 
-from contextlib import suppress
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.model.warehouse import Data, Warehouse
 from tillhouse.operators.rows import as_report
-from tillhouse.plans import reports
-from tillhouse.plans.daily import RunOptions, run_backfill
+from tillhouse.plans import conformed, reports
+from tillhouse.plans.daily import RunOptions, ingest_day, run_backfill
 from tillhouse.plans.rebuild import describe_model, rebuild
 from tillhouse.sources.archive import ExportArchive
-from tillhouse.storage.lake import SILVER, Lake
+from tillhouse.sources.datasets import ORDER_ITEMS
+from tillhouse.storage.lake import BRONZE, SILVER, Lake
 
 
-class _DrillStop(Exception):
-    """Stands in for the loss of the application during a recovery drill."""
+def _leave_half_written(day: Lake, options: RunOptions) -> None:
+    """Leave a date as a lost application would: with its Bronze, and part of its first Silver table."""
+    ingest_day(day.spark, day.base_dir, day.run_date, options)
+    if day.has(BRONZE, ORDER_ITEMS.name):
+        lines = Warehouse.over_bronze(day).silver_order_items.drop("run_date")
+        earlier = lines.where(F.col("row_no") < lines.agg(F.avg("row_no")).first()[0])
+        earlier.write.mode("overwrite").parquet(day.path(SILVER, "silver_order_items"))
 
 
 def rebuild_from_bronze(spark: SparkSession, data: Data, output_dir: str | None = None) -> DataFrame:
@@ -26,6 +31,13 @@ def rebuild_from_bronze(spark: SparkSession, data: Data, output_dir: str | None
     return as_report(describe_model(lake))
 
 
+def publish_conformed_star(spark: SparkSession, data: Data, output_dir: str | None = None) -> DataFrame:
+    """Publish a star schema without orphans or repeated facts, and count what went to quarantine."""
+    lake = Lake.for_output(spark, output_dir)
+    conformed.publish(Warehouse.open(spark, data, unknown_columns=True), lake)
+    return as_report(conformed.describe_outcomes(lake))
+
+
 def run_checklist(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run every archived date, and go through the closing checklist of each."""
     archive, lake = ExportArchive.read(spark, data_dir), Lake.for_output(spark, output_dir)
@@ -37,18 +49,15 @@ def run_checklist(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def resume_stopped_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """A recovery drill, whose published orders must equal those of an undisturbed backfill.
 
-    A backfill of the archive is stopped while one date is halfway through Silver. It is resumed,
-    and the earliest date is then run once more.
+    A backfill of the archive is stopped with the earlier dates finished, the middle one halfway through
+    a table and the later ones not begun. It is resumed, and the earliest date is then run once more.
     """
     archive, lake = ExportArchive.read(spark, data_dir), Lake.for_output(spark, output_dir)
-    run_dates, stops = archive.run_dates(), iter([_DrillStop()])
-
-    def stop_once(layer: str, path: str) -> None:
-        if layer == SILVER and (stop := next(stops, None)):
-            raise stop
-
-    with suppress(_DrillStop):
-        run_backfill(spark, lake.base_dir, run_dates, RunOptions(archive=archive, on_write=stop_once))
-    run_backfill(spark, lake.base_dir, run_dates, RunOptions(archive=archive), resume=True)
-    run_backfill(spark, lake.base_dir, run_dates[:1], RunOptions(archive=archive))
+    run_dates, options = archive.run_dates(), RunOptions(archive=archive)
+    if run_dates:
+        middle = (len(run_dates) - 1) // 2
+        run_backfill(spark, lake.base_dir, run_dates[:middle], options)
+        _leave_half_written(lake.on(run_dates[middle]), options)
+    run_backfill(spark, lake.base_dir, run_dates, options, resume=True)
+    run_backfill(spark, lake.base_dir, run_dates[:1], options)
     return as_report(reports.published_orders(lake))

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from datetime import date, datetime
 from functools import cached_property
@@ -91,29 +92,45 @@ class Lake:
         rows = reader.parquet(literal_path(self.path(layer, table)))
         return rows.withColumn("run_date", F.lit(self.run_date)) if self.run_date else rows
 
-    def save(self, layer: str, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Replace a table, even by no rows at all."""
+    @contextmanager
+    def _replacing(self, layer: str, table: str, schema: StructType) -> Iterator[str]:
+        """The path to overwrite. The table counts as written once the block has ended."""
         path = self.path(layer, table)
         if not self.run_date and self.run_dates(layer, table):
             raise FileExistsError(f"{path} holds daily snapshots, which an undated table must not replace")
-        data = rows.drop("run_date") if self.run_date else rows
-        writer = data.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy(*partition_by).parquet(path)
-        self.files.write_json(join_path(path, COMPLETE_MARKER), data.schema.jsonValue())
+        yield path
+        self.files.write_json(join_path(path, COMPLETE_MARKER), schema.jsonValue())
         if self.on_write:
             self.on_write(layer, path)
 
+    def _overwrite_with_no_rows(self, path: str, schema: StructType) -> None:
+        self.spark.createDataFrame([], schema).limit(0).write.mode("overwrite").parquet(path)
+
+    def save(self, layer: str, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        """Replace a table, even by no rows at all."""
+        data = rows.drop("run_date") if self.run_date else rows
+        with self._replacing(layer, table, data.schema) as path:
+            writer = data.write.mode("overwrite").option("partitionOverwriteMode", "static")
+            writer.partitionBy(*partition_by).parquet(path)
+
+    def adopt(self, layer: str, table: str, folder: str, schema: StructType) -> None:
+        """Replace a table by moving in the Parquet files of a folder on the same file system."""
+        with self._replacing(layer, table, schema) as path:
+            self._overwrite_with_no_rows(path, schema)
+            for file in self.files.entries(folder):
+                self.files.move(file.path, join_path(path, file.name))
+
     def write(self, layer: str, table: str, rows: DataFrame) -> DataFrame:
         """Replace a table, and return it as stored."""
         self.save(layer, table, rows)
         return self.read(layer, table)
 
     def withdraw(self, layer: str, table: str) -> None:
-        """Replace what an earlier run published by an empty table that counts as not written."""
-        schema = self._stored_schema(layer, table)
-        if schema is not None:
-            empty = self.spark.createDataFrame([], schema).limit(0)
-            empty.write.mode("overwrite").parquet(self.path(layer, table))
+        """Replace what an earlier run wrote, or began to, by an empty table that counts as not written."""
+        path = self.path(layer, table)
+        if any(file.name.endswith(".parquet") for file in self.files.entries(path)):
+            schema = self._stored_schema(layer, table) or self.spark.read.parquet(literal_path(path)).schema
+            self._overwrite_with_no_rows(path, schema)
 
     def run_dates(self, layer: str, table: str) -> list[date]:
         """The dates that have a complete snapshot of a table, oldest first."""

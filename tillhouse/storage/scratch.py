@@ -38,11 +38,14 @@ def output_folder(spark: SparkSession, chosen: str | None = None) -> str:
 
 
 class Scratch:
-    """A new folder of intermediate tables, removed on leaving a `with` block or else at exit."""
+    """A new folder of intermediate tables, removed on leaving a `with` block or else at exit.
 
-    def __init__(self, spark: SparkSession) -> None:
+    It lies in the shared folder, or in `parent` if its files are to be moved to a place near that.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str | None = None) -> None:
         self.spark = spark
-        self.folder = join_path(shared_folder(spark), f"scratch-{uuid4().hex}")
+        self.folder = join_path(parent or shared_folder(spark), f"scratch-{uuid4().hex}")
         self._system, self._location = Files(spark).locate(self.folder)
         self._system.mkdirs(self._location)
         self._system.deleteOnExit(self._location)
