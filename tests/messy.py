@@ -6,7 +6,7 @@ Unlike real exports, their row numbers do not follow their run dates.
 from __future__ import annotations
 
 import random
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
@@ -141,18 +141,36 @@ def _deliveries():
         (good, "a_order_items.csv", ORDER_ITEMS, ORDER_ITEMS.header),
         (good, "till.txt", ASSIGNMENTS, "fecha;store_name;order_id;total_value;staff_name"),
         (untimed, "X_ORDER_ITEMS_01.csv", ORDER_ITEMS, "﻿order_id,order_item_id,order_id,a.b,row_no"),
-        (untimed, "order_itemmeta.csv", ITEM_META, "order_item_id,meta_key"),
+        (untimed, "order_itemmeta.csv", ITEM_META, '"order_item_id",meta_key,"a,\r\n""b""",NULL'),
         (untimed, "posts_with_hours.csv", POSTS, "id,post_date,post_type"),
         (untimed, "order_with_staff_assignment.csv", ASSIGNMENTS, "till_code,order_id,fecha,Store_Name"),
         (incomplete, "order_items.csv", ORDER_ITEMS, ORDER_ITEMS.header),
         (incomplete, "order_items_retry.csv", ORDER_ITEMS, None),
         (incomplete, "ORDER_ITEMMETA.CSV", ITEM_META, ITEM_META.header),
-        (incomplete, "orders_with_staff_assignment.csv", ASSIGNMENTS, ASSIGNMENTS.header),
+        (incomplete, "_03:00_orders_with_staff_assignment.csv", ASSIGNMENTS, ASSIGNMENTS.header),
+        (incomplete, "post_with_hours.csv", POSTS, 'ID,"post_date,post_type'),
     ]
 
 
+def _write_customers(folder: Path, draw: random.Random, size: int) -> None:
+    """Customers who are listed twice or not at all, and purchases without customer, date or amount."""
+    customers = {
+        "c_custkey": [None, 1, *range(1, 30)],
+        "c_name": draw.choices(["Ana", "Bo", " bo", None], k=31),
+        "c_mktsegment": draw.choices(["HOME", "home", None], k=31),
+    }
+    times = [datetime(2025, 1, 1) + timedelta(hours=draw.randrange(9000)) for _ in range(size // 5)]
+    orders = {
+        "o_custkey": draw.choices([None, *range(5, 80), *[7] * 40], k=size),
+        "o_orderdate": draw.choices([None, *times], k=size),
+        "o_totalprice": draw.choices([10.5, 99.25, 0.0, -7.0, None, float("nan"), float("-inf")], k=size),
+    }
+    pq.write_table(pa.table(customers), folder / "customer.parquet")
+    pq.write_table(pa.table(orders), folder / "orders.parquet")
+
+
 def write_messy_tables(folder: Path, seed: int, size: int = 300) -> str:
-    """Write the Bronze history and the export archive, about `size` rows to a table."""
+    """Write the Bronze history, the export archive and the customers, about `size` rows to a table."""
     rows = _Rows(seed)
     for name, dataset in DATASETS.items():
         count = size * 8 if dataset is ITEM_META else size
@@ -180,4 +198,5 @@ def write_messy_tables(folder: Path, seed: int, size: int = 300) -> str:
         for number, (file_id, record) in enumerate(records)
     ]
     pq.write_table(pa.Table.from_pylist(numbered), folder / "export_records.parquet")
+    _write_customers(folder, rows.random, size)
     return str(folder)
