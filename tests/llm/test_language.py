@@ -6,9 +6,9 @@ import random
 
 import pytest
 
-from tests.llm.corpus import with_clashing_columns
+from tests.llm.corpus import bag, documents, odd_rows, with_clashing_columns
 from tillhouse.llm import markup
-from tillhouse.llm.language import identify_languages, train_language_model
+from tillhouse.llm.language import document_clues, identify_languages, page_clues, train_language_model
 from tillhouse.operators.control import small_table
 
 WORDS = {
@@ -25,7 +25,7 @@ def page(language, words=30, declared=None):
 
 def identify(spark, model, rows):
     pages = with_clashing_columns(small_table(spark, rows, "page_id bigint, url string, html string"))
-    return identify_languages(pages.repartition(3, "url"), model).collect()
+    return identify_languages(page_clues(pages.repartition(3, "url")), model).collect()
 
 
 @pytest.fixture(scope="module")
@@ -73,6 +73,20 @@ def test_the_prior_is_smoothed_level_by_level(found):
     assert found["domain"].confidence == pytest.approx((20 + 5 * overall) / 25, abs=1e-3)
 
 
+def test_a_document_without_text_gets_the_language_of_its_source(spark, model):
+    rows = [*((n, WORDS["fr"], "letters") for n in range(20)), (20, None, "letters"), *odd_rows()]
+    found = identify_languages(document_clues(documents(spark, rows)), model).collect()
+    assert bag(row[:1] for row in found) == bag(row[:1] for row in rows)
+    assert {row.lang for row in found if row.host} == {"fr"} and all(row.lang for row in found)
+
+
+def test_unseen_documents_are_identified(spark, sample_dir):
+    table = spark.read.parquet(f"{sample_dir}/documents.parquet")
+    seen, unseen = table.where("doc_id < 500"), table.where("doc_id >= 500")
+    found = identify_languages(document_clues(unseen), train_language_model(seen)).select("doc_id", "lang")
+    assert (bag(found) & bag(unseen.select("doc_id", "lang"))).total() > 0.98 * unseen.count()
+
+
 def test_addresses_are_split_into_host_domain_and_suffix(spark):
     urls = ["http://a.b.example.co.uk./x?y=z.de", "https://example.fr#top", "http://192.0.2.1:80/"]
     urls += ["mailto:x", None]

@@ -73,6 +73,8 @@ def test_quality_scores_are_right_on_held_out_documents(spark, sample_dir):
     assert np.mean([row.predicted == row.quality for row in rows if row.held_out]) > 0.98
 
 
-def test_page_languages_agree_with_the_markup_even_by_text_alone(spark, sample_dir):
-    rows = queries.page_languages(spark, sample_dir).collect()
-    assert np.mean([row.lang == row.text_lang == row.declared_lang for row in rows]) > 0.98
+def test_all_rows_get_a_language_and_pages_agree_with_their_markup(spark, sample_dir, texts):
+    rows = queries.languages(spark, sample_dir).collect()
+    pages = [row for row in rows if row.doc_id is None]
+    assert len(pages) == len(rows) - len(texts) == queries.read_table(spark, sample_dir, "pages").count()
+    assert np.mean([row.lang == row.text_lang == row.declared_lang for row in pages]) > 0.98

@@ -1,4 +1,4 @@
-"""The language of web pages, by Bayesian fusion of their text, their markup and their address.
+"""The language of web pages and documents, by Bayesian fusion of text, markup and address.
 
 For each language, a page's posterior is the product of three terms:
 
@@ -7,6 +7,8 @@ For each language, a page's posterior is the product of three terms:
   language is counted over all pages, so one that templates put everywhere counts for little;
 - a prior from the other pages of its host. That is smoothed towards the pages of its domain, those
   towards the pages of its address suffix, and those towards all pages and the suffix's country.
+
+A plain document is a page without markup, whose source stands in for the host.
 """
 
 from __future__ import annotations
@@ -131,16 +133,26 @@ def _product(left: Column | str, right: Column | str) -> Column:
     return F.zip_with(left, right, lambda a, b: a * b)
 
 
-def _read_evidence(pages: DataFrame, model: LanguageModel) -> DataFrame:
-    """Per page: its `host`, its `declared_lang`, and the probability of each language `by_text` alone."""
-    tables = pages.sparkSession.sparkContext.broadcast(model.log_probabilities)
-    logs = per_text(partial(_log_likelihoods, tables), "array<double>", markup.main_text("html"))
-    read = pages.select(
+def page_clues(pages: DataFrame) -> DataFrame:
+    """What `identify_languages` needs to know of each row of (`page_id`, `url`, `html`)."""
+    return pages.select(
         "page_id",
+        markup.main_text("html").alias("text"),
         markup.host("url").alias("host"),
         markup.declared_language("html").alias("declared_lang"),
-        logs.alias("logs"),
     )
+
+
+def document_clues(documents: DataFrame) -> DataFrame:
+    """What `identify_languages` needs to know of each row of (`doc_id`, `text`, `source`)."""
+    return documents.selectExpr("doc_id", "text", "source AS host", "string(NULL) AS declared_lang")
+
+
+def _read_texts(clues: DataFrame, model: LanguageModel) -> DataFrame:
+    """Replace each `text` by whether it `has_text`, and the probability of each language `by_text` alone."""
+    tables = clues.sparkSession.sparkContext.broadcast(model.log_probabilities)
+    logs = per_text(partial(_log_likelihoods, tables), "array<double>", "text")
+    read = clues.withColumn("logs", logs).drop("text")
     highest = F.array_max("logs")
     relative = F.zip_with("logs", F.array_repeat(highest, F.size("logs")), lambda a, b: F.exp(a - b))
     return read.withColumns({"by_text": _normalised(relative), "has_text": highest < 0}).drop("logs")
@@ -205,23 +217,25 @@ def _address_prior(overall: list[float], per: _PerLanguage) -> Column:
     return _normalised(prior)
 
 
-def identify_languages(pages: DataFrame, model: LanguageModel) -> DataFrame:
-    """Per row of (`page_id`, `url`, `html`): `page_id`, `host`, `lang` and its posterior `confidence`.
+def identify_languages(clues: DataFrame, model: LanguageModel) -> DataFrame:
+    """Per row of `page_clues`, `document_clues` or both: its id, `host`, `lang` and posterior `confidence`.
 
     `text_lang`, `declared_lang` and `prior_lang` say what each kind of evidence suggests alone.
 
-    Missing evidence is neutral: a page with null or empty html has no `text_lang` and is judged by its
+    Missing evidence is neutral: a page with null or empty text has no `text_lang` and is judged by its
     address, and one without a usable address gets the prior of all pages. Long pages count whole. Ties
     go to the first language by name, and a model without languages gives null. Null ids and repeated
     rows pass through, and each votes. Other columns are ignored, and no rows give no rows.
     """
     per = _PerLanguage(model.languages)
-    voted = _with_votes(materialize(_read_evidence(pages, model)), per)
+    ids = [name for name in ("doc_id", "page_id") if name in clues.columns]
+    evidence = materialize(_read_texts(clues.select(*ids, "text", "host", "declared_lang"), model))
+    voted = _with_votes(evidence, per)
     overall = [1 + (votes or 0) for votes in voted.agg(per.summed("vote")).first()[0]]
     placed = split_lookup(voted, _host_votes(voted, per), "host_key", "host_uses", how="left")
     fused = placed.withColumn("prior", _address_prior([votes / sum(overall) for votes in overall], per))
     return fused.withColumn("posterior", _normalised(_product("own", "prior"))).select(
-        "page_id",
+        *ids,
         "host",
         per.best("posterior").alias("lang"),
         F.array_max("posterior").alias("confidence"),

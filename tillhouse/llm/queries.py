@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.decontamination import find_contamination
 from tillhouse.llm.embedding_dedup import near_duplicate_vectors
-from tillhouse.llm.language import identify_languages, train_language_model
+from tillhouse.llm.language import document_clues, identify_languages, page_clues, train_language_model
 from tillhouse.llm.licenses import scan_licenses
 from tillhouse.llm.mixing import Recipe, plan_mix
 from tillhouse.llm.quality import QualityModel, score_quality, train_quality_model
@@ -21,6 +21,7 @@ from tillhouse.llm.simhash import PivotSearch, near_duplicate_texts
 from tillhouse.llm.token_counts import characters_within, count_tokens
 from tillhouse.llm.token_files import read_token_files, write_token_files
 from tillhouse.llm.warc import follow_revisits, payload_digest, read_warc, write_warc
+from tillhouse.operators.rows import union_all
 from tillhouse.storage.files import join_path, literal_path
 from tillhouse.storage.scratch import output_folder
 
@@ -113,10 +114,11 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", _held_out().alias("held_out"), "score", predicted.alias("predicted"))
 
 
-def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per page: its language, under a text model counted from all documents and their `lang`."""
-    model = train_language_model(read_table(spark, data_dir, "documents"))
-    return identify_languages(read_table(spark, data_dir, "pages"), model)
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document and per page: its language, under a text model counted from the documents' `lang`."""
+    documents, pages = (read_table(spark, data_dir, name) for name in ("documents", "pages"))
+    clues = union_all([document_clues(documents), page_clues(pages)])
+    return identify_languages(clues, train_language_model(documents))
 
 
 def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
