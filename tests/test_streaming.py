@@ -134,5 +134,5 @@ def test_with_an_interval_a_stream_keeps_running(spark, tmp_path):
 
 def test_a_replay_runs_in_as_many_micro_batches_as_asked(spark, messy_dir, tmp_path):
     queries.stream_source_ingest(spark, messy_dir, tmp_path, batches=4)
-    assert len(list(Path(tmp_path, "checkpoint", "bronze", "commits").glob("[0-9]"))) == 4
-    assert Path(tmp_path, "quarantine", "dataset=order_items", "run_date=2025-12-01").is_dir()
+    assert len(list(Path(tmp_path, "checkpoint", "commits").glob("[0-9]"))) == 4
+    assert Path(tmp_path, "records/zone=quarantine", "dataset=order_items", "run_date=2025-12-01").is_dir()

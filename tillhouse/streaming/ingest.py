@@ -8,17 +8,18 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.functions.csv import Dialect
 from tillhouse.functions.numbers import total
 from tillhouse.operators.rows import union_all
-from tillhouse.sources.records import accepted, parse_files, rejected
+from tillhouse.sources.records import parse_files
 from tillhouse.storage.files import join_path, literal_path
 from tillhouse.storage.lake import BRONZE, QUARANTINE
 from tillhouse.streaming.feeds import triggered
 
 PARTITIONS = ["dataset", "run_date"]
 # Headers differ from file to file, so fields are kept as a list; `file_id` leads to their names.
-SCHEMAS = {
-    BRONZE: "row_no bigint, file_id bigint, field_values array<string>, dataset string, run_date date",
-    QUARANTINE: "row_no bigint, reason string, record_bytes binary, dataset string, run_date date",
-}
+# An accepted record has its fields, and a rejected one its reason and its bytes.
+SCHEMA = (
+    "row_no bigint, file_id bigint, field_values array<string>, reason string, record_bytes binary,"
+    " zone string, dataset string, run_date date"
+)
 
 
 def start_ingest(
@@ -27,38 +28,38 @@ def start_ingest(
     folder: str,
     dialect: Dialect = Dialect(),
     interval: str | None = None,
-) -> list[StreamingQuery]:
-    """Append the streamed records of the ingested `files` to `bronze` and `quarantine` in a folder.
+) -> StreamingQuery:
+    """Append the streamed records of the ingested `files` to `records/zone=bronze` or `zone=quarantine`.
 
-    Spark's file sink commits each micro-batch to its own log, so a restart repeats nothing.
+    One write serves both zones, so each record is parsed once. Spark's file sink commits each
+    micro-batch to its own log, so a restart repeats nothing.
     """
-    parsed = parse_files(records, files, dialect)
-    outputs = {
-        BRONZE: accepted(parsed).select("row_no", "file_id", "field_values", *PARTITIONS),
-        QUARANTINE: rejected(parsed).select("row_no", "reason", "record_bytes", *PARTITIONS),
-    }
-    return [
+    rows = parse_files(records, files, dialect).selectExpr(
+        "row_no",
+        "file_id",
+        "IF(reason IS NULL, field_values, NULL) AS field_values",
+        "reason",
+        "IF(reason IS NULL, NULL, record_bytes) AS record_bytes",
+        f"IF(reason IS NULL, '{BRONZE}', '{QUARANTINE}') AS zone",
+        *PARTITIONS,
+    )
+    return (
         triggered(rows.writeStream, interval)
-        .partitionBy(*PARTITIONS)
-        .option("checkpointLocation", join_path(folder, "checkpoint", zone))
-        .start(join_path(folder, zone), format="parquet")
-        for zone, rows in outputs.items()
-    ]
+        .partitionBy("zone", *PARTITIONS)
+        .option("checkpointLocation", join_path(folder, "checkpoint"))
+        .start(join_path(folder, "records"), format="parquet")
+    )
 
 
 def ingest_report(files: DataFrame, folder: str) -> DataFrame:
     """Per ingested file: the records stored on each side, and the null fields of the accepted."""
-    stored = {
-        zone: files.sparkSession.read.schema(schema).parquet(literal_path(join_path(folder, zone)))
-        for zone, schema in SCHEMAS.items()
-    }
-    nulls = "array_size(field_values) - array_size(array_compact(field_values))"
-    rows = union_all(
-        [
-            files.select(*PARTITIONS),
-            stored[BRONZE].selectExpr(*PARTITIONS, "1 AS accepted_rows", f"{nulls} AS null_fields"),
-            stored[QUARANTINE].selectExpr(*PARTITIONS, "1 AS rejected_rows"),
-        ]
+    stored = files.sparkSession.read.schema(SCHEMA).parquet(literal_path(join_path(folder, "records")))
+    counted = stored.selectExpr(
+        *PARTITIONS,
+        f"int(zone = '{BRONZE}') AS accepted_rows",
+        f"int(zone = '{QUARANTINE}') AS rejected_rows",
+        "array_size(field_values) - array_size(array_compact(field_values)) AS null_fields",
     )
+    rows = union_all([files.select(*PARTITIONS), counted])
     figures = ["accepted_rows", "rejected_rows", "null_fields"]
     return rows.groupBy("run_date", "dataset").agg(*(total(name).alias(name) for name in figures))

@@ -42,7 +42,7 @@ def stream_source_ingest(
     replay(
         [archive.all_records],
         folder,
-        lambda records: ingest.start_ingest(records, files, folder),
+        lambda records: [ingest.start_ingest(records, files, folder)],
         by="row_no",
         batches=batches,
     )
