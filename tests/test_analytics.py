@@ -187,6 +187,22 @@ def test_a_rule_needs_five_baskets_and_a_confidence_of_exactly_a_fifth(spark):
     )
 
 
+def test_links_need_three_baskets_and_a_twentieth_of_either_and_form_chains(spark):
+    baskets = [[1, 2]] * 3 + [[2, 3]] * 3 + [[3, 4]] * 2
+    baskets += [[5, 6]] * 3 + [[5]] * 57 + [[7, 8]] * 3 + [[7]] * 58
+    sales = [(order, product, "1") for order, products in enumerate(baskets) for product in products]
+    assert rows_of(queries.product_affinity_groups(spark, shop_with_sales(spark, *sales))) == [
+        (1, 1, 3, 1),
+        (2, 1, 3, 2),
+        (3, 1, 3, 1),
+        (4, 4, 1, 0),
+        (5, 5, 2, 1),
+        (6, 5, 2, 1),
+        (7, 7, 1, 0),
+        (8, 8, 1, 0),
+    ]
+
+
 def test_an_order_flows_from_its_first_status_to_its_last_and_is_timed_only_forwards(spark):
     steps = [(1, "new", 10), (1, "held", 20), (1, " done", 12)]
     steps += [(2, "new", 15), (2, "done", 14), (3, "new", 10)]

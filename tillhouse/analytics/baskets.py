@@ -94,10 +94,10 @@ class Baskets:
         """Families of products that chains of links connect; an unlinked product stands alone.
 
         Two products are linked if they share `min_baskets` or more, and these are at least
-        `min_overlap` of the baskets that hold either.
+        `min_overlap` of the baskets that hold either. A rare product and a common one never are.
         """
         either = F.expr("baskets_a + baskets_b - pair_baskets")
-        pairs = frequent_pairs(self.members, min_baskets)
+        pairs = frequent_pairs(self.members, min_baskets, math.ceil(1 / min_overlap) if min_overlap else None)
         links = materialize(pairs.where(_at_least("pair_baskets", either, min_overlap)))
         roots = connected_components(links, "item_a", "item_b").toDF("product_id", "root")
         sizes = roots.groupBy("root").agg(F.count("*") + 1).toDF("group_id", "group_size")

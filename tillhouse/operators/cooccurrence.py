@@ -89,10 +89,19 @@ def _add_skipped_baskets(candidates: DataFrame, members: DataFrame, probes: int)
     return candidates
 
 
-def frequent_pairs(members: DataFrame, min_count: int) -> DataFrame:
+def _meet_if_comparable(members: DataFrame, max_ratio: int) -> DataFrame:
+    """The meetings in baskets of items whose numbers of `baskets` differ by that factor at most."""
+    met = _meet_in_tiles(members.withColumn("item", F.struct("item", "baskets")), ["basket"])
+    counts = "item_a.baskets", "item_b.baskets"
+    comparable = met.where(F.greatest(*counts) <= F.least(*counts) * max_ratio)
+    return comparable.selectExpr("item_a.item AS item_a", "item_b.item AS item_b")
+
+
+def frequent_pairs(members: DataFrame, min_count: int, max_ratio: int | None = None) -> DataFrame:
     """Pairs of items that share at least `min_count` (2 or more) of the baskets in `members`.
 
-    Gives `item_a` < `item_b`, `pair_baskets`, `baskets_a` and `baskets_b`.
+    Gives `item_a` < `item_b`, `pair_baskets`, `baskets_a` and `baskets_b`. With `max_ratio`, pairs are
+    left out, before they are counted, if one item is in over that many times the baskets of the other.
 
     This is prefix filtering (Chaudhuri et al., 2006). The smallest basket that such a pair shares
     is among the `min_count - 1` largest baskets of neither item. So each item is left out of its
@@ -107,8 +116,8 @@ def frequent_pairs(members: DataFrame, min_count: int) -> DataFrame:
     expanded = lookup(sized, items, "item", how="inner").where(
         "size IS NULL OR NOT array_contains(skipped.basket, basket)"
     )
-    pairs = _meet_in_tiles(expanded, ["basket"]).groupBy("item_a", "item_b")
-    candidates = pairs.agg(F.count("*").alias("pair_baskets"))
+    met = _meet_if_comparable(expanded, max_ratio) if max_ratio else _meet_in_tiles(expanded, ["basket"])
+    candidates = met.groupBy("item_a", "item_b").agg(F.count("*").alias("pair_baskets"))
     for side in "ab":
         statistics = items.toDF(*(f"{name}_{side}" for name in items.columns))
         candidates = lookup(candidates, statistics, f"item_{side}")
