@@ -93,7 +93,7 @@ def test_dialects_that_cannot_be_read_are_refused(options):
 @pytest.mark.parametrize("split_bytes", [37, 400, 10**6])
 def test_a_file_reads_back_exactly_wherever_it_is_split(spark, configure, tmp_path, split_bytes, name):
     configure({"spark.sql.files.maxPartitionBytes": str(split_bytes)})
-    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    configure({"spark.sql.files.maxPartitionNum": "8", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
     draw = random.Random(split_bytes)
     marks = ["\n", "\n", "\r\n", '"', ",", "x", "é "]
     rows = [tuple("".join(draw.choices(marks, k=draw.randrange(1, 5))) for _ in "abc") for _ in range(150)]

@@ -44,7 +44,9 @@ def _read_blocks(uri: str, block_bytes: int, batches: Iterable[pa.RecordBatch])
 
 def _read_by_blocks(spark: SparkSession, piece: Entry) -> DataFrame:
     block_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    blocks = spark.range(0, piece.size, block_bytes, numPartitions=1 + piece.size // block_bytes)
+    tasks = 1 + piece.size // block_bytes
+    tasks = min(tasks, int(spark.conf.get("spark.sql.files.maxPartitionNum", None) or tasks))
+    blocks = spark.range(0, piece.size, block_bytes, tasks)
     read = partial(_read_blocks, Files(spark).uri(piece.path), block_bytes)
     lines = blocks.mapInArrow(read, "block bigint, line binary")
     return lines.select(F.lit(piece.name).alias("part"), "block", F.col("line").cast("string"))
