@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.e8 import LatticeHash
 from tillhouse.llm.linking import label_nodes, link_slices, slice_cells
 from tillhouse.llm.tasks import Batches, map_batches
-from tillhouse.llm.texts import list_array
+from tillhouse.llm.texts import list_array, owners
 from tillhouse.operators.joins import split_lookup
 from tillhouse.storage.scratch import Scratch, materialize
 
@@ -24,38 +24,54 @@ SMALLEST_CROWD = 32
 MOST_CROWDS = 512
 
 
-def _units(vectors: pa.Array, norms: pa.Array) -> np.ndarray:
-    """Vectors of one length as the rows of a matrix, scaled to length 1 in double precision."""
-    return vectors.flatten().to_numpy().reshape(len(vectors), -1) / norms.to_numpy()[:, None]
-
-
 def _by_dimension(batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Slabs of vectors of one length, each with its matrix of unit vectors in double precision."""
     for batch in batches:
         dimensions = batch["vector"].value_lengths().to_numpy()
         for dimension in np.unique(dimensions):
             alike = batch.filter(dimensions == dimension)
             for start in range(0, len(alike), VECTORS_PER_SLAB):
                 slab = alike.slice(start, VECTORS_PER_SLAB)
-                yield slab, _units(slab["vector"], slab["norm"])
+                matrix = slab["vector"].flatten().to_numpy().reshape(len(slab), dimension)
+                yield slab, matrix / slab["norm"].to_numpy()[:, None]
+
+
+def _flat(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    lengths = lists.value_lengths().to_numpy()
+    return lists.flatten().to_numpy(), np.cumulative_sum(lengths, include_initial=True)
+
 
+class _CosineTest:
+    """Links the members whose cosine is high enough, unless they have met in an `earlier` place."""
 
-def _share_a_value(left: pa.Array, right: pa.Array) -> np.ndarray:
-    """For each list of `left` and each of `right`, whether they have a value in common."""
-    common = np.intersect1d(left.flatten().to_numpy(), right.flatten().to_numpy())
+    def __init__(self, min_cosine: float, members: pa.StructArray) -> None:
+        components, self._bounds = _flat(members.field("vector"))
+        self._units = components / members.field("norm").to_numpy()[owners(self._bounds)]
+        self._min_cosine, self._earlier = min_cosine, members.field("earlier")
 
-    def holdings(lists: pa.Array) -> np.ndarray:
-        values = lists.flatten().to_numpy()
-        shared = np.isin(values, common)
-        matrix = np.zeros((len(lists), len(common)), np.float32)
-        matrix[lists.value_parent_indices().to_numpy()[shared], np.searchsorted(common, values[shared])] = 1
-        return matrix
+    def _matrix(self, members: slice) -> np.ndarray:
+        units = self._units[self._bounds[members.start] : self._bounds[members.stop]]
+        return units.reshape(members.stop - members.start, -1)
 
-    return holdings(left) @ holdings(right).T > 0
+    def screen(self, rows: slice, columns: slice) -> np.ndarray:
+        return self._matrix(rows) @ self._matrix(columns).T >= self._min_cosine
+
+    def confirm(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Try each left member's places in turn. Near vectors share many, so few pairs stay open long."""
+        places, bounds = _flat(self._earlier)
+        places = np.unique(places, return_inverse=True)[1] * len(bounds)
+        visits = np.sort(places + owners(bounds))
+        is_new, undecided, turn = np.ones(len(left), bool), np.arange(len(left)), 0
+        while len(undecided := undecided[np.diff(bounds)[left[undecided]] > turn]):
+            wanted = places[bounds[left[undecided]] + turn] + right[undecided]
+            is_new[undecided] = visits.take(np.searchsorted(visits, wanted), mode="clip") != wanted
+            undecided, turn = undecided[is_new[undecided]], turn + 1
+        return is_new
 
 
 @dataclass(frozen=True)
 class _Search:
-    """The steps of the search that run inside tasks."""
+    """The hashing steps, which run inside tasks."""
 
     min_cosine: float
     hashing: LatticeHash
@@ -83,23 +99,6 @@ class _Search:
             placed = slab.append_column("cells", listed)
             yield placed.append_column("clique", pa.array(clique, mask=clique < 0))
 
-    def comparer(self, members: pa.StructArray) -> Callable[[slice, slice], np.ndarray]:
-        """Link the members whose cosine is high enough, unless they have met in an `earlier` place."""
-        vectors, norms, earlier = map(members.field, ("vector", "norm", "earlier"))
-
-        def compare(rows: slice, columns: slice) -> np.ndarray:
-            cosines = _units(vectors[rows], norms[rows]) @ _units(vectors[columns], norms[columns]).T
-            near = cosines >= self.min_cosine
-            if rows == columns:
-                near = np.triu(near, 1)
-            left, right = np.flatnonzero(near.any(1)), np.flatnonzero(near.any(0))
-            if len(left):
-                met = _share_a_value(earlier[rows].take(left), earlier[columns].take(right))
-                near[np.ix_(left, right)] &= ~met
-            return near
-
-        return compare
-
 
 def _crowd_centres(nodes: DataFrame, search: _Search) -> list[np.ndarray]:
     """The mean directions of the first table's fullest cells, fullest first."""
@@ -129,7 +128,8 @@ def _links(nodes: DataFrame, search: _Search, scratch: Scratch) -> DataFrame:
     # A pair counts in its clique or else in its lowest common cell, so it is skipped in all others.
     earlier = F.array_compact(F.array_append(F.filter("cells", lambda c: c < F.col("cell")), F.col("clique")))
     fields = "vector", "norm", earlier.alias("earlier")
-    return in_cliques.unionByName(link_slices(sliced.join(placed, "node"), search.comparer, *fields))
+    test = partial(_CosineTest, search.min_cosine)
+    return in_cliques.unionByName(link_slices(sliced.join(placed, "node"), test, *fields))
 
 
 def near_duplicate_vectors(
@@ -167,7 +167,8 @@ def near_duplicate_vectors(
         nodes = nodes.where(F.col("digest").isNotNull())
         links = _links(nodes.drop("digest", "first_id"), _Search(min_cosine, hashing), scratch)
         classes = materialize(label_nodes(nodes.drop("vector", "norm"), links, scratch))
-    linkable = split_lookup(rows.where(F.col("digest").isNotNull()), classes, "digest", uses="copies")
-    alone = rows.where(F.col("digest").isNull()).select("vec_id", F.lit(0), "vec_id")
+    members = materialize(rows.select("vec_id", "digest"))
+    linkable = split_lookup(members.where("digest IS NOT NULL"), classes, "digest", uses="copies")
+    alone = members.where("digest IS NULL").select("vec_id", F.lit(0), "vec_id")
     labelled = linkable.select("vec_id", "n_links", "component_id").union(alone)
     return labelled.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from functools import partial
+from itertools import pairwise
+from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -21,10 +23,21 @@ from tillhouse.operators.joins import split_lookup
 from tillhouse.storage.scratch import Scratch
 
 NODES_PER_SLICE = 512
-PAIRS_PER_SLAB = 1 << 20
+# A task takes on tiles with so many pairs at once, each member counting for some pairs as well.
+PAIRS_PER_SLAB, PAIRS_PER_MEMBER = 1 << 20, 128
 
-# Given the members of some tiles, a function that tells which of two ranges of them are linked.
-Comparer = Callable[[pa.StructArray], Callable[[slice, slice], np.ndarray]]
+
+class Comparison(Protocol):
+    """The test for links among the members of some tiles, which are named by their position."""
+
+    def screen(self, rows: slice, columns: slice) -> np.ndarray:
+        """For one tile, a matrix that is false wherever two members are surely not linked."""
+
+    def confirm(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Which of the remaining pairs are links. A pair may pass in only one of the cells that it shares."""
+
+
+Comparer = Callable[[pa.StructArray], Comparison]
 
 
 def slice_cells(entries: DataFrame, scratch: Scratch) -> DataFrame:
@@ -33,7 +46,8 @@ def slice_cells(entries: DataFrame, scratch: Scratch) -> DataFrame:
     Nodes of the same non-null `clique` are known to be linked. The largest clique of a cell takes
     its last slices, which need not meet each other: an entry meets the first `partners` slices.
     """
-    parts = entries.groupBy("cell", "clique").count()
+    loose = entries.where("clique IS NULL").select("cell", "clique", F.lit(1))
+    parts = entries.where("clique IS NOT NULL").groupBy("cell", "clique").count().union(loose)
     largest = F.max(F.when(F.col("clique").isNotNull(), F.struct("count", "clique")))
     cells = parts.groupBy("cell").agg(
         F.sum("count").alias("nodes"),
@@ -65,16 +79,19 @@ def _lowest_reachable(size: int, left: np.ndarray, right: np.ndarray) -> np.ndar
 
 
 def _link_slab(tiles: pa.RecordBatch, comparer: Comparer) -> pa.RecordBatch:
+    """In each tile, compare its first `height` members with its last `width`."""
     members = tiles["members"].flatten()
-    compare = comparer(members)
-    sizes = tiles["members"].value_lengths().to_numpy()
-    shapes = zip(np.cumsum(sizes) - sizes, sizes, tiles["height"].to_numpy(), tiles["width"].to_numpy())
-    pairs = []
-    for start, size, height, width in shapes:
-        rows, columns = slice(start, start + height), slice(start + size - width, start + size)
-        pairs.append(np.argwhere(compare(rows, columns)) + (rows.start, columns.start))
-    found = np.concatenate(pairs)
-    left, right = found[found[:, 0] < found[:, 1]].T
+    comparison = comparer(members)
+    bounds = np.cumulative_sum(tiles["members"].value_lengths().to_numpy(), include_initial=True).tolist()
+    lefts, rights = [], []
+    heights, widths = tiles["height"].to_pylist(), tiles["width"].to_pylist()
+    for (start, stop), height, width in zip(pairwise(bounds), heights, widths):
+        row, column = np.nonzero(comparison.screen(slice(start, start + height), slice(stop - width, stop)))
+        lefts.append(start + row)
+        rights.append(stop - width + column)
+    pairs = np.array([np.concatenate(lefts), np.concatenate(rights)])
+    pairs = pairs[:, pairs[0] < pairs[1]]
+    left, right = pairs[:, comparison.confirm(*pairs)]
 
     nodes, number = np.unique(members.field("node").to_numpy(), return_inverse=True)
     copies, linked = members.field("copies").to_numpy(), np.zeros(len(nodes), np.int64)
@@ -86,7 +103,8 @@ def _link_slab(tiles: pa.RecordBatch, comparer: Comparer) -> pa.RecordBatch:
 
 def _link_tiles(comparer: Comparer, batches: Batches) -> Batches:
     for batch in batches:
-        for slab in slabs(batch["height"].to_numpy() * batch["width"].to_numpy(), PAIRS_PER_SLAB):
+        height, width = batch["height"].to_numpy(), batch["width"].to_numpy()
+        for slab in slabs(height * width + PAIRS_PER_MEMBER * (height + width), PAIRS_PER_SLAB):
             yield _link_slab(batch[slab], comparer)
 
 
@@ -94,7 +112,7 @@ def link_slices(sliced: DataFrame, comparer: Comparer, *fields: Column | str) ->
     """Compare the entries of `slice_cells`, of which `comparer` sees `node`, `copies` and `fields`.
 
     A result row says that `node` reaches `root`, and that `linked` more rows are its direct
-    neighbours. The comparer must report a pair in only one of the cells that it shares.
+    neighbours.
     """
     own, partner, member = F.col("slice"), F.col("partner"), F.col("member")
     seats = sliced.select("cell", "slice", "partners", F.struct("node", "copies", *fields).alias("member"))

@@ -12,7 +12,6 @@ disturb d bands at most, and the undisturbed bands name a cell that both fingerp
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 from itertools import combinations, repeat
@@ -96,21 +95,24 @@ class PivotSearch:
             for cell in self.cells(pivot_tables(batch["node"].to_numpy())):
                 yield batch.append_column("cell", cell)
 
-    def comparer(self, members: pa.StructArray) -> Callable[[slice, slice], np.ndarray]:
-        """Discard pairs by their tables and verify the rest. A pair counts in its lowest common cell."""
-        bits, this_cell = members.field("node").to_numpy().view(np.uint64), members.field("cell").to_numpy()
-        tables = pivot_tables(bits)
-        cells = self.cells(tables)
 
-        def compare(rows: slice, columns: slice) -> np.ndarray:
-            near = np.abs(tables[:, rows, None] - tables[:, None, columns]).max(0) <= self.max_distance
-            left, right = (np.argwhere(near) + (rows.start, columns.start)).T
-            met_earlier = ((cells[:, left] == cells[:, right]) & (cells[:, left] < this_cell[left])).any(0)
-            verified = np.bitwise_count(bits[left] ^ bits[right]) <= self.max_distance
-            near[np.nonzero(near)] = verified & ~met_earlier
-            return near
+class _PivotTest:
+    """Discards pairs by their tables and verifies the rest. A pair counts in its lowest common cell."""
 
-        return compare
+    def __init__(self, search: PivotSearch, members: pa.StructArray) -> None:
+        self._search, self._cell = search, members.field("cell").to_numpy()
+        self._bits = members.field("node").to_numpy().view(np.uint64)
+        self._tables = pivot_tables(self._bits)
+
+    def screen(self, rows: slice, columns: slice) -> np.ndarray:
+        differences = self._tables[:, rows, None] - self._tables[:, None, columns]
+        return np.abs(differences).max(0) <= self._search.max_distance
+
+    def confirm(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        is_link = np.bitwise_count(self._bits[left] ^ self._bits[right]) <= self._search.max_distance
+        for cell in self._search.cells(self._tables):
+            is_link &= (cell[left] != cell[right]) | (cell >= self._cell)[left]
+        return is_link
 
 
 def _classes(rows: DataFrame, label: str, search: PivotSearch) -> DataFrame:
@@ -120,7 +122,8 @@ def _classes(rows: DataFrame, label: str, search: PivotSearch) -> DataFrame:
         nodes = scratch.materialize(nodes)
         entries = map_batches(nodes.drop("first_id"), search.enter_cells, "node long, copies long, cell long")
         sliced = slice_cells(entries.withColumn("clique", F.lit(None).cast("long")), scratch)
-        return materialize(label_nodes(nodes, link_slices(sliced, search.comparer, "cell"), scratch))
+        links = link_slices(sliced, partial(_PivotTest, search), "cell")
+        return materialize(label_nodes(nodes, links, scratch))
 
 
 def near_duplicate_texts(
