@@ -10,11 +10,15 @@ from tests.shop import assignment, bronze, day, item, meta, post, rows_of, sale,
 from tillhouse.errors import DataQualityError
 from tillhouse.model import gold
 from tillhouse.operators.control import small_table
+from tillhouse.plans.queries import publish_conformed_star
 from tillhouse.quality import integrity, queries, ranges
 from tillhouse.quality.copies import copy_differences
+from tillhouse.quality.retention import snapshot_coverage
 from tillhouse.quality.rules import Rule, Unique, check_rules
+from tillhouse.sources.archive import ExportArchive
 from tillhouse.sources.datasets import ITEM_META
-from tillhouse.storage.lake import AUDIT, Lake
+from tillhouse.sources.exports import FILES_SCHEMA, RECORDS_SCHEMA
+from tillhouse.storage.lake import AUDIT, QUARANTINE, Lake
 
 GATES = [
     queries.duplicate_key_report,
@@ -176,3 +180,51 @@ def test_a_size_that_was_taken_for_a_colour_contradicts_the_metadata(spark):
     metas = [meta(1, "pa_color", "red"), *(meta(line, "pa_talla", "m") for line in (1, 2, 3))]
     conflicts = queries.variant_label_conflicts(spark, shop(spark, items, metas))
     assert rows_of(conflicts) == [("order_item_size", None, "m", 2, 2)]
+
+
+def test_only_the_first_sound_row_of_a_grain_is_published(spark, tmp_path):
+    warehouse = shop(
+        spark,
+        items=[item(1, 1, "First"), item(1, 1, "Again"), item(2, 9, "Stray")],
+        metas=sale(1, "8"),
+        assignments=[
+            assignment(1, post_date="junk"),
+            assignment(1, total_value="20"),
+            assignment(1, total_value="30"),
+            assignment(1, staff_id=None, post_date="junk"),
+            assignment(None, staff_id=None),
+        ],
+        posts=[post(1), post(1), post(1, "2026-01-01")],
+    )
+    assert rows_of(publish_conformed_star(spark, warehouse, tmp_path)) == [
+        ("dim_order", "published", 1, 1, 1, 10),
+        ("dim_staff", "published", 1, None, None, None),
+        ("dim_time", "published", 2, None, 2, None),
+        ("fact_order_items", "no_order", 1, 1, None, 0),
+        ("fact_order_items", "published", 1, 1, None, 8),
+        ("fact_order_items", "repeated", 1, 1, None, 8),
+        ("fact_orders_time", "published", 1, 1, 1, None),
+        ("fact_orders_time", "repeated", 1, 1, 1, None),
+        ("fact_staff_orders", "no_order", 1, 0, 1, 10),
+        ("fact_staff_orders", "no_staff", 1, 1, 0, 10),
+        ("fact_staff_orders", "no_time", 1, 1, 0, 10),
+        ("fact_staff_orders", "published", 1, 1, 1, 20),
+        ("fact_staff_orders", "repeated", 1, 1, 1, 30),
+    ]
+    set_aside = Lake(spark, tmp_path).read(QUARANTINE, "fact_order_items")
+    assert rows_of(set_aside, "order_item_name", "outcome") == [("Again", "repeated"), ("Stray", "no_order")]
+
+
+def test_a_date_is_archivable_once_equal_content_has_come_again(spark):
+    values = [(1, "a"), (1, "a"), (1, None), (2, "a"), (2, "b")]
+    history = bronze(spark, ITEM_META, [meta(7, "k", value, run_date=day(n)) for n, value in values])
+    header = ["meta_key", "note", "order_item_id", "meta_value"]
+    archive = ExportArchive(
+        small_table(spark, [(0, day(5), "order_itemmeta.csv", header)], FILES_SCHEMA),
+        small_table(spark, [(1, 0, b"k,,7,NULL"), (2, 0, b"k,,7,B"), (3, 0, b"k,,7,b,")], RECORDS_SCHEMA),
+    )
+    assert rows_of(snapshot_coverage({ITEM_META.name: history}, archive).drop("dataset")) == [
+        (day(1), 3, 3, day(5), True),
+        (day(2), 2, 0, None, False),
+        (day(5), 2, 0, None, False),
+    ]
