@@ -154,7 +154,8 @@ def drop_near_duplicates(
         rows = scratch.materialize(documents.select(key, fingerprint("text", shingle_words).alias("node")))
         classes = _classes(rows, "key", search)
     keepers = classes.where("first_id = component_id").select(F.col("first_id").alias("key"))
-    packed = documents.select(key, F.struct("*").alias("row"))
+    # With the stored key's very type, the join can use the shuffle that the window needs.
+    packed = documents.select(key.cast(keepers.schema["key"].dataType), F.struct("*").alias("row"))
     other_columns = F.col("row").dropFields("text").cast("string")
     place = F.row_number().over(Window.partitionBy("key").orderBy(other_columns))
     unrepeated = packed.withColumn("place", place).where("place = 1")
