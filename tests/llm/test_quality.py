@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from itertools import combinations
+from itertools import combinations, repeat
 
 import numpy as np
 import pytest
@@ -47,7 +47,7 @@ def test_the_linear_time_score_is_the_sum_over_all_pairs():
 def test_interactions_learn_what_no_linear_model_can():
     rows = sparse(np.array([[1.0, 0, 1, 0], [1, 0, 0, 1], [0, 1, 1, 0], [0, 1, 0, 1]]))
     machine = FactorizationMachine.untrained(4, rank=2)
-    machine.fit([(rows, np.array([1, 0, 0, 1]))], steps=600, rate=0.5, decay=0)
+    machine.fit(repeat((rows, np.array([1, 0, 0, 1]))), steps=600, rate=0.5, decay=0)
     assert machine.probabilities(rows) == pytest.approx([1, 0, 0, 1], abs=0.05)
 
 

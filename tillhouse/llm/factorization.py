@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -47,13 +47,12 @@ class FactorizationMachine:
         return (1 + np.tanh(margin / 2)) / 2, sums
 
     def fit(
-        self, batches: Sequence[tuple[SparseRows, np.ndarray]], steps: int, rate: float, decay: float
+        self, batches: Iterable[tuple[SparseRows, np.ndarray]], steps: int, rate: float, decay: float
     ) -> None:
-        """Stochastic gradient descent on the logistic loss, over batches of rows with their labels."""
+        """Stochastic gradient descent on the logistic loss, a step per batch of rows with their labels."""
         random = np.random.default_rng(0)
         self.factors = random.normal(0, 0.01, self.factors.shape)
-        for step in range(steps):
-            data, labels = batches[step % len(batches)]
+        for step, (data, labels) in zip(range(steps), batches):
             step_size = rate * (1 - step / steps)
             probabilities, sums = self._forward(data)
             errors = step_size * (probabilities - labels) / data.count

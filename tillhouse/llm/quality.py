@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import cycle
 from string import ascii_lowercase, ascii_uppercase, digits, punctuation
 from zlib import crc32
 
@@ -176,7 +177,7 @@ def train_quality_model(
     statistics = features.field("structure").flatten().to_numpy().reshape(-1, STATISTICS)
     model = QualityModel(machine, statistics.mean(0), statistics.std(0) + 0.01, tuple(metadata))
     parts = slabs(np.ones(len(targets), int), training.batch_rows)
-    batches = [(model.encode(features[part]), targets[part]) for part in parts]
+    batches = ((model.encode(features[part]), targets[part]) for part in cycle(parts))
     machine.fit(batches, training.steps, training.rate, training.decay)
     return model
 
