@@ -46,6 +46,7 @@ def found(spark, model):
         "country": ("HTTPS://user@Only.example.DE:8080/", ""),
         "declaration": (None, '<html lang="de-AT">'),
         "nothing": ("not an address", None),
+        "custom element": (None, f"<nav-bar></nav-bar>{page('fr')}"),
         "boilerplate": (None, f"<nav>{page('en')}</nav><script>{page('en')}</script>{page('fr', 3)}<!-- the"),
     }
     numbered = [(number, *row) for number, row in enumerate(cases.values())]
@@ -62,6 +63,7 @@ def test_each_kind_of_evidence_decides_where_stronger_kinds_are_missing(found):
         "country": "de",
         "declaration": "de",
         "nothing": "en",
+        "custom element": "fr",
         "boilerplate": "fr",
     }
     assert found["text beats all else"][4:] == ("de", "fr", "en")
@@ -69,7 +71,7 @@ def test_each_kind_of_evidence_decides_where_stronger_kinds_are_missing(found):
 
 
 def test_the_prior_is_smoothed_level_by_level(found):
-    overall = (20 + 1 + 1) / (97 + 3)
+    overall = (20 + 2 + 1) / (98 + 3)
     assert found["domain"].confidence == pytest.approx((20 + 5 * overall) / 25, abs=1e-3)
 
 

@@ -31,7 +31,7 @@ COUNTRY_LANGUAGES = {
 }
 
 _COMMENT = r"<!--.*?(?:-->|\z)"
-_BOILERPLATE = r"<(script|style|nav|footer|aside)\b.*?(?:</\1\s*>|\z)"
+_BOILERPLATE = r"<(script|style|nav|footer|aside)(?=[\s>]).*?(?:</\1\s*>|\z)"
 _TAG_OR_ENTITY = r"<[^<>]*+>|&#?\w{1,8};"
 _ROOT_LANGUAGE = r"""<html\b[^<>]*?\blang\s*=\s*["']?([a-z]{2,3})(?![a-z])"""
 _META_LANGUAGE = r"""<meta\b(?=[^<>]*content-language)[^<>]*?\bcontent\s*=\s*["']?([a-z]{2,3})(?![a-z])"""
