@@ -6,7 +6,7 @@ A query that takes `output_dir` stores its report there. With `strict`, a failed
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from tillhouse.model.warehouse import GOLD_TABLES, SHARED_SILVER, Data, Warehous
 from tillhouse.operators.rows import as_report, union_all
 from tillhouse.quality import deliveries, integrity, keys, profiles, ranges, reconciliation, rules, suspects
 from tillhouse.quality.retention import snapshot_coverage
+from tillhouse.session import in_parallel
 from tillhouse.sources.archive import ExportArchive
 from tillhouse.sources.datasets import ASSIGNMENTS, DATASETS, ITEM_META
 from tillhouse.storage.lake import AUDIT, Lake
@@ -28,8 +29,14 @@ def integrity_summary(spark: SparkSession, data: Data, output_dir: str | None =
     Gold tables that `data` does not hold yet are stored first, after the Silver tables that they share.
     """
     warehouse, lake = Warehouse.open(spark, data), Lake.for_output(spark, output_dir)
-    for names in (SHARED_SILVER, GOLD_TABLES):
-        store_tables(warehouse, lake, [name for name in names if name not in warehouse.stored])
+
+    def store_in_turn(steps: Iterable[Iterable[str]]) -> None:
+        for names in steps:
+            store_tables(warehouse, lake, [name for name in names if name not in warehouse.stored])
+
+    # The line fact takes longest and shares no Silver table, so it does not wait for them.
+    lines = {"fact_order_items"}
+    in_parallel(spark, store_in_turn, [[lines], [SHARED_SILVER, set(GOLD_TABLES) - lines]])
     return integrity.integrity_summary(warehouse)
 
 
