@@ -46,6 +46,22 @@ def test_pairs_at_the_threshold_share_a_cell(dimension):
     assert (cells[0][:, :, None] == cells[1][:, None, :]).any((1, 2)).mean() > 0.99
 
 
+def test_cells_rise_with_the_table_and_do_not_depend_on_the_other_vectors():
+    units, hashing = unit(np.random.default_rng(3).standard_normal((200, 64))), LatticeHash()
+    together = hashing.cells(units, 0.3)
+    assert np.array_equal(together, np.vstack([hashing.cells(alone[None], 0.3) for alone in units]))
+    by_table = together.reshape(len(units), hashing.tables, -1)
+    assert (by_table.max((0, 2))[:-1] < by_table.min((0, 2))[1:]).all()
+
+
+def test_of_cells_with_the_same_nodes_only_the_lowest_stays(spark):
+    members = {7: [1, 2], 3: [1, 2], 9: [2, 1], 8: [1, 2, 3], 5: [0, 3]}
+    rows = [(node, cell) for cell, nodes in members.items() for node in nodes]
+    with Scratch(spark) as scratch:
+        needed = linking.drop_repeated_cells(small_table(spark, rows, "node bigint, cell bigint"), scratch)
+        assert bag(needed) == bag((node, cell) for node, cell in rows if cell in (3, 5, 8))
+
+
 def test_links_and_classes_equal_brute_force_with_crowds_cut_into_tiles(spark, monkeypatch):
     monkeypatch.setattr(linking, "NODES_PER_SLICE", 40)
     rng = np.random.default_rng(2)

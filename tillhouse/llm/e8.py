@@ -16,6 +16,12 @@ ROOTS = np.array(
     [point for point in product((-1, 0, 1), repeat=8) if point.count(0) == 6]
     + [point for point in product((-0.5, 0.5), repeat=8) if sum(point) % 2 == 0]
 )
+# Dot products of unit vectors on this grid fit a double, in whatever order their terms are added.
+GRID = 2.0**-24
+
+
+def _on_grid(values: np.ndarray) -> np.ndarray:
+    return np.rint(values / GRID) * GRID
 
 
 def _nearest_with_even_sum(points: np.ndarray) -> np.ndarray:
@@ -48,25 +54,32 @@ class LatticeHash:
     seed: int = 0
 
     def cells(self, units: np.ndarray, near_distance: float) -> np.ndarray:
-        """One row of 64-bit cell names per unit vector: for each table its own cell, then the probes."""
+        """One row of cell names per unit vector, table after table."""
+        return np.hstack([self.cells_in(table, units, near_distance) for table in range(self.tables)])
+
+    def cells_in(self, table: int, units: np.ndarray, near_distance: float) -> np.ndarray:
+        """Per unit vector its own cell in one table, then the probes. Later tables have higher names.
+
+        All matrix products are exact, so a vector gets the same cells whichever others it is hashed with.
+        """
         count, dimension = units.shape
-        found = []
-        for table in range(self.tables):
-            random = np.random.default_rng([self.seed, dimension, table])
-            projected = units @ self._projection(random, dimension) * (self.spread / near_distance)
-            points = projected.reshape(count, self.blocks, 8) + random.uniform(0, 2, (self.blocks, 8))
-            nearest = nearest_points(points)
-            # Names are linear in the coordinates, so a neighbour's name is one addition away.
-            multipliers = random.integers(-(2**63), 2**63, (self.blocks, 8))
-            own = ((2 * nearest).astype(np.int64) * multipliers).sum((1, 2)) + random.integers(2**63)
-            steps = (multipliers @ (2 * ROOTS.T).astype(np.int64)).ravel()
-            pull = ((points - nearest).reshape(-1, 8) @ ROOTS.T).reshape(count, -1)
-            closest = np.argpartition(-pull, self.probes, axis=1)[:, : self.probes]
-            found += [own[:, None], own[:, None] + steps[closest]]
-        return np.hstack(found)
-
-    def _projection(self, random: np.random.Generator, dimension: int) -> np.ndarray:
-        """Random orthogonal directions, scaled so that a unit vector's coordinates have variance 1."""
+        random = np.random.default_rng([self.seed, dimension, table])
         padded = max(dimension, 8 * self.blocks)
         directions, _ = np.linalg.qr(random.standard_normal((padded, 8 * self.blocks)))
-        return directions[:dimension] * np.sqrt(padded)
+        scale = np.sqrt(padded) * self.spread / near_distance
+        projected = _on_grid(units) @ _on_grid(directions[:dimension]) * scale
+        points = _on_grid(projected.reshape(count, self.blocks, 8) + random.uniform(0, 2, (self.blocks, 8)))
+        nearest = nearest_points(points)
+        # Names are linear in the coordinates, so a neighbour's name is one addition away.
+        multipliers = random.integers(-(2**63), 2**63, (self.blocks, 8))
+        own = ((2 * nearest).astype(np.int64) * multipliers).sum((1, 2))[:, None] + random.integers(2**63)
+        steps = (multipliers @ (2 * ROOTS.T).astype(np.int64)).ravel()
+        names = np.hstack([own, own + steps[self._nearest_faces(points - nearest)]])
+        names_per_table = (2**63 - 1) // self.tables
+        return table * names_per_table + names % names_per_table
+
+    def _nearest_faces(self, offsets: np.ndarray) -> np.ndarray:
+        """Of all blocks' roots, the `probes` that point most nearly the way of each vector's offsets."""
+        pull = (offsets.reshape(-1, 8) @ ROOTS.T).reshape(len(offsets), -1)
+        tie_break = np.linspace(0, GRID / 4, pull.shape[1])
+        return np.argpartition(tie_break - pull, self.probes, axis=1)[:, : self.probes]

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.e8 import LatticeHash
-from tillhouse.llm.linking import label_nodes, link_slices, slice_cells
+from tillhouse.llm.linking import drop_repeated_cells, label_nodes, link_slices, slice_cells
 from tillhouse.llm.tasks import Batches, map_batches
 from tillhouse.llm.texts import list_array, owners
 from tillhouse.operators.joins import split_lookup
@@ -36,39 +36,6 @@ def _by_dimension(batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray
                 yield slab, matrix / slab["norm"].to_numpy()[:, None]
 
 
-def _flat(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    lengths = lists.value_lengths().to_numpy()
-    return lists.flatten().to_numpy(), np.cumulative_sum(lengths, include_initial=True)
-
-
-class _CosineTest:
-    """Links the members whose cosine is high enough, unless they have met in an `earlier` place."""
-
-    def __init__(self, min_cosine: float, members: pa.StructArray) -> None:
-        components, self._bounds = _flat(members.field("vector"))
-        self._units = components / members.field("norm").to_numpy()[owners(self._bounds)]
-        self._min_cosine, self._earlier = min_cosine, members.field("earlier")
-
-    def _matrix(self, members: slice) -> np.ndarray:
-        units = self._units[self._bounds[members.start] : self._bounds[members.stop]]
-        return units.reshape(members.stop - members.start, -1)
-
-    def screen(self, rows: slice, columns: slice) -> np.ndarray:
-        return self._matrix(rows) @ self._matrix(columns).T >= self._min_cosine
-
-    def confirm(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """Try each left member's places in turn. Near vectors share many, so few pairs stay open long."""
-        places, bounds = _flat(self._earlier)
-        places = np.unique(places, return_inverse=True)[1] * len(bounds)
-        visits = np.sort(places + owners(bounds))
-        is_new, undecided, turn = np.ones(len(left), bool), np.arange(len(left)), 0
-        while len(undecided := undecided[np.diff(bounds)[left[undecided]] > turn]):
-            wanted = places[bounds[left[undecided]] + turn] + right[undecided]
-            is_new[undecided] = visits.take(np.searchsorted(visits, wanted), mode="clip") != wanted
-            undecided, turn = undecided[is_new[undecided]], turn + 1
-        return is_new
-
-
 @dataclass(frozen=True)
 class _Search:
     """The hashing steps, which run inside tasks."""
@@ -86,8 +53,8 @@ class _Search:
         for slab, units in _by_dimension(batches):
             yield slab.append_column("cell", first_table.cells(units, self.near_distance).ravel())
 
-    def add_cells(self, centres: list[np.ndarray], batches: Batches) -> Batches:
-        """Add all `cells`, and as `clique` the first centre within half the linking angle, if any."""
+    def place(self, centres: list[np.ndarray], batches: Batches) -> Batches:
+        """Give each node its `cells`, and as `clique` the first centre within half the linking angle."""
         half_angle_cosine = np.sqrt((1 + self.min_cosine) / 2) + 1e-12
         for slab, units in _by_dimension(batches):
             cells = self.hashing.cells(units, self.near_distance)
@@ -96,10 +63,49 @@ class _Search:
                 if len(centre) == units.shape[1]:
                     clique[(clique < 0) & (units @ centre >= half_angle_cosine)] = number
             listed = list_array(cells.ravel(), np.arange(len(slab) + 1) * cells.shape[1])
-            placed = slab.append_column("cells", listed)
+            placed = slab.select(["node", "copies"]).append_column("cells", listed)
             yield placed.append_column("clique", pa.array(clique, mask=clique < 0))
 
 
+class _CosineTest:
+    """Links members by their cosine. A pair counts in its clique, or else in its lowest common cell."""
+
+    def __init__(self, search: _Search, members: pa.StructArray) -> None:
+        self._search, self._members = search, pa.RecordBatch.from_struct_array(members)
+        vectors = members.field("vector")
+        self._bounds = np.cumulative_sum(vectors.value_lengths().to_numpy(), include_initial=True)
+        self._units = vectors.flatten().to_numpy() / members.field("norm").to_numpy()[owners(self._bounds)]
+
+    def _matrix(self, members: slice) -> np.ndarray:
+        units = self._units[self._bounds[members.start] : self._bounds[members.stop]]
+        return units.reshape(members.stop - members.start, -1)
+
+    def screen(self, rows: slice, columns: slice) -> np.ndarray:
+        return self._matrix(rows) @ self._matrix(columns).T >= self._search.min_cosine
+
+    def _cells_in(self, table: int, wanted: np.ndarray) -> np.ndarray:
+        """A row per member, filled for the `wanted` ones. Hashing anew is cheaper than shuffling cells."""
+        hashing, near_distance = self._search.hashing, self._search.near_distance
+        cells = np.zeros((len(self._members), 1 + hashing.probes), np.int64)
+        for slab, units in _by_dimension([self._members.take(wanted).append_column("row", wanted)]):
+            cells[slab["row"].to_numpy()] = hashing.cells_in(table, units, near_distance)
+        return cells
+
+    def confirm(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Look for a lower common cell, table by table. Near vectors share many, so few stay open long."""
+        clique = self._members["clique"].fill_null(-1).to_numpy()
+        here = self._members["cell"].to_numpy()[left]
+        is_new = (clique[left] < 0) | (clique[left] != clique[right])
+        undecided = np.flatnonzero(is_new)
+        for table in range(self._search.hashing.tables):
+            cells = self._cells_in(table, np.union1d(left[undecided], right[undecided]))
+            for probe in cells.T:
+                cell = probe[left[undecided]]
+                has_met = (cell < here[undecided]) & (cells[right[undecided]] == cell[:, None]).any(1)
+                is_new[undecided[has_met]], undecided = False, undecided[~has_met]
+        return is_new
+
+
 def _crowd_centres(nodes: DataFrame, search: _Search) -> list[np.ndarray]:
     """The mean directions of the first table's fullest cells, fullest first."""
     homed = map_batches(nodes, search.add_home_cell, f"{nodes.schema.toDDL()}, cell bigint")
@@ -116,8 +122,8 @@ def _crowd_centres(nodes: DataFrame, search: _Search) -> list[np.ndarray]:
 
 def _links(nodes: DataFrame, search: _Search, scratch: Scratch) -> DataFrame:
     """The links within cliques, which follow from the triangle inequality, and those found in cells."""
-    add_cells = partial(search.add_cells, _crowd_centres(nodes, search))
-    placed = map_batches(nodes, add_cells, f"{nodes.schema.toDDL()}, cells array<bigint>, clique bigint")
+    place = partial(search.place, _crowd_centres(nodes, search))
+    placed = map_batches(nodes, place, "node bigint, copies bigint, cells array<bigint>, clique bigint")
     placed = scratch.materialize(placed)
 
     cliques = placed.groupBy("clique").agg(F.min("node").alias("root"), F.sum("copies").alias("rows"))
@@ -125,11 +131,9 @@ def _links(nodes: DataFrame, search: _Search, scratch: Scratch) -> DataFrame:
     in_cliques = in_cliques.select("node", "root", (F.col("rows") - F.col("copies")).alias("linked"))
 
     sliced = slice_cells(placed.select("node", "clique", F.explode("cells").alias("cell")), scratch)
-    # A pair counts in its clique or else in its lowest common cell, so it is skipped in all others.
-    earlier = F.array_compact(F.array_append(F.filter("cells", lambda c: c < F.col("cell")), F.col("clique")))
-    fields = "vector", "norm", earlier.alias("earlier")
-    test = partial(_CosineTest, search.min_cosine)
-    return in_cliques.unionByName(link_slices(sliced.join(placed, "node"), test, *fields))
+    members = drop_repeated_cells(sliced, scratch).join(nodes, "node")
+    in_cells = link_slices(members, partial(_CosineTest, search), "vector", "norm", "cell", "clique")
+    return in_cliques.unionByName(in_cells)
 
 
 def near_duplicate_vectors(
@@ -142,7 +146,8 @@ def near_duplicate_vectors(
     `component_id` is the least id that links lead to, and the row with that id is `kept`.
 
     Exact copies are hashed once, and a tight crowd of near copies is linked without comparing its
-    pairs. Only a crowd wider than the linking angle takes quadratic work, spread over tiles.
+    pairs. Only a crowd wider than the linking angle takes quadratic work, spread over tiles. Cells are
+    counted without their vectors, and a vector travels once to each distinct company that it has.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing,
     and neither do vectors of different lengths. Repeated rows link with each other and get equal

@@ -60,12 +60,25 @@ def slice_cells(entries: DataFrame, scratch: Scratch) -> DataFrame:
     is_settled, lot = F.col("clique") == F.col("settled_clique"), F.xxhash64("node")
     own_slice = F.when(is_settled, loose_slices + F.pmod(lot, settled_slices))
     return split_lookup(entries, open_cells, "cell", uses="nodes").select(
-        *entries.drop("clique").columns,
+        *entries.columns,
         own_slice.otherwise(F.pmod(lot, loose_slices)).alias("slice"),
         F.when(is_settled, loose_slices).otherwise(loose_slices + settled_slices).alias("partners"),
     )
 
 
+def drop_repeated_cells(sliced: DataFrame, scratch: Scratch) -> DataFrame:
+    """The stored entries of only the lowest of any cells that hold the very same nodes.
+
+    Near copies share most of their cells. Every pair still meets in its lowest common one.
+    """
+    stored = scratch.materialize(sliced)
+    digest = F.array(*(F.bit_xor(F.xxhash64(F.lit(salt), "node")) for salt in range(2)))
+    cells = stored.groupBy("cell").agg(digest.alias("members"), F.count("*").alias("nodes"))
+    lowest = cells.groupBy("members", "nodes").agg(F.min("cell").alias("cell")).drop("members")
+    needed = split_lookup(stored, scratch.materialize(lowest), "cell", uses="nodes")
+    return scratch.materialize(needed.drop("nodes"))
+
+
 def _lowest_reachable(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """For each of `size` nodes the lowest one that the given links lead to."""
     root = np.arange(size)
