@@ -91,6 +91,31 @@ def test_a_batch_cannot_replace_a_partition_that_it_has_not_read(spark, store):
     assert (store.progress(), store.read(table).count()) == ("first", 20)
 
 
+def test_a_log_writes_only_new_rows_until_a_run_is_full_and_survives_stops(spark, store):
+    log = MergedTable("log", "id bigint", "id div 100", key=("id",), segments=2)
+
+    def files():
+        return set(Path(store.folder).rglob("*.parquet"))
+
+    def append(first, end, stop=False):
+        before, rows = files(), spark.range(first, end)
+        with store.batch(first) as batch:
+            batch.append(log, batch.reach(log, rows), rows)
+            if stop:
+                raise InterruptedError
+        return spark.read.parquet(*map(str, files() - before)).count()
+
+    written = [append(90, 105)]
+    for number in range(4):
+        with pytest.raises(InterruptedError):
+            append(50, 60, stop=True)
+        assert rows_of(store.read(log)) == [(kept,) for kept in [*range(number), *range(90, 105)]]
+        written.append(append(number, number + 1))
+    assert (written, store.read(log).count()) == ([15, 1, 10 + 2, 1, 10 + 4], 19)
+    with pytest.raises(ValueError, match="is a log"), store.batch("replacing") as batch:
+        batch.replace(log, ["0"], spark.range(3))
+
+
 def test_an_export_without_a_valid_time_offers_nothing(spark, store):
     rows = [assignment(1, run_date=day(1)), assignment(1, fecha="", run_date=day(2))]
     history = shop(spark, assignments=rows)

@@ -6,7 +6,8 @@ that names the current copies of all tables. A stop before the note leaves the t
 so there is never anything to repair. There must be a single writer per folder.
 
 Only the rows of a batch's own keys are combined and shuffled. The other rows of a touched partition
-are copied as they are.
+are copied as they are. A log, which only gains rows, is spared even that: its two copies are runs of
+folders, and a batch adds one folder to the current run. Only a full run is copied, to start the other.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
+from itertools import groupby
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -28,6 +30,8 @@ from tillhouse.storage.scratch import Scratch
 # A partition is written by about this many tasks; adaptive execution merges or splits their shares.
 WRITERS_PER_PARTITION = 16
 MOST_ID_RANGES = 1 << 16
+# So many batches add to a partition of a log before its files are gathered again.
+LOG_SEGMENTS = 32
 
 
 def by_id_range(column: str) -> str:
@@ -42,13 +46,23 @@ def by_id_range(column: str) -> str:
 class MergedTable:
     """A table's name, its columns in DDL, and the SQL expression that numbers its partitions.
 
-    Rows that agree in the `key` columns change together, and independently of all others.
+    Rows that agree in the `key` columns change together, and independently of all others. A table with
+    several `segments` to a copy is a log, and changes by `Batch.append` alone.
     """
 
     name: str
     schema: str
     part: str
     key: tuple[str, ...]
+    segments: int = 1
+
+    def current(self, newest: int) -> range:
+        """The folders that hold a partition's rows, given the one that was written last."""
+        return range(newest - newest % self.segments, newest + 1)
+
+    def spare(self, newest: int) -> int:
+        """The folder to write next. It is none of the current ones."""
+        return (newest + 1) % (2 * self.segments)
 
 
 class Reach(NamedTuple):
@@ -98,10 +112,14 @@ class MergeStore:
         return self.read_copies(table, self.last_commit().copies.get(table.name, {}))
 
     def read_copies(self, table: MergedTable, copies: Mapping[str, int]) -> DataFrame:
-        """The given copy of each of some partitions."""
+        """Some partitions, each as it stood when the given folder had been written."""
         if not copies:
             return small_table(self.spark, [], table.schema)
-        paths = [self.path(table.name, f"part={part}", f"copy={copy}") for part, copy in copies.items()]
+        paths = [
+            self.path(table.name, f"part={part}", f"copy={copy}")
+            for part, newest in copies.items()
+            for copy in table.current(newest)
+        ]
         return self.spark.read.schema(table.schema).parquet(*map(literal_path, paths))
 
     @contextmanager
@@ -161,9 +179,29 @@ class Batch:
 
         Returns that content as stored. Only `rows` are shuffled to their partitions' writers.
         """
-        copies, seen = self._copies(table), Observation()
-        in_first_copy = [part for part, copy in copies.items() if copy == 0]
-        spare = F.expr(f"IF(part IN ({', '.join([*in_first_copy, 'NULL'])}), 1, 0)")
+        if table.segments > 1:
+            raise ValueError(f"{table.name} is a log, whose rows cannot be replaced")
+        written = self._write(table, parts, rows, unchanged)
+        untouched = {part: copy for part, copy in self._copies(table).items() if part not in parts}
+        self.new_copies[table.name] = untouched | written
+        return self._store.read_copies(table, written)
+
+    def append(self, table: MergedTable, reach: Reach, rows: DataFrame) -> None:
+        """Add `rows` of some keys to a log. Stored rows are copied only where a run of folders is full."""
+        copies = self._copies(table)
+        reached = reach.parts & copies.keys()
+        full = {part: copies[part] for part in reached if len(table.current(copies[part])) == table.segments}
+        gathered = self._store.read_copies(table, full) if full else None
+        self.new_copies[table.name] = copies | self._write(table, reach.parts, rows, gathered)
+
+    def _write(
+        self, table: MergedTable, parts: Collection[str], rows: DataFrame, unchanged: DataFrame | None
+    ) -> dict[str, int]:
+        """Overwrite the spare folder of each partition that the rows fall in, and return those folders."""
+        spares, seen = {part: table.spare(copy) for part, copy in self._copies(table).items()}, Observation()
+        spare = F.lit(0)
+        for copy, alike in groupby(sorted(spares, key=spares.get), spares.get):
+            spare = F.when(F.expr(f"part IN ({', '.join(alike)})"), copy).otherwise(spare)
         content = (
             rows.to(StructType.fromDDL(table.schema))
             .selectExpr("*", self._part(table), f"pmod(hash(*), {WRITERS_PER_PARTITION}) AS writer")
@@ -179,12 +217,10 @@ class Batch:
             .write.option("partitionOverwriteMode", "dynamic")
             .parquet(self._store.path(table.name), mode="overwrite", partitionBy=["part", "copy"])
         )
-        written = {str(part): 1 - copies.get(str(part), 1) for part in seen.get["parts"]}
-        untouched = {part: copy for part, copy in copies.items() if part not in parts}
-        if unread := written.keys() & untouched.keys():
+        written = {str(part): spares.get(str(part), 0) for part in seen.get["parts"]}
+        if unread := written.keys() & (spares.keys() - parts):
             raise RuntimeError(f"{table.name}: rows would replace the unread partitions {sorted(unread)}")
-        self.new_copies[table.name] = untouched | written
-        return self._store.read_copies(table, written)
+        return written
 
     def merge(
         self,

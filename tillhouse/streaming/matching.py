@@ -10,7 +10,7 @@ from tillhouse.incremental.exports import MergeJob
 from tillhouse.model.warehouse import Warehouse
 from tillhouse.operators.rows import union_all
 from tillhouse.sources.datasets import ASSIGNMENTS, POSTS
-from tillhouse.storage.merging import Batch, MergedTable, by_id_range
+from tillhouse.storage.merging import LOG_SEGMENTS, Batch, MergedTable, by_id_range
 
 DEADLINE_SECONDS = 3600
 
@@ -20,6 +20,7 @@ ORDER_EVENTS = MergedTable(
     "order_id bigint, time timestamp_ntz, staff_id bigint",
     by_id_range("order_id"),
     key=("order_id",),
+    segments=LOG_SEGMENTS,
 )
 MATCHES = MergedTable(
     "order_matches",
@@ -59,8 +60,10 @@ def merge_matches(batch: Batch, arrivals: Warehouse) -> None:
     )
     arrived = union_all([placed.dropna(), taken.dropna()])
     reach = batch.reach(ORDER_EVENTS, arrived)
-    events = batch.rewrite(ORDER_EVENTS, reach, batch.read(ORDER_EVENTS, reach).union(arrived).distinct())
-    batch.rewrite(MATCHES, reach, match_events(events))
+    known = batch.read(ORDER_EVENTS, reach)
+    fresh = batch.scratch.materialize(arrived.subtract(known))
+    batch.append(ORDER_EVENTS, reach, fresh)
+    batch.rewrite(MATCHES, reach, match_events(known.union(fresh)))
 
 
 MATCHES_JOB = MergeJob((POSTS, ASSIGNMENTS), merge_matches, lambda store: store.read(MATCHES))

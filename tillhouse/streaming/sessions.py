@@ -9,7 +9,7 @@ from tillhouse.functions.times import seconds_between, time_slot
 from tillhouse.incremental.exports import MergeJob
 from tillhouse.model.warehouse import Warehouse
 from tillhouse.sources.datasets import ASSIGNMENTS
-from tillhouse.storage.merging import Batch, MergedTable, by_id_range
+from tillhouse.storage.merging import LOG_SEGMENTS, Batch, MergedTable, by_id_range
 
 # A pause of this length or more ends a session.
 BREAK_SECONDS = 7200
@@ -20,6 +20,7 @@ SEEN_ASSIGNMENTS = MergedTable(
     "staff_id bigint, order_id bigint, assignment_timestamp timestamp_ntz",
     by_id_range("order_id"),
     key=tuple(EVENT),
+    segments=LOG_SEGMENTS,
 )
 # By month, so that a batch leaves the past alone. The few that span months share one partition.
 SESSIONS = MergedTable(
@@ -76,9 +77,8 @@ def merge_sessions(batch: Batch, arrivals: Warehouse) -> None:
     """Add the assignments not seen before; a late one may extend a session or join two."""
     events = arrivals.silver_staff_assignment.select(*EVENT).dropna()
     reach = batch.reach(SEEN_ASSIGNMENTS, events)
-    seen = batch.read(SEEN_ASSIGNMENTS, reach)
-    fresh = batch.scratch.materialize(events.distinct().exceptAll(seen))
-    batch.rewrite(SEEN_ASSIGNMENTS, reach, seen.union(fresh))
+    fresh = batch.scratch.materialize(events.subtract(batch.read(SEEN_ASSIGNMENTS, reach)))
+    batch.append(SEEN_ASSIGNMENTS, reach, fresh)
     batch.merge(SESSIONS, stretches(fresh), join_stretches, keys=_within_reach(fresh))
 
 
