@@ -78,6 +78,15 @@ def test_control_rows_are_broadcast_only_up_to_a_size(spark, configure, monkeypa
     assert ("Broadcast" in joined._jdf.queryExecution().executedPlan().toString()) == is_broadcast
 
 
+@pytest.mark.parametrize(("count", "is_broadcast"), [(2, True), (9, False)])
+def test_a_stored_table_is_broadcast_only_up_to_a_size(spark, configure, monkeypatch, count, is_broadcast):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(control, "BROADCAST_LIMIT_BYTES", 10)
+    joined = spark.range(20).join(control.broadcast_if_small(spark.range(count)), "id")
+    assert len(joined.collect()) == count
+    assert ("Broadcast" in joined._jdf.queryExecution().executedPlan().toString()) == is_broadcast
+
+
 def test_totals_treat_null_as_a_group(spark):
     rows = small_table(spark, [(None, 1), (None, 2), ("a", 4)], "key string, value int")
     totals = with_totals(rows, "value", {"of_key": ["key"], "of_all": []})

@@ -32,3 +32,9 @@ def join_control(data: DataFrame, rows: Rows, schema: StructType | str, *keys: s
     """Join control rows to `data`. They are broadcast if their measured size allows, else shuffled."""
     table, size = _load(data.sparkSession, rows, schema)
     return data.join(F.broadcast(table) if size <= BROADCAST_LIMIT_BYTES else table, list(keys))
+
+
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """A stored table, marked for broadcast if its rows, measured as text, are within the limit."""
+    size = stored.agg(F.sum(F.octet_length(F.struct("*").cast("string")))).first()[0] or 0
+    return F.broadcast(stored) if size <= BROADCAST_LIMIT_BYTES else stored

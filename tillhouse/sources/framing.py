@@ -12,23 +12,16 @@ off is rejected alone.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import groupby
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.csv import QUOTED_TEXT, Dialect
-from tillhouse.operators.control import join_control
+from tillhouse.operators.control import broadcast_if_small
 from tillhouse.operators.rows import last_of
 from tillhouse.sources.quotes import FOLLOWED_SCHEMA, follow_quotes
 from tillhouse.storage.scratch import Scratch
 
 SPLIT = ["file_id", "part", "block"]
-_ENTRY_SCHEMA = (
-    "file_id bigint, part string, block bigint,"
-    " entered_inside boolean, lines_before bigint, open_since bigint"
-)
 
 
 def _read_both_ways(lines: DataFrame, dialect: Dialect) -> DataFrame:
@@ -65,21 +58,26 @@ def _scan_splits(lines: DataFrame, dialect: Dialect) -> DataFrame:
     return followed.select(*SPLIT, F.col("line").cast("binary"), "followed.*")
 
 
-def _split_entries(scanned: DataFrame) -> Iterator[tuple]:
+def _split_entries(scanned: DataFrame) -> DataFrame:
     """Per split: whether it begins inside a record, the lines before it, and where that record started.
 
-    One row per split is collected, which is about as many as the scan had tasks.
+    Like a line, a split keeps the state, flips it, or settles it. The windows hold a row per split of a file.
     """
     last_lines = scanned.groupBy(*SPLIT).agg(*last_of(scanned.drop(*SPLIT, "line").columns, "line_no"))
-    for file_id, splits in groupby(sorted(last_lines.collect()), key=lambda split: split.file_id):
-        inside, lines_before, open_since = False, 0, None
-        for split in splits:
-            yield file_id, split.part, split.block, inside, lines_before, open_since
-            last_start = split.start_if_inside if inside else split.start_if_outside
-            if last_start > 0:
-                open_since = lines_before + last_start
-            inside = split.open_if_inside if inside else split.open_if_outside
-            lines_before += split.line_no
+    in_file = Window.partitionBy("file_id").orderBy("part", "block")
+    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    counted = last_lines.withColumns(
+        {
+            "lines_before": F.coalesce(F.sum("line_no").over(earlier), F.lit(0)),
+            "flipped": F.expr("count_if(open_if_outside AND NOT open_if_inside)").over(earlier) % 2 == 1,
+        }
+    )
+    settled = F.expr("IF(open_if_outside = open_if_inside, open_if_inside != flipped, NULL)")
+    last_settled = F.coalesce(F.last(settled, ignorenulls=True).over(earlier), F.lit(False))
+    entered = counted.withColumn("entered_inside", last_settled != F.col("flipped"))
+    last_start = F.expr("lines_before + nullif(IF(entered_inside, start_if_inside, start_if_outside), 0)")
+    open_since = F.max(last_start).over(earlier).alias("open_since")
+    return entered.select(*SPLIT, "entered_inside", "lines_before", open_since)
 
 
 def _without_line_end(text: Column) -> Column:
@@ -95,7 +93,8 @@ def frame_records(lines: DataFrame, dialect: Dialect, scratch: Scratch) -> DataF
     """
     scanned = scratch.materialize(_scan_splits(lines, dialect))
     start_in_split = "IF(entered_inside, start_if_inside, start_if_outside)"
-    placed = join_control(scanned, _split_entries(scanned), _ENTRY_SCHEMA, *SPLIT).selectExpr(
+    entries = broadcast_if_small(scratch.materialize(_split_entries(scanned)))
+    placed = scanned.join(entries, SPLIT).selectExpr(
         "file_id",
         "string(line) AS line",
         "lines_before + line_no AS row_no",
