@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import json
+import random
 
 import pytest
 
 from tests.llm.corpus import awkward_texts, bag, documents, odd_rows, prose
+from tillhouse.llm.prefix_bpe import PrefixCounter
 from tillhouse.llm.segments import load_tokenizer, read_tokenizer
 from tillhouse.llm.token_counts import count_tokens, tokens_in_prefix, truncated
 
@@ -29,6 +31,24 @@ def test_every_prefix_has_its_exact_count(spark, definition, count):
         assert row.prefix_tokens == [count(row.text[: end + 1]) for end in range(len(row.text))], row.text
 
 
+def test_cuts_deep_inside_a_segment_have_their_exact_count(definition, count):
+    parts = ["e\u0301", "a\u0323\u0302", "x\u0301", "\u1112\u1161\u11ab", "=\u0338", "\u0130", "ab" * 40]
+    parts += ["'re", "'ll", "'", "s", "e", "!", "7", " ", "\n", "\u00a0", "\u3000" * 9]
+    counter, draw = PrefixCounter(load_tokenizer(definition)), random.Random(5)
+    for _ in range(300):
+        text = "".join(draw.choices(draw.sample(parts, 5), k=14))
+        assert counter.counts(text) == [count(text[:end]) for end in range(len(text) + 1)], text
+
+
+@pytest.mark.parametrize("part", ["e\u0301", "\u304b\u3099", "'re"])
+def test_a_long_run_of_accents_or_contractions_is_split_a_bounded_number_of_times(definition, count, part):
+    counter, text, split = PrefixCounter(load_tokenizer(definition)), part * 3000, []
+    pieces = counter._pieces
+    counter._pieces = lambda some: split.append(len(some)) or pieces(some)
+    assert counter.counts(text)[-4:] == [count(text[: len(text) - less]) for less in (3, 2, 1, 0)]
+    assert sum(split) < 20 * len(text)
+
+
 def test_budgets_are_answered_from_a_stored_table(spark, definition, count, tmp_path):
     texts = [prose(2, 12), "internationalization of unbelievable things", "😀😀😀", "", None]
     count_tokens(documents(spark, enumerate(texts)), definition).write.parquet(str(tmp_path / "counted"))

@@ -8,8 +8,10 @@ count at that position is that prefix's count plus one.
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from functools import lru_cache
 from itertools import accumulate
+from typing import NamedTuple
 
 import ahocorasick
 import regex
@@ -22,6 +24,25 @@ REMEMBERED_PAIRS = 1 << 20
 # Cuts at which a prefix is split into other pieces than the whole: inside a contraction, and at the
 # end of a run of white space, whose last character otherwise goes with what follows.
 _RESPLIT = regex.compile(r"(?i)'[rvl](?=[el])|\p{White_Space}{2}(?=\P{White_Space})")
+# Cutting a text off moves no bound between pieces that lies this many characters from the cut.
+_SETTLED = 4
+
+
+class _Table(NamedTuple):
+    """Per prefix in bytes: its count, and its `last` token and `inner` count if its piece goes on."""
+
+    counts: list[int]
+    last: list[int]
+    inner: list[int]
+
+    def between(self, first: int, final: int) -> _Table:
+        return _Table(*(column[first : final + 1] for column in self))
+
+
+def _after(pieces: list[str], skipped: int) -> list[str]:
+    """What remains of some pieces beyond their first `skipped` bytes."""
+    ends = accumulate(map(len, pieces))
+    return [piece[skipped - end :] for piece, end in zip(pieces, ends) if end > skipped]
 
 
 class PrefixCounter:
@@ -34,6 +55,7 @@ class PrefixCounter:
         self._added = regex.compile("|".join(map(regex.escape, added_strings(tokenizer))) or "(?!)")
         vocabulary = tokenizer.get_vocab(with_added_tokens=False)
         self._spellings = ["", *sorted({token.removesuffix(self._word_end) for token in vocabulary})]
+        self._longest = max(map(len, self._spellings))
         self._endings = ahocorasick.Automaton()
         for token, spelling in enumerate(self._spellings):
             self._endings.add_word(spelling, (token, len(spelling)))
@@ -55,15 +77,27 @@ class PrefixCounter:
 
     def _plain_counts(self, text: str) -> list[int]:
         """Read the counts by character off those by byte, and split anew where a cut changes the pieces."""
-        pieces = self._pieces(text)
-        by_byte, spelled = self._counts_by_byte(pieces), list(map(self._spell, text))
-        unsure = [cut.end() for cut in _RESPLIT.finditer(text)]
-        if "".join(spelled) != "".join(pieces):
-            spelled, composing = self._align_clusters(text, "".join(pieces))
-            unsure += composing
-        counts = [by_byte[end] for end in accumulate(map(len, spelled), initial=0)]
+        pieces, spelled, composing = self._pieces(text), list(map(self._spell, text)), []
+        table, whole = self._filled(_Table([0], [0], [0]), pieces), "".join(pieces)
+        if "".join(spelled) != whole:
+            spelled, composing = self._align_clusters(text, whole)
+        ends = list(accumulate(map(len, spelled), initial=0))
+        counts = [table.counts[end] for end in ends]
+        unsure = composing + [cut.end() for cut in _RESPLIT.finditer(text)]
+        if not unsure:
+            return counts
+
+        # Only the last few characters are split anew, and the table is taken up one token before them.
+        stops = sorted(set(range(len(ends))).difference(composing))
+        origins = list(accumulate(map(len, pieces), initial=0))
         for cut in unsure:
-            counts[cut] = self._counts_by_byte(self._pieces(text[:cut]))[-1]
+            place = bisect_right(stops, cut) - 1
+            context, settled = (stops[max(place - back, 0)] for back in (2 * _SETTLED, _SETTLED))
+            known = ends[settled]
+            first = max(origins[bisect_right(origins, known) - 1], known - self._longest)
+            going_on, *further = _after(self._pieces(text[context:cut]), known - ends[context]) or [""]
+            ending = [whole[first:known] + going_on, *further]
+            counts[cut] = self._filled(table.between(first, known), ending).counts[-1]
         return counts
 
     def _align_clusters(self, text: str, whole: str) -> tuple[list[str], list[int]]:
@@ -80,15 +114,15 @@ class PrefixCounter:
             spelled += parts
         return spelled, composing
 
-    def _counts_by_byte(self, pieces: list[str]) -> list[int]:
-        """The dynamic programme. `last` and `inner` describe a prefix as the beginning of a longer piece."""
-        counts, fits, stride = [0], self._fits, len(self._spellings)
+    def _filled(self, table: _Table, pieces: list[str]) -> _Table:
+        """The dynamic programme: extend a table, which covers the start of the first piece, over all."""
+        (counts, last, inner), fits, stride, origin = table, self._fits, len(self._spellings), 0
         for piece in pieces:
-            last, inner, origin = [0], [counts[-1]], len(counts) - 1
             for end, (token, size) in self._endings.iter(piece):
-                needs_inner, needs_final = len(last) == end + 1, len(counts) == origin + end + 1
+                stop = origin + end + 1
+                needs_inner, needs_final = len(last) == stop, len(counts) == stop
                 if needs_inner or needs_final:
-                    start = end + 1 - size
+                    start = stop - size
                     pair = last[start] * stride + token
                     fit = fits[pair] if pair in fits else self._fit(pair)
                     if needs_inner and fit & 1:
@@ -96,7 +130,9 @@ class PrefixCounter:
                         inner.append(inner[start] + 1)
                     if needs_final and fit & 2:
                         counts.append(inner[start] + 1)
-        return counts
+            origin += len(piece)
+            last[origin], inner[origin] = 0, counts[origin]
+        return table
 
     def _fit(self, pair: int) -> int:
         """Bit 1: two tokens stay as they are inside a piece. Bit 2: they do so at its end."""

@@ -53,8 +53,7 @@ def count_tokens(documents: DataFrame, definition: str) -> DataFrame:
     is treated alone, so null ids and repeated rows pass through. Columns with the names of the two
     added ones are replaced, and no rows give no rows.
 
-    The time is linear in the text, except that each accent that the tokenizer composes with its letter
-    costs one more pass over its run of characters without white space or punctuation.
+    The time is linear in the text, and quadratic only in the number of accents on a single letter.
     """
     tokenizer = load_tokenizer(definition)
     model = tokenizer.model
