@@ -57,3 +57,18 @@ def test_the_scan_runs_no_python_and_takes_empty_input(spark, capsys):
     assert not re.search("Python|Arrow|Pandas|RDD", capsys.readouterr().out)
     assert scan_licenses(documents(spark, [])).isEmpty()
     assert scan_licenses(documents(spark, [(1, "cc by")]), (), ()).first().labels == []
+
+
+def test_many_repeats_of_one_row_are_split_over_tasks(spark, configure):
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        }
+    )
+    ids = spark.range(0, 40_000, numPartitions=8)
+    table = ids.selectExpr("IF(id < 3, id, NULL) AS doc_id", "IF(id = 0, '', 'All rights reserved') AS text")
+    counted = scan_licenses(table).groupBy("n_base").count()
+    assert dict(counted.collect()) == {0: 1, 1: 39_999}
+    assert "skew=true" in counted._jdf.queryExecution().executedPlan().toString()

@@ -56,6 +56,16 @@ def test_files_give_back_every_document_in_id_order(spark, definition, tmp_path,
     assert dict(some.collect()) == {r["doc_id"]: r["token_ids"] for r in read if r["doc_id"] in (7, 8, 3020)}
 
 
+def test_many_repeats_of_one_row_are_written_by_many_tasks(spark, definition, tmp_path, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    ids = spark.range(0, 3000, numPartitions=12)
+    rows = ids.selectExpr("IF(id % 3 = 0, id, NULL) AS doc_id", "'a' AS text")
+    read = read_token_files(write_token_files(rows, str(tmp_path), definition), str(tmp_path)).collect()
+    assert bag((row.doc_id, tuple(row.token_ids)) for row in read) == expected_ids(definition, rows.collect())
+    assert sorted(row.start for row in read) == list(range(0, 6000, 2))
+    assert max(bag((row.file,) for row in read).values()) < 750
+
+
 def test_a_tokenizer_of_another_kind_gets_whole_texts(spark, definition, tmp_path):
     other = json.loads(definition)
     other["pre_tokenizer"]["add_prefix_space"] = True

@@ -13,6 +13,7 @@ import zstandard
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import bag, prose, with_clashing_columns
+from tillhouse.llm import warc
 from tillhouse.llm.warc import follow_revisits, payload_digest, read_warc, write_warc
 from tillhouse.operators.control import small_table
 
@@ -89,6 +90,18 @@ def test_small_payloads_are_all_responses(spark, tmp_path):
     assert bag(targets) == bag([(1, None), (2, None), (2, None), (3, 4), (4, None)])
 
 
+@pytest.mark.parametrize(("min_revisit_bytes", "responses"), [(0, 1), (100, 203)])
+def test_every_repeat_of_a_row_gets_a_record_of_its_own(
+    spark, tmp_path, monkeypatch, min_revisit_bytes, responses
+):
+    monkeypatch.setattr(warc, "REPEATS_PER_BLOCK", 10)
+    index = archive(spark, [(None, None, "same")] * 203, tmp_path, min_revisit_bytes=min_revisit_bytes)
+    records = read_warc(index, str(tmp_path)).collect()
+    assert len({record.record_id for record in records}) == len(records) == 203
+    assert sum(record.payload == b"same" for record in records) == responses
+    assert max(bag(index.where("file LIKE 'responses%'").select("file")).values()) < 100
+
+
 def test_no_pages_give_no_files(spark, tmp_path):
     assert follow_revisits(read_warc(archive(spark, [], tmp_path), str(tmp_path))).isEmpty()
     assert not list(tmp_path.glob("*.zst"))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.license_templates import BASE_PHRASES, NOTICES, Template
 from tillhouse.llm.texts import ALPHANUMERIC_WORDS, document_key
 from tillhouse.operators.control import join_control, small_table
+from tillhouse.operators.joins import lookup
 
 GRAM_WORDS = 3
 TEMPLATE_SCHEMA = (
@@ -164,7 +165,7 @@ def scan_licenses(
     )
     n_words = F.size(ALPHANUMERIC_WORDS.as_written("text")).cast("bigint")
     counted = documents.select(document_key().alias("document"), n_words.alias("n_words"))
-    return counted.join(found, "document", "left").select(
+    return lookup(counted, found, "document").select(
         "document.doc_id",
         "n_words",
         F.coalesce("n_base", F.lit(0)).alias("n_base"),

@@ -128,13 +128,16 @@ def write_token_files(
     whole stream. There is a file per shuffle partition, and `definition` comes from `read_tokenizer`.
 
     A null or empty text is the end id alone, and long texts are encoded whole. Repeated rows are
-    each written. Rows without id come last, and equal ids in the order of a hash of their texts.
-    Other columns are ignored, and no rows give an empty index and no file.
+    each written, and a great many of them go to several files. Rows without id come last, and equal
+    ids in the order of a hash of their texts. Other columns are ignored, and no rows give an empty
+    index and no file.
     """
     spark = documents.sparkSession
     texts = documents.select("doc_id", utf8_bytes(F.make_valid_utf8("text")).alias("text"))
-    order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
-    ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
+    # Equal rows may stand in any order, so the partition that they come from can divide them.
+    order = [F.asc_nulls_last("doc_id"), F.xxhash64("text"), "origin"]
+    salted = texts.withColumn("origin", F.spark_partition_id())
+    ordered = salted.repartitionByRange(*order).sortWithinPartitions(*order).drop("origin")
     shared = spark.sparkContext.broadcast(definition)
     write = partial(_write_partition, new_folder(spark, folder), shared, end_id, percentile)
     schema = f"{texts.drop('text').schema.toDDL()}, file string, offset bigint, n_tokens bigint"

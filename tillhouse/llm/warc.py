@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 from tillhouse.llm.bundles import read_bundles, write_bundles
 from tillhouse.llm.tasks import new_folder, utf8_bytes
 from tillhouse.operators.joins import split_lookup
+from tillhouse.session import shuffle_width
 from tillhouse.storage.files import Files, join_path, literal_path
 from tillhouse.storage.scratch import Scratch, materialize
 
 BLANK_LINE = "\r\n\r\n"
 NO_ADDRESS = "about:invalid"
+REPEATS_PER_BLOCK = 4096
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 # The digits of Spark's base 32, and those of RFC 4648.
 SPARK_DIGITS, BASE32_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
@@ -71,13 +73,25 @@ def _records(rows: DataFrame, kind: str, date: str, payload: Column, more: Field
     return rows.withColumn("record_id", _record_id(page, F.col("repeat"))).withColumn("record", record)
 
 
-def _responses(rows: DataFrame, may_revisit: Column, date: str) -> DataFrame:
-    """One record per payload that may be revisited, and one per row of all others."""
-    stored = rows.groupBy("digest", "bytes", F.when(~may_revisit, F.col("page")).alias("alone")).agg(
-        F.max("page").alias("page"), F.first("payload").alias("payload"), F.count("*").alias("copies")
-    )
-    repeats = F.explode(F.sequence(F.lit(0), F.when(may_revisit, 0).otherwise(F.col("copies") - 1)))
-    return _records(stored.withColumn("repeat", repeats), "response", date, F.col("payload"), {})
+def _repeated(captures: DataFrame) -> DataFrame:
+    """Each row `count` times, numbered from 0 as `repeat`. Blocks of repeats go to different tasks."""
+    count, block = F.col("count"), F.lit(REPEATS_PER_BLOCK)
+    blocks = captures.withColumn("first", F.explode(F.sequence(F.lit(0), count - 1, block)))
+    # A block can give far more rows than it takes, so these partitions must not be coalesced.
+    spread = blocks.repartition(shuffle_width(captures.sparkSession), "digest", "page", "first")
+    last = F.least(F.col("first") + block, count) - 1
+    return spread.withColumn("repeat", F.explode(F.sequence("first", last))).drop("first", "count")
+
+
+def _responses(rows: DataFrame, min_revisit_bytes: int, date: str) -> DataFrame:
+    """One record per payload that may be revisited, and one per row of all smaller ones."""
+    is_small, payload = F.col("bytes") < min_revisit_bytes, F.first("payload").alias("payload")
+    stored = rows.where(~is_small).groupBy("digest", "bytes").agg(F.max("page").alias("page"), payload)
+    stored = stored.withColumn("repeat", F.lit(0))
+    if min_revisit_bytes > 0:
+        small = rows.where(is_small).groupBy("digest", "bytes", "page")
+        stored = stored.unionByName(_repeated(small.agg(payload, F.count("*").alias("count"))))
+    return _records(stored, "response", date, F.col("payload"), {})
 
 
 def _revisits(rows: DataFrame, date: str, scratch: Scratch) -> DataFrame:
@@ -85,15 +99,14 @@ def _revisits(rows: DataFrame, date: str, scratch: Scratch) -> DataFrame:
     captures = scratch.materialize(rows.groupBy("digest", "bytes", "page").count())
     payloads = captures.groupBy("digest").agg(F.max("page").alias("original"), F.sum("count").alias("copies"))
     copies = split_lookup(captures, scratch.materialize(payloads.where("copies > 1")), "digest", "copies")
-    copies = copies.withColumn("repeat", F.explode(F.sequence(F.lit(0), F.col("count") - 1)))
-    revisiting = copies.where("page != original OR repeat > 0").repartition("digest", "page", "repeat")
+    revisiting = _repeated(copies).where("page != original OR repeat > 0")
     target = {
         "WARC-Profile": REVISIT_PROFILE,
         "WARC-Refers-To": _record_id(F.col("original"), F.lit(0)),
         "WARC-Refers-To-Target-URI": _address(F.col("original")),
         "WARC-Refers-To-Date": date,
     }
-    return _records(revisiting, "revisit", date, F.lit(b""), target)
+    return _records(revisiting.repartition("digest", "page", "repeat"), "revisit", date, F.lit(b""), target)
 
 
 def write_warc(
@@ -119,10 +132,9 @@ def write_warc(
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     rows = pages.select(F.struct("page_id", "url").alias("page"), utf8_bytes("html").alias("payload"))
     rows = rows.withColumns({"digest": payload_digest("payload"), "bytes": F.length("payload")})
-    may_revisit = F.col("bytes") >= min_revisit_bytes
     with Scratch(spark) as scratch:
-        responses = _responses(rows, may_revisit, date)
-        revisits = _revisits(rows.where(may_revisit), date, scratch)
+        responses = _responses(rows, min_revisit_bytes, date)
+        revisits = _revisits(rows.where(F.col("bytes") >= min_revisit_bytes), date, scratch)
         index = write_bundles(responses, uri, "responses-{:06d}.warc.zst", frame_bytes, level)
         index = index.union(write_bundles(revisits, uri, "revisits-{:06d}.warc.zst", frame_bytes, level))
         index.write.parquet(join_path(folder, "index"))
