@@ -35,6 +35,20 @@ def test_suffixes_are_sorted(alphabet):
     assert SuffixArray(np.array(symbols)).order.tolist() == sorted(range(501), key=lambda at: symbols[at:])
 
 
+@pytest.mark.parametrize("highest", [5, 70_000])
+@pytest.mark.parametrize("shortest", [1, 3, 4, 6])
+def test_matches_cover_every_shared_run_whatever_the_length_of_a_head(highest, shortest):
+    rng, alphabet = np.random.default_rng(shortest), [0, 1, highest - 2, highest - 1]
+    symbols = np.concatenate([rng.choice(alphabet, 400), np.arange(highest + 1)])
+    query = np.append(rng.choice([*alphabet, -1], 300, p=[0.24] * 4 + [0.04]), -1)
+    suffixes, found = SuffixArray(symbols), set()
+    for length, _, low, high in suffixes.matches(query, np.full(len(query), shortest)):
+        found.update(place + ahead for place in suffixes.order[low:high] for ahead in range(length))
+    runs = {tuple(query[at : at + shortest]) for at in range(len(query))}
+    starts = [at for at in range(len(symbols)) if tuple(symbols[at : at + shortest]) in runs]
+    assert starts and found == {at + ahead for at in starts for ahead in range(shortest)}
+
+
 @pytest.mark.parametrize("window", [1, 4, 10])
 def test_hits_equal_brute_force_on_repetitive_texts(spark, window):
     rng = random.Random(window)

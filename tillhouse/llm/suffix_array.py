@@ -6,6 +6,9 @@ from collections.abc import Iterator
 
 import numpy as np
 
+# So many leading symbols of a suffix are packed into one number, its head, if they fit.
+HEAD_SYMBOLS = 4
+
 
 class SuffixArray:
     """The suffixes of `symbols` in sorted `order`.
@@ -26,6 +29,31 @@ class SuffixArray:
             edge = np.concatenate([[True], np.diff(keys[by_key]) != 0, [True]])
             rank[suffixes] = np.maximum.accumulate(np.where(edge[:-1], tied, 0))
             tied, reach = tied[~(edge[:-1] & edge[1:])], 2 * reach
+        self._bits = max(int(symbols.max()).bit_length(), 1)
+        self._head_length = min(HEAD_SYMBOLS, 63 // self._bits)
+        self._heads = self._packed(symbols, self.order)
+
+    def _packed(self, symbols: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """The heads of some suffixes, which sort as the suffixes do."""
+        heads = np.zeros(len(starts), np.int64)
+        for depth in range(self._head_length):
+            heads = heads << self._bits | symbols.take(starts + depth, mode="clip")
+        return heads
+
+    def _with_known_heads(self, query: np.ndarray, shortest: np.ndarray) -> np.ndarray:
+        """The suffixes of `query` that can still match after one binary search for their heads.
+
+        Nearly all others end here, and need not be followed symbol by symbol.
+        """
+        gaps = np.cumulative_sum(query < 0, include_initial=True)
+        starts = np.flatnonzero(query >= 0)
+        starts = starts[gaps.take(starts + shortest[starts], mode="clip") == gaps[starts]]
+        unused = self._bits * np.maximum(self._head_length - shortest[starts], 0)
+        wanted = self._packed(np.maximum(query, 0), starts) >> unused << unused
+        # In ascending order, each search finds most of its path in the processor's cache.
+        ascending, places = np.argsort(wanted), np.empty_like(starts)
+        places[ascending] = np.searchsorted(self._heads, wanted[ascending])
+        return starts[self._heads.take(places, mode="clip") >> unused << unused == wanted]
 
     def _first_not_below(
         self, wanted: np.ndarray, depth: int, low: np.ndarray, high: np.ndarray
@@ -46,7 +74,7 @@ class SuffixArray:
         some of them match no further. Lengths below `shortest[start]` are left out, and so is a suffix
         whose every match merely continues a reported match of the suffix before it.
         """
-        starts = np.flatnonzero(query >= 0)
+        starts = self._with_known_heads(query, shortest)
         low, high, length = np.zeros_like(starts), np.full_like(starts, len(self.order)), 0
         while len(starts):
             wanted = query[starts + length]
