@@ -58,6 +58,26 @@ def test_a_lookup_in_a_fresh_aggregate_splits_the_hot_key(spark, configure):
     assert "skew=true" in summed._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.parametrize(("how", "switch"), [("inner", "enabled"), ("left", "skewJoin.enabled")])
+def test_a_lookup_salts_hot_keys_if_the_session_would_not_split_them(spark, configure, how, switch):
+    ids = spark.range(0, 9000, numPartitions=32)
+    facts = ids.selectExpr("IF(id % 3 = 0, NULL, id) AS key", "id % 3 AS part", "id")
+    table = facts.where("id < 6000").groupBy("key", "part").count()
+    expected = rows_of(lookup(facts, table, "key", "part", how=how))
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.shuffle.partitions": "32",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            f"spark.sql.adaptive.{switch}": "false",
+        }
+    )
+    joined = lookup(facts, table, "key", "part", how=how)
+    assert rows_of(joined) == expected
+    assert max(rows for _, rows in joined.groupBy(F.spark_partition_id()).count().collect()) < 1500
+    assert lookup(facts.where("id < 0"), table, "key", "part", how=how).isEmpty()
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_split_lookup_spreads_hot_keys_without_adaptive_execution(spark, configure, monkeypatch, how):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})

@@ -4,14 +4,40 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.session import shuffle_width, splits_skewed_joins
 from tillhouse.storage.scratch import materialize
 
 HOT_KEYS = 4096
 
 
+def _null_safe_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    renamed = {key: f"_looked_up_{key}" for key in keys}
+    matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+
+
+def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Deal the rows of each key that would fill several partitions over as many copies of its table row.
+
+    There are fewer such keys than shuffle partitions, so their list can be broadcast.
+    """
+    counts = rows.groupBy(*keys).agg(F.count("*").alias("_uses"))
+    share = F.col("_uses") / counts.agg(F.sum("_uses")).scalar()
+    salts = counts.select(*keys, F.ceil(share * shuffle_width(rows.sparkSession)).alias("_salts"))
+    hot = F.broadcast(materialize(salts.where("_salts > 1")))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return _null_safe_join(side, hot, keys, "left").withColumn("_salt", salt).drop("_salts")
+
+    copies = F.coalesce("_salts", F.lit(1))
+    dealt = salted(rows, F.spark_partition_id() % copies)
+    copied = salted(table, F.explode(F.sequence(F.lit(0), copies - 1)))
+    return _null_safe_join(dealt, copied, [*keys, "_salt"], how).drop("_salt")
+
+
 def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") -> DataFrame:
     """Attach to `rows` the columns of `table`, which has one row per key. Null matches null.
 
@@ -19,10 +45,13 @@ def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") ->
     adaptive execution splits the partition of a hot key, but only if both sides come straight
     from a shuffle, which a table that was just aggregated on that key does not. The null-safe
     comparison hashes differently from the plain key, so it gives `table` that shuffle.
+
+    In a session that splits no skewed joins, an inner or left lookup counts the keys first and
+    salts the hot ones. The result is the same.
     """
-    renamed = {key: f"_looked_up_{key}" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+    if how in ("inner", "left") and not splits_skewed_joins(rows.sparkSession):
+        return _salted_join(rows, table, keys, how)
+    return _null_safe_join(rows, table, keys, how)
 
 
 def split_lookup(rows: DataFrame, table: DataFrame, key: str, uses: str, how: str = "inner") -> DataFrame:
@@ -33,10 +62,10 @@ def split_lookup(rows: DataFrame, table: DataFrame, key: str, uses: str, how: st
     Adaptive execution is not needed for this.
     """
     if table.count() <= HOT_KEYS:
-        return lookup(rows, F.broadcast(table), key, how=how)
+        return _null_safe_join(rows, F.broadcast(table), [key], how)
     hot = F.broadcast(table.orderBy(F.desc(uses), key).limit(HOT_KEYS))
-    others = lookup(rows, hot, key, how="left_anti")
-    return lookup(rows, hot, key, how="inner").unionByName(lookup(others, table, key, how=how))
+    others = _null_safe_join(rows, hot, [key], "left_anti")
+    return _null_safe_join(rows, hot, [key], "inner").unionByName(_null_safe_join(others, table, [key], how))
 
 
 def with_totals(rows: DataFrame, value: str, totals: Mapping[str, Sequence[str]]) -> DataFrame:

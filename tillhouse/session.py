@@ -35,6 +35,12 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def splits_skewed_joins(spark: SparkSession) -> bool:
+    """Whether adaptive execution will divide an overfull partition of a join."""
+    needed = "spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled"
+    return all(spark.conf.get(name).lower() == "true" for name in needed)
+
+
 def in_parallel(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], workers: int = 8
 ) -> list[Result]:
