@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 from tillhouse.analytics import queries as analytics
 from tillhouse.model.warehouse import GOLD_TABLES, SILVER_TABLES, Warehouse
 from tillhouse.quality.integrity import integrity_summary
-from tillhouse.quality.queries import duplicate_key_report, export_sync_report, missing_dimension_keys
+from tillhouse.quality.queries import (
+    bronze_retention_report,
+    duplicate_key_report,
+    export_sync_report,
+    missing_dimension_keys,
+)
 from tillhouse.sources.datasets import DATASETS
 from tillhouse.storage.lake import BRONZE, Lake
 
@@ -83,3 +88,16 @@ def test_generated_methods_stay_small_enough_for_the_jvm_to_compile(spark, confi
         Warehouse.over_bronze(lake)[name].explain("codegen")
         sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
         assert max(map(int, sizes)) < 8000, name
+
+
+def test_retention_digests_neither_order_names_nor_unquote_fields_again(spark, sample_dir, plan_of):
+    steps = plan_of(bronze_retention_report(spark, sample_dir)).splitlines()
+    digests = [step for step in steps if "sha2(" in step]
+    assert digests
+    assert not re.search("sort_array|array_position|Json|_fields#", "".join(digests))
+
+
+def test_retention_counts_repeats_before_the_shuffle_and_sorts_by_digest(spark, sample_dir, plan_of):
+    plan = plan_of(bronze_retention_report(spark, sample_dir))
+    assert "partial_count" in plan.rpartition("Exchange hashpartitioning")[2]
+    assert "Sort [content#" in plan

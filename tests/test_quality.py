@@ -228,3 +228,29 @@ def test_a_date_is_archivable_once_equal_content_has_come_again(spark):
         (day(2), 2, 0, None, False),
         (day(5), 2, 0, None, False),
     ]
+
+
+def test_content_is_equal_only_with_the_same_values_under_the_same_names(spark):
+    # Made-up rows that would be equal if names and values were just strung together.
+    pairs = [("x", "y"), ("xby", None), ("x1:b1:y", None), ("xy", None), (None, "xy"), ("xy", ""), ("", "xy")]
+    rows = [(day(n), *pair) for n, pair in enumerate([*pairs, (None, None), (None, None)], start=1)]
+    history = small_table(spark, rows, "run_date date, a string, b string")
+    archive = ExportArchive(small_table(spark, [], FILES_SCHEMA), small_table(spark, [], RECORDS_SCHEMA))
+    report = snapshot_coverage({"notes": history}, archive)
+    assert rows_of(report.where("covered_rows > 0")) == [(day(8), "notes", 1, 1, day(9), True)]
+
+
+def test_a_record_covers_a_table_row_of_its_dataset_whatever_its_header_is_like(spark):
+    schema = "run_date date, id bigint, `año` string, Zone string, `a.b` string"
+    history = small_table(spark, [(day(1), 7, "é", "a,b", "c")], schema)
+    header = ["a.b", "Zone", "ID", "año", "Zone", "unsent"]
+    files = [(0, day(2), "order_items.csv", header), (1, day(3), "post_with_hours.csv", header)]
+    records = [(file_id, file_id, 'c,"a,b",7,é,second'.encode()) for file_id in (0, 1)]
+    archive = ExportArchive(
+        small_table(spark, files, FILES_SCHEMA), small_table(spark, records, RECORDS_SCHEMA)
+    )
+    assert rows_of(snapshot_coverage({"post_with_hours": history}, archive)) == [
+        (day(1), "post_with_hours", 1, 1, day(3), True),
+        (day(2), "order_items", 1, 0, None, False),
+        (day(3), "post_with_hours", 1, 0, None, False),
+    ]

@@ -7,30 +7,52 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions import as_column
+from tillhouse.functions import ColumnOrName, as_column
 from tillhouse.functions.numbers import total
 from tillhouse.operators.rows import union_all
 from tillhouse.sources.archive import ExportArchive
-from tillhouse.sources.datasets import LOADER_COLUMNS
-from tillhouse.sources.records import accepted, field_named
+from tillhouse.sources.datasets import DATASETS, LOADER_COLUMNS
+from tillhouse.sources.records import accepted
 
 
-def _as_records(dataset: str, table: DataFrame) -> DataFrame:
-    """The rows of a history table in the form of parsed records."""
+def _place_of(name: Column, names: ColumnOrName) -> Column:
+    """Where a name first stands in an array, counted from 0."""
+    return F.array_position(names, name).cast("int") - 1
+
+
+def _sized(text: Column) -> Column:
+    """A text after its length, so that nothing in it can pass for its end. Null stays null."""
+    return F.concat(F.octet_length(text).cast("string"), F.lit(":"), text)
+
+
+def _content_digest(*fields: Column) -> Column:
+    """SHA-256 of a row's non-null fields, given in name order, so that only 32 bytes of it are shuffled."""
+    return F.unhex(F.sha2(F.concat_ws("", *fields), 256)).alias("content")
+
+
+def _table_contents(table: DataFrame, dataset_no: int) -> DataFrame:
+    """The digest of each row of a history table."""
     names = table.drop(*LOADER_COLUMNS).columns
-    return table.select(
-        F.lit(dataset).alias("dataset"),
-        "run_date",
-        F.lit(["ID" if name == "id" else name for name in names]).alias("column_names"),
-        F.array(*(as_column(name).cast("string") for name in names)).alias("field_values"),
-    )
+    values = {"ID" if name == "id" else name: as_column(name).cast("string") for name in names}
+    fields = [F.concat(_sized(F.lit(name)), _sized(values[name])) for name in sorted(values)]
+    return table.select(_content_digest(*fields), F.lit(dataset_no).alias("dataset_no"), "run_date")
+
 
+def _archive_contents(archive: ExportArchive, datasets: Column) -> DataFrame:
+    """The digest of each accepted record. A header is put in name order once, not for every record."""
 
-def _content_digest() -> Column:
-    """SHA-256 of a record's non-null values by name, so that only 32 bytes of a row are shuffled."""
-    names = F.sort_array(F.array_distinct("column_names"))
-    fields = F.transform(names, lambda name: F.array(name, field_named(name)))
-    return F.unhex(F.sha2(F.to_json(F.filter(fields, lambda field: field[1].isNotNull())), 256))
+    def located(name: Column) -> Column:
+        return F.struct(_sized(name).alias("label"), _place_of(name, "column_names").alias("place"))
+
+    files = archive.ingested_files().select(
+        "file_id",
+        "run_date",
+        "column_names",
+        _place_of(F.col("dataset"), datasets).alias("dataset_no"),
+        F.transform(F.sort_array(F.array_distinct("column_names")), located).alias("layout"),
+    )
+    fields = F.transform("layout", lambda at: F.concat(at.label, _sized(F.get("field_values", at.place))))
+    return accepted(archive.parsed(files)).select(_content_digest(fields), "dataset_no", "run_date")
 
 
 def snapshot_coverage(history: Mapping[str, DataFrame], archive: ExportArchive) -> DataFrame:
@@ -39,14 +61,23 @@ def snapshot_coverage(history: Mapping[str, DataFrame], archive: ExportArchive)
     A date is `archivable` if all its rows recur. The last copy of a row is never covered, so removing
     all such dates loses nothing. The windows see one row per date, or per dataset.
     """
-    sources = [_as_records(dataset, table) for dataset, table in history.items()]
-    sources.append(accepted(archive.parsed(archive.ingested_files())))
-    contents = union_all(sources).groupBy("dataset", _content_digest().alias("content"), "run_date").count()
-    next_date = F.lead("run_date").over(Window.partitionBy("dataset", "content").orderBy("run_date"))
-    snapshots = contents.withColumn("recurs_on", next_date).groupBy("run_date", "dataset").agg(
+    datasets = F.lit([*history, *DATASETS])
+    sources = [_table_contents(table, number) for number, table in enumerate(history.values())]
+    sources.append(_archive_contents(archive, datasets))
+    contents = union_all(sources).groupBy("content", "dataset_no", "run_date").count()
+    # The digest comes first, since its leading bytes settle nearly every comparison of the sort.
+    next_date = F.lead("run_date").over(Window.partitionBy("content", "dataset_no").orderBy("run_date"))
+    snapshots = contents.withColumn("recurs_on", next_date).groupBy("run_date", "dataset_no").agg(
         F.sum("count").alias("row_count"),
         total("count", where=F.col("recurs_on").isNotNull()).alias("covered_rows"),
         F.max("recurs_on").alias("covered_by"),
     )
     is_covered = F.col("covered_rows") == F.col("row_count")
-    return snapshots.withColumn("archivable", F.bool_and(is_covered).over(Window.partitionBy("run_date")))
+    return snapshots.select(
+        "run_date",
+        datasets[F.col("dataset_no")].alias("dataset"),
+        "row_count",
+        "covered_rows",
+        "covered_by",
+        F.bool_and(is_covered).over(Window.partitionBy("run_date")).alias("archivable"),
+    )
