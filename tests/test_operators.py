@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.shop import rows_of
-from tillhouse.operators import control, joins
+from tillhouse.operators import control, joins, sieve
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.control import small_table
 from tillhouse.operators.cooccurrence import basket_items, frequent_pairs, frequent_sets
@@ -190,3 +190,21 @@ def test_frequent_sets_equal_brute_force(spark):
     )
     expected = sorted((list(subset), count) for subset, count in counts.items() if count >= 4)
     assert rows_of(frequent_sets(members_of(spark, baskets), 4)) == expected
+
+
+@pytest.mark.parametrize("slots", [2, sieve.SLOTS])
+def test_the_sieve_loses_no_shared_key_however_full_it_is(spark, monkeypatch, slots):
+    monkeypatch.setattr(sieve, "SLOTS", slots)
+    draw = random.Random(5)
+    keys = [None, *range(-100, 100), *(draw.randrange(-(2**63), 2**63) for _ in range(100))]
+    rows = [(draw.randrange(2), draw.choice(keys), draw.choice([None, 1, 2])) for _ in range(600)]
+    table = small_table(spark, rows, "scope int, key bigint, day int").repartition(3)
+    scope, key, group = map(F.col, table.columns)
+    bitmap = sieve.shared_keys(table, scope, key, group)
+    joined, passes = sieve.sift(table, scope, key, bitmap)
+    found = joined.select(scope, key, group, passes).collect()
+    groups = Counter(row[:2] for row in set(rows))
+    assert Counter(row[:3] for row in found) == Counter(rows)
+    assert all(row[3] for row in found if groups[row[:2]] > 1)
+    assert not all(row[3] for row in found)
+    assert bitmap.count() <= slots

@@ -7,8 +7,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tests.shop import day
 from tillhouse.analytics import queries as analytics
 from tillhouse.model.warehouse import GOLD_TABLES, SILVER_TABLES, Warehouse
+from tillhouse.operators.control import small_table
 from tillhouse.quality.integrity import integrity_summary
 from tillhouse.quality.queries import (
     bronze_retention_report,
@@ -16,8 +18,12 @@ from tillhouse.quality.queries import (
     export_sync_report,
     missing_dimension_keys,
 )
+from tillhouse.quality.retention import snapshot_coverage
+from tillhouse.sources.archive import ExportArchive
 from tillhouse.sources.datasets import DATASETS
+from tillhouse.sources.exports import FILES_SCHEMA, RECORDS_SCHEMA
 from tillhouse.storage.lake import BRONZE, Lake
+from tillhouse.storage.scratch import Scratch
 
 
 @pytest.fixture
@@ -101,3 +107,33 @@ def test_retention_counts_repeats_before_the_shuffle_and_sorts_by_digest(spark,
     plan = plan_of(bronze_retention_report(spark, sample_dir))
     assert "partial_count" in plan.rpartition("Exchange hashpartitioning")[2]
     assert "Sort [content#" in plan
+
+
+def test_retention_parses_records_once_and_digests_their_values(spark, sample_dir, plan_of, monkeypatch):
+    plans, store = [], Scratch.materialize
+
+    def explain_and_store(scratch, rows):
+        plans.append(plan_of(rows))
+        return store(scratch, rows)
+
+    monkeypatch.setattr(Scratch, "materialize", explain_and_store)
+    plans.append(plan_of(bronze_retention_report(spark, sample_dir)))
+    (parsing,) = [plan for plan in plans if "record_bytes" in plan]
+    (digest,) = [step for step in parsing.splitlines() if "sha2(" in step]
+    assert not re.search("sort_array|Json|_fields#", digest)
+    assert "array_position" not in digest.partition(" AS content#")[0]
+
+
+def test_retention_does_not_shuffle_rows_whose_id_is_on_one_date(spark, capsys):
+    ids = spark.range(20_000)
+    first = ids.select("id", F.lit(day(1)).alias("run_date"))
+    second = ids.select((ids.id + 19_990).alias("id"), F.lit(day(2)).alias("run_date"))
+    archive = ExportArchive(small_table(spark, [], FILES_SCHEMA), small_table(spark, [], RECORDS_SCHEMA))
+    report = snapshot_coverage({"notes": first.union(second)}, archive)
+    assert sorted(report.collect()) == [
+        (day(1), "notes", 20_000, 10, day(2), False),
+        (day(2), "notes", 20_000, 0, None, False),
+    ]
+    report.explain("formatted")
+    shuffled = re.findall(r"ShuffleQueryStage .*rowCount=([^)]+)", capsys.readouterr().out)
+    assert max(map(float, shuffled)) < 2_000

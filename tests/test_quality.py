@@ -254,3 +254,23 @@ def test_a_record_covers_a_table_row_of_its_dataset_whatever_its_header_is_like(
         (day(2), "order_items", 1, 0, None, False),
         (day(3), "post_with_hours", 1, 0, None, False),
     ]
+
+
+def test_a_shared_id_alone_covers_nothing(spark):
+    ids = [None, 0, -1, 7, 2**63 - 1, -(2**63)]
+    rows = [(day(n), id_, title) for n, title in [(1, "old"), (2, "new"), (3, "new")] for id_ in ids]
+    rows += [(day(4), 8, "new"), (day(4), 9, "new"), (day(4), -70, "new")]
+    history = small_table(spark, rows, "run_date date, id bigint, title string")
+    # Made-up ids, of which only the first two are written as the table's numbers are.
+    texts = [b"8,new", b"-70,new", b"09,new", b"9.0,new", b"99999999999999999999,new"]
+    archive = ExportArchive(
+        small_table(spark, [(0, day(5), "post_with_hours.csv", ["ID", "title"])], FILES_SCHEMA),
+        small_table(spark, [(n, 0, text) for n, text in enumerate(texts)], RECORDS_SCHEMA),
+    )
+    assert rows_of(snapshot_coverage({"post_with_hours": history}, archive).drop("dataset")) == [
+        (day(1), 6, 0, None, False),
+        (day(2), 6, 6, day(3), True),
+        (day(3), 6, 0, None, False),
+        (day(4), 3, 2, day(5), False),
+        (day(5), 5, 0, None, False),
+    ]

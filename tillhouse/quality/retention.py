@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions import ColumnOrName, as_column
+from tillhouse.functions import ColumnOrName, quoted
 from tillhouse.functions.numbers import total
 from tillhouse.operators.rows import union_all
+from tillhouse.operators.sieve import shared_keys, sift
 from tillhouse.sources.archive import ExportArchive
 from tillhouse.sources.datasets import DATASETS, LOADER_COLUMNS
-from tillhouse.sources.records import accepted
+from tillhouse.sources.records import accepted, field_named
+from tillhouse.storage.scratch import Scratch
+
+# A day number that no run date has.
+_ARCHIVE_DAY = 1 << 32
 
 
 def _place_of(name: Column, names: ColumnOrName) -> Column:
@@ -27,19 +32,36 @@ def _sized(text: Column) -> Column:
 
 def _content_digest(*fields: Column) -> Column:
     """SHA-256 of a row's non-null fields, given in name order, so that only 32 bytes of it are shuffled."""
-    return F.unhex(F.sha2(F.concat_ws("", *fields), 256)).alias("content")
+    return F.unhex(F.sha2(F.concat_ws("", *fields), 256))
+
+
+def _content_columns(table: DataFrame) -> dict[str, str]:
+    """A history table's own columns, by their names in an export."""
+    return {"ID" if name == "id" else name: name for name in table.drop(*LOADER_COLUMNS).columns}
+
+
+def _keys(table: DataFrame) -> tuple[Column, Column]:
+    """A table's first bigint column, and the same of a parsed record: equal contents have equal keys."""
+    types = dict(table.dtypes)
+    for name, column in _content_columns(table).items():
+        if types[column] == "bigint":
+            # A cast that fails is slow, and whole exports can have ids such as 12.0.
+            field = field_named(name)
+            return table[quoted(column)], F.when(field.rlike(r"\A-?\d+\z"), field.try_cast("long"))
+    return F.lit(0), F.lit(0)
 
 
-def _table_contents(table: DataFrame, dataset_no: int) -> DataFrame:
-    """The digest of each row of a history table."""
-    names = table.drop(*LOADER_COLUMNS).columns
-    values = {"ID" if name == "id" else name: as_column(name).cast("string") for name in names}
+def _table_contents(table: DataFrame, dataset_no: Column, key: Column, shared: DataFrame) -> DataFrame:
+    """The digest of each row of a history table, or null if `shared` shows that no other date has its key."""
+    values = {name: table[quoted(column)].cast("string") for name, column in _content_columns(table).items()}
     fields = [F.concat(_sized(F.lit(name)), _sized(values[name])) for name in sorted(values)]
-    return table.select(_content_digest(*fields), F.lit(dataset_no).alias("dataset_no"), "run_date")
+    rows, may_recur = sift(table, dataset_no, key, shared)
+    content = F.when(may_recur, _content_digest(*fields))
+    return rows.select(content.alias("content"), dataset_no.alias("dataset_no"), "run_date")
 
 
-def _archive_contents(archive: ExportArchive, datasets: Column) -> DataFrame:
-    """The digest of each accepted record. A header is put in name order once, not for every record."""
+def _archive_contents(archive: ExportArchive, datasets: Column, key: Column) -> DataFrame:
+    """The digest and key of each accepted record. A header is put in name order once, not per record."""
 
     def located(name: Column) -> Column:
         return F.struct(_sized(name).alias("label"), _place_of(name, "column_names").alias("place"))
@@ -52,7 +74,27 @@ def _archive_contents(archive: ExportArchive, datasets: Column) -> DataFrame:
         F.transform(F.sort_array(F.array_distinct("column_names")), located).alias("layout"),
     )
     fields = F.transform("layout", lambda at: F.concat(at.label, _sized(F.get("field_values", at.place))))
-    return accepted(archive.parsed(files)).select(_content_digest(fields), "dataset_no", "run_date")
+    content = _content_digest(fields).alias("content")
+    return accepted(archive.parsed(files)).select(content, "dataset_no", "run_date", key.alias("key"))
+
+
+def _contents(tables: Sequence[DataFrame], archive: ExportArchive, datasets: Column) -> DataFrame:
+    """The digest of every Bronze row. It is null only for rows that are known to be on no other date.
+
+    Records are parsed once and always digested, so the bitmap takes the whole archive for one day.
+    """
+    scratch = Scratch(archive.listing.sparkSession)
+    keyed = [(table, F.lit(number), *_keys(table)) for number, table in enumerate(tables)]
+    record_keys = [F.when(F.col("dataset_no") == number, key) for _, number, _, key in keyed]
+    records = scratch.materialize(_archive_contents(archive, datasets, F.coalesce(*record_keys, F.lit(0))))
+    day = F.unix_date(F.col("run_date").cast("date")).alias("day")
+    seen = [
+        table.select(number.alias("dataset_no"), key.alias("key"), day) for table, number, key, _ in keyed
+    ]
+    seen.append(records.select("dataset_no", "key", F.lit(_ARCHIVE_DAY).alias("day")))
+    shared = scratch.materialize(shared_keys(union_all(seen), *map(F.col, ["dataset_no", "key", "day"])))
+    rows = [_table_contents(table, number, key, shared) for table, number, key, _ in keyed]
+    return union_all([*rows, records.drop("key")])
 
 
 def snapshot_coverage(history: Mapping[str, DataFrame], archive: ExportArchive) -> DataFrame:
@@ -62,12 +104,12 @@ def snapshot_coverage(history: Mapping[str, DataFrame], archive: ExportArchive)
     all such dates loses nothing. The windows see one row per date, or per dataset.
     """
     datasets = F.lit([*history, *DATASETS])
-    sources = [_table_contents(table, number) for number, table in enumerate(history.values())]
-    sources.append(_archive_contents(archive, datasets))
-    contents = union_all(sources).groupBy("content", "dataset_no", "run_date").count()
+    rows = _contents(list(history.values()), archive, datasets)
+    contents = rows.groupBy("content", "dataset_no", "run_date").count()
     # The digest comes first, since its leading bytes settle nearly every comparison of the sort.
     next_date = F.lead("run_date").over(Window.partitionBy("content", "dataset_no").orderBy("run_date"))
-    snapshots = contents.withColumn("recurs_on", next_date).groupBy("run_date", "dataset_no").agg(
+    recurs_on = F.when(F.col("content").isNotNull(), next_date)
+    snapshots = contents.withColumn("recurs_on", recurs_on).groupBy("run_date", "dataset_no").agg(
         F.sum("count").alias("row_count"),
         total("count", where=F.col("recurs_on").isNotNull()).alias("covered_rows"),
         F.max("recurs_on").alias("covered_by"),
