@@ -146,6 +146,38 @@ def test_random_damage_is_framed_as_by_reading_line_by_line(spark, configure, tm
     assert records_in(spark, tmp_path / "a.csv") == [(no, text.encode()) for no, text in expected + pending]
 
 
+@pytest.mark.parametrize("split_bytes", [7, 10**6])
+def test_repeated_blank_and_unclosed_records_are_all_kept(spark, configure, tmp_path, split_bytes):
+    configure({"spark.sql.files.maxPartitionBytes": str(split_bytes)})
+    closed = b'1,"over\n\nseveral\nsplits"'
+    records = [closed, closed, b"", b",", b'2,"cut', b"plain", b"plain", closed, b',"never', b"", b"closed"]
+    (tmp_path / "a.csv").write_bytes(b"\n".join([b"id,text", *records]))
+    first_lines = [2, 6, 10, 11, 12, 13, 14, 15, 19, 20, 21]
+    assert records_in(spark, tmp_path / "a.csv") == list(zip(first_lines, records))
+
+
+def test_framing_goes_through_the_stored_lines_once(spark, configure, tmp_path, monkeypatch):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    scanned, store = [], Scratch.materialize
+
+    def count_and_store(scratch, rows):
+        plan = rows._jdf.queryExecution().executedPlan()
+        plan.execute().count()
+        leaves = plan.collectLeaves()
+        for leaf in map(leaves.apply, range(leaves.size())):
+            if "parquet" in leaf.nodeName():
+                scanned.append(leaf.metrics().apply("numOutputRows").value())
+        return store(scratch, rows)
+
+    monkeypatch.setattr(Scratch, "materialize", count_and_store)
+    text = "id,text\n" + ('1,"two\nlines"\n' + "2,plain\n" * 99) * 2000
+    (tmp_path / "a.csv").write_text(text)
+    source = CsvFiles(spark, [Files(spark).entry(str(tmp_path / "a.csv"))], None, Dialect())
+    with Scratch(spark) as scratch:
+        assert source.records([0], scratch).count() == 200_000
+    assert 0 < sum(scanned) < 1.5 * text.count("\n")
+
+
 def test_a_closed_quote_is_one_record_however_many_lines_it_spans(spark, tmp_path):
     text = "\n" * 1_000_010
     (tmp_path / "a.csv").write_text(f'id,text\n1,"{text}"\n2,b\n')

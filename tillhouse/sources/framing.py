@@ -51,6 +51,8 @@ def _scan_splits(lines: DataFrame, dialect: Dialect) -> DataFrame:
     """Number each split's lines, and follow the quotes through it for both ways to enter it.
 
     Only the flags go to Python and back. The text stays in the JVM.
+
+    Few lines are marked `ends_split` or `closes_earlier`, so a scan for them skips most Parquet pages.
     """
     flags = F.struct(F.xxhash64(*SPLIT).alias("split"), "from_outside", "from_inside", "fits")
     follow = F.arrow_udf(follow_quotes, FOLLOWED_SCHEMA)
@@ -63,7 +65,8 @@ def _split_entries(scanned: DataFrame) -> DataFrame:
 
     Like a line, a split keeps the state, flips it, or settles it. The windows hold a row per split of a file.
     """
-    last_lines = scanned.groupBy(*SPLIT).agg(*last_of(scanned.drop(*SPLIT, "line").columns, "line_no"))
+    state = ["line_no", "open_if_outside", "start_if_outside", "open_if_inside", "start_if_inside"]
+    last_lines = scanned.where("ends_split").groupBy(*SPLIT).agg(*last_of(state, "line_no"))
     in_file = Window.partitionBy("file_id").orderBy("part", "block")
     earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
     counted = last_lines.withColumns(
@@ -102,14 +105,18 @@ def frame_records(lines: DataFrame, dialect: Dialect, scratch: Scratch) -> DataF
         f"{start_in_split} < line_no AS continues",
         "IF(entered_inside, open_if_inside, open_if_outside) AS ends_inside",
         "open_if_inside OR open_if_outside OR least(start_if_inside, start_if_outside) < line_no AS may_span",
+        "IF(entered_inside, closed_if_inside, closed_if_outside) AS closed_in_batch",
+        "closes_earlier",
     )
     # `may_span` does not depend on how the split is entered, so it discards most lines in the scan.
     spanning = placed.where("may_span AND (continues OR ends_inside)")
-    closed = spanning.where("NOT ends_inside").selectExpr("file_id", "start", "start AS closed_start")
+    closing = spanning.where("closes_earlier AND NOT ends_inside")
+    closed = closing.selectExpr("file_id", "start", "start AS closed_start")
+    record = F.expr("IF(closed_in_batch, start, coalesce(closed_start, row_no)) AS record")
     in_file_order = F.sort_array(F.collect_list(F.struct("row_no", "line")))["line"]
     joined = (
         spanning.join(closed, ["file_id", "start"], "left")
-        .groupBy(F.coalesce("closed_start", "row_no").alias("record"), "file_id")
+        .groupBy(record, "file_id")
         .agg(F.array_join(in_file_order, "\n").alias("line"))
     )
     whole = placed.where("NOT (continues OR ends_inside)").select("row_no", "file_id", "line")

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterable, Iterator
-from itertools import groupby, pairwise
+from itertools import chain, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +18,9 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 FOLLOWED_SCHEMA = (
-    "line_no bigint, open_if_outside boolean, start_if_outside bigint,"
-    " open_if_inside boolean, start_if_inside bigint"
+    "line_no bigint, ends_split boolean, closes_earlier boolean,"
+    " open_if_outside boolean, start_if_outside bigint, closed_if_outside boolean,"
+    " open_if_inside boolean, start_if_inside bigint, closed_if_inside boolean"
 )
 
 
@@ -48,17 +49,22 @@ def _follow(
 def follow_quotes(flags: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """Each line's struct of `FOLLOWED_SCHEMA`, for a `split` entered outside and inside of quotes.
 
-    Lines are numbered from 1 within their split. A start of 0 lies in an earlier split.
+    Lines are numbered from 1 within their split, and the last one `ends_split`. A start of 0 lies in an
+    earlier split. A line is `closed` if its record is closed within the same batch. Otherwise the record
+    is either never closed, or ends on a line of a later batch or split, which `closes_earlier`.
     """
     batches = map(pa.RecordBatch.from_struct_array, flags)
     for _, split in groupby(_cut_at_splits(batches), key=lambda lines: lines["split"][0]):
         seen, carried = 0, {"if_outside": (False, 0), "if_inside": (True, 0)}
-        for lines in split:
+        for lines, following in pairwise(chain(split, [None])):
             line_nos = np.arange(seen, seen + len(lines), dtype=np.int64) + 1
-            followed = {"line_no": line_nos}
+            ends_split = (line_nos == line_nos[-1]) & (following is None)
+            followed = {"line_no": line_nos, "ends_split": ends_split, "closes_earlier": False}
             for entry, state in carried.items():
                 ends_open, starts = _follow(lines, line_nos, *state)
                 carried[entry] = ends_open[-1], starts[-1]
                 followed |= {f"open_{entry}": ends_open, f"start_{entry}": starts}
+                followed[f"closed_{entry}"] = np.isin(starts, starts[~ends_open])
+                followed["closes_earlier"] |= ~ends_open & (starts <= seen)
             seen += len(lines)
             yield pa.record_batch(followed).to_struct_array()
