@@ -5,12 +5,14 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.shop import day
 from tillhouse.analytics import queries as analytics
 from tillhouse.model.warehouse import GOLD_TABLES, SILVER_TABLES, Warehouse
 from tillhouse.operators.control import small_table
+from tillhouse.plans import conformed
 from tillhouse.quality.integrity import integrity_summary
 from tillhouse.quality.queries import (
     bronze_retention_report,
@@ -83,6 +85,21 @@ def test_audits_of_keys_never_scan_the_metadata(spark, warehouse, plan_of, audit
     assert "meta_key" not in plan_of(audit(spark, warehouse))
 
 
+def test_published_facts_are_written_once_and_never_copied(spark, warehouse, plan_of, tmp_path, monkeypatch):
+    written, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, path):
+        written.append(writer._df)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    conformed.publish(warehouse, Lake(spark, tmp_path))
+    scans = [step for table in written for step in plan_of(table).splitlines() if "FileScan" in step]
+    for fact_column in ("total_with_tax", "orders_handled"):
+        (for_quarantine,) = [scan for scan in scans if fact_column in scan]
+        assert re.search(r"PartitionFilters: \[[^]]*NOT \(outcome#\d+ = published\)", for_quarantine)
+
+
 def test_generated_methods_stay_small_enough_for_the_jvm_to_compile(spark, configure, capsys, tmp_path):
     """A fresh export is the worst case, because even its ids have to be parsed."""
     configure({"spark.sql.adaptive.enabled": "false"})

@@ -18,7 +18,7 @@ from tillhouse.quality.rules import Rule, Unique, check_rules
 from tillhouse.sources.archive import ExportArchive
 from tillhouse.sources.datasets import ITEM_META
 from tillhouse.sources.exports import FILES_SCHEMA, RECORDS_SCHEMA
-from tillhouse.storage.lake import AUDIT, QUARANTINE, Lake
+from tillhouse.storage.lake import AUDIT, GOLD, QUARANTINE, Lake
 
 GATES = [
     queries.duplicate_key_report,
@@ -215,6 +215,35 @@ def test_only_the_first_sound_row_of_a_grain_is_published(spark, tmp_path):
     assert rows_of(set_aside, "order_item_name", "outcome") == [("Again", "repeated"), ("Stray", "no_order")]
 
 
+def test_null_keys_repeat_within_a_grain_but_match_no_dimension(spark, configure, tmp_path):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    lines = [(None, 1, "A"), (None, 1, "B"), (5, None, "C"), (5, None, "D"), (5, 1, "E"), (5, 2, "F")]
+    warehouse = shop(
+        spark,
+        items=[item(*line) for line in lines],
+        metas=sale(5, "8"),
+        assignments=[assignment(1), assignment(2, post_date="junk"), assignment(2, post_date=None)],
+        posts=[post(1, "junk"), post(1), post(2), post(None), post(None)],
+    )
+    outcomes = publish_conformed_star(spark, warehouse, tmp_path).where("table_name LIKE 'fact%'")
+    assert rows_of(outcomes, "table_name", "outcome", "row_count") == [
+        ("fact_order_items", "no_order", 2),
+        ("fact_order_items", "published", 3),
+        ("fact_order_items", "repeated", 1),
+        ("fact_orders_time", "no_order", 1),
+        ("fact_orders_time", "no_time", 1),
+        ("fact_orders_time", "published", 2),
+        ("fact_staff_orders", "no_time", 2),
+        ("fact_staff_orders", "published", 1),
+    ]
+    stored = spark.read.option("mergeSchema", True).parquet(str(tmp_path / GOLD / "fact_order_items"))
+    assert stored.columns == gold.LINE_COLUMNS
+    assert rows_of(stored, "order_item_name", "line_total") == [("A", None), ("E", 8), ("F", 8)]
+
+    assert publish_conformed_star(spark, shop(spark), tmp_path).isEmpty()
+    assert {path.name for path in tmp_path.iterdir()} == {"silver", "gold", "quarantine", "audit"}
+
+
 def test_a_date_is_archivable_once_equal_content_has_come_again(spark):
     values = [(1, "a"), (1, "a"), (1, None), (2, "a"), (2, "b")]
     history = bronze(spark, ITEM_META, [meta(7, "k", value, run_date=day(n)) for n, value in values])
