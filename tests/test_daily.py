@@ -210,6 +210,31 @@ def test_named_files_replace_only_their_own_tables(spark, tmp_path, caplog):
     assert others <= files_of(tmp_path, day(2))
 
 
+def test_dates_with_the_same_columns_are_described_in_one_scan(spark, tmp_path, capsys):
+    # Made-up exports: null and repeated rows, no record, only a rejected one, and exchanged columns.
+    texts = ["id,a.b\n,x\n1,\n1,\n", "id,a.b\n2,y\n", "id,a.b\n", "id,a.b\n1,2,3\n", "a.b,id\nz,3\n"]
+    taken = []
+    for number, text in enumerate(texts, start=1):
+        folder = Path(source_folder(tmp_path, day(number)))
+        folder.mkdir(parents=True)
+        (folder / "order_items.csv").write_text(text)
+        taken += daily.ingest_day(spark, tmp_path, day(number))
+    described = describe_bronze(Lake(spark, tmp_path), taken)
+    assert rows_of(described.drop("dataset", "file_name")) == [
+        (day(1), 1, "id", 3, 1, None, "1"),
+        (day(1), 2, "a.b", 3, 2, "x", None),
+        (day(2), 1, "id", 1, 0, "2", "2"),
+        (day(2), 2, "a.b", 1, 0, "y", "y"),
+        *[(day(n), *column, 0, 0, None, None) for n in (3, 4) for column in [(1, "id"), (2, "a.b")]],
+        (day(5), 1, "a.b", 1, 0, "z", "z"),
+        (day(5), 2, "id", 1, 0, "3", "3"),
+    ]
+    described.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan") == 2
+    assert "SortAggregate" not in plan
+
+
 def test_a_rerun_without_files_withdraws_its_date_unless_told_to_skip_it(spark, tmp_path):
     lake, place = Lake(spark, tmp_path), ["--base-dir", str(tmp_path), "--run-date", "2026-03-02"]
     deliver(tmp_path, day(2))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Row, Window
@@ -126,27 +127,34 @@ def ingest_named(lake: Lake, exports: Exports, names: Sequence[str]) -> DataFram
 
 
 def describe_bronze(lake: Lake, files: Sequence[Row]) -> DataFrame:
-    """Per header column of files that `ingest_all` stored: its nulls, its first and last value."""
-    summaries = [small_table(lake.spark, [], _SUMMARY_SCHEMA)]
+    """Per header column of files that `ingest_all` stored: its nulls, its first and last value.
+
+    All dates on which a dataset has the same columns are read in one scan.
+    """
+    layouts = defaultdict(set)
     for file in files:
         stored = lake.on(file.run_date).read(BRONZE, file.dataset)
-        columns = [quoted(name) for name in stored.columns if name not in LOADER_COLUMNS]
-        summary = stored.selectExpr(
-            f"DATE '{file.run_date}' AS run_date",
-            f"'{file.dataset}' AS dataset",
+        columns = tuple(quoted(name) for name in stored.columns if name not in LOADER_COLUMNS)
+        layouts[file.dataset, columns].add(file.run_date)
+    summaries = [small_table(lake.spark, [], _SUMMARY_SCHEMA)]
+    for (dataset, columns), run_dates in layouts.items():
+        figures = [
+            # With a collecting aggregate among them, Spark groups the rows by hashing instead of sorting.
+            f"collect_set('{dataset}')[0] AS dataset",
             "count(*) AS row_count",
             f"array({', '.join(f'count({column})' for column in columns)}) AS filled",
             f"min_by(array({', '.join(columns)}), row_no) AS first_row",
             f"max_by(array({', '.join(columns)}), row_no) AS last_row",
-        )
-        summaries.append(summary)
+        ]
+        snapshots = lake.read_dates(BRONZE, dataset, sorted(run_dates))
+        summaries.append(snapshots.groupBy("run_date").agg(*map(F.expr, figures)))
     headers = small_table(
         lake.spark,
         [(file.run_date, file.dataset, file.file_name, file.column_names) for file in files],
         "run_date date, dataset string, file_name string, names array<string>",
     )
     return (
-        headers.join(union_all(summaries), ["run_date", "dataset"])
+        headers.join(union_all(summaries), ["run_date", "dataset"], "left")
         .select("*", F.posexplode("names").alias("place", "column_name"))
         .selectExpr(
             "run_date",
@@ -154,8 +162,8 @@ def describe_bronze(lake: Lake, files: Sequence[Row]) -> DataFrame:
             "place + 1 AS column_no",
             "column_name",
             "file_name",
-            "row_count",
-            "row_count - filled[place] AS null_count",
+            "coalesce(row_count, 0) AS row_count",
+            "coalesce(row_count - filled[place], 0) AS null_count",
             "first_row[place] AS first_value",
             "last_row[place] AS last_value",
         )
